@@ -45,4 +45,5 @@ def customer_tier(lifetime_revenue: Column | str) -> Column:
 
 
 def rfm_segment(rfm_score: Column | str) -> Column:
+    """The marketing segment that the score reaches."""
     return _band(rfm_score, SEGMENT_LIMITS, BASE_SEGMENT)

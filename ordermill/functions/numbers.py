@@ -1,5 +1,7 @@
 """Exact money and ratio arithmetic. Halves round away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ RATE = "decimal(9,4)"
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, given itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -16,13 +19,34 @@ def money(amount: Column | str) -> Column:
     return as_column(amount).cast(MONEY)
 
 
+def money_or_zero(amount: Column | str) -> Column:
+    """``amount`` rounded to cents; 0 for null."""
+    return money(F.coalesce(amount, F.lit(0)))
+
+
 def money_sum(amount: Column | str) -> Column:
-    """The sum of ``amount``; null if there is no value."""
-    return money(F.sum(amount))
+    """The sum of amounts in whole cents; null if there is no value."""
+    return money(_exact_sum(amount, places=2))
 
 
-def money_or_zero(amount: Column | str) -> Column:
-    return money(F.coalesce(amount, F.lit(0)))
+def _exact_sum(value: Column | str, places: int) -> Column:
+    """The sum of values with ``places`` decimals, added up as integers.
+
+    Spark would sum decimals in a buffer wider than 64 bits, which is far slower.
+    """
+    return F.sum((as_column(value) * 10**places).cast("long")) * Decimal(1).scaleb(-places)
+
+
+def mean(value: Column | str, places: int = 0) -> Column:
+    """The unrounded mean of values with ``places`` decimals, the same in any row order."""
+    return F.try_divide(_exact_sum(value, places).cast("double"), F.count(value))
+
+
+def rounded_mean(value: Column | str, result_type: str, places: int = 0) -> Column:
+    """Like :func:`mean`, rounded once to ``result_type``; ``avg`` would round a decimal twice."""
+    # With these types the quotient keeps 18 decimals, too many to be mistaken for a tie.
+    total = _exact_sum(value, places).cast("decimal(24,4)")
+    return F.try_divide(total, F.count(value).cast("decimal(18,0)")).cast(result_type)
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str, default: float = 0) -> Column:
@@ -34,24 +58,16 @@ def safe_divide(numerator: Column | str, denominator: Column | str, default: flo
     return F.when(denominator != 0, as_column(numerator) / denominator).otherwise(F.lit(default))
 
 
-def _exact_operands(total: Column | str, count: Column | str) -> tuple[Column, Column]:
-    """Operands whose quotient keeps 18 decimals, so that rounding it cannot miss a tie."""
-    return as_column(total).cast("decimal(24,4)"), as_column(count).cast("decimal(18,0)")
+def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", numerator, F.lit(denominator))
 
 
 def rate(part: Column | str, whole: Column | str) -> Column:
     """The ratio of two counts to four places; 0 where ``whole`` is zero or null."""
-    return safe_divide(*_exact_operands(part, whole)).cast(RATE)
-
-
-def rounded_mean(value: Column | str, result_type: str) -> Column:
-    """The mean rounded once to ``result_type``; ``avg`` would round a decimal mean twice."""
-    return F.try_divide(*_exact_operands(F.sum(value), F.count(value))).cast(result_type)
-
-
-def mean(value: Column | str) -> Column:
-    """The unrounded mean, from an exact sum, so that it does not depend on the row order."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    part, whole = as_column(part).cast("long"), as_column(whole).cast("long")
+    basis_points = whole_quotient(part * 20_000 + whole, whole * 2)
+    return (F.when(whole != 0, basis_points).otherwise(0) * Decimal("0.0001")).cast(RATE)
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

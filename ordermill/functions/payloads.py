@@ -1,26 +1,27 @@
 """Strict reading of JSON payloads, on Spark's variant type."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import as_column
 
+_END_MARK = uuid.uuid4().hex
 
-def json_object(text: Column | str) -> Column:
-    """``text`` as a variant if it is exactly one JSON object without repeated keys, else null.
-
-    Spark's parser stops after the first value and ignores what follows. Only a single value
-    parses both as an array element and as an object member, so the text is tried as both.
-    """
-    text = as_column(text)
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    is_object = text.rlike(r"\A[ \t\r\n]*+\{")
-    return F.when(is_object & as_element.isNotNull(), F.variant_get(as_member, "$.value", "variant"))
 
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``text`` as the variant ``name`` if it is one JSON object without repeated keys.
 
-def _member(document: Column | str, key: str) -> Column:
-    return F.try_variant_get(as_column(document), f"$.{key}", "variant")
+    Anything else gives null. Spark's parser stops after the first value and ignores what follows.
+    So the text is parsed as the start of an array, whose second element must turn out to be a
+    mark that no sender knows.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
+    is_one_value = F.try_variant_get(F.col(name), "$[1]", "string") == _END_MARK
+    is_object = F.ltrim(F.col(text), F.lit(" \t\r\n")).startswith("{")
+    document = F.when(is_object & is_one_value, F.variant_get(F.col(name), "$[0]", "variant"))
+    return rows.withColumn(name, marked).withColumn(name, document)
 
 
 def json_field(document: Column | str, key: str, data_type: str) -> Column:
@@ -35,3 +36,7 @@ def json_field(document: Column | str, key: str, data_type: str) -> Column:
 def is_json_null(document: Column | str, key: str) -> Column:
     """Whether the top-level ``key`` is present with the value ``null``."""
     return F.is_variant_null(_member(document, key))
+
+
+def _member(document: Column | str, key: str) -> Column:
+    return F.try_variant_get(as_column(document), f"$.{key}", "variant")

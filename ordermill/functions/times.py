@@ -14,14 +14,17 @@ def timestamp(moment: datetime) -> Column:
 
 
 def interval(length: timedelta) -> Column:
+    """``length``, in whole seconds, as an interval that can be added to a timestamp."""
     return F.expr(f"INTERVAL {int(length.total_seconds())} SECONDS")
 
 
 def month_of(day: Column | str) -> Column:
+    """The first day of the month."""
     return F.trunc(day, "month")
 
 
 def quarter_of(day: Column | str) -> Column:
+    """The first day of the quarter."""
     return F.trunc(day, "quarter")
 
 

@@ -4,15 +4,16 @@ An order has at most one version per run, so the windows over an order's version
 the tables of runs grow with the calendar only.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
 from ordermill.functions.numbers import money, money_or_zero, money_sum
 from ordermill.functions.times import hours_between, month_of
-from ordermill.history.versions import sightings, valid_at
+from ordermill.history.change_log import latest_changes
+from ordermill.history.versions import TRACKED, sightings, valid_at
 from ordermill.operators.joins import lookup
-from ordermill.operators.keyed import differs, latest_per_key
+from ordermill.operators.keyed import differs
 
 UNFINISHED_STATUSES = ("O", "P")
 
@@ -23,14 +24,14 @@ def _with_previous(versions: DataFrame) -> DataFrame:
     return versions.withColumn("previous", previous)
 
 
-def _versions_in_time():
+def _versions_in_time() -> WindowSpec:
     return Window.partitionBy("order_id").orderBy("valid_from")
 
 
 def change_counts(versions: DataFrame) -> DataFrame:
     """How often each order's status and price changed, and where they started and ended."""
 
-    def changes_of(column: str):
+    def changes_of(column: str) -> Column:
         return F.count_if(F.col("previous").isNotNull() & differs(column, f"previous.{column}"))
 
     return (
@@ -59,7 +60,8 @@ def status_transitions(versions: DataFrame) -> DataFrame:
         .withColumn("wait", wait)
         .where(~is_first)
         .groupBy(
-            F.col("previous.order_status").alias("from_status"), F.col("order_status").alias("to_status")
+            F.col("previous.order_status").alias("from_status"),
+            F.col("order_status").alias("to_status"),
         )
         .agg(
             F.count("*").alias("transitions"),
@@ -140,14 +142,12 @@ def restatements(versions: DataFrame) -> DataFrame:
 
 def with_order_version(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Each order event once, with the version that held at its ``event_ts``; null if none did."""
-    of_orders = (
-        events.where(F.col("order_id").isNotNull())
-        .select("event_id", "order_id", "event_type", "event_ts")
-    )
-    states = versions.select("order_id", "valid_from", "valid_to", "order_status", "order_total_price")
-    matched = lookup(
-        of_orders.distinct(), states, "order_id", condition=valid_at(F.col("event_ts")), keys_like=of_orders
+    of_orders = events.where(F.col("order_id").isNotNull()).select(
+        "event_id", "order_id", "event_type", "event_ts"
     )
+    states = versions.select("order_id", "valid_from", "valid_to", *TRACKED)
+    held = valid_at(F.col("event_ts"))
+    matched = lookup(of_orders.distinct(), states, "order_id", condition=held, keys_like=of_orders)
     return matched.drop("valid_to")
 
 
@@ -172,7 +172,6 @@ def compare_with_change_log(extracts: DataFrame, changes: DataFrame) -> DataFram
         F.col("order_status").alias("log_status"),
         F.col("order_total_price").alias("log_price"),
     )
-    logged = latest_per_key(known, "order_id", ["changed_at", "change_id"])
     verdict = first_label(
         {
             "not_in_log": F.col("change_id").isNull(),
@@ -181,6 +180,6 @@ def compare_with_change_log(extracts: DataFrame, changes: DataFrame) -> DataFram
         },
         otherwise="match",
     )
-    return extracted.join(logged, "order_id", "left").select(
+    return extracted.join(latest_changes(known), "order_id", "left").select(
         *extracted.columns, "log_status", "log_price", verdict.alias("verdict")
     )

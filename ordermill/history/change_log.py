@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
 from ordermill.history.versions import TRACKED, is_open, order_state
-from ordermill.operators.keyed import differs
+from ordermill.operators.keyed import differs, latest_per_key
 from ordermill.operators.ordering import sorted_slices, with_neighbour
+from ordermill.operators.skew import without_hot_copies
 
 # Changes take effect in this order, whenever they arrive.
 LOG_ORDER = ("changed_at", "change_id")
@@ -40,12 +41,17 @@ def usable_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """For each order, the change that takes effect last."""
+    return latest_per_key(changes, "order_id", LOG_ORDER)
+
+
 def change_versions(changes: DataFrame) -> DataFrame:
-    """The versions that distinct creates and updates give, each named by its opening change.
+    """The versions that creates and updates give, each named by its opening change.
 
     Nothing limits how often one order changes, so its changes may span many tasks.
     """
-    sliced = sorted_slices(changes, ["order_id", *LOG_ORDER])
+    sliced = sorted_slices(without_hot_copies(changes, "change_id"), ["order_id", *LOG_ORDER])
     before = F.struct(*[F.col(f"previous.{name}") for name in TRACKED])
     opening = with_neighbour(sliced, "order_id", LOG_ORDER, "previous", TRACKED).where(
         F.col("previous").isNull() | differs(F.struct(*TRACKED), before)

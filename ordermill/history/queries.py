@@ -19,7 +19,9 @@ from ordermill.sources.schemas import ORDER_CHANGES, ORDER_EVENTS, ORDER_EXTRACT
 from ordermill.storage import Warehouse
 
 
-def orders_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def orders_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every order version: a new one opens whenever an extract shows another status or price."""
     return _merged_history(spark, data_dir, warehouse_dir).read()
 
@@ -32,7 +34,10 @@ def mart_orders_history(
 
 
 def orders_as_of(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, moment: datetime = LOOKUP_AT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    moment: datetime = LOOKUP_AT,
 ) -> DataFrame:
     """Every order's status and price as they were known at ``moment``."""
     return _merged_history(spark, data_dir, warehouse_dir).as_of(moment)

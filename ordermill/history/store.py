@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money
 from ordermill.functions.times import timestamp
 from ordermill.history.versions import is_open, sightings, to_versions, valid_at
-from ordermill.storage import Warehouse, with_descriptions
+from ordermill.storage import Warehouse, pending_runs, with_descriptions
 
 SNAPSHOT = "snapshots.orders_snapshot"
 HISTORY_VIEW = "marts.mart_orders_history"
@@ -37,18 +37,13 @@ class OrderHistory:
             SNAPSHOT, description="One row per order version.", partition_by=is_open()
         )
 
-    @property
-    def last_run(self) -> datetime | None:
-        """The latest run that has been merged."""
-        merged = self.table.progress.get("last_run")
-        return datetime.fromisoformat(merged) if merged else None
-
     def read(self) -> DataFrame:
+        """All stored versions."""
         return self.table.read()
 
     def view(self) -> DataFrame:
         """The history as analysts see it, with ``is_current``."""
-        return self.warehouse.spark.table(self.warehouse.view_name(HISTORY_VIEW))
+        return self.warehouse.view(HISTORY_VIEW)
 
     def as_of(self, moment: datetime) -> DataFrame:
         """Every order as it was known at ``moment``."""
@@ -70,25 +65,23 @@ class OrderHistory:
         The result is that of merging the runs one by one. Runs up to the last one merged are
         ignored, so repeating or resuming a merge changes nothing.
         """
-        if self.last_run:
-            seen = seen.where(F.col("valid_from") > timestamp(self.last_run))
-        newest = seen.agg(F.max("valid_from")).first()[0]
-        if newest or not self.table.exists:
+        if pending := pending_runs(self.table, seen, "valid_from"):
+            seen = pending.rows
             if self.table.exists:
                 seen = seen.unionByName(self.read().where(is_open()).drop("valid_to"))
             versions = with_descriptions(to_versions(seen), COLUMNS)
-            self.table.replace_where(is_open(), versions, {"last_run": newest and newest.isoformat()})
+            self.table.replace_where(is_open(), versions, pending.progress)
         self._publish()
 
     def purge(self, cutoff: datetime) -> None:
         """Drop the versions that ended by ``cutoff``. Lookups from then on are not affected."""
-        self.table.replace_where(F.col("valid_to") <= timestamp(cutoff))
+        self.table.delete_where(F.col("valid_to") <= timestamp(cutoff))
         self._publish()
 
     def _publish(self) -> None:
         """Point the snapshot's view at its files. The history view on top follows by itself."""
         warehouse = self.warehouse
-        warehouse.publish_table(SNAPSHOT)
+        warehouse.publish_table(SNAPSHOT, self.table)
         if not warehouse.spark.catalog.tableExists(warehouse.view_name(HISTORY_VIEW)):
             warehouse.publish_view(
                 HISTORY_VIEW,

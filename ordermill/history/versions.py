@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money
 from ordermill.functions.times import timestamp
 from ordermill.operators.keyed import differs
+from ordermill.operators.skew import without_hot_copies
 
 # Only a change in these columns opens a version. The others keep the values that it opened with.
 TRACKED = ("order_status", "order_total_price")
@@ -40,13 +41,13 @@ def to_versions(
 ) -> DataFrame:
     """Keep the first sighting of each key and those that change it, and add ``valid_to``.
 
-    Copies are combined before the shuffle, which leaves a key one row per run at most. A key that
-    is missing from a run stays open.
+    Apart from copies, which change nothing, a key has one row per run at most. A key that is
+    missing from a run stays open.
     """
     in_time = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct(*tracked)
     return (
-        seen.distinct()
+        without_hot_copies(seen, key)
         .withColumn("_changed", differs(state, F.lag(state).over(in_time)))
         .where("_changed")
         .drop("_changed")
@@ -55,6 +56,7 @@ def to_versions(
 
 
 def is_open() -> Column:
+    """Whether a version is its key's current one."""
     return F.col("valid_to").isNull()
 
 

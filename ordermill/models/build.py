@@ -1,14 +1,89 @@
-"""Building and storing marts."""
+"""Building and storing marts: write them, let them be checked, then publish them."""
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ordermill.models import enrichment, marts, rfm
-from ordermill.models.catalog import CUSTOMER_MART, MARTS, ORDER_MART, REVENUE_MART, RFM_MART
+from ordermill.models.catalog import CUSTOMER_MART, MARTS, ORDER_MART, REVENUE_MART, RFM_MART, Mart
 from ordermill.models.staging import Staging
+from ordermill.session import concurrently
+from ordermill.sources import schemas
 from ordermill.storage import Warehouse
+from ordermill.storage.commits import Commit
+
+MART_SOURCES = (
+    schemas.ORDERS,
+    schemas.LINEITEMS,
+    schemas.CUSTOMERS,
+    schemas.NATIONS,
+    schemas.REGIONS,
+)
+
+
+class MartBuild:
+    """New versions of the named marts, which nobody else sees until they are published."""
+
+    def __init__(
+        self,
+        staging: Staging,
+        warehouse: Warehouse,
+        names: Collection[str] = tuple(MARTS),
+        as_of: date | None = None,
+    ):
+        if unknown := set(names) - set(MARTS):
+            raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
+        self._staging = staging
+        self._warehouse = warehouse
+        self._names = set(names)
+        self._as_of = as_of
+        self._drafts: dict[str, Commit] = {}
+
+    def write(self) -> None:
+        """Write each mart after those that it depends on, and independent ones side by side."""
+        if self._names - {RFM_MART.name}:
+            self._staging.sources.validate(MART_SOURCES)
+        if ORDER_MART.name in self._names:
+            self._draft(ORDER_MART, marts.order_mart(enrichment.enriched_orders(self._staging)))
+        concurrently(self._warehouse.spark, self._write_customer_marts, self._write_revenue_mart)
+
+    def read(self) -> dict[str, DataFrame]:
+        """The marts as they were written, by name."""
+        return {name: self._rows(MARTS[name]) for name in MARTS if name in self._drafts}
+
+    def publish(self) -> None:
+        """Replace the stored marts by the written ones, and point their views at them."""
+        concurrently(self._warehouse.spark, *[partial(self._publish, n) for n in self._drafts])
+
+    def _write_customer_marts(self) -> None:
+        if CUSTOMER_MART.name in self._names:
+            self._draft(CUSTOMER_MART, marts.customer_mart(self._facts(), self._staging))
+        if RFM_MART.name in self._names:
+            self._draft(RFM_MART, rfm.rfm_mart(self._rows(CUSTOMER_MART), self._as_of))
+
+    def _write_revenue_mart(self) -> None:
+        if REVENUE_MART.name in self._names:
+            self._draft(REVENUE_MART, marts.revenue_mart(self._facts(), self._staging))
+
+    def _facts(self) -> DataFrame:
+        """Lines are by far the largest input, so a fresh order mart saves reading them again."""
+        if ORDER_MART.name in self._drafts:
+            return self._rows(ORDER_MART)
+        return enrichment.order_facts(self._staging)
+
+    def _draft(self, mart: Mart, rows: DataFrame) -> None:
+        self._drafts[mart.name] = mart.table(self._warehouse).draft(rows)
+
+    def _rows(self, mart: Mart) -> DataFrame:
+        """The mart as this build wrote it or, if it is not part of the build, as it is stored."""
+        return mart.table(self._warehouse).read(self._drafts.get(mart.name))
+
+    def _publish(self, name: str) -> None:
+        table = MARTS[name].table(self._warehouse)
+        table.commit(self._drafts[name])
+        self._warehouse.publish_table(MARTS[name].view, table)
 
 
 def build_marts(
@@ -17,32 +92,27 @@ def build_marts(
     names: Collection[str] = tuple(MARTS),
     as_of: date | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the named marts, each after those it depends on, and return them as stored.
-
-    Lines are by far the largest input. When the order mart is rebuilt, the other marts take the
-    sums of the lines from it instead of reading the lines again. The RFM mart always reads the
-    stored customer mart.
-    """
-    if unknown := set(names) - set(MARTS):
-        raise ValueError(f"Unknown marts: {', '.join(sorted(unknown))}")
-    built = {}
-
-    def facts() -> DataFrame:
-        if ORDER_MART.name in built:
-            return built[ORDER_MART.name]
-        return enrichment.order_facts(staging)
-
-    recipes = {
-        ORDER_MART.name: lambda: marts.order_mart(enrichment.enriched_orders(staging)),
-        CUSTOMER_MART.name: lambda: marts.customer_mart(facts(), staging),
-        RFM_MART.name: lambda: rfm.rfm_mart(CUSTOMER_MART.table(warehouse).read(), as_of),
-        REVENUE_MART.name: lambda: marts.revenue_mart(facts(), staging),
-    }
-    for name, mart in MARTS.items():
-        if name in names:
-            built[name] = mart.store(warehouse, recipes[name]())
-    return built
-
-
-def stored_marts(warehouse: Warehouse, names: Collection[str] = tuple(MARTS)) -> dict[str, DataFrame]:
+    """Replace the named marts, each as a whole, and return them as stored."""
+    build = MartBuild(staging, warehouse, names, as_of)
+    build.write()
+    build.publish()
+    return build.read()
+
+
+def build_missing_marts(
+    staging: Staging,
+    warehouse: Warehouse,
+    names: Collection[str] = tuple(MARTS),
+    as_of: date | None = None,
+) -> dict[str, DataFrame]:
+    """The named marts as they are stored, after building those that are not stored yet."""
+    missing = [name for name in names if not MARTS[name].table(warehouse).exists]
+    build_marts(staging, warehouse, missing, as_of)
+    return stored_marts(warehouse, names)
+
+
+def stored_marts(
+    warehouse: Warehouse, names: Collection[str] = tuple(MARTS)
+) -> dict[str, DataFrame]:
+    """The named marts as they are stored."""
     return {name: MARTS[name].table(warehouse).read() for name in names}

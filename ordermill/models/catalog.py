@@ -14,7 +14,7 @@ _CUSTOMER = {
     "region_name": "The region of the customer's nation.",
 }
 _BALANCE = "The balance of the customer's account."
-_TIER = "Platinum from 1,000,000 of lifetime revenue, Gold from 500,000, Silver from 100,000, else Bronze."
+_TIER = "By revenue: Platinum from 1,000,000, Gold from 500,000, Silver from 100,000, else Bronze."
 _TOTAL_ORDERS = "The number of the customer's order rows."
 _LIFETIME_REVENUE = "The sum of the stated totals of the customer's orders."
 _LAST_ORDER_DATE = "The day of the customer's latest order."
@@ -22,23 +22,23 @@ _LAST_ORDER_DATE = "The day of the customer's latest order."
 
 @dataclass(frozen=True)
 class Mart:
+    """A table for analysts. ``columns`` maps each column to its description."""
+
     name: str
     description: str
     columns: dict[str, str]
 
+    @property
+    def view(self) -> str:
+        return f"marts.{self.name}"
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The mart's columns in order, each carrying its description."""
         return with_descriptions(rows, self.columns)
 
     def table(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(f"marts.{self.name}", description=self.description)
-
-    def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the stored mart as a whole, publish it, and return it as stored."""
-        table = self.table(warehouse)
-        table.overwrite(self.select(rows))
-        warehouse.publish_table(f"marts.{self.name}")
-        return table.read()
+        """The table that stores the mart."""
+        return warehouse.table(self.view, description=self.description)
 
 
 ORDER_MART = Mart(

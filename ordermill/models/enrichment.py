@@ -9,10 +9,12 @@ from ordermill.operators.joins import lookup
 
 
 def is_returned() -> Column:
+    """Whether a staged line was sent back."""
     return F.col("return_flag") == "R"
 
 
 def is_late() -> Column:
+    """Whether a staged line arrived after the promised day; null while that is unknown."""
     return F.col("days_late") > 0
 
 
@@ -38,7 +40,9 @@ def _customer_columns(staging: Staging) -> DataFrame:
     )
 
 
-def with_customer(rows: DataFrame, staging: Staging, keys_like: DataFrame | None = None) -> DataFrame:
+def with_customer(
+    rows: DataFrame, staging: Staging, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the customer's name, segment, balance and geography to orders or events."""
     joined = lookup(rows, _customer_columns(staging), "customer_id", keys_like=keys_like)
     return with_geography(joined, staging)

@@ -48,12 +48,12 @@ def customer_habits(facts: DataFrame) -> DataFrame:
     """:func:`customer_totals` with everything else that a customer's orders and lines tell."""
     return customer_totals(
         facts,
-        mean("order_total_price").alias("avg_order_value"),
+        mean("order_total_price", places=2).alias("avg_order_value"),
         F.min("order_date").alias("first_order_date"),
         F.sum("line_item_count").alias("total_line_items"),
         F.sum("returned_line_count").alias("total_returned_lines"),
         F.sum("late_delivery_count").alias("total_late_deliveries"),
-        rounded_mean("return_rate", RATE).alias("avg_return_rate"),
+        rounded_mean("return_rate", RATE, places=4).alias("avg_return_rate"),
         rounded_mean("days_to_first_shipment", "decimal(9,1)").alias("avg_days_to_shipment"),
         F.count_if(F.col("order_status") == "O").alias("open_orders"),
         F.count_if(F.col("order_status") == "F").alias("fulfilled_orders"),
@@ -61,6 +61,7 @@ def customer_habits(facts: DataFrame) -> DataFrame:
 
 
 def customer_mart(facts: DataFrame, staging: Staging) -> DataFrame:
+    """One row per customer who has ordered, whether or not the account is known."""
     return CUSTOMER_MART.select(summary_with_customer(customer_habits(facts), staging))
 
 

@@ -5,6 +5,7 @@ in a scratch warehouse without one, and return the mart as stored.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,37 +15,37 @@ from ordermill.functions.numbers import money
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.build import build_marts
 from ordermill.models.catalog import CUSTOMER_MART, ORDER_MART, REVENUE_MART, RFM_MART
-from ordermill.models.staging import STAGING_MODELS, Staging, publish_staging, published_staging
+from ordermill.models.staging import STAGING_MODELS, Staging, StagingModel, publish_staging
 from ordermill.operators.joins import union_all
 from ordermill.operators.profiling import null_counts
-from ordermill.session import materialize
+from ordermill.session import concurrently, materialize
 from ordermill.sources import SecondSource, Sources
 from ordermill.storage import Warehouse
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders under clean column names."""
-    return Staging(Sources(spark, data_dir)).orders
+    return Staging.at(spark, data_dir).orders
 
 
 def stg_lineitems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines under clean column names, with exact net amounts and delivery delays."""
-    return Staging(Sources(spark, data_dir)).lineitems
+    return Staging.at(spark, data_dir).lineitems
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts under clean column names."""
-    return Staging(Sources(spark, data_dir)).customers
+    return Staging.at(spark, data_dir).customers
 
 
 def stg_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalogue under clean column names."""
-    return Staging(Sources(spark, data_dir)).parts
+    return Staging.at(spark, data_dir).parts
 
 
 def stg_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers under clean column names."""
-    return Staging(Sources(spark, data_dir)).suppliers
+    return Staging.at(spark, data_dir).suppliers
 
 
 def staging_layer_build(
@@ -53,38 +54,40 @@ def staging_layer_build(
     """Publish the seven staging views and count the rows and nulls of each of their columns."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     publish_staging(Sources(spark, data_dir), warehouse)
-    return union_all(
-        [
-            null_counts(published_staging(warehouse, name)).select(F.lit(name).alias("model"), "*")
-            for name in STAGING_MODELS
-        ]
-    )
+
+    def profile(model: StagingModel) -> DataFrame:
+        return null_counts(warehouse.view(model.view)).select(F.lit(model.name).alias("model"), "*")
+
+    profiles = [partial(profile, model) for model in STAGING_MODELS.values()]
+    return union_all(concurrently(spark, *profiles))
 
 
 def order_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each order summed up: amounts, shipping span, returns and late deliveries."""
-    return enrichment.line_summary(Staging(Sources(spark, data_dir)).lineitems)
+    return enrichment.line_summary(Staging.at(spark, data_dir).lineitems)
 
 
 def int_orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the sums of its lines, its customer and geography, without storing it."""
-    return enrichment.enriched_orders(Staging(Sources(spark, data_dir)))
+    return enrichment.enriched_orders(Staging.at(spark, data_dir))
 
 
 def int_lineitems_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its product, supplier, unit price and gap to the list price."""
-    return enrichment.enriched_lineitems(Staging(Sources(spark, data_dir)))
+    return enrichment.enriched_lineitems(Staging.at(spark, data_dir))
 
 
 def mart_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The order mart: each order with its customer, line totals, returns and time to ship."""
-    staging, warehouse = Staging(Sources(spark, data_dir)), Warehouse.at(spark, warehouse_dir)
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     return build_marts(staging, warehouse, [ORDER_MART.name])[ORDER_MART.name]
 
 
-def mart_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def mart_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The customer mart: lifetime revenue, habits and tier of everyone who has ordered."""
-    staging, warehouse = Staging(Sources(spark, data_dir)), Warehouse.at(spark, warehouse_dir)
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     return build_marts(staging, warehouse, [CUSTOMER_MART.name])[CUSTOMER_MART.name]
 
 
@@ -92,15 +95,16 @@ def mart_customers_rfm(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """The RFM mart: recency, frequency and monetary scores, and the segment that they give."""
-    staging, warehouse = Staging(Sources(spark, data_dir)), Warehouse.at(spark, warehouse_dir)
-    return build_marts(staging, warehouse, [CUSTOMER_MART.name, RFM_MART.name], as_of)[RFM_MART.name]
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    built = build_marts(staging, warehouse, [CUSTOMER_MART.name, RFM_MART.name], as_of)
+    return built[RFM_MART.name]
 
 
 def mart_revenue_by_month(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The finance mart: monthly revenue, returns and late deliveries by market."""
-    staging, warehouse = Staging(Sources(spark, data_dir)), Warehouse.at(spark, warehouse_dir)
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     return build_marts(staging, warehouse, [REVENUE_MART.name])[REVENUE_MART.name]
 
 
@@ -122,21 +126,23 @@ def revenue_from_second_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most recent order."""
-    latest = marts.latest_orders(Staging(Sources(spark, data_dir)).orders)
+    latest = marts.latest_orders(Staging.at(spark, data_dir).orders)
     return latest.withColumn("order_total_price", money("order_total_price"))
 
 
 def customer_percent_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact standing, from 0 to 1, by recency, order count and revenue."""
-    return rfm.with_ranks(_stored_totals(spark, data_dir))
+    return rfm.with_ranks(_customer_measures(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from cut points that one pass over the customers estimates."""
-    totals = _stored_totals(spark, data_dir)
-    return rfm.with_scores(totals, rfm.approximate_cuts(totals))
+    customers = _customer_measures(spark, data_dir)
+    return rfm.with_scores(customers, rfm.approximate_cuts(customers))
 
 
-def _stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = marts.customer_totals(Staging(Sources(spark, data_dir)).orders)
-    return materialize(totals.select("customer_id", "last_order_date", "total_orders", "lifetime_revenue"))
+def _customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = marts.customer_totals(Staging.at(spark, data_dir).orders)
+    return materialize(
+        totals.select("customer_id", "last_order_date", "total_orders", "lifetime_revenue")
+    )

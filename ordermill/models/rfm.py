@@ -9,54 +9,73 @@ than once and should be a stored mart or materialized.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import rfm_segment
+from ordermill.functions.numbers import money_sum, whole_quotient
 from ordermill.models.catalog import RFM_MART
-from ordermill.operators.ranking import quantile_values, with_percent_ranks
+from ordermill.operators.ranking import values_at_positions, with_percent_ranks
 
-# A percent rank above each of these levels earns one more point than the lowest score of 1.
-SCORE_LEVELS = tuple(Fraction(fifth, 5) for fifth in range(1, 5))
+TOP_SCORE = 5
 _BEFORE_ANY_DAY = -(2**32)
 _ABOVE_ANY_CENTS = 10**18
 
+Cuts = Mapping[str, Sequence[int]]
 
-def measures() -> dict[str, Column]:
-    """The three measures as integers where higher is better.
+
+def standing_before(day: date) -> Column:
+    """An aggregate over a customer's orders: the three scored columns as they were on ``day``."""
+    is_before = F.col("order_date") < day
+    return F.struct(
+        F.max(F.when(is_before, F.col("order_date"))).alias("last_order_date"),
+        F.count_if(is_before).alias("total_orders"),
+        money_sum(F.when(is_before, F.col("order_total_price"))).alias("lifetime_revenue"),
+    )
+
+
+def measures(standing: Column | None = None) -> dict[str, Column]:
+    """The three measures, of the row or of a ``standing``, as integers where higher is better.
 
     A customer without a dated order ranks lowest, and one without any price ranks highest.
     """
-    cents = (F.col("lifetime_revenue") * 100).cast("long")
+    column = F.col if standing is None else standing.getField
+    cents = (column("lifetime_revenue") * 100).cast("long")
     return {
-        "recency": F.coalesce(F.unix_date("last_order_date"), F.lit(_BEFORE_ANY_DAY)),
-        "frequency": F.col("total_orders"),
+        "recency": F.coalesce(F.unix_date(column("last_order_date")), F.lit(_BEFORE_ANY_DAY)),
+        "frequency": column("total_orders"),
         "monetary": F.coalesce(cents, F.lit(_ABOVE_ANY_CENTS)),
     }
 
 
-def exact_cuts(customers: DataFrame) -> dict[str, list[int]]:
-    return quantile_values(customers, measures(), SCORE_LEVELS)
+def exact_cuts(customers: DataFrame) -> Cuts:
+    """For each measure, the highest values that still score 1, 2, 3 and 4."""
 
+    def last_position(score: int, size: Column) -> Column:
+        return whole_quotient((size - 1) * score, TOP_SCORE)
 
-def approximate_cuts(customers: DataFrame, accuracy: int = 10_000) -> dict[str, list[int]]:
+    measured = customers.select(*[value.alias(name) for name, value in measures().items()])
+    values = measured.unpivot([], measured.columns, "measure", "value")
+    positions = {f"cut_{score}": partial(last_position, score) for score in range(1, TOP_SCORE)}
+    per_measure = values_at_positions(values, ["measure"], "value", positions)
+    return {measure: cuts for measure, *cuts in per_measure.collect()}
+
+
+def approximate_cuts(customers: DataFrame, accuracy: int = 10_000) -> Cuts:
     """Cut points from a single pass, each within ``1 / accuracy`` of its rank."""
-    levels = [float(level) for level in SCORE_LEVELS]
-    cuts = customers.agg(
-        *[F.percentile_approx(value, levels, accuracy).alias(name) for name, value in measures().items()]
-    ).first()
-    return {name: values or [] for name, values in cuts.asDict().items()}
+    levels = [score / TOP_SCORE for score in range(1, TOP_SCORE)]
+    estimates = [
+        F.percentile_approx(value, levels, accuracy).alias(name)
+        for name, value in measures().items()
+    ]
+    return customers.agg(*estimates).first().asDict()
 
 
-def with_scores(customers: DataFrame, cuts: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+def with_scores(customers: DataFrame, cuts: Cuts | None = None) -> DataFrame:
     """Add the three scores, their sum and the segment. The cuts are exact unless given."""
-    cuts = exact_cuts(customers) if cuts is None else cuts
-    scores = {
-        f"{name}_score": sum(((value > cut).cast("int") for cut in cuts[name]), F.lit(1))
-        for name, value in measures().items()
-    }
+    scores = _scores(measures(), exact_cuts(customers) if cuts is None else cuts)
     return (
         customers.withColumns(scores)
         .withColumn("rfm_score", sum(F.col(name) for name in scores))
@@ -64,6 +83,18 @@ def with_scores(customers: DataFrame, cuts: Mapping[str, Sequence[int]] | None =
     )
 
 
+def segment_of(standing: Column, cuts: Cuts) -> Column:
+    """The segment of a :func:`standing_before`."""
+    return rfm_segment(sum(_scores(measures(standing), cuts).values()))
+
+
+def _scores(values: Mapping[str, Column], cuts: Cuts) -> dict[str, Column]:
+    return {
+        f"{name}_score": sum(((value > cut).cast("int") for cut in cuts.get(name) or ()), F.lit(1))
+        for name, value in values.items()
+    }
+
+
 def with_days_since_last_order(customers: DataFrame, as_of: date | None) -> DataFrame:
     """Add the days from the latest order to ``as_of``, or to today without one."""
     day = F.current_date() if as_of is None else F.lit(as_of)
@@ -77,4 +108,5 @@ def rfm_mart(customer_mart: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def with_ranks(customers: DataFrame) -> DataFrame:
     """Add the unrounded percent ranks behind the scores."""
-    return with_percent_ranks(customers, {f"{name}_rank": value for name, value in measures().items()})
+    ranked = {f"{name}_rank": value for name, value in measures().items()}
+    return with_percent_ranks(customers, ranked)

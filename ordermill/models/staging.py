@@ -4,13 +4,17 @@ It renames, and for lines derives amounts and delays. It never filters, deduplic
 the checks see the data as it came.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import concurrently
 from ordermill.sources import Sources, schemas
 from ordermill.sources.schemas import Source
 from ordermill.storage import Warehouse
+from ordermill.storage.commits import qualified
 
 
 @dataclass(frozen=True)
@@ -27,13 +31,25 @@ class StagingModel:
         return [f"{expression} AS {name}" for name, (expression, _) in self.columns.items()]
 
     @property
-    def descriptions(self) -> dict[str, str]:
-        return {name: description for name, (_, description) in self.columns.items()}
+    def view(self) -> str:
+        return f"staging.{self.name}"
 
     def stage(self, raw: DataFrame, *also: str) -> DataFrame:
         """The staged columns of ``raw``, followed by the columns named in ``also``."""
         return raw.selectExpr(*self.expressions, *also)
 
+    def publish(self, sources: Sources, warehouse: Warehouse) -> None:
+        """Create the model's view, which shows whatever rows the raw table holds when queried."""
+        declared = ", ".join(
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.source.schema
+        )
+        files = qualified(sources.spark, sources.path(self.source))
+        raw = f"SELECT {declared} FROM parquet.`{files}`"
+        select = f"SELECT {', '.join(self.expressions)} FROM ({raw})"
+        descriptions = {name: description for name, (_, description) in self.columns.items()}
+        warehouse.publish_view(self.view, select, self.description, descriptions)
+
 
 ORDERS = StagingModel(
     "stg_orders",
@@ -67,7 +83,10 @@ LINEITEMS = StagingModel(
         "gross_amount": ("l_extendedprice", "The line's amount before discount and tax."),
         "discount_rate": ("l_discount", "The discount as a fraction; 0.05 is 5%."),
         "tax_rate": ("l_tax", "The tax as a fraction of the net amount."),
-        "net_amount": (f"try_cast({_NET} AS decimal(18,2))", "The amount after discount, in cents."),
+        "net_amount": (
+            f"try_cast({_NET} AS decimal(18,2))",
+            "The amount after discount, rounded to cents.",
+        ),
         "net_amount_with_tax": (
             f"try_cast({_NET} * (1 + l_tax) AS decimal(18,2))",
             "The amount after discount and tax, rounded once to cents.",
@@ -77,7 +96,10 @@ LINEITEMS = StagingModel(
         "ship_date": ("l_shipdate", "The day of shipping; null until then."),
         "commit_date": ("l_commitdate", "The promised day of delivery."),
         "receipt_date": ("l_receiptdate", "The day of delivery; null until then."),
-        "days_to_receive": ("datediff(l_receiptdate, l_shipdate)", "Days from shipping to delivery."),
+        "days_to_receive": (
+            "datediff(l_receiptdate, l_shipdate)",
+            "Days from shipping to delivery.",
+        ),
         "days_late": (
             "datediff(l_receiptdate, l_commitdate)",
             "Days from the promised to the actual delivery; negative if early.",
@@ -160,7 +182,8 @@ REGIONS = StagingModel(
 )
 
 STAGING_MODELS = {
-    model.name: model for model in (ORDERS, LINEITEMS, CUSTOMERS, PARTS, SUPPLIERS, NATIONS, REGIONS)
+    model.name: model
+    for model in (ORDERS, LINEITEMS, CUSTOMERS, PARTS, SUPPLIERS, NATIONS, REGIONS)
 }
 
 
@@ -170,9 +193,20 @@ class Staging:
     def __init__(self, sources: Sources):
         self.sources = sources
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "Staging":
+        """Staging over the raw tables in ``folder``."""
+        return cls(Sources(spark, folder))
+
     def model(self, model: StagingModel) -> DataFrame:
+        """The rows of one model."""
         return model.stage(self.sources.read(model.source))
 
+    def models(self, names: Collection[str] = tuple(STAGING_MODELS)) -> dict[str, DataFrame]:
+        """The rows of the named models, by name."""
+        self.sources.validate([STAGING_MODELS[name].source for name in names])
+        return {name: self.model(STAGING_MODELS[name]) for name in names}
+
     @property
     def orders(self) -> DataFrame:
         return self.model(ORDERS)
@@ -203,20 +237,9 @@ class Staging:
 
 
 def publish_staging(
-    sources: Sources, warehouse: Warehouse, names: tuple[str, ...] = tuple(STAGING_MODELS)
+    sources: Sources, warehouse: Warehouse, names: Collection[str] = tuple(STAGING_MODELS)
 ) -> None:
     """Publish staging models as views over the raw tables, once all their sources are in order."""
     models = [STAGING_MODELS[name] for name in names]
     sources.validate([model.source for model in models])
-    for model in models:
-        declared = ", ".join(
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in model.source.schema
-        )
-        raw = f"SELECT {declared} FROM parquet.`{sources.path(model.source)}`"
-        select = f"SELECT {', '.join(model.expressions)} FROM ({raw})"
-        warehouse.publish_view(f"staging.{model.name}", select, model.description, model.descriptions)
-
-
-def published_staging(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.spark.table(warehouse.view_name(f"staging.{name}"))
+    concurrently(sources.spark, *[partial(model.publish, sources, warehouse) for model in models])

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 100
-SAMPLE_BYTES = 16 * 1024 * 1024
+from ordermill.operators.skew import hot_key_hashes, is_small, shuffle_partitions
 
 
 def lookup(
@@ -23,15 +21,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row, or a bounded number of rows, per key.
 
-    While either side is under the session's broadcast limit this is a plain join. Beyond it,
-    keys that hold over 1% of the rows are salted: their rows spread over all shuffle partitions
-    and only their few ``table`` rows are copied. Adaptive execution splits what skew remains.
+    Spark broadcasts a ``table`` that is under the session's limit. Beyond it, hot keys are
+    salted: their rows spread over all shuffle partitions and only their few ``table`` rows are
+    copied. Adaptive execution splits what skew remains.
 
     ``how`` is left, inner, left_semi or left_anti. ``condition`` narrows the match further.
     ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    row_keys = (rows if keys_like is None else keys_like).select(*keys)
     others = {key: f"_other_{key}" for key in keys}
     table = table.withColumnsRenamed(others)
     match = [
@@ -41,44 +38,17 @@ def lookup(
     if condition is not None:
         match.append(condition)
 
-    hot = [] if is_small(table) or is_small(row_keys) else hot_key_hashes(row_keys)
-    if hot:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        typed = [F.col(others[field.name]).cast(field.dataType) for field in row_keys.schema]
+    row_keys = (rows if keys_like is None else keys_like).select(*keys)
+    if hot := [] if is_small(table) else hot_key_hashes(row_keys):
+        salts = shuffle_partitions(rows)
+        table_keys = [F.col(others[field.name]).cast(field.dataType) for field in row_keys.schema]
         # The input partition also tells exact copies apart, and a retried task keeps its own.
         salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
-        last_salt = F.when(F.xxhash64(*typed).isin(hot), salts - 1).otherwise(0)
+        last_salt = F.when(F.xxhash64(*table_keys).isin(hot), salts - 1).otherwise(0)
         rows = rows.withColumn("_salt", salt)
         table = table.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         match.append(F.col("_salt") == F.col("_other_salt"))
-    return rows.join(table, reduce(and_, match), how).drop(*others.values(), "_salt", "_other_salt")
-
-
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """Hashes of the keys that make up over 1% of a sample; there are fewer than 100 of them."""
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(keys), 1))
-    counts = (
-        keys.sample(fraction, seed=0)
-        .rollup(F.xxhash64(*keys.columns).alias("hash"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    total = max((row["count"] for row in counts), default=0)
-    return [
-        row["hash"] for row in counts if row["hash"] is not None and row["count"] * MAX_HOT_KEYS > total
-    ]
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark expects ``rows`` to fit ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows for ``rows``. No data is read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.join(table, match, how).drop(*others.values(), "_salt", "_other_salt")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

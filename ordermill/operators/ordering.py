@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import materialize
+from ordermill.session import checkpoint
 
 SLICE = "_slice"
 
@@ -18,43 +18,42 @@ SLICE = "_slice"
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add the number of each row's slice; lower slices hold the rows that sort first.
 
-    Spark draws the slice limits from a sample, so the result is stored to keep them fixed.
+    There are at most as many slices as shuffle partitions. Spark draws their limits from a sample,
+    so the result is stored to keep them fixed.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],
     totals: Mapping[str, Column],
-    groups: Sequence[str] = (),
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """For each entry of ``totals``, add its sum up to and including the row, and its overall sum.
 
     The new columns are ``<name>`` and ``<name>_total``. ``order`` must leave no ties and the
-    summed values must not be null. Sums restart with each of the ``groups``, which are meant to
-    be few and large, like regions.
+    summed values must not be null. The ``series`` columns tell apart a fixed handful of series,
+    each with sums of its own.
     """
-    sliced = sorted_slices(rows, [*groups, *order])
-    whole_group = Window.partitionBy(*groups)
-    up_to_slice = whole_group.orderBy(SLICE)
+    sliced = sorted_slices(rows, [*series, *order])
+    part = F.struct(*series, SLICE)
+    whole_series = Window.partitionBy(*series)
+    up_to_slice = whole_series.orderBy(SLICE)
     summary = (
-        sliced.groupBy(*groups, SLICE)
+        sliced.groupBy(*series, SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .select(
-            F.struct(*groups, SLICE).alias("_part"),
+            part.alias("_part"),
             *[(F.sum(name).over(up_to_slice) - F.col(name)).alias(f"_{name}") for name in totals],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in totals],
+            *[F.sum(name).over(whole_series).alias(f"{name}_total") for name in totals],
         )
     )
-    up_to_row = (
-        Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    # Without groups the summary has one row per shuffle partition; with groups Spark checks its size.
-    summary = summary if groups else F.broadcast(summary)
+    in_slice = Window.partitionBy(*series, SLICE).orderBy(*order)
+    up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.withColumns({name: F.sum(value).over(up_to_row) for name, value in totals.items()})
-        .join(summary, F.struct(*groups, SLICE) == F.col("_part"))
+        .join(F.broadcast(summary), part == F.col("_part"))
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
         .drop(SLICE, "_part", *[f"_{name}" for name in totals])
     )

@@ -9,26 +9,22 @@ from pyspark.sql import functions as F
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``null_count`` for each column outside ``by``, in a single pass."""
     columns = [name for name in rows.columns if name not in by]
+    nulls = [(F.count("*") - F.count(name)).alias(name) for name in columns]
     return (
         rows.groupBy(*by)
-        .agg(F.count("*").alias("row_count"), *[F.count(name).alias(name) for name in columns])
-        .unpivot([*by, "row_count"], columns, "column_name", "filled")
-        .select(
-            *by, "column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count")
-        )
+        .agg(F.count("*").alias("row_count"), *nulls)
+        .unpivot([*by, "row_count"], columns, "column_name", "null_count")
+        .select(*by, "column_name", "row_count", "null_count")
     )
 
 
 def daily_counts(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` per ``load_date`` from the first day to the last; days without rows count 0."""
-    counted = rows.groupBy(*by, F.to_date(time).alias("day")).count()
+    counted = rows.groupBy(*by, F.col(time).cast("date").alias("day")).count()
     next_day = F.lead("day").over(Window.partitionBy(*by).orderBy("day"))
+    row_count = F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0)
     return (
         counted.withColumn("last_day", F.coalesce(F.date_sub(next_day, 1), "day"))
         .withColumn("load_date", F.explode(F.sequence("day", "last_day")))
-        .select(
-            *by,
-            "load_date",
-            F.when(F.col("load_date") == F.col("day"), F.col("count")).otherwise(0).alias("row_count"),
-        )
+        .select(*by, "load_date", row_count.alias("row_count"))
     )

@@ -1,19 +1,19 @@
 """Exact ranks and quantiles over any number of rows."""
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import share
+from ordermill.functions.numbers import share, whole_quotient
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import with_running_totals
 from ordermill.session import materialize
 
-BINS_PER_PASS = 1024
-LOG_BINS_PER_E_FOLD = 64
+# Neighbouring bins of a histogram differ by about 0.1%, so 64-bit values fill at most 91,000.
+BINS_PER_E_FOLD = 1024
 
 
 def with_percent_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
@@ -22,103 +22,78 @@ def with_percent_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataF
     Measures are non-null integers. Only their distinct values are sorted, so ties cost nothing.
     ``rows`` is read twice and should be stored.
     """
-    ranked = rows.withColumns({f"_{name}": value.cast("long") for name, value in measures.items()})
+    valued = rows.withColumns({f"_{name}": value.cast("long") for name, value in measures.items()})
     counts = (
-        ranked.unpivot([], [f"_{name}" for name in measures], "measure", "value")
+        valued.unpivot([], [f"_{name}" for name in measures], "measure", "value")
         .groupBy("measure", "value")
         .count()
     )
-    ranks = materialize(
-        with_running_totals(counts, ["value"], {"rows": F.col("count")}, ["measure"]).select(
-            "measure",
-            "value",
-            share(F.col("rows") - F.col("count"), F.col("rows_total") - 1).alias("rank"),
-        )
-    )
-    values = ranked
+    running = with_running_totals(counts, ["value"], {"rows": F.col("count")}, ["measure"])
+    rank = share(F.col("rows") - F.col("count"), F.col("rows_total") - 1)
+    ranks = materialize(running.select("measure", "value", rank.alias("rank")))
+    ranked = valued
     for name in measures:
         key = f"_{name}"
         of_measure = ranks.where(F.col("measure") == key).select(
             F.col("value").alias(key), F.col("rank").alias(name)
         )
-        ranked = lookup(ranked, of_measure, key, keys_like=values).drop(key)
+        ranked = lookup(ranked, of_measure, key, keys_like=valued).drop(key)
     return ranked
 
 
-class _Range(NamedTuple):
-    """The values of one measure from ``low`` to ``high``, and how many rows lie below them."""
-
-    measure: str
-    low: int
-    high: int
-    rows_below: int
-
-
-def quantile_values(
-    rows: DataFrame, measures: Mapping[str, Column], levels: Sequence[Fraction]
-) -> dict[str, list[int]]:
-    """For each measure and level, the greatest value whose percent rank is at most the level.
+def values_at_positions(
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    positions: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """Per group, the values that a sort would put at given positions, without sorting the rows.
 
-    Measures are non-null integers. Nothing is sorted or shuffled but a histogram: each pass
-    counts rows in a bounded number of bins and narrows the search to the bin that holds the
-    wanted position, until that bin holds a single value. That usually takes two or three passes
-    over ``rows``, which should be stored. Without rows the lists are empty.
+    Each of ``positions`` maps the number of the group's non-null values to a position from 0, and
+    names a result column. A first pass counts the values in logarithmic bins, which suits amounts,
+    counts and days. A second looks only at the distinct values of the bins that hold a position.
+    ``rows`` is read twice and should be stored.
     """
-    values = rows.select(*[value.cast("long").alias(name) for name, value in measures.items()])
-    logarithmic = {name: F.floor(F.asinh(name) * LOG_BINS_PER_E_FOLD) for name in measures}
-    histograms = _histograms(values, [(name, logarithmic[name]) for name in measures])
-    row_count = sum(count for _, _, count in histograms[0])
-    if row_count == 0:
-        return {name: [] for name in measures}
-
-    positions = [int(level * (row_count - 1)) for level in levels]
-    ranges = {
-        (name, position): _narrow(name, 0, histogram, position)
-        for name, histogram in zip(measures, histograms)
-        for position in positions
-    }
-    while unresolved := {target: span for target, span in ranges.items() if span.low < span.high}:
-        bins = [(span.measure, _linear_bin(span)) for span in unresolved.values()]
-        for ((name, position), span), histogram in zip(unresolved.items(), _histograms(values, bins)):
-            ranges[name, position] = _narrow(name, span.rows_below, histogram, position)
-    return {name: [ranges[name, position].low for position in positions] for name in measures}
-
-
-def _linear_bin(span: _Range) -> Column:
-    """The bin of each value within ``span``; null outside it."""
-    width = (span.high - span.low) // BINS_PER_PASS + 1
-    inside = F.col(span.measure).between(span.low, span.high)
-    return F.when(inside, F.expr(f"({span.measure} - {span.low}L) div {width}"))
-
-
-def _histograms(
-    values: DataFrame, binnings: Sequence[tuple[str, Column]]
-) -> list[list[tuple[int, int, int]]]:
-    """For each measure and bin expression, the sorted (lowest, highest, count) of its bins."""
-    entries = [
-        F.struct(F.lit(index).alias("histogram"), bin_.alias("bin"), F.col(measure).alias("value"))
-        for index, (measure, bin_) in enumerate(binnings)
+    binned = rows.where(F.col(value).isNotNull()).select(
+        F.struct(*groups).alias("group"),
+        F.floor(F.asinh(value) * BINS_PER_E_FOLD).alias("bin"),
+        F.col(value).alias("value"),
+    )
+    wanted = {name: position(F.col("size")) for name, position in positions.items()}
+    in_group, count, below = Window.partitionBy("group"), F.col("count"), F.col("below")
+    holds_one = reduce(or_, [at.between(below, below + count - 1) for at in wanted.values()])
+    chosen_bins = materialize(
+        binned.groupBy("group", "bin")
+        .count()
+        .withColumn("below", F.sum(count).over(in_group.orderBy("bin")) - count)
+        .withColumn("size", F.sum(count).over(in_group))
+        .where(holds_one)
+        .drop("count")
+    )
+    up_to_value = Window.partitionBy("group", "bin").orderBy("value")
+    first_beyond = [
+        F.min(F.when(F.col("reached") > at, F.col("value"))).alias(name)
+        for name, at in wanted.items()
     ]
-    bins = (
-        values.select(F.inline(F.array(*entries)))
-        .where(F.col("bin").isNotNull())
-        .groupBy("histogram", "bin")
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+    return (
+        lookup(binned, chosen_bins, ["group", "bin"], "inner")
+        .groupBy("group", "bin", "below", "size", "value")
+        .count()
+        .withColumn("reached", below + F.sum(count).over(up_to_value))
+        .groupBy("group")
+        .agg(*first_beyond)
+        .select("group.*", *positions)
     )
-    histograms = [[] for _ in binnings]
-    for index, _, low, high, count in bins.collect():
-        histograms[index].append((low, high, count))
-    return [sorted(histogram) for histogram in histograms]
 
 
-def _narrow(
-    measure: str, rows_below: int, histogram: Sequence[tuple[int, int, int]], position: int
-) -> _Range:
-    for low, high, count in histogram:
-        if position < rows_below + count:
-            return _Range(measure, low, high, rows_below)
-        rows_below += count
-    raise RuntimeError(f"The values of {measure} changed while they were being ranked.")
+def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """The median of the non-null values of each group that has any, as the double ``name``."""
+    middle = {
+        "lower": lambda size: whole_quotient(size - 1, 2),
+        "upper": lambda size: whole_quotient(size, 2),
+    }
+    median = ((F.col("lower") + F.col("upper")) / 2).cast("double")
+    return values_at_positions(rows, groups, value, middle).select(*groups, median.alias(name))
 
 
 def day_percentiles(
@@ -145,13 +120,3 @@ def day_percentiles(
     return histogram.groupBy(*groups).agg(
         *extra, *[F.min(F.when(holds, F.col(days))).alias(name) for name, holds in reached.items()]
     )
-
-
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median of the non-null values of each group that has any, as a double."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
-    running = with_running_totals(counts, [value], {"rows": F.col("count")}, groups)
-    twice_reached, total = F.col("rows") * 2, F.col("rows_total")
-    lower = F.min(F.when(twice_reached >= total, F.col(value)))
-    upper = F.min(F.when(twice_reached > total, F.col(value)))
-    return running.groupBy(*groups).agg(((lower + upper) / 2).cast("double").alias(name))

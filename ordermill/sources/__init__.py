@@ -1,7 +1,6 @@
 """The declared source tables and feeds, and how they are read."""
 
-from ordermill.sources.contract import SourceContractError
-from ordermill.sources.reader import Sources
+from ordermill.sources.reader import Load, Sources
 from ordermill.sources.second_source import SecondSource
 
-__all__ = ["SecondSource", "SourceContractError", "Sources"]
+__all__ = ["Load", "SecondSource", "Sources"]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from ordermill.errors import SourceContractError
+
 BREACHES = ("missing", "retyped")
 
 # Types of one kind can stand in for each other; any other type is a kind of its own.
@@ -13,10 +15,6 @@ _KINDS = {
 }
 
 
-class SourceContractError(Exception):
-    """A source lacks declared columns, or delivers them with another kind of type."""
-
-
 def _kind(data_type: T.DataType) -> str:
     matches = (kind for kind, types in _KINDS.items() if isinstance(data_type, types))
     return next(matches, data_type.typeName())
@@ -34,10 +32,14 @@ def compare_schemas(declared: T.StructType, delivered: T.StructType) -> dict[str
 
 def breaches(table: str, declared: T.StructType, delivered: T.StructType) -> list[str]:
     """One message per missing or retyped column. Added columns are no breach."""
-    statuses = compare_schemas(declared, delivered)
-    return [f"{table}.{name} is {status}" for name, status in statuses.items() if status in BREACHES]
+    return [
+        f"{table}.{name} is {status}"
+        for name, status in compare_schemas(declared, delivered).items()
+        if status in BREACHES
+    ]
 
 
 def raise_on(found: list[str]) -> None:
+    """Raise a single error that names all breaches, if there are any."""
     if found:
         raise SourceContractError("; ".join(found))

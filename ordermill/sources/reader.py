@@ -1,13 +1,17 @@
 """Batch and streaming reads of the landed tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from ordermill.functions.times import timestamp
+from ordermill.session import concurrently
 from ordermill.sources.contract import breaches, raise_on
-from ordermill.sources.schemas import LOAD_TIME, STAGED_SOURCES, Source
+from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, ORDERS, STAGED_SOURCES, Source
 
 
 class Sources:
@@ -22,21 +26,27 @@ class Sources:
         self._delivered: dict[Source, DataFrame] = {}
 
     def path(self, source: Source) -> str:
+        """Where the table lands."""
         return f"{self.folder}/{source.table}.parquet"
 
     def delivered(self, source: Source) -> DataFrame:
         """The table as it landed, with whatever columns it has."""
         if source not in self._delivered:
-            self._delivered[source] = self.spark.read.parquet(self.path(source))
+            self._delivered.setdefault(source, self.spark.read.parquet(self.path(source)))
         return self._delivered[source]
 
-    def validate(self, sources: Iterable[Source] = STAGED_SOURCES) -> None:
-        """Raise one error that names every missing or retyped column. No rows are read."""
+    def schemas(self, sources: Sequence[Source] = STAGED_SOURCES) -> dict[Source, StructType]:
+        """The delivered schema of each source. No rows are read."""
+        opened = concurrently(self.spark, *[partial(self.delivered, each) for each in sources])
+        return {source: table.schema for source, table in zip(sources, opened)}
+
+    def validate(self, sources: Sequence[Source] = STAGED_SOURCES) -> None:
+        """Raise one error that names every missing or retyped column of ``sources``."""
         raise_on(
             [
                 breach
-                for source in sources
-                for breach in breaches(source.table, source.schema, self.delivered(source).schema)
+                for source, schema in self.schemas(sources).items()
+                for breach in breaches(source.table, source.schema, schema)
             ]
         )
 
@@ -44,22 +54,41 @@ class Sources:
         """The declared columns with their declared types."""
         return self._conform(source, source.schema)
 
-    def read_with_load_time(self, source: Source, column: str = LOAD_TIME) -> DataFrame:
+    def read_with_load_time(self, source: Source) -> DataFrame:
         """Like :meth:`read`, with the column that says when each row landed."""
-        load_time = StructField(column, TimestampNTZType())
+        load_time = StructField(LOAD_TIME, TimestampNTZType())
         return self._conform(source, StructType([*source.schema, load_time]))
 
-    def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         """The table as a stream that picks up files as they land."""
         reader = self.spark.readStream.schema(source.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{source.table}.parquet}}")
+        pattern = f"{self.folder}/{{{source.table}.parquet}}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def _conform(self, source: Source, declared: StructType) -> DataFrame:
         delivered = self.delivered(source)
         raise_on(breaches(source.table, declared, delivered.schema))
-        return delivered.select(
-            *[F.col(field.name).cast(field.dataType).alias(field.name) for field in declared]
-        )
+        return delivered.to(declared)
+
+
+class Load(Sources):
+    """The orders and lines that landed from ``start`` until before ``end``; the rest is whole.
+
+    A limit that is ``None`` is open. Both limits reach the Parquet scan.
+    """
+
+    def __init__(self, whole: Sources, start: datetime | None, end: datetime | None):
+        super().__init__(whole.spark, whole.folder)
+        self.whole = whole
+        self.start = start
+        self.end = end
+
+    def delivered(self, source: Source) -> DataFrame:
+        rows = self.whole.delivered(source)
+        if source in (ORDERS, LINEITEMS):
+            if self.start:
+                rows = rows.where(F.col(LOAD_TIME) >= timestamp(self.start))
+            if self.end:
+                rows = rows.where(F.col(LOAD_TIME) < timestamp(self.end))
+        return rows

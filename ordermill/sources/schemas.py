@@ -23,7 +23,9 @@ class Source:
 
 REGIONS = Source("region", "raw_regions", "r_regionkey bigint, r_name string, r_comment string")
 NATIONS = Source(
-    "nation", "raw_nations", "n_nationkey bigint, n_name string, n_regionkey bigint, n_comment string"
+    "nation",
+    "raw_nations",
+    "n_nationkey bigint, n_name string, n_regionkey bigint, n_comment string",
 )
 CUSTOMERS = Source(
     "customer",
@@ -47,7 +49,8 @@ ORDERS = Source(
     "orders",
     "raw_orders",
     """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(12,2),
-    o_orderdate date, o_orderpriority string, o_clerk string, o_shippriority int, o_comment string""",
+    o_orderdate date, o_orderpriority string, o_clerk string, o_shippriority int,
+    o_comment string""",
 )
 LINEITEMS = Source(
     "lineitem",
@@ -86,7 +89,8 @@ ORDER_EVENTS = Source(
 ORDER_UPLOADS = Source(
     "uploaded order files",
     "order_uploads",
-    "upload_id bigint, file_name string, customer_id bigint, uploaded_at timestamp_ntz, content string",
+    """upload_id bigint, file_name string, customer_id bigint, uploaded_at timestamp_ntz,
+    content string""",
 )
 CUSTOMER_PULLS = Source(
     "customer contact changes",

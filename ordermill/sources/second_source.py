@@ -1,11 +1,13 @@
 """Adapter for a second source system, so that the marts run on it unchanged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.sources.contract import compare_schemas, raise_on
 from ordermill.sources.reader import Sources
-from ordermill.sources.schemas import Source
+from ordermill.sources.schemas import STAGED_SOURCES, Source
 
 # Columns that the second system does not keep. They are staged as nulls.
 NOT_DELIVERED = frozenset(
@@ -22,15 +24,25 @@ class SecondSource(Sources):
     def path(self, source: Source) -> str:
         return f"{self.folder}/{source.name}.parquet"
 
+    def validate(self, sources: Sequence[Source] = STAGED_SOURCES) -> None:
+        """Raise one error that names every missing column. Other types are converted."""
+        raise_on(
+            [
+                f"{source.name}.{name} is missing"
+                for source, schema in self.schemas(sources).items()
+                for name, status in compare_schemas(source.schema, schema).items()
+                if status == "missing" and name not in NOT_DELIVERED
+            ]
+        )
+
     def read(self, source: Source) -> DataFrame:
         """The declared columns. Amounts round to cents; those that do not fit become null."""
+        self.validate([source])
         delivered = self.delivered(source)
         statuses = compare_schemas(source.schema, delivered.schema)
-        absent = {name for name, status in statuses.items() if status == "missing"}
-        raise_on([f"{source.name}.{name} is missing" for name in sorted(absent - NOT_DELIVERED)])
         return delivered.select(
             *[
-                (F.lit(None) if field.name in absent else F.col(field.name))
+                (F.lit(None) if statuses[field.name] == "missing" else F.col(field.name))
                 .try_cast(field.dataType)
                 .alias(field.name)
                 for field in source.schema

@@ -1,6 +1,7 @@
 """Where results are kept between runs."""
 
+from ordermill.storage.runs import pending_runs
 from ordermill.storage.table import Table
 from ordermill.storage.warehouse import Warehouse, with_descriptions
 
-__all__ = ["Table", "Warehouse", "with_descriptions"]
+__all__ = ["Table", "Warehouse", "pending_runs", "with_descriptions"]

@@ -1,36 +1,39 @@
 """A Parquet table that changes in one step or not at all.
 
 Spark's own overwrite deletes a table before it writes the new one, and Parquet tables have no
-MERGE. So every change goes to a new folder, and a small commit file then makes it visible. Files
-are never altered or deleted: readers and stopped jobs always find a whole table.
+MERGE. So Spark writes every change to a new folder, and a small commit file then makes it visible.
+Files are never altered or deleted: readers and stopped jobs always find a whole table.
 """
 
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.joins import lookup, union_all
-from ordermill.session import small_frame
+from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
+PARTITION = "partition"
 # A data file's path below the data folder: the write that made it, its partition if any, its name.
-_DATA_FILE = r"[0-9a-f]{32}/(?:_part=[^/]*/)?[^/]+$"
+_DATA_FILE = rf"[0-9a-f]{{32}}/(?:{PARTITION}=[^/]*/)?[^/]+$"
 
 
 class Table:
     """The table stored at ``path``, for one writer at a time.
 
-    ``cluster_by`` keeps rows with neighbouring values in the same files, and ``partition_by``
-    gives each value of an expression its own folder. Both let a change rewrite few files.
+    ``cluster_by`` keeps rows with neighbouring values of a column in the same files, and
+    ``partition_by`` gives each value of an expression its own folder. Both let a change rewrite
+    few files.
 
-    Every write takes ``progress``: facts such as the last batch applied, which are committed
-    together with the rows, so a job can tell after a restart what it has done.
+    Every change takes ``progress``, such as the number of the batch that it applies. It is
+    committed together with the rows, and a change whose progress is the table's present one is
+    skipped. So a job that was stopped simply repeats its last step.
     """
 
     def __init__(
@@ -38,7 +41,7 @@ class Table:
         spark: SparkSession,
         path: str,
         description: str = "",
-        cluster_by: Sequence[str] = (),
+        cluster_by: str | None = None,
         partition_by: Column | None = None,
     ):
         self.spark = spark
@@ -49,115 +52,177 @@ class Table:
         self._log = CommitLog(spark, f"{path}/commits")
 
     @property
-    def version(self) -> int:
-        return self._log.latest().version
+    def current(self) -> Commit:
+        return self._log.latest()
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
-
-    @property
-    def description(self) -> str:
-        return self._log.latest().description
+        return self.current.version > 0
 
     @property
     def progress(self) -> dict:
-        return self._log.latest().progress
+        return self.current.progress
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier ``version``."""
-        commit = self._log.latest() if version is None else self._log.get(version)
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows as they are now, or in a draft. Later changes do not alter the frame."""
+        commit = commit or self.current
         if commit.schema is None:
             raise LookupError(f"No table has been written to {self.path} yet.")
         return self._scan(commit, commit.paths)
 
-    def matching(self, keys: DataFrame) -> list[DataFrame]:
-        """The stored rows with one of the distinct ``keys``, as a list that is empty at first."""
-        return [self._join(self.read(), keys, "left_semi")] if self.exists else []
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with one of the distinct ``keys``, where null matches null."""
+        return _join(self._near(self.read(), keys), keys, "left_semi")
+
+    def without_stored(
+        self, rows: DataFrame, key: str, keys_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Those of the distinct ``rows`` whose ``key`` the table does not hold yet.
 
-    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows``, one per ``key``, whose key the table does not hold yet."""
+        ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper to read.
+        """
         if not self.exists:
             return rows
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        # Parquet statistics skip the files outside the batch's key range.
-        nearby = self.read().select(key).where(F.col(key).between(low, high))
-        return rows.join(nearby, key, "left_anti")
+        keys = (rows if keys_like is None else keys_like).select(key)
+        return rows.join(self._near(self.read().select(key), keys), key, "left_anti")
+
+    def draft(self, rows: DataFrame) -> Commit:
+        """Write a replacement for the whole table, to be checked before :meth:`commit`."""
+        return self._next_commit(self.current, [], rows, None)
+
+    def commit(self, draft: Commit) -> None:
+        """Make a draft the current state."""
+        self._log.add(draft)
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
-        self._commit(self._log.latest(), [], rows, progress)
+        """Replace all rows."""
+        if not self._has_reached(progress):
+            self.commit(self._next_commit(self.current, [], rows, progress))
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        commit = self._log.latest()
-        self._commit(commit, commit.paths, self._with_rows_of(commit, [], rows), progress)
+        """Add rows."""
+        self._rewrite(None, lambda _: rows, rows, progress)
 
     def replace_where(
-        self, condition: Column, rows: DataFrame | None = None, progress: dict | None = None
+        self, condition: Column, rows: DataFrame, progress: dict | None = None
     ) -> None:
-        """Remove the rows that meet ``condition`` and add ``rows``. Other files stay as they are."""
-        commit = self._log.latest()
-        files = _files_of(self._located(commit).where(condition)) if commit.paths else []
-        kept = [self._scan(commit, files).where(~condition.eqNullSafe(True))] if files else []
-        if files or rows is not None:
-            rows = self._with_rows_of(commit, kept, rows)
-            self._commit(commit, self._paths_without(commit, files), rows, progress)
+        """Remove the rows that meet ``condition`` and add ``rows``."""
+        self._rewrite(
+            lambda stored: stored.where(condition),
+            lambda touched: union_all([touched.where(~condition.eqNullSafe(True)), rows]),
+            rows,
+            progress,
+        )
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: dict | None = None) -> None:
-        """Remove the rows with one of the distinct ``keys``, and add ``rows``.
+        """Remove the rows with one of the distinct ``keys`` and add ``rows``.
 
-        Only the key columns of the table are scanned, and only files that hold one of the keys
-        are rewritten. ``keys`` is read twice and should be stored or cached.
+        ``keys`` is read several times and should be stored or cached.
         """
-        commit = self._log.latest()
-        files = _files_of(self._join(self._located(commit), keys, "left_semi")) if commit.paths else []
-        kept = [self._join(self._scan(commit, files), keys, "left_anti")] if files else []
-        rows = self._with_rows_of(commit, kept, rows)
-        self._commit(commit, self._paths_without(commit, files), rows, progress)
+        self._rewrite(
+            lambda stored: _join(self._near(stored, keys), keys, "left_semi"),
+            lambda touched: union_all([_join(touched, keys, "left_anti"), rows]),
+            rows,
+            progress,
+        )
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: dict | None = None) -> None:
-        """Insert ``rows``, one per ``key``, in place of the stored rows with the same key."""
-        self.replace_keys(rows.select(*key), rows, progress)
+        """Put ``rows``, one per ``key``, in place of the stored rows with the same key."""
+        if not self.exists:
+            self.overwrite(rows, progress)
+            return
+        with cached(rows):
+            self.replace_keys(rows.select(*key), rows, progress)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        progress: dict | None = None,
+    ) -> None:
+        """Like :meth:`upsert`, where ``combine`` reduces stored and new rows to one per key."""
+        if not self.exists:
+            self.overwrite(rows, progress)
+            return
+        with cached(rows):
+            keys = rows.select(*key)
+            self._rewrite(
+                lambda stored: _join(self._near(stored, keys), keys, "left_semi"),
+                lambda touched: combine(union_all([touched, rows])),
+                rows,
+                progress,
+            )
+
+    def delete_where(self, condition: Column) -> None:
+        """Remove the rows that meet ``condition``, if there are any."""
+        if not self.read().where(condition).isEmpty():
+            self.replace_where(condition, self._scan(self.current, []))
 
     def compact(self) -> None:
-        """Merge the small files that frequent writes leave behind. The rows stay the same."""
-        commit = self._log.latest()
-        if commit.paths:
-            files = _files_of(self._located(commit).where(F.col("_file_bytes") < SMALL_FILE_BYTES))
-            if len(files) > 1:
-                rows = self._scan(commit, files).hint("rebalance")
-                self._commit(commit, self._paths_without(commit, files), rows, None)
-
-    def select_sql(self) -> str:
-        """A SELECT statement over the current rows, for a catalog view."""
-        commit = self._log.latest()
+        """Merge the small files that frequent changes leave behind. The rows stay the same."""
+        base = self.current
+        if len(base.paths) > 1:
+            files = self.spark.read.format("binaryFile").load(self._locations(base.paths))
+            small = _distinct_files(files.where(F.col("length") < SMALL_FILE_BYTES), "path")
+            rows = self._scan(base, small).hint("rebalance")
+            self.commit(self._next_commit(base, self._paths_without(base, small), rows, None))
+
+    def select_sql(self, partition: object = None) -> str:
+        """A SELECT statement over the current rows, or those of one partition, for a view."""
+        commit = self.current
         schema = StructType.fromJson(commit.schema)
-        if not commit.paths:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        files = f"{self.path}/data/{{{','.join(commit.paths)}}}"
-        return f"SELECT {', '.join(schema.names)} FROM parquet.`{files}`"
+        wanted = "" if partition is None else f"/{PARTITION}={partition}/"
+        if paths := [path for path in commit.paths if wanted in f"{path}/"]:
+            files = f"{self.path}/data/{{{','.join(paths)}}}"
+            return f"SELECT {', '.join(schema.names)} FROM parquet.`{files}`"
+        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    def _has_reached(self, progress: dict | None) -> bool:
+        return bool(progress) and progress.items() <= self.progress.items()
+
+    def _locations(self, paths: Sequence[str]) -> list[str]:
+        return [f"{self.path}/data/{path}" for path in paths]
 
     def _scan(self, commit: Commit, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/data/{path}" for path in paths])
-
-    def _located(self, commit: Commit) -> DataFrame:
-        return self._scan(commit, commit.paths).withColumns(
-            {"_file": F.col("_metadata.file_path"), "_file_bytes": F.col("_metadata.file_size")}
-        )
-
-    @staticmethod
-    def _join(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, keys, keys.columns, how, match_nulls=True)
+        return self.spark.read.schema(schema).parquet(*self._locations(paths))
+
+    def _near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Narrow ``stored`` to the range of ``keys``, so that Parquet skips the other files."""
+        if self._cluster_by not in keys.columns:
+            return stored
+        column, data_type = F.col(self._cluster_by), keys.schema[self._cluster_by].dataType
+        bounds = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        low, high = (F.lit(bound).cast(data_type) for bound in bounds)
+        return stored.where(column.isNull() | column.between(low, high))
+
+    def _rewrite(
+        self,
+        affected: Callable[[DataFrame], DataFrame] | None,
+        revise: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+        progress: dict | None,
+    ) -> None:
+        """Replace the files with ``affected`` rows by ``revise`` of their rows; else add ``rows``.
 
-    def _with_rows_of(
-        self, commit: Commit, kept: list[DataFrame], rows: DataFrame | None
-    ) -> DataFrame:
-        """``kept`` and ``rows`` with all stored columns; new columns widen the table."""
-        stored_columns = [self._scan(commit, [])] if commit.schema and not kept else []
-        return union_all([*stored_columns, *kept, *([] if rows is None else [rows])])
+        All other files stay as they are. Columns that only ``rows`` has are added to the table.
+        """
+        base = self.current
+        if self._has_reached(progress):
+            return
+        files = []
+        if affected and base.paths:
+            located = self.read(base).withColumn("_file", F.col("_metadata.file_path"))
+            files = _distinct_files(affected(located), "_file")
+        if files:
+            rows = revise(self._scan(base, files))
+        elif base.schema:
+            rows = union_all([self._scan(base, []), rows])
+        self.commit(self._next_commit(base, self._paths_without(base, files), rows, progress))
 
     def _paths_without(self, commit: Commit, files: Sequence[str]) -> list[str]:
         """The commit's paths less ``files``; a folder that loses a file is listed file by file."""
@@ -165,38 +230,40 @@ class Table:
         listed = _relative(self._scan(commit, sorted(opened)).inputFiles()) if opened else []
         return sorted({*commit.paths, *listed} - opened - set(files))
 
-    def _commit(self, base: Commit, kept: list[str], rows: DataFrame, progress: dict | None) -> None:
-        schema = rows.schema
-        self._log.add(
-            Commit(
-                version=base.version + 1,
-                paths=[*kept, *self._write(rows)],
-                schema=schema.jsonValue(),
-                description=self._description or base.description,
-                progress={**base.progress, **(progress or {})},
-            )
+    def _next_commit(
+        self, base: Commit, kept: list[str], rows: DataFrame, progress: dict | None
+    ) -> Commit:
+        return Commit(
+            version=base.version + 1,
+            paths=[*kept, *self._write(rows)],
+            schema=rows.schema.jsonValue(),
+            description=self._description or base.description,
+            progress={**base.progress, **(progress or {})},
         )
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return the folders that hold them."""
         folder = uuid.uuid4().hex
-        target = f"{self.path}/data/{folder}"
-        partition = [] if self._partition_by is None else ["_part"]
-        if partition:
-            rows = rows.withColumn("_part", self._partition_by.cast("string"))
+        [target] = self._locations([folder])
         if self._cluster_by:
-            # The input partition comes last, to split up a value that holds many of the rows.
-            rows = rows.repartitionByRange(*partition, *self._cluster_by, F.spark_partition_id())
-        rows.write.partitionBy(*partition).parquet(target)
-        if not partition:
+            # The input partition comes second, to split up a value that holds many of the rows.
+            rows = rows.repartitionByRange(self._cluster_by, F.spark_partition_id())
+        if self._partition_by is None:
+            rows.write.parquet(target)
             return [folder]
-        written = self.spark.read.schema(rows.schema).parquet(target).inputFiles()
+        partitioned = rows.withColumn(PARTITION, self._partition_by.cast("string"))
+        partitioned.write.partitionBy(PARTITION).parquet(target)
+        written = self.spark.read.schema(partitioned.schema).parquet(target).inputFiles()
         return sorted({posixpath.dirname(file) for file in _relative(written)})
 
 
-def _files_of(located: DataFrame) -> list[str]:
-    """The files that the rows come from; one name per file reaches the driver."""
-    return _relative([row["_file"] for row in located.select("_file").distinct().collect()])
+def _join(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup(stored, keys, keys.columns, how, match_nulls=True)
+
+
+def _distinct_files(rows: DataFrame, column: str) -> list[str]:
+    """The files that ``column`` names. Only one name per file leaves the executors."""
+    return _relative([row[column] for row in rows.select(column).distinct().collect()])
 
 
 def _relative(files: Sequence[str]) -> list[str]:

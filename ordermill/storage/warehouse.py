@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ordermill.session import scratch_folder
+from ordermill.storage.commits import qualified
 from ordermill.storage.table import Table
 
 
@@ -19,7 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "ordermill"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = qualified(spark, str(root))
         self.namespace = namespace
 
     @classmethod
@@ -30,6 +31,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}")
 
     def path(self, name: str) -> str:
+        """The folder of a layer or table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
     def table(self, name: str, **layout) -> Table:
@@ -37,34 +39,43 @@ class Warehouse:
         return Table(self.spark, self.path(name), **layout)
 
     def view_name(self, name: str) -> str:
+        """The name in the catalog of a layer or view."""
         return f"{self.namespace}_{name}"
 
+    def view(self, name: str) -> DataFrame:
+        """A published view, as analysts see it."""
+        return self.spark.table(self.view_name(name))
+
     def publish_view(
         self, name: str, select: str, description: str, columns: Mapping[str, str]
     ) -> None:
         """Create or replace a view, with a description of it and of each of its ``columns``."""
         layer = name.partition(".")[0]
         self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.view_name(layer)} LOCATION {_quoted(self.path(layer))}"
+            f"CREATE SCHEMA IF NOT EXISTS {self.view_name(layer)} "
+            f"LOCATION {_quoted(self.path(layer))}"
         )
-        described = ", ".join(f"{column} COMMENT {_quoted(text)}" for column, text in columns.items())
+        described = [f"{column} COMMENT {_quoted(text)}" for column, text in columns.items()]
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.view_name(name)} ({described}) "
+            f"CREATE OR REPLACE VIEW {self.view_name(name)} ({', '.join(described)}) "
             f"COMMENT {_quoted(description)} AS {select}"
         )
 
-    def publish_table(self, name: str) -> None:
-        """Point the view ``name`` at the current version of the table of that name."""
-        table = self.table(name)
-        columns = {field.name: field.metadata.get("comment", "") for field in table.read().schema}
-        self.publish_view(name, table.select_sql(), table.description, columns)
+    def publish_table(self, name: str, table: Table, partition: object = None) -> None:
+        """Point the view ``name`` at the current rows of ``table``, or of one partition of it."""
+        commit = table.current
+        schema = StructType.fromJson(commit.schema)
+        columns = {field.name: field.metadata.get("comment", "") for field in schema}
+        self.publish_view(name, table.select_sql(partition), commit.description, columns)
 
 
 def with_descriptions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select ``columns``, each with its description, which is stored wherever the rows are."""
-    return rows.select(
-        *[F.col(name).alias(name, metadata={"comment": text}) for name, text in columns.items()]
-    )
+    fields = [
+        StructField(name, rows.schema[name].dataType, metadata={"comment": text})
+        for name, text in columns.items()
+    ]
+    return rows.to(StructType(fields))
 
 
 def _quoted(text: str) -> str:
