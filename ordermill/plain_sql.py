@@ -8,14 +8,14 @@ import re
 from pathlib import Path
 
 
-def statement_names() -> dict[str, Path]:
+def statement_files() -> dict[str, Path]:
     """The file of each statement, by name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
 def plain_sql(name: str) -> str:
     """The statement ``name``, complete with those that it builds on."""
-    return with_prerequisites(statement_names()[name].read_text())
+    return with_prerequisites(statement_files()[name].read_text())
 
 
 def with_prerequisites(statement: str) -> str:
