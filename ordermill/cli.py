@@ -22,7 +22,7 @@ from ordermill.quality.checks import models_read_by, raise_on_failure
 from ordermill.quality.suite import checks_of
 from ordermill.registry import QUERIES
 from ordermill.session import create_session
-from ordermill.sources import Sources
+from ordermill.sources import DropFolder, Sources
 from ordermill.storage import Warehouse
 from ordermill.streaming import JOBS
 
@@ -94,11 +94,18 @@ def load(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) ->
 
 def stream(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that have landed, or keep it running."""
+    if options.drop_folder:
+        sources = DropFolder(sources.spark, sources.location, options.drop_folder)
     job = JOBS[options.job](sources, warehouse)
     every = None if options.every is None else timedelta(seconds=options.every)
     job.start(every).awaitTermination()
 
 
+def superseded(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Write the list of a table's files that hold no current row and may be removed."""
+    warehouse.table(options.table).superseded_files().write.csv(options.out, header=True)
+
+
 def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     function = QUERIES[options.name]
@@ -108,7 +115,7 @@ def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
         "as_of": options.run_at.date(),
     }
     accepted = inspect.signature(function).parameters.keys() & offered
-    result = function(sources.spark, sources.folder, **{name: offered[name] for name in accepted})
+    result = function(sources.spark, sources.location, **{name: offered[name] for name in accepted})
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -117,7 +124,7 @@ def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    parser.add_argument("--sources", required=True, help="folder of the raw tables and feeds")
+    parser.add_argument("--sources", required=True, help="folder of raw tables, or catalog:<schema>")
     parser.add_argument("--warehouse", required=True, help="folder of everything that is stored")
     parser.add_argument(
         "--run-at",
@@ -142,7 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     add(load).add_argument("mart", choices=INCREMENTAL_MARTS)
     streaming = add(stream)
     streaming.add_argument("job", choices=JOBS)
-    streaming.add_argument("--every", type=float, help="seconds between looks for new files")
+    streaming.add_argument("--every", type=int, help="seconds between looks for new files")
+    streaming.add_argument("--drop-folder", help="take the uploads from the CSV files in this folder")
+    listing = add(superseded)
+    listing.add_argument("table", help="such as snapshots.orders_snapshot")
+    listing.add_argument("--out", required=True, help="new folder for the list as CSV")
     querying = add(query)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("--out", help="new folder for the result as Parquet")

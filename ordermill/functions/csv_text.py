@@ -15,7 +15,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 def csv_lines(content: Column | str) -> Column:
     """All lines, empty ones included. LF and CRLF end a line, even inside quotes."""
-    return F.split(content, r"\r?\n")
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def csv_fields(line: Column | str) -> Column:

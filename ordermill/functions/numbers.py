@@ -24,17 +24,30 @@ def money_or_zero(amount: Column | str) -> Column:
     return money(F.coalesce(amount, F.lit(0)))
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The sum of amounts in whole cents; null if there is no value."""
-    return money(_exact_sum(amount, places=2))
+def cents(amount: Column | str) -> Column:
+    """An amount with two decimals as a whole number of cents."""
+    return _scaled(amount, places=2)
 
 
-def _exact_sum(value: Column | str, places: int) -> Column:
-    """The sum of values with ``places`` decimals, added up as integers.
+def from_cents(count: Column) -> Column:
+    """A whole number of cents as an amount."""
+    return money(count * Decimal("0.01"))
+
+
+def money_sum(amount: Column | str) -> Column:
+    """The exact sum of amounts with two decimals; null if there is no value.
 
-    Spark would sum decimals in a buffer wider than 64 bits, which is far slower.
+    They are added as integers: Spark sums decimals in a buffer wider than 64 bits, which is slow.
     """
-    return F.sum((as_column(value) * 10**places).cast("long")) * Decimal(1).scaleb(-places)
+    return from_cents(F.sum(cents(amount)))
+
+
+def _scaled(value: Column | str, places: int) -> Column:
+    return (as_column(value) * 10**places).cast("long")
+
+
+def _exact_sum(value: Column | str, places: int) -> Column:
+    return F.sum(_scaled(value, places)) * Decimal(1).scaleb(-places)
 
 
 def mean(value: Column | str, places: int = 0) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import as_column
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def timestamp(moment: datetime) -> Column:
     """``moment`` as a timestamp without a zone, like those in the sources."""
@@ -15,7 +17,22 @@ def timestamp(moment: datetime) -> Column:
 
 def interval(length: timedelta) -> Column:
     """``length``, in whole seconds, as an interval that can be added to a timestamp."""
-    return F.expr(f"INTERVAL {int(length.total_seconds())} SECONDS")
+    return F.expr(f"INTERVAL {duration(length)}")
+
+
+def duration(length: timedelta) -> str:
+    """``length``, in whole seconds, as windows, watermarks and triggers take it."""
+    return f"{int(length.total_seconds())} seconds"
+
+
+def as_instant(moment: Column | str) -> Column:
+    """A timestamp of the sources, which is UTC without saying so, as a watermark needs it."""
+    return F.timestamp_seconds(_seconds_between(timestamp(_EPOCH), moment))
+
+
+def in_utc(instant: Column | str) -> Column:
+    """The reverse of :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(_EPOCH))
 
 
 def month_of(day: Column | str) -> Column:
@@ -35,4 +52,9 @@ def month_number(day: Column | str) -> Column:
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Unrounded hours from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", as_column(start), as_column(end)) / 3_600_000_000
+    return _seconds_between(start, end).cast("double") / 3600
+
+
+def _seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds. ``timestamp_diff`` would read both times in the session's zone."""
+    return (as_column(end) - as_column(start)).cast("decimal(20,6)")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
 from ordermill.history.versions import TRACKED, is_open, order_state
+from ordermill.operators.joins import union_all
 from ordermill.operators.keyed import differs, latest_per_key
 from ordermill.operators.ordering import sorted_slices, with_neighbour
-from ordermill.operators.skew import without_hot_copies
+from ordermill.operators.skew import split_hot
 
 # Changes take effect in this order, whenever they arrive.
 LOG_ORDER = ("changed_at", "change_id")
@@ -49,15 +50,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def change_versions(changes: DataFrame) -> DataFrame:
     """The versions that creates and updates give, each named by its opening change.
 
-    Nothing limits how often one order changes, so its changes may span many tasks.
+    Nothing limits how often one order changes, so the changes of a hot one span many tasks.
     """
-    sliced = sorted_slices(without_hot_copies(changes, "change_id"), ["order_id", *LOG_ORDER])
-    before = F.struct(*[F.col(f"previous.{name}") for name in TRACKED])
-    opening = with_neighbour(sliced, "order_id", LOG_ORDER, "previous", TRACKED).where(
-        F.col("previous").isNull() | differs(F.struct(*TRACKED), before)
-    )
+    ordinary, hot = split_hot(changes, "order_id")
+    parts = [ordinary]
+    if hot is not None:
+        parts.append(sorted_slices(hot.distinct(), ["order_id", *LOG_ORDER]))
     return (
-        with_neighbour(opening, "order_id", LOG_ORDER, "next", ["changed_at"], following=True)
+        union_all([_opening_changes(part) for part in parts])
         .select(
             "change_id",
             *changes.drop(*LOG_ORDER).columns,
@@ -66,3 +66,12 @@ def change_versions(changes: DataFrame) -> DataFrame:
         )
         .withColumn("is_current", is_open())
     )
+
+
+def _opening_changes(changes: DataFrame) -> DataFrame:
+    """The changes that alter a tracked column, each with the ``next`` such change of its order."""
+    before = F.struct(*[F.col(f"previous.{name}") for name in TRACKED])
+    opening = with_neighbour(changes, "order_id", LOG_ORDER, "previous", TRACKED).where(
+        F.col("previous").isNull() | differs(F.struct(*TRACKED), before)
+    )
+    return with_neighbour(opening, "order_id", LOG_ORDER, "next", ["changed_at"], following=True)

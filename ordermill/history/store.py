@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money
 from ordermill.functions.times import timestamp
 from ordermill.history.versions import is_open, sightings, to_versions, valid_at
+from ordermill.operators.joins import union_all
 from ordermill.storage import Warehouse, pending_runs, with_descriptions
 
 SNAPSHOT = "snapshots.orders_snapshot"
@@ -27,14 +28,18 @@ COLUMNS = {
 class OrderHistory:
     """Every version that the orders have had, kept between runs.
 
-    Open and closed versions lie in separate folders. A merge reads and replaces only the open
-    ones, so closed versions are never touched, however long the history grows.
+    Open and closed versions lie in separate folders. A merge compares only the open versions of the
+    orders that it was given, and rewrites only the files of those that it closes. So closed
+    versions are never touched, however long the history grows.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table(
-            SNAPSHOT, description="One row per order version.", partition_by=is_open()
+            SNAPSHOT,
+            description="One row per order version.",
+            cluster_by="order_id",
+            partition_by=is_open(),
         )
 
     def read(self) -> DataFrame:
@@ -66,11 +71,8 @@ class OrderHistory:
         ignored, so repeating or resuming a merge changes nothing.
         """
         if pending := pending_runs(self.table, seen, "valid_from"):
-            seen = pending.rows
-            if self.table.exists:
-                seen = seen.unionByName(self.read().where(is_open()).drop("valid_to"))
-            versions = with_descriptions(to_versions(seen), COLUMNS)
-            self.table.replace_where(is_open(), versions, pending.progress)
+            versions = with_descriptions(self._opened_and_closed(pending.rows), COLUMNS)
+            self.table.upsert(versions, ["order_id", "valid_from"], pending.progress)
         self._publish()
 
     def purge(self, cutoff: datetime) -> None:
@@ -78,6 +80,15 @@ class OrderHistory:
         self.table.delete_where(F.col("valid_to") <= timestamp(cutoff))
         self._publish()
 
+    def _opened_and_closed(self, seen: DataFrame) -> DataFrame:
+        """The versions that new sightings open, and the stored ones that they close."""
+        if not self.table.exists:
+            return to_versions(seen)
+        current = self.table.matching(seen.select("order_id").distinct()).where(is_open())
+        stored = current.drop("valid_to").withColumn("was_stored", F.lit(True))
+        versions = to_versions(union_all([seen, stored]), keys_like=seen)
+        return versions.where(F.col("was_stored").isNull() | ~is_open())
+
     def _publish(self) -> None:
         """Point the snapshot's view at its files. The history view on top follows by itself."""
         warehouse = self.warehouse

@@ -37,17 +37,20 @@ def sightings(extracts: DataFrame) -> DataFrame:
 
 
 def to_versions(
-    seen: DataFrame, key: str = "order_id", tracked: Sequence[str] = TRACKED
+    seen: DataFrame,
+    key: str = "order_id",
+    tracked: Sequence[str] = TRACKED,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the first sighting of each key and those that change it, and add ``valid_to``.
 
     Apart from copies, which change nothing, a key has one row per run at most. A key that is
-    missing from a run stays open.
+    missing from a run stays open. ``keys_like`` has the same keys and is cheaper to sample.
     """
     in_time = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct(*tracked)
     return (
-        without_hot_copies(seen, key)
+        without_hot_copies(seen, key, keys_like)
         .withColumn("_changed", differs(state, F.lag(state).over(in_time)))
         .where("_changed")
         .drop("_changed")

@@ -25,7 +25,7 @@ PAYLOAD_COLUMNS = {
 class CustomerContacts:
     """The customers' contact data: their accounts, overlaid with all later pulls.
 
-    The valid pulls are kept, so one that arrives out of order still finds its place.
+    Every pull is parsed once and kept, so one that arrives out of order still finds its place.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -37,30 +37,33 @@ class CustomerContacts:
         """Take in the staged ``accounts`` that have landed since the last time."""
         if pending := pending_runs(self.table, accounts, LOAD_TIME):
             if self.pulls.exists:
-                pulls = self.pulls.matching(pending.rows.select("customer_id"))
-                rows = apply_pulls(pending.rows, pulls)
+                rows = apply_pulls(pending.rows, self._pulls_of(pending.rows.select("customer_id")))
             else:
                 rows = _as_delivered(pending.rows)
             self.table.upsert(rows, ["customer_id"], pending.progress)
 
     def merge_pulls(self, accounts: DataFrame, pulls: DataFrame) -> None:
         """Update the customers that have new pulls. The first merge adds the email column."""
-        parsed = materialize(parse_pulls(self.pulls.without_stored(pulls.distinct(), "pull_id")))
-        valid = parsed.where(F.col("reason").isNull()).drop("reason", "payload")
-        rejected = parsed.where(F.col("reason").isNotNull()).drop(*PAYLOAD_COLUMNS.values())
-        concurrently(
-            self.table.spark,
-            partial(self._merge, accounts, valid),
-            partial(self.quarantine.append, self.quarantine.without_stored(rejected, "pull_id")),
-        )
-
-    def _merge(self, accounts: DataFrame, new_pulls: DataFrame) -> None:
-        touched = new_pulls.select("customer_id").distinct()
-        earlier = [self.pulls.matching(touched)] if self.pulls.exists else []
-        theirs = accounts.join(touched, "customer_id", "left_semi")
-        self.table.replace_keys(touched, apply_pulls(theirs, union_all([*earlier, new_pulls])))
-        # Last, so that after a stop these pulls are still new and are merged again.
-        self.pulls.append(new_pulls)
+        new_pulls = self.pulls.without_stored(pulls.distinct(), "pull_id")
+        if not self.pulls.exists or not new_pulls.isEmpty():
+            intake = F.lit(self.pulls.current.version + 1)
+            self.pulls.append(parse_pulls(new_pulls).withColumn("intake", intake))
+        concurrently(self.table.spark, partial(self._update_customers, accounts), self._set_aside)
+
+    def _update_customers(self, accounts: DataFrame) -> None:
+        if pending := pending_runs(self.table, self.pulls.read().where(_is_usable()), "intake"):
+            touched = materialize(pending.rows.select("customer_id").distinct())
+            theirs = accounts.join(touched, "customer_id", "left_semi")
+            updated = apply_pulls(theirs, self._pulls_of(touched))
+            self.table.replace_keys(touched, updated, pending.progress)
+
+    def _set_aside(self) -> None:
+        unusable = self.pulls.read().where(~_is_usable()).drop(*PAYLOAD_COLUMNS.values())
+        if pending := pending_runs(self.quarantine, unusable, "intake"):
+            self.quarantine.append(pending.rows, pending.progress)
+
+    def _pulls_of(self, customers: DataFrame) -> DataFrame:
+        return self.pulls.matching(customers).where(_is_usable())
 
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:
@@ -117,6 +120,10 @@ def apply_pulls(accounts: DataFrame, pulls: DataFrame) -> DataFrame:
     )
 
 
+def _is_usable() -> Column:
+    return F.col("reason").isNull()
+
+
 def _as_delivered(accounts: DataFrame) -> DataFrame:
     return accounts.select(
         "customer_id",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.functions.csv_text import csv_fields, csv_lines
 from ordermill.functions.labels import ORDER_STATUSES, all_labels, first_label
 from ordermill.functions.numbers import MONEY
+from ordermill.operators.columns import with_column_once
 from ordermill.operators.keyed import latest_per_key
+from ordermill.operators.sizes import spread
 from ordermill.session import concurrently
 from ordermill.storage import Table
 
@@ -37,43 +39,43 @@ RECORD_ORDER = ("uploaded_at", "upload_id", "line_number")
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
     """Split each file into ``lines``, and judge by its ``header`` whether it can be loaded."""
-    filled, header = F.col("_filled"), F.col("header")
     no_text = F.array().cast("array<string>")
+    filled, header = F.array_remove("lines", ""), F.col("header")
+    files = spread(uploads, "upload_id")
+    files = with_column_once(files, "lines", F.coalesce(csv_lines("content"), no_text))
+    files = with_column_once(files, "header", F.coalesce(csv_fields(F.get(filled, 0)), no_text))
+
     has_each_once = [F.size(F.array_remove(header, name)) == F.size(header) - 1 for name in FIELDS]
-    statuses = {"empty": F.size(filled) == 0, "loaded": reduce(and_, has_each_once)}
+    statuses = {"loaded": reduce(and_, has_each_once), "empty": F.size(filled) == 0}
     missing = all_labels({name: ~F.array_contains(header, name) for name in FIELDS})
-    return (
-        uploads.withColumn("lines", F.coalesce(csv_lines("content"), no_text))
-        .withColumn("_filled", F.array_remove("lines", ""))
-        .withColumn("header", F.coalesce(csv_fields(F.get(filled, 0)), no_text))
-        .withColumns(
-            {
-                "header_line": F.array_position("lines", F.get(filled, 0)),
-                "status": first_label(statuses, "rejected"),
-                "missing_columns": F.when(F.size(filled) > 0, missing),
-                "records": F.greatest(F.size(filled) - 1, F.lit(0)).cast("long"),
-            }
-        )
-        .drop("_filled")
+    return files.withColumns(
+        {
+            "header_line": F.array_position("lines", F.get(filled, 0)),
+            "status": first_label(statuses, "rejected"),
+            "missing_columns": F.when(F.size(filled) > 0, missing),
+            "records": F.greatest(F.size(filled) - 1, F.lit(0)).cast("long"),
+        }
     )
 
 
 def parse_records(files: DataFrame) -> DataFrame:
     """Each record of the inspected files that can be loaded, with the ``reason`` if it is bad."""
     places = {f"_{name}": F.array_position("header", name).cast("int") - 1 for name in FIELDS}
+    lines = (
+        files.where(F.col("status") == "loaded")
+        .withColumns({**places, "_width": F.size("header")})
+        .select("*", F.posexplode("lines").alias("_position", "line"))
+        .withColumn("line_number", F.col("_position") + 1)
+        .where((F.col("line_number") > F.col("header_line")) & (F.col("line") != ""))
+    )
     values = {field.name: _typed(F.get("fields", f"_{n}"), field) for n, field in FIELDS.items()}
     broken = {
         "open_quote": F.col("fields").isNull(),
-        "field_count": F.size("fields") != F.size("header"),
+        "field_count": F.size("fields") != F.col("_width"),
     }
     invalid = {f"bad_{name}": F.col(field.name).isNull() for name, field in FIELDS.items()}
     return (
-        files.withColumns(places)
-        .select("*", F.posexplode_outer("lines").alias("_position", "line"))
-        .withColumn("line_number", F.col("_position") + 1)
-        .where(F.when(F.col("status") == "loaded", F.col("line_number") > F.col("header_line")))
-        .where(F.col("line") != "")
-        .withColumn("fields", csv_fields("line"))
+        with_column_once(lines, "fields", csv_fields("line"))
         .withColumns(values)
         .withColumn("reason", F.coalesce(first_label(broken), all_labels(invalid)))
         .select(*RECORD_ORDER, *ORDER_COLUMNS, "reason", "line")

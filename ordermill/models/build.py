@@ -1,5 +1,6 @@
 """Building and storing marts: write them, let them be checked, then publish them."""
 
+import time
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -24,7 +25,10 @@ MART_SOURCES = (
 
 
 class MartBuild:
-    """New versions of the named marts, which nobody else sees until they are published."""
+    """New versions of the named marts, which nobody else sees until they are published.
+
+    ``seconds`` holds how long each took to write.
+    """
 
     def __init__(
         self,
@@ -40,6 +44,7 @@ class MartBuild:
         self._names = set(names)
         self._as_of = as_of
         self._drafts: dict[str, Commit] = {}
+        self.seconds: dict[str, float] = {}
 
     def write(self) -> None:
         """Write each mart after those that it depends on, and independent ones side by side."""
@@ -74,7 +79,9 @@ class MartBuild:
         return enrichment.order_facts(self._staging)
 
     def _draft(self, mart: Mart, rows: DataFrame) -> None:
+        clock = time.monotonic()
         self._drafts[mart.name] = mart.table(self._warehouse).draft(rows)
+        self.seconds[mart.name] = time.monotonic() - clock
 
     def _rows(self, mart: Mart) -> DataFrame:
         """The mart as this build wrote it or, if it is not part of the build, as it is stored."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money, money_sum, rate, safe_divide
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import lookup
+from ordermill.operators.sizes import code_list
 
 
 def is_returned() -> Column:
@@ -20,9 +21,8 @@ def is_late() -> Column:
 
 def with_geography(rows: DataFrame, staging: Staging) -> DataFrame:
     """Replace ``nation_id`` by the names of the nation and its region; null if unmatched."""
-    # Both tables are fixed lists, bounded by the number of countries, whatever the order volume.
-    nations = F.broadcast(staging.nations.select("nation_id", "nation_name", "region_id"))
-    regions = F.broadcast(staging.regions.select("region_id", "region_name"))
+    nations = code_list(staging.nations.select("nation_id", "nation_name", "region_id"))
+    regions = code_list(staging.regions.select("region_id", "region_name"))
     return (
         rows.join(nations, "nation_id", "left")
         .join(regions, "region_id", "left")

@@ -84,7 +84,8 @@ def revenue_mart(facts: DataFrame, staging: Staging) -> DataFrame:
     by_customer = facts.groupBy("customer_id", month_of("order_date").alias("order_month")).agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count("order_total_price").alias("priced_orders"),
-        *[F.sum(column).alias(name) for name, column in (amounts | line_counts).items()],
+        *[money_sum(column).alias(name) for name, column in amounts.items()],
+        *[F.sum(column).alias(name) for name, column in line_counts.items()],
     )
     by_market = (
         summary_with_customer(by_customer, staging)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ordermill.defaults import REPORT_DATE
 from ordermill.functions.numbers import money
 from ordermill.models import enrichment, marts, rfm
-from ordermill.models.build import build_marts
-from ordermill.models.catalog import CUSTOMER_MART, ORDER_MART, REVENUE_MART, RFM_MART
+from ordermill.models.build import build_marts, build_missing_marts
+from ordermill.models.catalog import CUSTOMER_MART, MARTS, ORDER_MART, REVENUE_MART, RFM_MART
+from ordermill.models.dictionary import describe
 from ordermill.models.staging import STAGING_MODELS, Staging, StagingModel, publish_staging
 from ordermill.operators.joins import union_all
 from ordermill.operators.profiling import null_counts
@@ -48,6 +49,16 @@ def stg_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Staging.at(spark, data_dir).suppliers
 
 
+def stg_nations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nations under clean column names."""
+    return Staging.at(spark, data_dir).nations
+
+
+def stg_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions under clean column names."""
+    return Staging.at(spark, data_dir).regions
+
+
 def staging_layer_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -108,6 +119,15 @@ def mart_revenue_by_month(
     return build_marts(staging, warehouse, [REVENUE_MART.name])[REVENUE_MART.name]
 
 
+def data_dictionary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every column of the stored marts with its meaning and nulls. Missing marts are built first."""
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    build_missing_marts(staging, warehouse, as_of=REPORT_DATE)
+    return union_all([describe(name, mart.table(warehouse)) for name, mart in MARTS.items()])
+
+
 def revenue_from_second_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance mart's logic on a second source system, which has no delivery dates."""
     staging = Staging(SecondSource(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import rfm_segment
-from ordermill.functions.numbers import money_sum, whole_quotient
+from ordermill.functions.numbers import cents, money_sum, whole_quotient
 from ordermill.models.catalog import RFM_MART
 from ordermill.operators.ranking import values_at_positions, with_percent_ranks
 
@@ -42,11 +42,10 @@ def measures(standing: Column | None = None) -> dict[str, Column]:
     A customer without a dated order ranks lowest, and one without any price ranks highest.
     """
     column = F.col if standing is None else standing.getField
-    cents = (column("lifetime_revenue") * 100).cast("long")
     return {
         "recency": F.coalesce(F.unix_date(column("last_order_date")), F.lit(_BEFORE_ANY_DAY)),
         "frequency": column("total_orders"),
-        "monetary": F.coalesce(cents, F.lit(_ABOVE_ANY_CENTS)),
+        "monetary": F.coalesce(cents(column("lifetime_revenue")), F.lit(_ABOVE_ANY_CENTS)),
     }
 
 

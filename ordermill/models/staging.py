@@ -14,7 +14,6 @@ from ordermill.session import concurrently
 from ordermill.sources import Sources, schemas
 from ordermill.sources.schemas import Source
 from ordermill.storage import Warehouse
-from ordermill.storage.commits import qualified
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,7 @@ class StagingModel:
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.source.schema
         )
-        files = qualified(sources.spark, sources.path(self.source))
-        raw = f"SELECT {declared} FROM parquet.`{files}`"
+        raw = f"SELECT {declared} FROM {sources.relation(self.source)}"
         select = f"SELECT {', '.join(self.expressions)} FROM ({raw})"
         descriptions = {name: description for name, (_, description) in self.columns.items()}
         warehouse.publish_view(self.view, select, self.description, descriptions)
@@ -194,9 +192,9 @@ class Staging:
         self.sources = sources
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "Staging":
-        """Staging over the raw tables in ``folder``."""
-        return cls(Sources(spark, folder))
+    def at(cls, spark: SparkSession, location: str) -> "Staging":
+        """Staging over the raw tables at ``location``."""
+        return cls(Sources(spark, location))
 
     def model(self, model: StagingModel) -> DataFrame:
         """The rows of one model."""

@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.skew import hot_key_hashes, is_small, shuffle_partitions
+from ordermill.operators.sizes import is_small, shuffle_partitions
+from ordermill.operators.skew import hot_key_hashes
+
+# Salts are hashed to tasks, and only many of them fall evenly.
+MIN_SALTS = 200
 
 
 def lookup(
@@ -39,9 +43,11 @@ def lookup(
         match.append(condition)
 
     row_keys = (rows if keys_like is None else keys_like).select(*keys)
-    if hot := [] if is_small(table) else hot_key_hashes(row_keys):
-        salts = shuffle_partitions(rows)
-        table_keys = [F.col(others[field.name]).cast(field.dataType) for field in row_keys.schema]
+    hot = [] if is_small(table) else hot_key_hashes(row_keys)
+    if hot:
+        salts = max(shuffle_partitions(rows), MIN_SALTS)
+        key_types = row_keys.schema.toNullable()
+        table_keys = [F.col(others[field.name]).cast(field.dataType) for field in key_types]
         # The input partition also tells exact copies apart, and a retried task keeps its own.
         salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
         last_salt = F.when(F.xxhash64(*table_keys).isin(hot), salts - 1).otherwise(0)
@@ -51,6 +57,18 @@ def lookup(
     return rows.join(table, match, how).drop(*others.values(), "_salt", "_other_salt")
 
 
+def in_key_range(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or lies within the range that it has in ``keys``.
+
+    This goes ahead of a join with ``keys``: the two limits reach the scan, so Parquet skips the
+    files that cannot match.
+    """
+    column = F.col(key)
+    limits = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(limit).cast(keys.schema[key].dataType) for limit in limits)
+    return rows.where(column.isNull() | column.between(low, high))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,7 +2,7 @@
 
 A window sends each of its partitions to one task. Here the rows are instead cut into sorted slices
 of about equal size. Each slice is worked on by itself, and what it needs to know about the other
-slices comes from a summary with one row per slice.
+slices comes from a summary with one row per slice, whose size the number of tasks bounds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.sizes import shuffle_partitions
 from ordermill.session import checkpoint
 
 SLICE = "_slice"
@@ -52,7 +53,8 @@ def with_running_totals(
     in_slice = Window.partitionBy(*series, SLICE).orderBy(*order)
     up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.withColumns({name: F.sum(value).over(up_to_row) for name, value in totals.items()})
+        _one_task_per_slice(sliced)
+        .withColumns({name: F.sum(value).over(up_to_row) for name, value in totals.items()})
         .join(F.broadcast(summary), part == F.col("_part"))
         .withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
         .drop(SLICE, "_part", *[f"_{name}" for name in totals])
@@ -60,7 +62,7 @@ def with_running_totals(
 
 
 def with_neighbour(
-    sliced: DataFrame,
+    rows: DataFrame,
     key: str,
     order: Sequence[str],
     name: str,
@@ -69,21 +71,30 @@ def with_neighbour(
 ) -> DataFrame:
     """Add ``columns`` of the preceding (or following) row with the same ``key`` as a struct.
 
-    ``sliced`` comes from :func:`sorted_slices` by ``key`` and ``order``, and may have been filtered
-    since. The struct is null where there is no such row.
+    The struct is null where there is no such row. All rows of a key meet in one task, unless they
+    come from :func:`sorted_slices` by ``key`` and ``order``; they may have been filtered since.
     """
     neighbour, pick_edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     values = F.struct(key, *columns)
+    if SLICE not in rows.columns:
+        return rows.withColumn(name, neighbour(values).over(Window.partitionBy(key).orderBy(*order)))
+
     edges = (
-        sliced.groupBy(SLICE)
+        rows.groupBy(SLICE)
         .agg(pick_edge(values, F.struct(key, *order)).alias("edge"))
         .select(SLICE, neighbour("edge").over(Window.orderBy(SLICE)).alias("_beyond_slice"))
     )
     within_slice = neighbour(values).over(Window.partitionBy(SLICE).orderBy(key, *order))
     found = F.coalesce(name, "_beyond_slice")
     return (
-        sliced.withColumn(name, within_slice)
+        _one_task_per_slice(rows)
+        .withColumn(name, within_slice)
         .join(F.broadcast(edges), SLICE)
         .withColumn(name, F.when(found[key] == F.col(key), found))
         .drop("_beyond_slice")
     )
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """A window would hash the slice numbers, and so give some tasks several slices."""
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import share, whole_quotient
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import with_running_totals
+from ordermill.operators.sizes import is_small
 from ordermill.session import materialize
 
 # Neighbouring bins of a histogram differ by about 0.1%, so 64-bit values fill at most 91,000.
 BINS_PER_E_FOLD = 1024
 
+Positions = Mapping[str, Callable[[Column], Column]]
+
 
 def with_percent_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Add a column per measure, equal to ``percent_rank()`` over all rows in ascending order.
@@ -42,50 +45,47 @@ def with_percent_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataF
 
 
 def values_at_positions(
-    rows: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    positions: Mapping[str, Callable[[Column], Column]],
+    rows: DataFrame, groups: Sequence[str], value: str, positions: Positions
 ) -> DataFrame:
     """Per group, the values that a sort would put at given positions, without sorting the rows.
 
     Each of ``positions`` maps the number of the group's non-null values to a position from 0, and
-    names a result column. A first pass counts the values in logarithmic bins, which suits amounts,
-    counts and days. A second looks only at the distinct values of the bins that hold a position.
-    ``rows`` is read twice and should be stored.
+    names a result column. Unless the rows are few, a first pass counts the values in logarithmic
+    bins, which suits amounts, counts and days. Only the bins that hold a position are then resolved
+    into their distinct values. ``rows`` is read twice and should be stored.
     """
     binned = rows.where(F.col(value).isNotNull()).select(
         F.struct(*groups).alias("group"),
-        F.floor(F.asinh(value) * BINS_PER_E_FOLD).alias("bin"),
+        F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_E_FOLD).alias("bin"),
         F.col(value).alias("value"),
     )
-    wanted = {name: position(F.col("size")) for name, position in positions.items()}
-    in_group, count, below = Window.partitionBy("group"), F.col("count"), F.col("below")
-    holds_one = reduce(or_, [at.between(below, below + count - 1) for at in wanted.values()])
-    chosen_bins = materialize(
-        binned.groupBy("group", "bin")
-        .count()
-        .withColumn("below", F.sum(count).over(in_group.orderBy("bin")) - count)
-        .withColumn("size", F.sum(count).over(in_group))
-        .where(holds_one)
-        .drop("count")
-    )
-    up_to_value = Window.partitionBy("group", "bin").orderBy("value")
-    first_beyond = [
-        F.min(F.when(F.col("reached") > at, F.col("value"))).alias(name)
-        for name, at in wanted.items()
-    ]
+    if not is_small(rows.select(*groups, value), share=0.1):
+        bins = _locate_positions(binned, ["bin"], positions)
+        holding = bins.where(reduce(or_, map(F.col, positions))).select("group", "bin", "count")
+        binned = lookup(binned, materialize(holding), ["group", "bin"]).select(
+            "group", "bin", F.when(F.col("count").isNotNull(), F.col("value")).alias("value")
+        )
     return (
-        lookup(binned, chosen_bins, ["group", "bin"], "inner")
-        .groupBy("group", "bin", "below", "size", "value")
-        .count()
-        .withColumn("reached", below + F.sum(count).over(up_to_value))
+        _locate_positions(binned, ["bin", "value"], positions)
         .groupBy("group")
-        .agg(*first_beyond)
+        .agg(*[F.min(F.when(F.col(name), F.col("value"))).alias(name) for name in positions])
         .select("group.*", *positions)
     )
 
 
+def _locate_positions(rows: DataFrame, cell: Sequence[str], positions: Positions) -> DataFrame:
+    """Count the rows per ``group`` and ``cell``, and say for each position if the cell holds it."""
+    in_group, count = Window.partitionBy("group"), F.col("count")
+    counted = rows.groupBy("group", *cell).count()
+    counted = counted.withColumns(
+        {"end": F.sum(count).over(in_group.orderBy(*cell)), "size": F.sum(count).over(in_group)}
+    )
+    first, last = F.col("end") - count, F.col("end") - 1
+    return counted.withColumns(
+        {name: position(F.col("size")).between(first, last) for name, position in positions.items()}
+    )
+
+
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of the non-null values of each group that has any, as the double ``name``."""
     middle = {

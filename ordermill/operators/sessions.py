@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import interval
+from ordermill.functions.times import duration, interval
 
 
 def bursts(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -18,7 +18,7 @@ def bursts(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     They are combined before the shuffle, and the calendar bounds how many a key can have.
     """
     return (
-        events.groupBy(key, F.window(time, f"{int(gap.total_seconds())} seconds"))
+        events.groupBy(key, F.window(time, duration(gap)))
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),

@@ -6,24 +6,12 @@ What is found only changes how rows are spread over tasks, never a result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1000
-SAMPLE_BYTES = 2 * 1024 * 1024
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows for ``rows``. No data is read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
+from ordermill.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark expects ``rows`` to fit ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of ``rows`` would feed."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+MAX_HOT_KEYS = 1000
+SAMPLE_BYTES = 128 * 1024
+# Spark overestimates a join by orders of magnitude, which must not leave the sample empty.
+MIN_SAMPLE_FRACTION = 1e-4
 
 
 def hot_key_hashes(keys: DataFrame) -> list[int]:
@@ -32,10 +20,10 @@ def hot_key_hashes(keys: DataFrame) -> list[int]:
     Shares are taken from a sample. A hot key holds over a thousandth of the rows, so there are
     fewer than ``MAX_HOT_KEYS``. Small frames have none and are not read.
     """
-    if is_small(keys):
+    if is_small(keys, share=0.1):
         return []
     most = min(2 * shuffle_partitions(keys), MAX_HOT_KEYS)
-    fraction = min(1.0, SAMPLE_BYTES / max(estimated_bytes(keys), 1))
+    fraction = max(SAMPLE_BYTES / max(estimated_bytes(keys), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
     largest = (
         keys.sample(fraction, seed=0)
         .rollup(F.xxhash64(*keys.columns).alias("hash"))
@@ -48,13 +36,24 @@ def hot_key_hashes(keys: DataFrame) -> list[int]:
     return [key_hash for key_hash, count in counts.items() if count * most > sampled]
 
 
-def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Combine the exact copies of hot keys, ahead of a sort by ``key`` that ignores copies.
+def split_hot(
+    rows: DataFrame, key: str, keys_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys if there are any.
 
-    A plain ``distinct`` would do, but it would shuffle all other rows once more.
+    ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper to sample.
     """
-    hot = hot_key_hashes(rows.select(key))
+    hot = hot_key_hashes((rows if keys_like is None else keys_like).select(key))
     if not hot:
-        return rows
+        return rows, None
     is_hot = F.xxhash64(key).isin(hot)
-    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def without_hot_copies(rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """Combine the exact copies of hot keys, ahead of a sort by ``key`` that ignores copies.
+
+    A plain ``distinct`` would do, but it would shuffle all other rows once more.
+    """
+    ordinary, hot = split_hot(rows, key, keys_like)
+    return ordinary if hot is None else ordinary.unionByName(hot.distinct())

@@ -33,13 +33,19 @@ class IncrementalMart(ABC):
     """The rows of ``mart``, each with the number of the ``last_load`` that changed it."""
 
     mart: ClassVar[Mart]
+    cluster_by: ClassVar[str | None] = None
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, **layout):
+    def __init__(self, sources: Sources, warehouse: Warehouse):
         self.sources = sources
         self.warehouse = warehouse
         self.name = f"marts.incremental_{self.mart.name}"
-        self.table = warehouse.table(self.name, description=self.mart.description, **layout)
-        self.line_sums = warehouse.table(f"state.{self.mart.name}_line_sums")
+        self.table = warehouse.table(
+            self.name,
+            description=self.mart.description,
+            cluster_by=self.cluster_by,
+            partition_by=F.col("order_month"),
+        )
+        self.line_sums = warehouse.table(f"state.{self.mart.name}_line_sums", cluster_by="order_id")
 
     def load(self, *ends: datetime | None) -> DataFrame:
         """Run one load per end, publish the mart and return it.
@@ -77,10 +83,14 @@ class IncrementalMart(ABC):
             rows = self._rows(Staging(load).orders, self.line_sums.read(), progress)
             self.table.overwrite(rows, progress)
 
-    def _rows(self, orders: DataFrame, partial_sums: DataFrame, progress: dict) -> DataFrame:
+    def _rows(self, orders: DataFrame, line_sums: DataFrame, progress: dict) -> DataFrame:
+        """What :meth:`_build` gives, marked with the load and gathered into files by month."""
         described = {"comment": "The number of the last load that changed the row."}
         last_load = F.lit(progress["load"]).alias("last_load", metadata=described)
-        return self._build(orders, merge_line_summaries(partial_sums)).select("*", last_load)
+        return self._build(orders, line_sums).select("*", last_load).hint("rebalance", "order_month")
+
+    def _sums_of(self, order_ids: DataFrame) -> DataFrame:
+        return merge_line_summaries(self.line_sums.matching(order_ids))
 
     def _orders_with_new_lines(self, progress: dict) -> DataFrame:
         return self.line_sums.read().where(F.col("load") == progress["load"]).select("order_id")
@@ -95,9 +105,7 @@ class IncrementalOrders(IncrementalMart):
     """The order mart. A load upserts the orders of which it brings the row or a line."""
 
     mart = ORDER_MART
-
-    def __init__(self, sources: Sources, warehouse: Warehouse):
-        super().__init__(sources, warehouse, cluster_by="order_id")
+    cluster_by = "order_id"
 
     def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
         facts = with_line_summary(orders, line_sums)
@@ -109,7 +117,7 @@ class IncrementalOrders(IncrementalMart):
             new_orders.select("order_id").union(self._orders_with_new_lines(progress)).distinct()
         )
         orders = union_all([self.table.matching(touched), new_orders])
-        rows = self._rows(orders, self.line_sums.matching(touched), progress)
+        rows = self._rows(orders, self._sums_of(touched), progress)
         self.table.replace_keys(touched, rows, progress)
 
 
@@ -118,9 +126,6 @@ class IncrementalRevenue(IncrementalMart):
 
     mart = REVENUE_MART
 
-    def __init__(self, sources: Sources, warehouse: Warehouse):
-        super().__init__(sources, warehouse, partition_by=F.col("order_month"))
-
     def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
         return marts.revenue_mart(with_line_summary(orders, line_sums), Staging(self.sources))
 
@@ -130,7 +135,8 @@ class IncrementalRevenue(IncrementalMart):
         dated = union_all([Staging(load).orders, amended]).select(month_of("order_date"))
         months = [month for (month,) in dated.distinct().collect()]
         orders = arrived.where(_in_months("order_date", months))
-        rows = self._rows(orders, self.line_sums.read(), progress)
+        order_ids = materialize(orders.select("order_id").distinct())
+        rows = self._rows(orders, self._sums_of(order_ids), progress)
         self.table.replace_where(_in_months("order_month", months), rows, progress)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import as_column
 from ordermill.functions.times import hours_between
 from ordermill.operators.joins import union_all
-from ordermill.plans.refresh import SOURCE_FRESHNESS, SOURCE_SCHEMAS
+from ordermill.plans.refresh import MART_BUILDS, SOURCE_FRESHNESS, SOURCE_SCHEMAS
 from ordermill.plans.runs import stored_steps
 from ordermill.quality import monitors
 from ordermill.quality.alerts import CheckHistory
@@ -38,9 +38,11 @@ def health_report(sources: Sources, warehouse: Warehouse) -> DataFrame:
         lambda: checks.check_extracts(sources),
         lambda: monitors.record_null_counts(warehouse, extracts),
     )
+    builds = warehouse.table(MART_BUILDS)
     return union_all(
         [
             _run_times(stored_steps(warehouse)),
+            *([_build_times(builds.read())] if builds.exists else []),
             _check_history(checks.results.read()),
             _schema_changes(warehouse.table(SOURCE_SCHEMAS).read()),
             _freshness(warehouse.table(SOURCE_FRESHNESS).read()),
@@ -72,6 +74,18 @@ def _run_times(steps: DataFrame) -> DataFrame:
     )
 
 
+def _build_times(builds: DataFrame) -> DataFrame:
+    return _section(
+        "model",
+        builds,
+        subject="model",
+        item=F.lit("seconds_to_build"),
+        observed_at="run_at",
+        value="seconds",
+        status=F.lit("ok"),
+    )
+
+
 def _check_history(results: DataFrame) -> DataFrame:
     return _section(
         "check_history",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import timestamp
 from ordermill.history.store import HISTORY_VIEW, OrderHistory
-from ordermill.models.build import build_marts
+from ordermill.models.build import MartBuild
 from ordermill.models.catalog import MARTS
 from ordermill.models.selection import MODELS, read_models
 from ordermill.models.staging import STAGING_MODELS, Staging, publish_staging
@@ -18,13 +18,15 @@ from ordermill.quality import monitors
 from ordermill.quality.alerts import CheckHistory
 from ordermill.quality.checks import failed_checks
 from ordermill.quality.suite import checks_of
-from ordermill.session import concurrently
+from ordermill.session import concurrently, small_frame
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EXTRACTS
 from ordermill.storage import Warehouse
 
 SOURCE_SCHEMAS = "monitoring.source_schemas"
 SOURCE_FRESHNESS = "monitoring.source_freshness"
+MART_BUILDS = "monitoring.mart_builds"
+_BUILD_SCHEMA = "run_at timestamp_ntz, model string, seconds double"
 SUMMARY_SCHEMA = "model string, row_count bigint, checks int, failed_checks int"
 
 
@@ -86,7 +88,12 @@ class DailyRefresh:
         monitors.raise_on_stale(self._record(SOURCE_FRESHNESS, "checked_at", found))
 
     def _build_marts(self) -> None:
-        build_marts(self._staging, self.warehouse, as_of=self.run_at.date())
+        build = MartBuild(self._staging, self.warehouse, as_of=self.run_at.date())
+        build.write()
+        build.publish()
+        timed = [(self.run_at, model, seconds) for model, seconds in build.seconds.items()]
+        builds = small_frame(self.warehouse.spark, timed, _BUILD_SCHEMA)
+        self.warehouse.table(MART_BUILDS).append(builds.coalesce(1))
 
     def _run_checks(self) -> int:
         models = read_models(self._staging, self.warehouse, MODELS)

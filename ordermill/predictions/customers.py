@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import money_or_zero, money_sum, share
+from ordermill.functions.numbers import cents, from_cents, share
 from ordermill.predictions.regression import fit_count, fit_probability
 from ordermill.session import materialize
 
@@ -23,8 +23,9 @@ TYPICAL_VALUE_WEIGHT = 5
 
 def customer_outlooks(orders: DataFrame, start: date) -> DataFrame:
     """Each customer's past and following half year, at ``start`` and at each training day."""
+    price = cents("order_total_price").alias("cents")
     placed = (
-        orders.select("order_id", "customer_id", "order_date", "order_total_price")
+        orders.select("order_id", "customer_id", "order_date", price)
         .dropna(subset=["customer_id", "order_date"])
         .distinct()
     )
@@ -73,7 +74,7 @@ def _outlook(start: date, months_back: int) -> Column:
         return F.add_months(F.lit(start), months - months_back)
 
     def revenue(within: Column) -> Column:
-        return money_or_zero(money_sum(F.when(within, F.col("order_total_price"))))
+        return from_cents(F.zeroifnull(F.sum(F.when(within, F.col("cents")))))
 
     is_past = day < after(0)
     is_recent = is_past & (day >= after(-HORIZON_MONTHS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.models.enrichment import is_late
 from ordermill.models.staging import Staging
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import in_key_range, lookup
 from ordermill.session import concurrently, materialize
 
 FACTORS = ("supplier_id", "ship_mode", "order_priority", "calendar_month")
@@ -31,7 +31,8 @@ def late_delivery_risks(staging: Staging, start: date, end: date) -> DataFrame:
     received = staging.lineitems.where((F.col("receipt_date") < start) & is_late().isNotNull())
     overall, effects = _learn(_with_order(received, staging.orders.where(day < start)))
 
-    lines = _with_order(staging.lineitems, staging.orders.where((day >= start) & (day < end)))
+    scored = staging.orders.where((day >= start) & (day < end))
+    lines = _with_order(in_key_range(staging.lineitems, scored, "order_id"), scored)
     rated, log_odds = lines, F.lit(overall)
     for factor, effect in effects.items():
         rated = lookup(rated, effect, factor, keys_like=lines)
@@ -47,7 +48,7 @@ def late_delivery_risks(staging: Staging, start: date, end: date) -> DataFrame:
 
 def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
     month = F.month("order_date").alias("calendar_month")
-    known = orders.select("order_id", "order_priority", month).distinct()
+    known = orders.select("order_id", "order_priority", month).dropDuplicates(["order_id"])
     return lookup(lines, known, "order_id", "inner")
 
 

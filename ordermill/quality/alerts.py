@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.labels import first_label
 from ordermill.functions.times import interval, timestamp
 from ordermill.quality.checks import CHECK_KEY, Check, Models, run_checks
 from ordermill.quality.suite import EXTRACT_CHECKS
@@ -52,16 +53,31 @@ class CheckHistory:
         return digest
 
 
+def check_trend(results: DataFrame) -> DataFrame:
+    """Each result against the check's run before, and since when the check has been failing."""
+    over_runs = Window.partitionBy(*CHECK_KEY).orderBy("run_at")
+    now, before = F.col("failures"), F.zeroifnull("previous_failures")
+    trends = {
+        "passing": (now == 0) & (before == 0),
+        "resolved": now == 0,
+        "new": before == 0,
+        "worse": now > before,
+        "better": now < before,
+    }
+    last_start = F.max(F.when(F.col("trend") == "new", F.col("run_at"))).over(over_runs)
+    return (
+        results.select(*RESULT_KEY, now, F.lag(now).over(over_runs).alias("previous_failures"))
+        .withColumn("trend", first_label(trends, "unchanged"))
+        .withColumn("failing_since", F.when(now > 0, last_start))
+    )
+
+
 def alert_digest(results: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each check's failures within ``lookback`` of its latest run, and since when it has failed."""
-    of_check = Window.partitionBy(*CHECK_KEY)
-    over_runs = of_check.orderBy("run_at")
-    run_at, is_failing = F.col("run_at"), F.col("failures") > 0
-    starts_failing = is_failing & (F.coalesce("previous_failures", F.lit(0)) == 0)
+    is_recent = F.col("run_at") > F.col("latest_run") - interval(lookback)
     return (
-        results.withColumn("previous_failures", F.lag("failures").over(over_runs))
-        .withColumn("failing_since", F.max(F.when(starts_failing, run_at)).over(over_runs))
-        .withColumn("latest_run", F.max(run_at).over(of_check))
-        .where(is_failing & (run_at > F.col("latest_run") - interval(lookback)))
-        .select(*RESULT_KEY, "failures", "previous_failures", "failing_since")
+        check_trend(results)
+        .withColumn("latest_run", F.max("run_at").over(Window.partitionBy(*CHECK_KEY)))
+        .where((F.col("failures") > 0) & is_recent)
+        .drop("trend", "latest_run")
     )

@@ -132,9 +132,14 @@ class Relationship(KeyCheck):
         return (self.model, self.parent)
 
     def offending_keys(self, models: Models, by: Sequence[str] = ()) -> DataFrame:
-        parents = models[self.parent].select(F.col(self.parent_column).alias(self.column))
-        children = _key_counts(models[self.model], [self.column], by)
-        return children.join(parents.distinct(), self.column, "left_anti")
+        parents = models[self.parent].select(F.col(self.parent_column).alias("_parent")).distinct()
+        # Spark may move an anti join below the count, where it would shuffle every child row.
+        return (
+            _key_counts(models[self.model], [self.column], by)
+            .join(parents, F.col(self.column) == F.col("_parent"), "left")
+            .where(F.col("_parent").isNull())
+            .drop("_parent")
+        )
 
     def failures_per_key(self) -> Column:
         return F.col("row_count")

@@ -19,7 +19,7 @@ from ordermill.models.selection import LAYERS, read_models, select_models
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import union_all
 from ordermill.quality import findings, monitors, suite
-from ordermill.quality.alerts import CheckHistory
+from ordermill.quality.alerts import CheckHistory, check_trend
 from ordermill.quality.checks import Models, models_read_by, raise_on_failure, run_checks
 from ordermill.session import concurrently
 from ordermill.sources import SecondSource, Sources
@@ -153,6 +153,13 @@ def dq_null_rate_trend(
     return monitors.null_rate_trend(measurements)
 
 
+def dq_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check the new extracts, and show for each check and run whether it got better or worse."""
+    history = CheckHistory(Warehouse.at(spark, warehouse_dir))
+    history.check_extracts(Sources(spark, data_dir))
+    return check_trend(history.results.read())
+
+
 def check_alert_digest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

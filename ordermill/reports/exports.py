@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.masking import mask
 from ordermill.models.marts import customer_totals
 from ordermill.models.staging import Staging
+from ordermill.operators.sizes import code_list
 from ordermill.session import concurrently
 from ordermill.storage import Warehouse, with_descriptions
 
@@ -26,7 +27,7 @@ COLUMNS = {
 def masked_customers(staging: Staging, secret: str) -> DataFrame:
     """The accounts that lie in a known region, without any personal data in the clear."""
     nations = staging.nations.join(staging.regions, "region_id", "left_semi")
-    accounts = staging.customers.join(F.broadcast(nations), "nation_id")
+    accounts = staging.customers.join(code_list(nations), "nation_id")
     shown = {
         "name_mask": mask("customer_name", secret, purpose="name"),
         "phone_mask": mask("phone", secret, purpose="phone"),

@@ -74,7 +74,7 @@ def supplier_scorecard(staging: Staging) -> DataFrame:
     latest_first = Window.partitionBy("supplier_region").orderBy(F.desc("late_delivery_rate"))
     rank = F.sum("count").over(latest_first) - F.col("count") + 1
     ranks = scorecard.groupBy(*standing).count().select(*standing, rank.alias("lateness_rank"))
-    return lookup(scorecard, F.broadcast(ranks), standing, match_nulls=True)
+    return lookup(scorecard, ranks, standing, match_nulls=True)
 
 
 def price_realization(staging: Staging) -> DataFrame:

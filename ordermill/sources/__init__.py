@@ -1,6 +1,7 @@
 """The declared source tables and feeds, and how they are read."""
 
+from ordermill.sources.drop_folder import DropFolder
 from ordermill.sources.reader import Load, Sources
 from ordermill.sources.second_source import SecondSource
 
-__all__ = ["Load", "SecondSource", "Sources"]
+__all__ = ["DropFolder", "Load", "SecondSource", "Sources"]

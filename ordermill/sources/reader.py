@@ -12,27 +12,39 @@ from ordermill.functions.times import timestamp
 from ordermill.session import concurrently
 from ordermill.sources.contract import breaches, raise_on
 from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, ORDERS, STAGED_SOURCES, Source
+from ordermill.storage.commits import qualified
+
+CATALOG_PREFIX = "catalog:"
 
 
 class Sources:
-    """The Parquet tables in ``folder``, each a file or a folder named ``<table>.parquet``.
+    """The raw tables and feeds at ``location``.
 
-    A table's files are listed once, so all steps of a run see the same delivery.
+    That is a folder with a Parquet file or folder ``<table>.parquet`` for each table, or
+    ``catalog:<schema>`` for the tables of a catalog schema, in any format that Spark reads. A table
+    is opened once, so all steps of a run see the same delivery.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.location = str(location).rstrip("/")
+        self._in_catalog = self.location.startswith(CATALOG_PREFIX)
         self._delivered: dict[Source, DataFrame] = {}
 
-    def path(self, source: Source) -> str:
-        """Where the table lands."""
-        return f"{self.folder}/{source.table}.parquet"
+    def table_name(self, source: Source) -> str:
+        """What the source's table is called in this system."""
+        return source.table
+
+    def relation(self, source: Source) -> str:
+        """How a FROM clause names the table."""
+        if self._in_catalog:
+            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{self.table_name(source)}"
+        return f"parquet.`{qualified(self.spark, self._path(source))}`"
 
     def delivered(self, source: Source) -> DataFrame:
         """The table as it landed, with whatever columns it has."""
         if source not in self._delivered:
-            self._delivered.setdefault(source, self.spark.read.parquet(self.path(source)))
+            self._delivered.setdefault(source, self._open(source))
         return self._delivered[source]
 
     def schemas(self, sources: Sequence[Source] = STAGED_SOURCES) -> dict[Source, StructType]:
@@ -61,10 +73,20 @@ class Sources:
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         """The table as a stream that picks up files as they land."""
-        reader = self.spark.readStream.schema(source.schema)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if self._in_catalog:
+            return reader.table(self.relation(source)).to(source.schema)
         # As a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self.folder}/{{{source.table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        pattern = f"{self.location}/{{{self.table_name(source)}.parquet}}"
+        return reader.schema(source.schema).parquet(pattern)
+
+    def _path(self, source: Source) -> str:
+        return f"{self.location}/{self.table_name(source)}.parquet"
+
+    def _open(self, source: Source) -> DataFrame:
+        if self._in_catalog:
+            return self.spark.table(self.relation(source))
+        return self.spark.read.parquet(self._path(source))
 
     def _conform(self, source: Source, declared: StructType) -> DataFrame:
         delivered = self.delivered(source)
@@ -79,7 +101,7 @@ class Load(Sources):
     """
 
     def __init__(self, whole: Sources, start: datetime | None, end: datetime | None):
-        super().__init__(whole.spark, whole.folder)
+        super().__init__(whole.spark, whole.location)
         self.whole = whole
         self.start = start
         self.end = end

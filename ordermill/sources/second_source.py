@@ -21,8 +21,8 @@ NOT_DELIVERED = frozenset(
 class SecondSource(Sources):
     """Tables named after the sources, with floating-point amounts and timestamps for dates."""
 
-    def path(self, source: Source) -> str:
-        return f"{self.folder}/{source.name}.parquet"
+    def table_name(self, source: Source) -> str:
+        return source.name
 
     def validate(self, sources: Sequence[Source] = STAGED_SOURCES) -> None:
         """Raise one error that names every missing column. Other types are converted."""

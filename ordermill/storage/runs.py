@@ -15,11 +15,15 @@ class PendingRuns(NamedTuple):
     progress: dict
 
 
-def pending_runs(table: Table, rows: DataFrame, run_time: str) -> PendingRuns | None:
-    """The rows of runs after the last one that ``table`` took in; ``None`` if it is up to date."""
-    if last_run := table.progress.get("last_run"):
-        rows = rows.where(F.col(run_time) > F.lit(last_run).cast("timestamp_ntz"))
-    [newest] = rows.agg(F.max(run_time).cast("string")).first()
-    if newest is None and table.exists:
+def pending_runs(table: Table, rows: DataFrame, run: str) -> PendingRuns | None:
+    """The rows of runs after the last one that ``table`` took in; ``None`` if it is up to date.
+
+    ``run`` is the column that tells the runs apart by their time or number.
+    """
+    mark = f"last_{run}"
+    if last_run := table.progress.get(mark):
+        rows = rows.where(F.col(run) > F.lit(last_run).cast(rows.schema[run].dataType))
+    [newest] = rows.agg(F.max(run).cast("string")).first()
+    if newest is None and mark in table.progress:
         return None
-    return PendingRuns(rows, {"last_run": newest})
+    return PendingRuns(rows, {mark: newest})

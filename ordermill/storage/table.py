@@ -9,12 +9,14 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import lookup, union_all
+from ordermill.operators.joins import in_key_range, lookup, union_all
+from ordermill.operators.sizes import is_small
 from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
 
@@ -27,9 +29,10 @@ _DATA_FILE = rf"[0-9a-f]{{32}}/(?:{PARTITION}=[^/]*/)?[^/]+$"
 class Table:
     """The table stored at ``path``, for one writer at a time.
 
-    ``cluster_by`` keeps rows with neighbouring values of a column in the same files, and
-    ``partition_by`` gives each value of an expression its own folder. Both let a change rewrite
-    few files.
+    ``cluster_by`` names a column whose values arrive roughly in order, such as a number or a time.
+    Rows that have to be rewritten are sorted into files by it again, and searches by it skip the
+    other files. ``partition_by`` gives each value of an expression its own folder. Both let a
+    change rewrite few files.
 
     Every change takes ``progress``, such as the number of the batch that it applies. It is
     committed together with the rows, and a change whose progress is the table's present one is
@@ -72,7 +75,7 @@ class Table:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows with one of the distinct ``keys``, where null matches null."""
-        return _join(self._near(self.read(), keys), keys, "left_semi")
+        return self._with_keys(keys, self.read())
 
     def without_stored(
         self, rows: DataFrame, key: str, keys_like: DataFrame | None = None
@@ -119,12 +122,13 @@ class Table:
 
         ``keys`` is read several times and should be stored or cached.
         """
-        self._rewrite(
-            lambda stored: _join(self._near(stored, keys), keys, "left_semi"),
-            lambda touched: union_all([_join(touched, keys, "left_anti"), rows]),
-            rows,
-            progress,
-        )
+
+        def revise(touched: DataFrame) -> DataFrame:
+            # Against few keys the rows that stay are not shuffled, and so keep their neighbours.
+            revised = union_all([_join(touched, keys, "left_anti"), rows])
+            return revised if is_small(keys) else self._arranged(revised)
+
+        self._rewrite(partial(self._with_keys, keys), revise, rows, progress)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: dict | None = None) -> None:
         """Put ``rows``, one per ``key``, in place of the stored rows with the same key."""
@@ -146,10 +150,9 @@ class Table:
             self.overwrite(rows, progress)
             return
         with cached(rows):
-            keys = rows.select(*key)
             self._rewrite(
-                lambda stored: _join(self._near(stored, keys), keys, "left_semi"),
-                lambda touched: combine(union_all([touched, rows])),
+                partial(self._with_keys, rows.select(*key)),
+                lambda touched: self._arranged(combine(union_all([touched, rows]))),
                 rows,
                 progress,
             )
@@ -165,9 +168,21 @@ class Table:
         if len(base.paths) > 1:
             files = self.spark.read.format("binaryFile").load(self._locations(base.paths))
             small = _distinct_files(files.where(F.col("length") < SMALL_FILE_BYTES), "path")
-            rows = self._scan(base, small).hint("rebalance")
+            rows = self._arranged(self._scan(base, small))
             self.commit(self._next_commit(base, self._paths_without(base, small), rows, None))
 
+    def superseded_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the files that hold no current row.
+
+        They are earlier states, and the leftovers of stopped writes. The table's owner may remove
+        them once no job that started before the last change is running.
+        """
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load(f"{self.path}/data").drop("content")
+        if paths := self.current.paths:
+            return files.join(listing.load(self._locations(paths)), "path", "left_anti")
+        return files
+
     def select_sql(self, partition: object = None) -> str:
         """A SELECT statement over the current rows, or those of one partition, for a view."""
         commit = self.current
@@ -195,10 +210,18 @@ class Table:
         """Narrow ``stored`` to the range of ``keys``, so that Parquet skips the other files."""
         if self._cluster_by not in keys.columns:
             return stored
-        column, data_type = F.col(self._cluster_by), keys.schema[self._cluster_by].dataType
-        bounds = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        low, high = (F.lit(bound).cast(data_type) for bound in bounds)
-        return stored.where(column.isNull() | column.between(low, high))
+        return in_key_range(stored, keys, self._cluster_by)
+
+    def _with_keys(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
+        return _join(self._near(stored, keys), keys, "left_semi")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` into files of a good size that follow the table's layout."""
+        layout = [by for by in (self._partition_by, self._cluster_by) if by is not None]
+        if not layout:
+            return rows.hint("rebalance")
+        # The input partition comes last, to split up a value that holds many of the rows.
+        return rows.repartitionByRange(*layout, F.spark_partition_id())
 
     def _rewrite(
         self,
@@ -245,9 +268,6 @@ class Table:
         """Write ``rows`` to a new folder and return the folders that hold them."""
         folder = uuid.uuid4().hex
         [target] = self._locations([folder])
-        if self._cluster_by:
-            # The input partition comes second, to split up a value that holds many of the rows.
-            rows = rows.repartitionByRange(self._cluster_by, F.spark_partition_id())
         if self._partition_by is None:
             rows.write.parquet(target)
             return [folder]

@@ -3,6 +3,7 @@
 from ordermill.streaming.activity import PhotoSessions, ShipmentDelays
 from ordermill.streaming.changes import CurrentOrders, OrderVersions
 from ordermill.streaming.events import DailyEvents, OrderIntake, StagedEvents
+from ordermill.streaming.health import FeedHealth
 from ordermill.streaming.uploads import CustomerRefresh, UploadedOrders
 
 JOBS = {
@@ -15,6 +16,7 @@ JOBS = {
         OrderIntake,
         ShipmentDelays,
         PhotoSessions,
+        FeedHealth,
         UploadedOrders,
         CustomerRefresh,
     )

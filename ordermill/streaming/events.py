@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
@@ -23,6 +23,11 @@ from ordermill.streaming.job import StreamJob
 ALLOWED_LATENESS = timedelta(hours=24)
 
 
+def is_too_late() -> Column:
+    """Whether an event arrived more than :data:`ALLOWED_LATENESS` after it happened."""
+    return F.col("event_ts") < F.col("received_at") - interval(ALLOWED_LATENESS)
+
+
 class StagedEvents(StreamJob):
     """Every delivery in an append-only raw table, and every event once, parsed, in a staged one."""
 
@@ -120,10 +125,7 @@ class DailyEvents(EventTotals):
         self.rejected = self._table("rejected")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        reasons = {
-            "no_event_time": F.col("event_ts").isNull(),
-            "too_late": F.col("event_ts") < F.col("received_at") - interval(ALLOWED_LATENESS),
-        }
+        reasons = {"no_event_time": F.col("event_ts").isNull(), "too_late": is_too_late()}
         return feed.drop("payload").withColumn("reason", first_label(reasons))
 
     def apply(self, batch: DataFrame, progress: dict) -> None:

@@ -1,8 +1,8 @@
 """What all streaming jobs share: reading a feed, and applying each batch exactly once.
 
 The feeds may deliver a row again, or weeks late, and it must still count correctly. No watermark
-allows that, and without one Spark's state store would grow on the executors for ever. So the jobs
-keep their state in tables, and a batch rewrites only the files that it touches.
+allows that, and without one Spark's state store would grow on the executors for ever. So the jobs that
+must be exact keep their state in tables, and a batch rewrites only the files that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.functions.times import duration
 from ordermill.session import small_frame
 from ordermill.sources import Sources
 from ordermill.sources.schemas import Source
@@ -26,6 +27,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     source: ClassVar[Source]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         self.spark = warehouse.spark
@@ -34,7 +36,7 @@ class StreamJob(ABC):
         self._tables: list[Table] = []
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """Filter and project the feed. Only what is done here reaches the Parquet scan."""
+        """What is done to the feed as a stream. Only filters made here reach the Parquet scan."""
         return feed
 
     @abstractmethod
@@ -53,14 +55,11 @@ class StreamJob(ABC):
         self, every: timedelta | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Look for new files ``every`` so often or, without that, stop after those present."""
-        trigger = (
-            {"availableNow": True}
-            if every is None
-            else {"processingTime": f"{every.total_seconds()} seconds"}
-        )
+        trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
         return (
             self.prepare(self.sources.stream(self.source, files_per_batch))
             .writeStream.foreachBatch(self._apply_batch)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"streams.{self.name}.checkpoint"))
             .trigger(**trigger)
             .start()

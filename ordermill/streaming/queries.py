@@ -11,6 +11,7 @@ from ordermill.storage import Warehouse
 from ordermill.streaming.activity import PhotoSessions, ShipmentDelays
 from ordermill.streaming.changes import CurrentOrders, OrderVersions
 from ordermill.streaming.events import DailyEvents, OrderIntake, StagedEvents
+from ordermill.streaming.health import FeedHealth
 from ordermill.streaming.uploads import CustomerRefresh, UploadedOrders
 
 
@@ -63,6 +64,13 @@ def stream_photo_upload_sessions(
     return PhotoSessions(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
 
 
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Events per hour of arrival and type, with how many came late and by how much."""
+    return FeedHealth(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+
+
 def stream_order_uploads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

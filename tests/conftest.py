@@ -7,6 +7,7 @@ from ordermill.session import create_session
 from ordermill.storage import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.landing import Landing
+from tests.support.rows import clean_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On tables this small, the optimising compiler costs more time than it wins.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -61,6 +64,12 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path / "landing")
 
 
+@pytest.fixture
+def clean(landing) -> Landing:
+    """A tiny delivery that passes every check."""
+    return landing.add_all(clean_tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", namespace=tmp_path.name)

@@ -1,41 +1,39 @@
 """Every ready-made query on three sets of tables, against its plain SQL where it has one."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ordermill.plain_sql import statement_files
 from ordermill.registry import QUERIES
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import side_by_side
+from tests.support.plans import physical_plan
 
-
-def run_and_compare(name, session, folder):
-    result = QUERIES[name](session, folder)
-    if name in statement_files():
-        assert_matches_sql(result, name, folder)
-    else:
-        result.collect()
+ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, large_scale, samples, awkward, empty):
-    """The selected comparisons, started side by side, since each alone leaves most cores idle."""
+def compared(request, spark, large_scale, samples, awkward, empty):
     settings = {
         "sample": (spark, str(samples / "sf0.001")),
         "awkward": (large_scale, awkward.folder),
         "empty": (spark, empty.folder),
     }
-    items = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(run_and_compare, name, *settings[tables])
-        for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+
+    def run_and_compare(name, tables):
+        session, folder = settings[tables]
+        result = QUERIES[name](session, folder)
+        if name in statement_files():
+            assert_matches_sql(result, name, folder)
+        else:
+            result.collect()
+        return physical_plan(result)
+
+    with side_by_side(request, run_and_compare) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query(compared, name, tables):
+    plan = compared(name=name, tables=tables)
+    assert not [step for step in ALL_PAIRS_OR_ROW_BY_ROW if step in plan]
