@@ -24,6 +24,7 @@ from ordermill.registry import QUERIES
 from ordermill.session import create_session
 from ordermill.sources import DropFolder, Sources
 from ordermill.storage import Warehouse
+from ordermill.storage.warehouse import NAMESPACE
 from ordermill.streaming import JOBS
 
 INCREMENTAL_MARTS = {job.mart.name: job for job in (IncrementalOrders, IncrementalRevenue)}
@@ -37,8 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = create_session()
     sources = Sources(spark, options.sources)
+    warehouse = Warehouse(spark, options.warehouse, options.namespace)
     try:
-        options.command(sources, Warehouse(spark, options.warehouse), options)
+        options.command(sources, warehouse, options)
     except DataError as error:
         print(error, file=sys.stderr)
         return 1
@@ -69,6 +71,11 @@ def check(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
     raise_on_failure(_shown(CheckHistory(warehouse).run(checks, models, options.run_at)))
 
 
+def alerts(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Put the failed checks of the last days in the outbox, and show them."""
+    _shown(CheckHistory(warehouse).raise_alerts(timedelta(days=options.days_back)))
+
+
 def freshness(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Check that every source still receives rows."""
     monitors.raise_on_stale(_shown(monitors.freshness(sources, [options.run_at])))
@@ -124,8 +131,9 @@ def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    parser.add_argument("--sources", required=True, help="folder of raw tables, or catalog:<schema>")
+    parser.add_argument("--sources", required=True, help="a folder, or catalog:<schema>")
     parser.add_argument("--warehouse", required=True, help="folder of everything that is stored")
+    parser.add_argument("--namespace", default=NAMESPACE, help="prefix of the views' schemas")
     parser.add_argument(
         "--run-at",
         type=datetime.fromisoformat,
@@ -143,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     add(release)
     add(rebuild).add_argument("models", nargs="+", type=_layer_or_model)
     add(check).add_argument("models", nargs="*", type=_layer_or_model)
+    add(alerts).add_argument("--days-back", type=int, default=1)
     add(freshness)
     add(snapshot).add_argument("--from-orders", action="store_true", help="instead of extracts")
     add(purge).add_argument("--keep-days", type=int, required=True)
@@ -150,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add(stream)
     streaming.add_argument("job", choices=JOBS)
     streaming.add_argument("--every", type=int, help="seconds between looks for new files")
-    streaming.add_argument("--drop-folder", help="take the uploads from the CSV files in this folder")
+    streaming.add_argument("--drop-folder", help="take the uploads from this folder of CSV files")
     listing = add(superseded)
     listing.add_argument("table", help="such as snapshots.orders_snapshot")
     listing.add_argument("--out", required=True, help="new folder for the list as CSV")

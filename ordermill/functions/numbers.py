@@ -1,6 +1,8 @@
 """Exact money and ratio arithmetic. Halves round away from zero."""
 
 from decimal import Decimal
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +31,18 @@ def cents(amount: Column | str) -> Column:
     return _scaled(amount, places=2)
 
 
+def product_in_cents(*factors: Column) -> Column:
+    """The exact product of ``decimal(12,2)`` values in whole cents; null beyond the range of money.
+
+    Decimals are slow to multiply, so they are only where 64-bit integers would overflow.
+    """
+    hundredths = [F.rint(factor.cast("double") * 100).cast("long") for factor in factors]
+    product, unit = reduce(F.try_multiply, hundredths), 100 ** (len(factors) - 1)
+    # Both divisions cut toward zero, so they differ by one more from half a unit on.
+    rounded = whole_quotient(product, unit // 2) - whole_quotient(product, unit)
+    return F.coalesce(rounded, cents(reduce(mul, factors).try_cast(MONEY)))
+
+
 def from_cents(count: Column) -> Column:
     """A whole number of cents as an amount."""
     return money(count * Decimal("0.01"))

@@ -172,14 +172,12 @@ def compare_with_change_log(extracts: DataFrame, changes: DataFrame) -> DataFram
         F.col("order_status").alias("log_status"),
         F.col("order_total_price").alias("log_price"),
     )
-    verdict = first_label(
-        {
-            "not_in_log": F.col("change_id").isNull(),
-            "deleted_in_log": F.col("is_delete"),
-            "differs": differs("extract_status", "log_status") | differs("extract_price", "log_price"),
-        },
-        otherwise="match",
-    )
+    disagreements = {
+        "not_in_log": F.col("change_id").isNull(),
+        "deleted_in_log": F.col("is_delete"),
+        "differs": differs("extract_status", "log_status") | differs("extract_price", "log_price"),
+    }
+    verdict = first_label(disagreements, otherwise="match")
     return extracted.join(latest_changes(known), "order_id", "left").select(
         *extracted.columns, "log_status", "log_price", verdict.alias("verdict")
     )

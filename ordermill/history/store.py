@@ -29,8 +29,8 @@ class OrderHistory:
     """Every version that the orders have had, kept between runs.
 
     Open and closed versions lie in separate folders. A merge compares only the open versions of the
-    orders that it was given, and rewrites only the files of those that it closes. So closed
-    versions are never touched, however long the history grows.
+    orders that it was given, and rewrites only the files of those that it closes. So its cost does
+    not grow with the length of the history.
     """
 
     def __init__(self, warehouse: Warehouse):

@@ -48,7 +48,7 @@ def customer_pull_upsert(
 ) -> DataFrame:
     """The customer table after merging the contact changes pulled from the booking system."""
     sources = Sources(spark, data_dir)
-    accounts = CUSTOMERS.stage(sources.read_with_load_time(CUSTOMERS.source), "loaded_at")
+    accounts = Staging(sources).with_load_time(CUSTOMERS)
     contacts = CustomerContacts(Warehouse.at(spark, warehouse_dir))
     contacts.load_accounts(accounts)
     contacts.merge_pulls(accounts, sources.read(CUSTOMER_PULLS))

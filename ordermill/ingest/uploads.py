@@ -38,7 +38,7 @@ RECORD_ORDER = ("uploaded_at", "upload_id", "line_number")
 
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
-    """Split each file into ``lines``, and judge by its ``header`` whether it can be loaded."""
+    """Split each file into ``lines``, and tell by its ``header`` whether it can be loaded."""
     no_text = F.array().cast("array<string>")
     filled, header = F.array_remove("lines", ""), F.col("header")
     files = spread(uploads, "upload_id")

@@ -1,9 +1,18 @@
 """The joins and per-order sums that the marts share. Nothing here is stored."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import money, money_sum, rate, safe_divide
+from ordermill.functions.numbers import (
+    from_cents,
+    money,
+    money_sum,
+    product_in_cents,
+    rate,
+    safe_divide,
+)
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import lookup
 from ordermill.operators.sizes import code_list
@@ -55,11 +64,13 @@ def summary_with_customer(summary: DataFrame, staging: Staging) -> DataFrame:
 
 def line_summary(lineitems: DataFrame) -> DataFrame:
     """One row per order that has lines: amounts, shipping span, returns and late deliveries."""
+    net = (F.col("gross_amount"), Decimal("1.00") - F.col("discount_rate"))
+    net_with_tax = (*net, Decimal("1.00") + F.col("tax_rate"))
     return lineitems.groupBy("order_id").agg(
         F.count("*").alias("line_item_count"),
         money_sum("gross_amount").alias("total_gross_amount"),
-        money_sum("net_amount").alias("total_net_amount"),
-        money_sum("net_amount_with_tax").alias("total_net_amount_with_tax"),
+        from_cents(F.sum(product_in_cents(*net))).alias("total_net_amount"),
+        from_cents(F.sum(product_in_cents(*net_with_tax))).alias("total_net_amount_with_tax"),
         F.min("ship_date").alias("first_ship_date"),
         F.max("ship_date").alias("last_ship_date"),
         F.count_if(is_returned()).alias("returned_line_count"),
@@ -81,13 +92,9 @@ def merge_line_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def with_line_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each order row with the sums of its lines.
-
-    An order without lines keeps null counts but has a return rate of 0, which then counts in its
-    customer's average.
-    """
-    header = orders.select(
+def order_headers(orders: DataFrame) -> DataFrame:
+    """What the marts take from the order itself."""
+    return orders.select(
         "order_id",
         "customer_id",
         "order_status",
@@ -95,7 +102,15 @@ def with_line_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
         "order_priority",
         money("order_total_price").alias("order_total_price"),
     )
-    return lookup(header, summary, "order_id").withColumns(
+
+
+def with_line_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each order row with the sums of its lines.
+
+    An order without lines keeps null counts but has a return rate of 0, which then counts in its
+    customer's average.
+    """
+    return lookup(order_headers(orders), summary, "order_id").withColumns(
         {
             "days_to_first_shipment": F.datediff("first_ship_date", "order_date"),
             "return_rate": rate("returned_line_count", "line_item_count"),

@@ -49,16 +49,6 @@ def stg_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Staging.at(spark, data_dir).suppliers
 
 
-def stg_nations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nations under clean column names."""
-    return Staging.at(spark, data_dir).nations
-
-
-def stg_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions under clean column names."""
-    return Staging.at(spark, data_dir).regions
-
-
 def staging_layer_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -122,7 +112,7 @@ def mart_revenue_by_month(
 def data_dictionary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every column of the stored marts with its meaning and nulls. Missing marts are built first."""
+    """The meaning and nulls of each column of the stored marts. Missing marts are built first."""
     staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     build_missing_marts(staging, warehouse, as_of=REPORT_DATE)
     return union_all([describe(name, mart.table(warehouse)) for name, mart in MARTS.items()])

@@ -33,10 +33,6 @@ class StagingModel:
     def view(self) -> str:
         return f"staging.{self.name}"
 
-    def stage(self, raw: DataFrame, *also: str) -> DataFrame:
-        """The staged columns of ``raw``, followed by the columns named in ``also``."""
-        return raw.selectExpr(*self.expressions, *also)
-
     def publish(self, sources: Sources, warehouse: Warehouse) -> None:
         """Create the model's view, which shows whatever rows the raw table holds when queried."""
         declared = ", ".join(
@@ -198,7 +194,12 @@ class Staging:
 
     def model(self, model: StagingModel) -> DataFrame:
         """The rows of one model."""
-        return model.stage(self.sources.read(model.source))
+        return self.sources.read(model.source).selectExpr(*model.expressions)
+
+    def with_load_time(self, model: StagingModel) -> DataFrame:
+        """Like :meth:`model`, with the column that says when each row landed."""
+        raw = self.sources.read_with_load_time(model.source)
+        return raw.selectExpr(*model.expressions, schemas.LOAD_TIME)
 
     def models(self, names: Collection[str] = tuple(STAGING_MODELS)) -> dict[str, DataFrame]:
         """The rows of the named models, by name."""

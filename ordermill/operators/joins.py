@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.sizes import is_small, shuffle_partitions
-from ordermill.operators.skew import hot_key_hashes
+from ordermill.operators.skew import hot_key_hashes, stable_place
 
 # Salts are hashed to tasks, and only many of them fall evenly.
 MIN_SALTS = 200
@@ -48,8 +48,7 @@ def lookup(
         salts = max(shuffle_partitions(rows), MIN_SALTS)
         key_types = row_keys.schema.toNullable()
         table_keys = [F.col(others[field.name]).cast(field.dataType) for field in key_types]
-        # The input partition also tells exact copies apart, and a retried task keeps its own.
-        salt = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+        salt = F.when(F.xxhash64(*keys).isin(hot), stable_place(rows) % salts).otherwise(0)
         last_salt = F.when(F.xxhash64(*table_keys).isin(hot), salts - 1).otherwise(0)
         rows = rows.withColumn("_salt", salt)
         table = table.withColumn("_other_salt", F.explode(F.sequence(F.lit(0), last_salt)))

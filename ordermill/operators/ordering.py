@@ -77,7 +77,8 @@ def with_neighbour(
     neighbour, pick_edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
     values = F.struct(key, *columns)
     if SLICE not in rows.columns:
-        return rows.withColumn(name, neighbour(values).over(Window.partitionBy(key).orderBy(*order)))
+        within_key = Window.partitionBy(key).orderBy(*order)
+        return rows.withColumn(name, neighbour(values).over(within_key))
 
     edges = (
         rows.groupBy(SLICE)

@@ -12,7 +12,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether Spark expects ``rows`` to fit ``share`` of ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark expects ``rows`` to fit ``share`` of its limit for broadcast joins."""
     return estimated_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
 
 

@@ -18,6 +18,7 @@ from ordermill.models.catalog import ORDER_MART, REVENUE_MART, Mart
 from ordermill.models.enrichment import (
     line_summary,
     merge_line_summaries,
+    order_headers,
     with_customer,
     with_line_summary,
 )
@@ -64,8 +65,8 @@ class IncrementalMart(ABC):
         """The mart's rows for ``orders``, given one row of ``line_sums`` per order."""
 
     @abstractmethod
-    def _update(self, load: Load, progress: dict) -> None:
-        """Replace those stored rows that ``load`` affects."""
+    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
+        """Replace the stored rows that depend on the ``touched`` orders of ``load``."""
 
     def _load_until(self, end: datetime) -> None:
         start, lines_start = _loaded_until(self.table), _loaded_until(self.line_sums)
@@ -78,7 +79,7 @@ class IncrementalMart(ABC):
 
         load = Load(self.sources, start, end)
         if self.table.exists:
-            self._update(load, progress)
+            self._update(load, self._touched_orders(load, progress), progress)
         else:
             rows = self._rows(Staging(load).orders, self.line_sums.read(), progress)
             self.table.overwrite(rows, progress)
@@ -87,13 +88,17 @@ class IncrementalMart(ABC):
         """What :meth:`_build` gives, marked with the load and gathered into files by month."""
         described = {"comment": "The number of the last load that changed the row."}
         last_load = F.lit(progress["load"]).alias("last_load", metadata=described)
-        return self._build(orders, line_sums).select("*", last_load).hint("rebalance", "order_month")
+        rows = self._build(orders, line_sums).select("*", last_load)
+        return rows.hint("rebalance", "order_month")
 
     def _sums_of(self, order_ids: DataFrame) -> DataFrame:
         return merge_line_summaries(self.line_sums.matching(order_ids))
 
-    def _orders_with_new_lines(self, progress: dict) -> DataFrame:
-        return self.line_sums.read().where(F.col("load") == progress["load"]).select("order_id")
+    def _touched_orders(self, load: Load, progress: dict) -> DataFrame:
+        """The numbers of the orders of which ``load`` brings the row or a line."""
+        new_sums = self.line_sums.read().where(F.col("load") == progress["load"])
+        brought = union_all([Staging(load).orders, new_sums])
+        return materialize(brought.select("order_id").distinct())
 
     def _just_after_newest_row(self) -> datetime:
         landed = [self.sources.read_with_load_time(source) for source in (ORDERS, LINEITEMS)]
@@ -111,12 +116,9 @@ class IncrementalOrders(IncrementalMart):
         facts = with_line_summary(orders, line_sums)
         return marts.order_mart(with_customer(facts, Staging(self.sources), keys_like=orders))
 
-    def _update(self, load: Load, progress: dict) -> None:
-        new_orders = Staging(load).orders
-        touched = materialize(
-            new_orders.select("order_id").union(self._orders_with_new_lines(progress)).distinct()
-        )
-        orders = union_all([self.table.matching(touched), new_orders])
+    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
+        stored_and_new = union_all([self.table.matching(touched), Staging(load).orders])
+        orders = materialize(order_headers(stored_and_new))
         rows = self._rows(orders, self._sums_of(touched), progress)
         self.table.replace_keys(touched, rows, progress)
 
@@ -129,14 +131,12 @@ class IncrementalRevenue(IncrementalMart):
     def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
         return marts.revenue_mart(with_line_summary(orders, line_sums), Staging(self.sources))
 
-    def _update(self, load: Load, progress: dict) -> None:
-        arrived = Staging(Load(self.sources, None, load.end)).orders
-        amended = lookup(arrived, self._orders_with_new_lines(progress), "order_id", "left_semi")
-        dated = union_all([Staging(load).orders, amended]).select(month_of("order_date"))
-        months = [month for (month,) in dated.distinct().collect()]
-        orders = arrived.where(_in_months("order_date", months))
-        order_ids = materialize(orders.select("order_id").distinct())
-        rows = self._rows(orders, self._sums_of(order_ids), progress)
+    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
+        arrived = order_headers(Staging(Load(self.sources, None, load.end)).orders)
+        affected = lookup(arrived, touched, "order_id", "left_semi").select(month_of("order_date"))
+        months = [month for (month,) in affected.distinct().collect()]
+        orders = materialize(arrived.where(_in_months("order_date", months)))
+        rows = self._rows(orders, self._sums_of(orders.select("order_id").distinct()), progress)
         self.table.replace_where(_in_months("order_month", months), rows, progress)
 
 
@@ -152,4 +152,4 @@ def _in_months(day: str, months: list) -> Column:
     """
     dated = [month for month in months if month is not None]
     is_listed = (F.col(day) >= min(dated, default=None)) & month_of(day).isin(dated)
-    return is_listed | F.col(day).isNull() if None in months else is_listed
+    return (is_listed | F.col(day).isNull()) if None in months else is_listed

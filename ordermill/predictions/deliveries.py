@@ -1,8 +1,8 @@
 """Which orders will have a late delivery, judged when they are placed.
 
 A line's odds of being late are the overall odds times an odds ratio for each thing known about it
-(naive Bayes). Training is one pass of counting, and a supplier is one row however many there are.
-An order is late if any of its lines is.
+(naive Bayes). Training is counting, and a supplier is one row however many there are. An order is
+late if any of its lines is, where lines of one order tend to be late together.
 """
 
 import math
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.models.enrichment import is_late
+from ordermill.models.enrichment import is_late, line_summary
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import in_key_range, lookup
 from ordermill.session import concurrently, materialize
@@ -28,31 +28,41 @@ def late_delivery_risks(staging: Staging, start: date, end: date) -> DataFrame:
     The model knows only the outcomes of lines that were ordered and received before ``start``.
     """
     day = F.col("order_date")
+    past = staging.orders.where(day < start)
+    scored = staging.orders.where((day >= start) & (day < end))
     received = staging.lineitems.where((F.col("receipt_date") < start) & is_late().isNotNull())
-    overall, effects = _learn(_with_order(received, staging.orders.where(day < start)))
+    (overall, effects), overlap, candidates = concurrently(
+        received.sparkSession,
+        lambda: _learn_effects(_with_order(received, past)),
+        lambda: _learn_overlap(line_summary(received).join(_known_of(past), "order_id")),
+        lambda: in_key_range(staging.lineitems, scored, "order_id"),
+    )
 
-    scored = staging.orders.where((day >= start) & (day < end))
-    lines = _with_order(in_key_range(staging.lineitems, scored, "order_id"), scored)
-    rated, log_odds = lines, F.lit(overall)
+    lines, log_odds = _with_order(candidates, scored), F.lit(overall)
     for factor, effect in effects.items():
-        rated = lookup(rated, effect, factor, keys_like=lines)
+        origin = candidates if factor in candidates.columns else _known_of(scored)
+        lines = lookup(lines, effect, factor, keys_like=origin)
         log_odds += F.zeroifnull(f"{factor}_effect")
     # Summed as decimals, the hazards give the same total in any order. No promise, no lateness.
     hazard = F.when(F.col("commit_date").isNotNull(), F.log1p(F.exp(log_odds))).otherwise(0)
-    return rated.groupBy("order_id").agg(
+    order_hazard = F.sum(hazard.cast("decimal(8,6)")) / F.pow(F.count("*"), overlap)
+    return lines.groupBy("order_id").agg(
         F.count("*").alias("line_items"),
         (F.count_if(is_late()) > 0).alias("was_late"),
-        (1 - F.exp(-F.sum(hazard.cast("decimal(8,6)")))).alias("late_probability"),
+        (1 - F.exp(-order_hazard)).alias("late_probability"),
     )
 
 
-def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def _known_of(orders: DataFrame) -> DataFrame:
     month = F.month("order_date").alias("calendar_month")
-    known = orders.select("order_id", "order_priority", month).dropDuplicates(["order_id"])
-    return lookup(lines, known, "order_id", "inner")
+    return orders.select("order_id", "order_priority", month).dropDuplicates(["order_id"])
 
 
-def _learn(lines: DataFrame) -> tuple[float, dict[str, DataFrame]]:
+def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(lines, _known_of(orders), "order_id", "inner")
+
+
+def _learn_effects(lines: DataFrame) -> tuple[float, dict[str, DataFrame]]:
     """The overall log odds of a late line, and what each level of each factor adds to them."""
     counts = materialize(
         lines.groupingSets([[factor] for factor in FACTORS], *FACTORS).agg(
@@ -66,12 +76,29 @@ def _learn(lines: DataFrame) -> tuple[float, dict[str, DataFrame]]:
     level_rate = (F.col("late") + PRIOR_LINES * base_rate) / (F.col("lines") + PRIOR_LINES)
 
     def effects_of(factor: str) -> DataFrame:
-        effect = (_log_odds(level_rate) - overall).alias(f"{factor}_effect")
+        effect = (F.log(level_rate / (1 - level_rate)) - overall).alias(f"{factor}_effect")
         return materialize(counts.where(F.col(factor).isNotNull()).select(factor, effect))
 
     stored = concurrently(lines.sparkSession, *[partial(effects_of, each) for each in FACTORS])
     return overall, dict(zip(FACTORS, stored))
 
 
-def _log_odds(probability: Column) -> Column:
-    return F.log(probability / (1 - probability))
+def _learn_overlap(summaries: DataFrame) -> float:
+    """From 0 if the lines of an order are late independently to 1 if they always are together.
+
+    An order of n lines has the hazard of n ** (1 - overlap) independent ones. That is fitted by
+    least squares over the order sizes, each weighted by its late orders.
+    """
+    size, late_lines = F.col("line_item_count"), F.col("late_delivery_count")
+    late_orders = F.count_if(late_lines > 0)
+    independent = size * _hazard(F.sum(late_lines) / F.sum(size))
+    excess = F.log(F.try_divide(independent, _hazard(late_orders / F.count("*"))))
+    by_size = summaries.groupBy(size).agg(late_orders.alias("weight"), excess.alias("excess"))
+    weighted = F.col("weight") * F.log(size)
+    slope = F.try_divide(F.sum(weighted * F.col("excess")), F.sum(weighted * F.log(size)))
+    [overlap] = by_size.dropna().agg(F.round(F.zeroifnull(slope), 3)).first()
+    return min(max(overlap, 0.0), 1.0)
+
+
+def _hazard(probability: Column) -> Column:
+    return -F.log1p(-probability)

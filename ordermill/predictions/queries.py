@@ -1,4 +1,4 @@
-"""Ready-made predictions. Each forecast comes with what really happened, to judge it by."""
+"""Ready-made predictions. Each forecast comes with what really happened, to measure it by."""
 
 from datetime import date
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.defaults import CAMPAIGN_START, HALF_YEAR_START, REPORT_DATE
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.build import build_missing_marts
-from ordermill.models.staging import Staging
+from ordermill.models.staging import ORDERS, Staging
 from ordermill.reports import (
     activity,
     campaigns,
@@ -174,6 +174,17 @@ def mart_reconciliation(
     return reconciliation.mart_gaps(stored, staging)
 
 
+def double_counted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue comes from orders that were loaded more than once."""
+    return reconciliation.double_counting(Staging.at(spark, data_dir).orders)
+
+
+def late_revenue(spark: SparkSession, data_dir: str, closing_days: int = 3) -> DataFrame:
+    """How much of each month's revenue landed after the month had been closed."""
+    orders = Staging.at(spark, data_dir).with_load_time(ORDERS)
+    return reconciliation.after_closing(orders, closing_days)
+
+
 def fulfilment_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders wait for their first shipment, by region and priority."""
     return operations.fulfilment_times(enrichment.enriched_orders(Staging.at(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Control totals: do orders agree with their lines, and marts with their source?"""
+"""Control totals: how far the reported figures agree with the source, and can be trusted."""
 
 from collections.abc import Mapping
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
-from ordermill.functions.numbers import money, money_or_zero, money_sum
+from ordermill.functions.numbers import money, money_or_zero, money_sum, share
+from ordermill.functions.times import month_of
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import union_all
+from ordermill.sources.schemas import LOAD_TIME
 
 # For each mart that keeps both, its columns for revenue and for the number of lines.
 CONTROL_COLUMNS = {
@@ -68,3 +70,40 @@ def mart_gaps(marts: Mapping[str, DataFrame], staging: Staging) -> DataFrame:
             "line_gap": source_lines - F.col("line_items"),
         }
     )
+
+
+def double_counting(orders: DataFrame) -> DataFrame:
+    """For each month, the revenue that the marts show only because orders were loaded again."""
+    price, extra_rows = F.col("order_total_price"), F.col("count") - 1
+    return (
+        orders.groupBy("order_id", month_of("order_date").alias("order_month"), price)
+        .count()
+        .groupBy("order_month")
+        .agg(
+            F.sum(extra_rows).alias("extra_rows"),
+            money_or_zero(money_sum(price * F.col("count"))).alias("gross_revenue"),
+            money_or_zero(money_sum(price * extra_rows)).alias("double_counted"),
+        )
+        .withColumn("double_counted_share", share("double_counted", "gross_revenue"))
+    )
+
+
+def after_closing(orders: DataFrame, closing_days: int) -> DataFrame:
+    """For each month, what landed later than ``closing_days`` after its end.
+
+    ``orders`` carry their load time.
+    """
+    is_late = F.datediff(F.col(LOAD_TIME).cast("date"), F.last_day("order_date")) > closing_days
+    price = F.col("order_total_price")
+    return (
+        orders.where(F.col("order_date").isNotNull())
+        .groupBy(month_of("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_late).alias("late_orders"),
+            money_or_zero(money_sum(price)).alias("gross_revenue"),
+            money_or_zero(money_sum(F.when(is_late, price))).alias("late_revenue"),
+            F.max(LOAD_TIME).alias("last_loaded_at"),
+        )
+        .withColumn("late_share", share("late_revenue", "gross_revenue"))
+    )

@@ -21,6 +21,7 @@ from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
+VERSIONS_PER_COMPACTION = 50
 PARTITION = "partition"
 # A data file's path below the data folder: the write that made it, its partition if any, its name.
 _DATA_FILE = rf"[0-9a-f]{{32}}/(?:{PARTITION}=[^/]*/)?[^/]+$"
@@ -163,7 +164,7 @@ class Table:
             self.replace_where(condition, self._scan(self.current, []))
 
     def compact(self) -> None:
-        """Merge the small files that frequent changes leave behind. The rows stay the same."""
+        """Merge the small files that changes leave behind, as they do themselves now and then."""
         base = self.current
         if len(base.paths) > 1:
             files = self.spark.read.format("binaryFile").load(self._locations(base.paths))
@@ -208,7 +209,7 @@ class Table:
 
     def _near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """Narrow ``stored`` to the range of ``keys``, so that Parquet skips the other files."""
-        if self._cluster_by not in keys.columns:
+        if self._cluster_by not in keys.columns or is_small(stored):
             return stored
         return in_key_range(stored, keys, self._cluster_by)
 
@@ -246,6 +247,8 @@ class Table:
         elif base.schema:
             rows = union_all([self._scan(base, []), rows])
         self.commit(self._next_commit(base, self._paths_without(base, files), rows, progress))
+        if self.current.version % VERSIONS_PER_COMPACTION == 0:
+            self.compact()
 
     def _paths_without(self, commit: Commit, files: Sequence[str]) -> list[str]:
         """The commit's paths less ``files``; a folder that loses a file is listed file by file."""

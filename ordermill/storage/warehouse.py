@@ -10,6 +10,8 @@ from ordermill.session import scratch_folder
 from ordermill.storage.commits import qualified
 from ordermill.storage.table import Table
 
+NAMESPACE = "ordermill"
+
 
 class Warehouse:
     """Tables under ``root``, named ``<layer>.<table>``.
@@ -18,7 +20,7 @@ class Warehouse:
     access can be granted by layer: marts for analysts, staging for the data team.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "ordermill"):
+    def __init__(self, spark: SparkSession, root: str, namespace: str = NAMESPACE):
         self.spark = spark
         self.root = qualified(spark, str(root))
         self.namespace = namespace

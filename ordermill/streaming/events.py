@@ -40,17 +40,17 @@ class StagedEvents(StreamJob):
         self.staged = self._table("staged", cluster_by="event_id")
 
     def apply(self, batch: DataFrame, progress: dict) -> None:
-        parsed = with_json_object(batch, "payload", "document").select(
+        new_events = self.staged.without_stored(batch.distinct(), "event_id", keys_like=batch)
+        parsed = with_json_object(new_events, "payload", "document").select(
             *batch.drop("payload").columns,
             F.col("document").isNotNull().alias("payload_ok"),
             json_field("document", "channel", "string").alias("channel"),
             json_field("document", "photos", "bigint").alias("photos"),
         )
-        new_events = self.staged.without_stored(parsed.distinct(), "event_id", keys_like=batch)
         concurrently(
             self.spark,
             partial(self.raw.append, batch, progress),
-            partial(self.staged.append, new_events, progress),
+            partial(self.staged.append, parsed, progress),
         )
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import as_instant, duration, hours_between, in_utc
+from ordermill.functions.times import as_instant, duration, hours_between
 from ordermill.session import cached
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EVENTS
@@ -18,10 +18,11 @@ WATERMARK = timedelta(days=1)
 
 
 class FeedHealth(StreamJob):
-    """Per hour of arrival and type: how many events came, how many of them late, and how late.
+    """Per hour of arrival and type: the deliveries, how many of them were late, and how late.
 
-    A monitor may forget, so this job keeps its state in Spark, bounded by a watermark on the time
-    of arrival. The senders' clocks, which may run ahead, never move it.
+    Copies count, since they load the feed too. A monitor may forget, so this job keeps its state in
+    Spark, bounded by a watermark on the time of arrival. The senders' clocks, which may run ahead,
+    never move it.
     """
 
     name = "feed_health"
@@ -33,20 +34,21 @@ class FeedHealth(StreamJob):
         self.hours = self._table("hours", cluster_by="hour_start")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        # A watermark starts out at 1970, so an unset clock would be too late from the first batch.
+        hour_end = F.greatest(as_instant("hour.end"), F.timestamp_seconds(F.lit(1)))
         return (
-            feed.select("event_id", "event_type", "event_ts", "received_at")
-            .withColumn("arrival", as_instant("received_at"))
-            .withWatermark("arrival", duration(WATERMARK))
-            .dropDuplicates(["event_id", "arrival"])
-            .groupBy(F.window("arrival", "1 hour"), "event_type")
+            feed.select("event_type", "event_ts", "received_at")
+            .withColumn("hour", F.window("received_at", "1 hour"))
+            .withColumn("hour_end", hour_end)
+            .withWatermark("hour_end", duration(WATERMARK))
+            .groupBy(F.col("hour.start").alias("hour_start"), "hour_end", "event_type")
             .agg(
-                F.count("*").alias("events"),
-                F.count_if(F.col("event_ts").isNull()).alias("untimed_events"),
-                F.count_if(is_too_late()).alias("late_events"),
+                F.count("*").alias("deliveries"),
+                F.count_if(F.col("event_ts").isNull()).alias("untimed"),
+                F.count_if(is_too_late()).alias("late"),
                 F.max(hours_between("event_ts", "received_at")).alias("max_delay_hours"),
             )
-            .select(in_utc("window.start").alias("hour_start"), "*")
-            .drop("window")
+            .drop("hour_end")
         )
 
     def apply(self, batch: DataFrame, progress: dict) -> None:

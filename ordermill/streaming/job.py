@@ -1,8 +1,8 @@
 """What all streaming jobs share: reading a feed, and applying each batch exactly once.
 
 The feeds may deliver a row again, or weeks late, and it must still count correctly. No watermark
-allows that, and without one Spark's state store would grow on the executors for ever. So the jobs that
-must be exact keep their state in tables, and a batch rewrites only the files that it touches.
+allows that, and without one Spark's state store would grow on the executors for ever. So the jobs
+that must be exact keep their state in tables, and a batch rewrites only the files that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -19,7 +19,6 @@ from ordermill.sources.schemas import Source
 from ordermill.storage import Table, Warehouse
 
 FILES_PER_BATCH = 1000
-BATCHES_PER_COMPACTION = 50
 
 
 class StreamJob(ABC):
@@ -78,9 +77,8 @@ class StreamJob(ABC):
         return table
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        # The stream would read a missing column as null. Only now are there surely files to check.
+        self.sources.validate([self.source])
         # With a new checkpoint Spark numbers batches from 0 again, but under another query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(batch, {"query": query_id, "batch": number})
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in self._tables:
-                table.compact()

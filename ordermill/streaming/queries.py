@@ -67,7 +67,7 @@ def stream_photo_upload_sessions(
 def stream_feed_health(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Events per hour of arrival and type, with how many came late and by how much."""
+    """Deliveries per hour of arrival and type, with how many came late and by how much."""
     return FeedHealth(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
 
 

@@ -3,12 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.registry import QUERIES
 from ordermill.session import create_session
 from ordermill.storage import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.landing import Landing
+from tests.support.parallel import side_by_side
 from tests.support.rows import clean_tables
 
+# On tables this small, the optimising compiler costs more time than it wins.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # On tables this small, the optimising compiler costs more time than it wins.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -59,6 +64,31 @@ def empty(spark, tmp_path_factory) -> Landing:
     )
 
 
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark, large_scale, samples, awkward, empty):
+    """Run the queries that tests will ask ``query_result`` for while the other tests go on."""
+    settings = {
+        "sample": (spark, str(samples / "sf0.001")),
+        "awkward": (large_scale, awkward.folder),
+        "empty": (spark, empty.folder),
+    }
+
+    def run(name, tables):
+        session, folder = settings[tables]
+        result = QUERIES[name](session, folder)
+        result.collect()
+        return result, folder
+
+    with side_by_side(request.session, "query_result", run) as outcome:
+        yield outcome
+
+
+@pytest.fixture
+def query_result(started_queries):
+    """Gives the result of the test's query ``name`` on its ``tables``, and their folder."""
+    return started_queries
+
+
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path / "landing")

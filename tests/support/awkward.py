@@ -17,7 +17,8 @@ CUSTOMER_KEYS = [-5, 0, 2**40, *range(1, 40)]
 ORDER_KEYS = [-1, 0, 2**62, *range(1, 150)]
 TEXTS = [None, "", " ", "größe 13×18", "two\nlines", "x" * 3000]
 STATUSES = ["O", "O", "F", "F", "P", "o", "O ", "", None]
-PRICES = [None, 0, "-20.50", "0.01", 100, 100, "49999.99", 50_000, 100_000, 500_000, "9999999999.99"]
+LARGEST = "9999999999.99"
+PRICES = [None, 0, "-20.50", "0.01", 100, 100, "49999.99", 50_000, 100_000, 500_000, LARGEST]
 PRIORITIES = ["1-URGENT", "5-LOW", "", None]
 DAYS = [
     None,
@@ -80,7 +81,7 @@ GOOD_FIELDS = {
     "o_orderkey": ["1", "1", "007", "7", '"12"', "30", "500", "501", "999999999999999999"],
     "o_custkey": ["1", "2", "3", "77"],
     "o_orderstatus": ["O", "F", '"P"'],
-    "o_totalprice": ["100000.00", "-0.01", "0.00", "9999999999.99"],
+    "o_totalprice": ["100000.00", "-0.01", "0.00", LARGEST],
     "o_orderdate": ["2024-02-29", "2025-06-30", "1500-01-01"],
     "o_comment": ["", "plain", '"a, b"', '"say ""hi"""', '6" print'],
 }
@@ -190,7 +191,7 @@ class _Draw(random.Random):
     def line(self) -> dict:
         return rows.line(
             self.key(ORDER_KEYS, 700, 701),
-            gross=self.choice([None, 0, "0.05", "-0.05", "10.01", 100, "9999999999.99"]),
+            gross=self.choice([None, 0, "0.05", "-0.05", "10.01", 100, LARGEST]),
             discount=self.choice([None, 0, 0, "0.10", "0.50", 1, "1.01", "-0.01"]),
             tax=self.choice([None, 0, 0, "0.19"]),
             l_partkey=self.key(list(range(1, 9)), None, 99),
@@ -220,7 +221,7 @@ class _Draw(random.Random):
         return sightings
 
     def change(self, number: int) -> dict:
-        state = {**self.state(), "status": self.choice(["O", None]), "price": self.choice([1, None])}
+        state = self.state() | {"status": self.choice(["O", None]), "price": self.choice([1, None])}
         op = self.choice("ccuuuuuddUx")
         return rows.change(number, self.key(ORDER_KEYS[:30]), self.moment(40), op) | {
             "o_custkey": self.customer_key(),
@@ -253,7 +254,8 @@ class _Draw(random.Random):
 
     def record(self, header: str) -> str:
         choices = [GOOD_FIELDS.get(name.strip('"'), ["x"]) for name in header.split(",")]
-        return ",".join(self.choice(each if self.random() < 0.9 else BAD_FIELDS) for each in choices)
+        fields = [self.choice(each if self.random() < 0.9 else BAD_FIELDS) for each in choices]
+        return ",".join(fields)
 
     def pull(self, number: int) -> dict:
         return rows.pull(number, self.customer_key(), self.choice(CONTACT_CHANGES), self.moment(10))

@@ -42,7 +42,8 @@ def assert_matches_statement(frame: DataFrame, statement: str, folder: str) -> N
     expected = database(folder).sql(statement)
     types = [_SPARK_TYPES.get(str(each), str(each).lower()) for each in expected.types]
     assert dict(frame.dtypes) == dict(zip(expected.columns, types))
-    assert_same_rows(frame.select(*expected.columns).collect(), expected.fetchall())
+    places = [expected.columns.index(name) for name in frame.columns]
+    assert_same_rows(frame.collect(), [[row[at] for at in places] for row in expected.fetchall()])
 
 
 def database(folder: str):

@@ -6,16 +6,16 @@ from contextlib import contextmanager
 
 import pytest
 
-THREADS = 6
+THREADS = 5
 
 
 @contextmanager
-def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
-    """Start ``run`` with the parameters of each selected test that uses the requesting fixture.
+def side_by_side(session: pytest.Session, fixture: str, run: Callable) -> Iterator[Callable]:
+    """Start ``run`` with the parameters of each selected test that uses ``fixture``.
 
     The block gets a function that takes a test's parameters and waits for that run's result.
     """
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    users = [item for item in session.items if fixture in item.fixturenames]
     cases = dict.fromkeys(frozenset(item.callspec.params.items()) for item in users)
     pool = ThreadPoolExecutor(THREADS)
     started = {case: pool.submit(run, **dict(case)) for case in cases}

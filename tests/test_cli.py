@@ -23,6 +23,8 @@ def test_failed_checks_and_stale_sources_exit_with_1(clean, command, capsys):
     clean.add(schemas.PARTS, [rows.product(1)])
     assert command("check", "stg_parts") == 1
     assert "unique(stg_parts.part_id)" in capsys.readouterr().err
+    assert command("alerts") == 0
+    assert "failing_since" in capsys.readouterr().out
     assert command("rebuild", "stg_parts") == command("release") == 1
     assert command("freshness", at="2026-01-01") == command("refresh", at="2026-01-01") == 1
 

@@ -20,7 +20,8 @@ from tests.support.rows import amount
 
 def evaluate(spark, expression, schema, *columns):
     """``expression`` for each row of the given columns."""
-    return [value for (value,) in small_frame(spark, zip(*columns), schema).select(expression).collect()]
+    rows = small_frame(spark, zip(*columns), schema)
+    return [value for (value,) in rows.select(expression).collect()]
 
 
 def test_safe_divide_guards_only_the_denominator(spark):
@@ -54,7 +55,13 @@ def test_a_tier_starts_at_its_limit(spark):
 
 
 def test_every_score_has_its_segment(spark):
-    widths = {"Lost": 2, "At Risk": 2, "Potential Loyalists": 3, "Loyal Customers": 3, "Champions": 3}
+    widths = {
+        "Lost": 2,
+        "At Risk": 2,
+        "Potential Loyalists": 3,
+        "Loyal Customers": 3,
+        "Champions": 3,
+    }
     segments = evaluate(spark, labels.rfm_segment("a"), "a int", range(3, 16))
     assert segments == [segment for segment, width in widths.items() for _ in range(width)]
 

@@ -66,7 +66,7 @@ def test_merging_in_parts_gives_the_same_history_and_never_touches_closed_files(
 def test_a_stopped_merge_leaves_the_history_and_a_repeated_one_changes_nothing(history, merge):
     first, second = extract(1, run(1)), extract(1, run(2), status="F")
     merge(first)
-    with stopped_before_commit():
+    with stopped_before_commit(history.table.path):
         merge(first, second)
     assert rows_of(history.view(), "order_status", "is_current") == [("O", True)]
 
@@ -87,7 +87,7 @@ def test_a_version_holds_from_its_first_moment_until_just_before_the_next(histor
 def test_a_purge_changes_no_lookup_from_its_cutoff_on(history, merge):
     merge(*[extract(1, run(day), price=day) for day in (1, 2, 3, 4)], extract(2, run(1)))
     at_cutoff = rows_of(history.as_of(run(3)))
-    with stopped_before_commit():
+    with stopped_before_commit(history.table.path):
         history.purge(run(3))
     assert history.view().count() == 5
 

@@ -69,7 +69,7 @@ def test_accounts_and_pulls_may_land_in_parts_between_stops(spark, landing, ware
         accounts = [c for c in tables[schemas.CUSTOMERS] if (c["loaded_at"] > run(1)) == part]
         landing.add(schemas.CUSTOMERS, accounts)
         landing.add(schemas.CUSTOMER_PULLS, tables[schemas.CUSTOMER_PULLS][part::2])
-        with stopping_after_every_commit():
+        with stopping_after_every_commit(warehouse.root):
             customers = restarted_until_done(
                 lambda: queries.customer_pull_upsert(spark, landing.folder, warehouse.root)
             )

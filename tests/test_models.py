@@ -1,8 +1,8 @@
 """Staging and marts on hand-worked rows, and how they are stored."""
 
+import random
 from datetime import date
-
-import pytest
+from decimal import Decimal
 
 from ordermill.models import enrichment, marts, queries, rfm
 from ordermill.models.build import MartBuild, build_marts, stored_marts
@@ -37,6 +37,20 @@ def test_line_amounts_are_rounded_once_and_away_from_zero(landing):
     ]
 
 
+def test_line_sums_are_those_of_the_staged_amounts_at_any_magnitude(landing):
+    draw = random.Random(0)
+
+    def value():
+        limit = 10 ** draw.choice([1, 2, 3, 6, 12]) - 1
+        return Decimal(draw.choice([limit, 50, draw.randint(-limit, limit)])) / 100
+
+    lines = [rows.line(key, value(), value(), value()) for key in range(5000)]
+    staged = landing.add(schemas.LINEITEMS, lines).staging().lineitems
+    amounts = ("net_amount", "net_amount_with_tax")
+    summed = rows_of(enrichment.line_summary(staged), "order_id", *[f"total_{a}" for a in amounts])
+    assert summed == rows_of(staged, "order_id", *amounts)
+
+
 def test_an_order_without_lines_or_account_stays_and_lowers_the_return_rate(clean):
     clean.add(schemas.ORDERS, [rows.order(3, by=9), rows.order(4, by=9), rows.order(5, by=None)])
     staging = clean.add(schemas.LINEITEMS, [rows.line(3, l_returnflag="R")]).staging()

@@ -18,8 +18,8 @@ from ordermill.operators.keyed import latest_per_key
 from ordermill.operators.ordering import sorted_slices, with_neighbour, with_running_totals
 from ordermill.operators.profiling import daily_counts
 from ordermill.operators.sessions import bursts, merge_sessions
-from ordermill.operators.skew import split_hot, without_hot_copies
-from ordermill.session import small_frame
+from ordermill.operators.skew import split_hot, stable_place, without_hot_copies
+from ordermill.session import materialize, small_frame
 from tests.support.compare import in_order, rows_of
 from tests.support.plans import largest_task_share, physical_plan
 
@@ -45,14 +45,28 @@ def test_a_salted_lookup_equals_a_plain_join(large_scale, how, hot_key):
 
 @pytest.mark.parametrize("hot_key", [8, None])
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(large_scale, hot_key):
-    rows, table = skewed(large_scale, hot_key), large_scale.range(100).selectExpr("id AS key", "-id")
+    rows = skewed(large_scale, hot_key)
+    table = large_scale.range(100).selectExpr("id AS key", "-id")
     assert largest_task_share(rows.join(table, "key", "left")) > 0.4
     assert largest_task_share(lookup(rows, table, "key")) < 0.3
 
 
+def test_a_lookup_spreads_copies_that_one_task_reads(large_scale):
+    copies = large_scale.range(3000, numPartitions=1).select(F.least("id", F.lit(1)).alias("key"))
+    table = large_scale.range(100).selectExpr("id AS key", "-id")
+    assert largest_task_share(lookup(materialize(copies), table, "key")) < 0.3
+
+
+def test_the_position_of_a_row_is_no_salt_after_a_shuffle(spark):
+    stored = materialize(spark.range(9))
+    assert "monotonically_increasing_id" in str(stable_place(stored.where("id > 1")))
+    assert "partition_id" in str(stable_place(stored.distinct())).lower()
+
+
 def test_a_lookup_can_match_nulls(large_scale):
     table = small_frame(large_scale, [(None, "found")], "key bigint, value string")
-    assert lookup(skewed(large_scale, None), table, "key", "inner", match_nulls=True).count() == 1000
+    matched = lookup(skewed(large_scale, None), table, "key", "inner", match_nulls=True)
+    assert matched.count() == 1000
 
 
 def test_a_key_range_keeps_every_row_that_could_match(spark):

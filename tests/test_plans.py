@@ -34,7 +34,8 @@ def versions(warehouse) -> dict[str, int]:
 
 
 def reported_runs(warehouse) -> list[tuple]:
-    return rows_of(warehouse.table(RUN_REPORTS).read().where("seconds > 0"), "status", "failed_step")
+    timed = warehouse.table(RUN_REPORTS).read().where("seconds > 0")
+    return rows_of(timed, "status", "failed_step")
 
 
 def statuses(report) -> list[str]:
@@ -43,7 +44,7 @@ def statuses(report) -> list[str]:
 
 def test_a_stopped_refresh_is_resumed_and_alerts_without_withdrawing(spark, clean, warehouse):
     clean.add(schemas.PARTS, [rows.product(2, price=None)])
-    with stopped_before_commit("marts/mart_customers_rfm"):
+    with stopped_before_commit(warehouse.path("marts.mart_customers_rfm")):
         queries.daily_refresh(spark, clean.folder, warehouse.root)
     summary = queries.daily_refresh(spark, clean.folder, warehouse.root).collect()
 
@@ -133,7 +134,7 @@ def test_loads_take_early_and_late_lines_and_leave_other_months_alone(landing, w
     first_files = set(job(landing.sources(), warehouse).load(run(2)).inputFiles())
 
     landing.add(schemas.LINEITEMS, [rows.line(2, loaded_at=run(3))])
-    with stopping_after_every_commit():
+    with stopping_after_every_commit(warehouse.root):
         mart = restarted_until_done(lambda: job(landing.sources(), warehouse).load(run(2), None))
 
     assert [load for _, load in rows_of(mart, "order_month", "last_load")] == [1, 2, 2]

@@ -48,6 +48,14 @@ ORDER_OUTCOMES = """
         ON l_orderkey = o_orderkey AND o_orderdate BETWEEN '2025-01-01' AND '2025-06-30'
     GROUP BY l_orderkey
 """
+CHURN_OUTCOMES = f"SELECT customer_id, days, churned FROM ({CUSTOMER_OUTCOMES})"
+VALUE_OUTCOMES = f"SELECT customer_id, previous, actual FROM ({CUSTOMER_OUTCOMES})"
+OUTCOMES = {
+    queries.churn_risk_model: CHURN_OUTCOMES,
+    queries.customer_value_forecast: VALUE_OUTCOMES,
+    queries.revenue_forecast: MARKET_OUTCOMES,
+    queries.late_delivery_model: ORDER_OUTCOMES,
+}
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -81,7 +89,7 @@ def assert_forecasts_well(forecast, actual, rival) -> None:
 
 def test_churn_risk_ranks_better_than_recency_alone(spark, folder):
     risks = queries.churn_risk_model(spark, folder).toPandas()
-    assert_outcomes(risks, folder, f"SELECT customer_id, days, churned FROM ({CUSTOMER_OUTCOMES})")
+    assert_outcomes(risks, folder, CHURN_OUTCOMES)
     assert_ranks_well(risks.churn_probability, risks.churned, risks.days_since_last_order, by=0)
 
 
@@ -93,8 +101,7 @@ def test_late_delivery_risk_ranks_better_than_the_number_of_lines(spark, folder)
 
 def test_customer_value_is_closer_than_the_half_year_before(spark, folder):
     values = queries.customer_value_forecast(spark, folder).toPandas()
-    outcomes = f"SELECT customer_id, previous, actual FROM ({CUSTOMER_OUTCOMES})"
-    assert_outcomes(values, folder, outcomes)
+    assert_outcomes(values, folder, VALUE_OUTCOMES)
     assert_forecasts_well(values.predicted_revenue, values.actual_revenue, values.previous_revenue)
 
 
@@ -115,13 +122,21 @@ def test_learned_clusters_are_tighter_than_the_fixed_segments(spark, folder):
         return ((points - points.groupby(groups).transform("mean")) ** 2).sum().sum()
 
     means = points.groupby(customers.cluster).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((points - mean) ** 2).sum(axis=1), axis=1).T
     assert len(customers) == len(segments.dropna(subset=list(MEASURES)))
     assert list(means.index) == [1, 2, 3, 4, 5]
     assert (distances.idxmin(axis=1) == customers.cluster).mean() >= 0.98
     assert scatter(customers.cluster) <= 0.85 * scatter(customers.rfm_segment)
 
 
+@pytest.mark.parametrize("model", OUTCOMES)
+def test_odd_rows_give_right_outcomes_and_usable_predictions(spark, awkward, model):
+    result = model(spark, awkward.folder).toPandas()
+    assert_outcomes(result, awkward.folder, OUTCOMES[model])
+    prediction = result.iloc[:, -1]
+    assert prediction.between(0, 1 if "probability" in prediction.name else 1e18).all()
+
+
 @pytest.fixture(scope="module")
 def other_future(samples, tmp_path_factory) -> str:
     """The smallest sample, with other outcomes for the orders of the forecast period."""

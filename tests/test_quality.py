@@ -105,7 +105,7 @@ def test_each_failure_is_alerted_once_even_after_a_stop(spark, landing, warehous
 
     landing.add(schemas.CUSTOMERS, [rows.customer(1)])
     alert_on(1)
-    with stopped_before_commit("monitoring/alerts"):
+    with stopped_before_commit(CheckHistory(warehouse).outbox.path):
         alert_on(2)
     alert_on(None)
     alert_on(None)

@@ -5,35 +5,16 @@ import pytest
 from ordermill.plain_sql import statement_files
 from ordermill.registry import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.parallel import side_by_side
 from tests.support.plans import physical_plan
 
 ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def compared(request, spark, large_scale, samples, awkward, empty):
-    settings = {
-        "sample": (spark, str(samples / "sf0.001")),
-        "awkward": (large_scale, awkward.folder),
-        "empty": (spark, empty.folder),
-    }
-
-    def run_and_compare(name, tables):
-        session, folder = settings[tables]
-        result = QUERIES[name](session, folder)
-        if name in statement_files():
-            assert_matches_sql(result, name, folder)
-        else:
-            result.collect()
-        return physical_plan(result)
-
-    with side_by_side(request, run_and_compare) as outcome:
-        yield outcome
-
-
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query(compared, name, tables):
-    plan = compared(name=name, tables=tables)
+def test_query(query_result, name, tables):
+    result, folder = query_result(name=name, tables=tables)
+    if name in statement_files():
+        assert_matches_sql(result, name, folder)
+    plan = physical_plan(result)
     assert not [step for step in ALL_PAIRS_OR_ROW_BY_ROW if step in plan]

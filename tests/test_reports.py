@@ -33,8 +33,8 @@ SECRET = "made up for the test"
 def test_active_customers_are_estimated_within_two_percent(spark, samples, awkward):
     for folder in (str(samples / "sf0.1"), awkward.folder):
         exact = {row[:4]: row[4] for row in database(folder).sql(ACTIVE_CUSTOMERS).fetchall()}
-        found = {row[:4]: row[4] for row in queries.approx_active_customers(spark, folder).collect()}
-        assert found == pytest.approx(exact, rel=0.02)
+        found = queries.approx_active_customers(spark, folder).collect()
+        assert {row[:4]: row[4] for row in found} == pytest.approx(exact, rel=0.02)
 
 
 def test_masks_are_equal_exactly_where_the_values_are(spark, awkward):
@@ -56,7 +56,8 @@ def test_each_region_has_its_own_files_and_view(awkward, warehouse):
     for file in files:
         written = pq.ParquetFile(file).read()
         assert written.column_names == list(exports.COLUMNS)
-        assert [f"partition={region}" for region in written["region_id"].unique()] == [file.parent.name]
+        [region] = written["region_id"].unique()
+        assert file.parent.name == f"partition={region}"
     for region in (-3, 0, 1, 2):
         shown = warehouse.view(exports.region_view(region))
         assert rows_of(shown) == rows_of(export.where(f"region_id = {region}"))

@@ -68,7 +68,7 @@ def test_sources_can_be_catalog_tables_in_another_format(spark, landing, warehou
     landing.add(schemas.ORDER_CHANGES, [rows.change(1, key=7, at=run(1))])
     spark.sql("CREATE SCHEMA landed")
     for source in (schemas.ORDERS, schemas.ORDER_CHANGES):
-        landing.sources().delivered(source).write.format("orc").saveAsTable(f"landed.{source.table}")
+        landing.sources().delivered(source).write.saveAsTable(f"landed.{source.table}", "orc")
 
     sources = Sources(spark, "catalog:landed")
     publish_staging(sources, warehouse, ["stg_orders"])

@@ -77,7 +77,7 @@ def test_a_new_column_is_null_in_the_older_rows(table, frame):
 
 def test_neither_a_stopped_nor_a_failed_write_shows(warehouse, table, frame):
     before = rows_of(table.read())
-    with stopped_before_commit():
+    with stopped_before_commit(table.path):
         table.upsert(frame((1, 11)), ["key"])
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.overwrite(table.read().withColumn("value", 1 / F.col("value")))
@@ -103,7 +103,7 @@ def test_compaction_keeps_the_rows_and_the_progress(table, frame):
 
 def test_superseded_files_can_be_removed_without_harm(table, frame):
     table.upsert(frame((1, 11)), ["key"])
-    with stopped_before_commit():
+    with stopped_before_commit(table.path):
         table.append(frame((9, 90)))
     before, superseded = rows_of(table.read()), rows_of(table.superseded_files(), "path")
     for (path,) in superseded:
@@ -113,7 +113,8 @@ def test_superseded_files_can_be_removed_without_harm(table, frame):
 
 
 def test_a_view_carries_the_descriptions_and_can_show_one_partition(spark, warehouse, frame):
-    table = warehouse.table("layer.table", description="The table's grain.", partition_by=F.col("key"))
+    grain = "The table's grain."
+    table = warehouse.table("layer.table", description=grain, partition_by=F.col("key"))
     columns = {"key": "The row's key.", "value": "A \\ sign."}
     table.overwrite(with_descriptions(frame((1, 10), (11, 110), (None, 0)), columns))
     for name, partition in {"layer.whole": None, "layer.one": 1, "layer.absent": 2}.items():
@@ -123,5 +124,5 @@ def test_a_view_carries_the_descriptions_and_can_show_one_partition(spark, wareh
     assert rows_of(warehouse.view("layer.one")) == [(1, 10)]
     assert warehouse.view("layer.absent").isEmpty()
     view = warehouse.view_name("layer.whole")
-    assert spark.catalog.getTable(view).description == "The table's grain."
-    assert {column.name: column.description for column in spark.catalog.listColumns(view)} == columns
+    assert spark.catalog.getTable(view).description == grain
+    assert {each.name: each.description for each in spark.catalog.listColumns(view)} == columns

@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ordermill import streaming
 from ordermill.sources import schemas
 from ordermill.storage import Warehouse
-from ordermill.streaming import job as base
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.landing import as_arrow
 from tests.support.parallel import side_by_side
 from tests.support.rows import HEADER, change, event, run
 from tests.support.stops import restarted_until_done, stopping_after_every_commit
@@ -27,24 +28,24 @@ EXACT_JOBS = {
 }
 
 
-@pytest.fixture(scope="class")
+@pytest.fixture(scope="module")
 def final_table(request, spark, awkward):
     """A job's result when its rows come in three batches in no order, with many stops between."""
+    warehouse = Warehouse.at(spark, None)
 
     def run_job(query):
-        warehouse = Warehouse.at(spark, None)
         return restarted_until_done(
             lambda: EXACT_JOBS[query](awkward.sources(), warehouse).catch_up(files_per_batch=1)
         )
 
-    with stopping_after_every_commit(), side_by_side(request, run_job) as outcome:
-        yield outcome
+    with stopping_after_every_commit(warehouse.root):
+        with side_by_side(request.session, "final_table", run_job) as outcome:
+            yield outcome
 
 
-class TestShuffledBatchesWithStops:
-    @pytest.mark.parametrize("query", EXACT_JOBS)
-    def test_the_table_is_that_of_a_single_batch(self, final_table, awkward, query):
-        assert_matches_sql(final_table(query=query), query, awkward.folder)
+@pytest.mark.parametrize("query", EXACT_JOBS)
+def test_shuffled_batches_and_stops_give_the_table_of_one_batch(final_table, awkward, query):
+    assert_matches_sql(final_table(query=query), query, awkward.folder)
 
 
 @pytest.fixture
@@ -75,7 +76,7 @@ def test_a_late_change_splits_a_stored_version(landing, warehouse, deliver):
 def test_copies_reach_only_the_raw_table_and_survive_compaction(
     landing, warehouse, deliver, monkeypatch
 ):
-    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr("ordermill.storage.table.VERSIONS_PER_COMPACTION", 2)
     job = streaming.StagedEvents(landing.sources(), warehouse)
     deliver(job, event(1, "order_paid", run(1)))
     staged = deliver(job, event(1, "order_paid", run(1)), event(2, None, None))
@@ -124,18 +125,18 @@ def test_an_upload_takes_an_order_away_from_its_customer(clean, warehouse, deliv
     assert rows_of(moved, *shown) == [(2, 1, "Bronze"), (3, 1, "Silver")]
 
 
-def test_feed_health_counts_each_event_once_until_the_watermark_passes(landing, warehouse):
-    early, copied, lagging, too_old = (event(number, "order_paid", run(1)) for number in range(4))
+def test_feed_health_counts_lagging_deliveries_until_the_watermark_passes(landing, warehouse):
+    copied, lagging, too_old = (event(number, "order_paid", run(1)) for number in range(3))
     batches = [
-        [early, copied],
-        [copied, lagging, event(4, "order_paid", run(1), received_at=run(3))],
+        [copied, copied],
+        [lagging, event(4, "order_paid", run(1), received_at=run(3))],
         [event(5, "order_paid", None, received_at=run(3))],
         [too_old],
     ]
     for batch in batches:
         landing.add(schemas.ORDER_EVENTS, batch)
     job = streaming.FeedHealth(landing.sources(), warehouse)
-    with stopping_after_every_commit():
+    with stopping_after_every_commit(warehouse.root):
         hours = restarted_until_done(lambda: job.catch_up(files_per_batch=1))
     assert rows_of(hours) == [
         (run(1), "order_paid", 3, 0, 0, 0.0),
@@ -143,6 +144,15 @@ def test_feed_health_counts_each_event_once_until_the_watermark_passes(landing,
     ]
 
 
+def test_a_feed_that_lacks_a_column_stops_its_job(landing, warehouse):
+    changes = as_arrow(schemas.ORDER_CHANGES, [change(1, key=1, at=run(1))])
+    landing.add_file(schemas.ORDER_CHANGES, changes.drop_columns("op"))
+    job = streaming.CurrentOrders(landing.sources(), warehouse)
+    with pytest.raises(StreamingQueryException, match="order_cdc.op is missing"):
+        job.catch_up()
+    assert not job.quarantine.exists
+
+
 def test_a_running_job_picks_up_files_as_they_land(landing, warehouse):
     landing.add(schemas.ORDER_CHANGES, [change(1, key=1, at=run(1))])
     job = streaming.CurrentOrders(landing.sources(), warehouse)
