@@ -22,11 +22,12 @@ from ordermill.quality.checks import models_read_by, raise_on_failure
 from ordermill.quality.suite import checks_of
 from ordermill.registry import QUERIES
 from ordermill.session import create_session
-from ordermill.sources import DropFolder, Sources
+from ordermill.sources import DropFolder, SecondSource, Sources
 from ordermill.storage import Warehouse
 from ordermill.storage.warehouse import NAMESPACE
 from ordermill.streaming import JOBS
 
+SYSTEMS = {"raw": Sources, "second": SecondSource}
 INCREMENTAL_MARTS = {job.mart.name: job for job in (IncrementalOrders, IncrementalRevenue)}
 SHOWN_ROWS = 100
 
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     spark = create_session()
-    sources = Sources(spark, options.sources)
+    sources = SYSTEMS[options.system](spark, options.sources)
     warehouse = Warehouse(spark, options.warehouse, options.namespace)
     try:
         options.command(sources, warehouse, options)
@@ -86,7 +87,7 @@ def snapshot(sources: Sources, warehouse: Warehouse, options: argparse.Namespace
     if options.from_orders:
         OrderHistory(warehouse).merge_orders(Staging(sources).orders, options.run_at)
     else:
-        update_history(sources, warehouse)
+        update_history(sources, warehouse, options.run_at)
 
 
 def purge(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -132,6 +133,7 @@ def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     parser.add_argument("--sources", required=True, help="a folder, or catalog:<schema>")
+    parser.add_argument("--system", choices=SYSTEMS, default="raw", help="who delivers the sources")
     parser.add_argument("--warehouse", required=True, help="folder of everything that is stored")
     parser.add_argument("--namespace", default=NAMESPACE, help="prefix of the views' schemas")
     parser.add_argument(

@@ -6,7 +6,11 @@ class DataError(Exception):
 
 
 class SourceContractError(DataError):
-    """A source lacks declared columns, or delivers them with another kind of type."""
+    """A source is absent, lacks declared columns, or delivers them with another kind of type."""
+
+
+class MissingTableError(DataError):
+    """A table of the warehouse is needed before any job has written it."""
 
 
 class StaleSourceError(DataError):

@@ -27,6 +27,7 @@ class Mart:
     name: str
     description: str
     columns: dict[str, str]
+    partition_by: str | None = None
 
     @property
     def view(self) -> str:
@@ -38,7 +39,9 @@ class Mart:
 
     def table(self, warehouse: Warehouse) -> Table:
         """The table that stores the mart."""
-        return warehouse.table(self.view, description=self.description)
+        return warehouse.table(
+            self.view, description=self.description, partition_by=self.partition_by
+        )
 
 
 ORDER_MART = Mart(
@@ -133,6 +136,7 @@ REVENUE_MART = Mart(
         "total_late_deliveries": "How many of the lines arrived after the promised day.",
         "late_delivery_rate": "Late lines over all lines. Above 0.10 it raises an alert.",
     },
+    partition_by="order_year",
 )
 
 # Each mart comes after those that it is built from.

@@ -35,10 +35,7 @@ class StagingModel:
 
     def publish(self, sources: Sources, warehouse: Warehouse) -> None:
         """Create the model's view, which shows whatever rows the raw table holds when queried."""
-        declared = ", ".join(
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.source.schema
-        )
+        declared = ", ".join(sources.column_sql(self.source))
         raw = f"SELECT {declared} FROM {sources.relation(self.source)}"
         select = f"SELECT {', '.join(self.expressions)} FROM ({raw})"
         descriptions = {name: description for name, (_, description) in self.columns.items()}

@@ -1,4 +1,7 @@
-"""Choices that depend on how large a frame is. They change the speed of a job, never its result."""
+"""What Spark knows of a frame before it runs, and the choices that depend on that.
+
+They change the speed of a job, never its result.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ MAX_CODE_LIST_BYTES = 1024 * 1024
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for ``rows``. No data is read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_plan(rows).stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
@@ -16,6 +19,15 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return estimated_bytes(rows) <= share * _settings(rows).autoBroadcastJoinThreshold()
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from files, at most filtered and projected."""
+    plan = _plan(rows)
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_relation = plan.nodeName() == "LogicalRelation"
+    return is_relation and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of ``rows`` would feed."""
     return _settings(rows).numShufflePartitions()
@@ -37,6 +49,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if fills_all_cores else rows.repartition(cores, key)
 
 
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _settings(rows: DataFrame):
     """The session's SQL settings with their units resolved."""
     return rows.sparkSession._jsparkSession.sessionState().conf()

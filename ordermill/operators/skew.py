@@ -6,7 +6,7 @@ What is found only changes how rows are spread over tasks, never a result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.sizes import estimated_bytes, is_small, shuffle_partitions
+from ordermill.operators.sizes import estimated_bytes, is_file_scan, is_small, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 SAMPLE_BYTES = 128 * 1024
@@ -42,8 +42,7 @@ def stable_place(rows: DataFrame) -> Column:
     Rows come out of files in a fixed order, so their position serves. Out of a shuffle or any other
     source they come in any order, and only the number of their task is certain.
     """
-    in_fixed_order = _only_reads_files(rows._jdf.queryExecution().optimizedPlan())
-    return F.monotonically_increasing_id() if in_fixed_order else F.spark_partition_id()
+    return F.monotonically_increasing_id() if is_file_scan(rows) else F.spark_partition_id()
 
 
 def split_hot(
@@ -67,11 +66,3 @@ def without_hot_copies(rows: DataFrame, key: str, keys_like: DataFrame | None =
     """
     ordinary, hot = split_hot(rows, key, keys_like)
     return ordinary if hot is None else ordinary.unionByName(hot.distinct())
-
-
-def _only_reads_files(plan) -> bool:
-    """Whether a logical plan does no more than filter and project the rows of files."""
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    is_relation = plan.nodeName() == "LogicalRelation"
-    return is_relation and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"

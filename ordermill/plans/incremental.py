@@ -44,7 +44,7 @@ class IncrementalMart(ABC):
             self.name,
             description=self.mart.description,
             cluster_by=self.cluster_by,
-            partition_by=F.col("order_month"),
+            partition_by="order_month",
         )
         self.line_sums = warehouse.table(f"state.{self.mart.name}_line_sums", cluster_by="order_id")
 

@@ -46,12 +46,15 @@ class DailyRefresh:
 
     def run(self) -> RunReport:
         """Do the refresh and return its report, which is also stored."""
+        source_checks = {"source_contract": self._check_schemas}
+        if self.sources.has_load_times:
+            source_checks["source_freshness"] = self._check_freshness
         stages = [
-            {"source_contract": self._check_schemas, "source_freshness": self._check_freshness},
+            source_checks,
             {
                 "staging": partial(publish_staging, self.sources, self.warehouse),
                 "marts": self._build_marts,
-                "snapshot": partial(update_history, self.sources, self.warehouse),
+                "snapshot": partial(update_history, self.sources, self.warehouse, self.run_at),
             },
             {"checks": self._run_checks},
             {"alerts": self._raise_alerts},
@@ -109,6 +112,10 @@ class DailyRefresh:
         return table.read().where(of_this_run)
 
 
-def update_history(sources: Sources, warehouse: Warehouse) -> None:
-    """Merge the pending daily extracts into the stored order history."""
-    OrderHistory(warehouse).merge_extracts(sources.read(ORDER_EXTRACTS))
+def update_history(sources: Sources, warehouse: Warehouse, run_at: datetime) -> None:
+    """Merge the pending extracts into the history or, in a system without any, today's orders."""
+    history = OrderHistory(warehouse)
+    if sources.has_extracts:
+        history.merge_extracts(sources.read(ORDER_EXTRACTS))
+    else:
+        history.merge_orders(Staging(sources).orders, run_at)

@@ -43,7 +43,7 @@ def run_release(sources: Sources, warehouse: Warehouse, run_at: datetime) -> Run
         {"staging_checks": lambda: gate(STAGING_CHECKS, staging.models())},
         {"marts": build.write},
         {"mart_checks": check_and_publish_marts},
-        {"snapshot": partial(update_history, sources, warehouse)},
+        {"snapshot": partial(update_history, sources, warehouse, run_at)},
     ]
     return run_plan(warehouse, "release", run_at, stages)
 

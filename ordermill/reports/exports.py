@@ -43,7 +43,7 @@ def publish_masked_customers(staging: Staging, warehouse: Warehouse, secret: str
     Returns all regions' rows as they were written.
     """
     table = warehouse.table(
-        EXPORT, description="One row per customer account.", partition_by=F.col("region_id")
+        EXPORT, description="One row per customer account.", partition_by="region_id"
     )
     table.overwrite(masked_customers(staging, secret))
     regions = [region_id for (region_id,) in staging.regions.select("region_id").collect()]

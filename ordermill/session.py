@@ -19,8 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Skip both sorts of a join once all partitions of one side have turned out to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let adaptive execution also size the last shuffle of a cached batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream repeats more generated code with every batch than the default of 100 entries holds.

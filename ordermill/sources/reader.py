@@ -1,13 +1,17 @@
 """Batch and streaming reads of the landed tables."""
 
+import copy
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from ordermill.errors import SourceContractError
 from ordermill.functions.times import timestamp
 from ordermill.session import concurrently
 from ordermill.sources.contract import breaches, raise_on
@@ -15,6 +19,7 @@ from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, ORDERS, STAGED_SOURC
 from ordermill.storage.commits import qualified
 
 CATALOG_PREFIX = "catalog:"
+_NOT_DELIVERED = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class Sources:
@@ -25,12 +30,21 @@ class Sources:
     is opened once, so all steps of a run see the same delivery.
     """
 
+    has_load_times: ClassVar[bool] = True
+    has_extracts: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._in_catalog = self.location.startswith(CATALOG_PREFIX)
         self._delivered: dict[Source, DataFrame] = {}
 
+    def reopened(self) -> "Sources":
+        """The same tables, with whatever has landed by the time that they are next used."""
+        fresh = copy.copy(self)
+        fresh._delivered = {}
+        return fresh
+
     def table_name(self, source: Source) -> str:
         """What the source's table is called in this system."""
         return source.table
@@ -44,7 +58,12 @@ class Sources:
     def delivered(self, source: Source) -> DataFrame:
         """The table as it landed, with whatever columns it has."""
         if source not in self._delivered:
-            self._delivered.setdefault(source, self._open(source))
+            try:
+                self._delivered.setdefault(source, self._open(source))
+            except AnalysisException as error:
+                if error.getCondition() in _NOT_DELIVERED:
+                    raise SourceContractError(f"{self.table_name(source)} is missing") from error
+                raise
         return self._delivered[source]
 
     def schemas(self, sources: Sequence[Source] = STAGED_SOURCES) -> dict[Source, StructType]:
@@ -66,6 +85,13 @@ class Sources:
         """The declared columns with their declared types."""
         return self._conform(source, source.schema)
 
+    def column_sql(self, source: Source) -> list[str]:
+        """What :meth:`read` selects from the table, in SQL."""
+        return [
+            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in source.schema
+        ]
+
     def read_with_load_time(self, source: Source) -> DataFrame:
         """Like :meth:`read`, with the column that says when each row landed."""
         load_time = StructField(LOAD_TIME, TimestampNTZType())

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.sources.contract import compare_schemas, raise_on
 from ordermill.sources.reader import Sources
@@ -19,7 +18,10 @@ NOT_DELIVERED = frozenset(
 
 
 class SecondSource(Sources):
-    """Tables named after the sources, with floating-point amounts and timestamps for dates."""
+    """Tables named after the sources, whose amounts may be floating-point and dates timestamps."""
+
+    has_load_times = False
+    has_extracts = False
 
     def table_name(self, source: Source) -> str:
         return source.name
@@ -36,15 +38,14 @@ class SecondSource(Sources):
         )
 
     def read(self, source: Source) -> DataFrame:
-        """The declared columns. Amounts round to cents; those that do not fit become null."""
         self.validate([source])
-        delivered = self.delivered(source)
-        statuses = compare_schemas(source.schema, delivered.schema)
-        return delivered.select(
-            *[
-                (F.lit(None) if statuses[field.name] == "missing" else F.col(field.name))
-                .try_cast(field.dataType)
-                .alias(field.name)
-                for field in source.schema
-            ]
-        )
+        return self.delivered(source).selectExpr(*self.column_sql(source))
+
+    def column_sql(self, source: Source) -> list[str]:
+        """Amounts round to cents, and values that do not fit their type become null."""
+        statuses = compare_schemas(source.schema, self.delivered(source).schema)
+        values = {name: "NULL" if statuses[name] == "missing" else name for name in statuses}
+        return [
+            f"try_cast({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in source.schema
+        ]

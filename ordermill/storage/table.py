@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import in_key_range, lookup, union_all
+from ordermill.errors import MissingTableError
+from ordermill.functions.numbers import as_column
+from ordermill.operators.joins import in_key_range, union_all
 from ordermill.operators.sizes import is_small
 from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
@@ -46,7 +48,7 @@ class Table:
         path: str,
         description: str = "",
         cluster_by: str | None = None,
-        partition_by: Column | None = None,
+        partition_by: Column | str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -71,7 +73,7 @@ class Table:
         """The rows as they are now, or in a draft. Later changes do not alter the frame."""
         commit = commit or self.current
         if commit.schema is None:
-            raise LookupError(f"No table has been written to {self.path} yet.")
+            raise MissingTableError(f"No table has been written to {self.path} yet.")
         return self._scan(commit, commit.paths)
 
     def matching(self, keys: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ class Table:
             self.replace_where(condition, self._scan(self.current, []))
 
     def compact(self) -> None:
-        """Merge the small files that changes leave behind, as they do themselves now and then."""
+        """Merge the small files that changes leave behind. Every so many changes do this too."""
         base = self.current
         if len(base.paths) > 1:
             files = self.spark.read.format("binaryFile").load(self._locations(base.paths))
@@ -190,7 +192,7 @@ class Table:
         schema = StructType.fromJson(commit.schema)
         wanted = "" if partition is None else f"/{PARTITION}={partition}/"
         if paths := [path for path in commit.paths if wanted in f"{path}/"]:
-            files = f"{self.path}/data/{{{','.join(paths)}}}"
+            [files] = self._locations(paths if len(paths) == 1 else ["{" + ",".join(paths) + "}"])
             return f"SELECT {', '.join(schema.names)} FROM parquet.`{files}`"
         nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
         return f"SELECT {', '.join(nulls)} WHERE false"
@@ -274,14 +276,21 @@ class Table:
         if self._partition_by is None:
             rows.write.parquet(target)
             return [folder]
-        partitioned = rows.withColumn(PARTITION, self._partition_by.cast("string"))
+        partitioned = rows.withColumn(PARTITION, as_column(self._partition_by).cast("string"))
         partitioned.write.partitionBy(PARTITION).parquet(target)
         written = self.spark.read.schema(partitioned.schema).parquet(target).inputFiles()
         return sorted({posixpath.dirname(file) for file in _relative(written)})
 
 
 def _join(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return lookup(stored, keys, keys.columns, how, match_nulls=True)
+    """Match on all columns of ``keys``.
+
+    Unless they are broadcast, a null-safe match shuffles both sides anew. Adaptive execution can
+    then split a hot key, so the stored keys need not be sampled.
+    """
+    others = {name: f"_other_{name}" for name in keys.columns}
+    match = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
+    return stored.join(keys.withColumnsRenamed(others), match, how)
 
 
 def _distinct_files(rows: DataFrame, column: str) -> list[str]:

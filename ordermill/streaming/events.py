@@ -13,7 +13,6 @@ from ordermill.functions.numbers import money_sum
 from ordermill.functions.payloads import json_field, with_json_object
 from ordermill.functions.times import interval
 from ordermill.models.enrichment import with_customer
-from ordermill.models.staging import Staging
 from ordermill.session import cached, concurrently
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EVENTS
@@ -154,6 +153,6 @@ class OrderIntake(EventTotals):
         return placed.select("event_id", "event_ts", "customer_id", "amount")
 
     def with_key(self, events: DataFrame) -> DataFrame:
-        placed = with_customer(events, Staging(self.sources))
+        placed = with_customer(events, self._staging())
         windowed = placed.withColumn("window", F.window("event_ts", "24 hours", "6 hours"))
         return windowed.withColumn("window_start", F.col("window.start"))

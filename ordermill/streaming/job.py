@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import duration
+from ordermill.models.staging import Staging
 from ordermill.session import small_frame
 from ordermill.sources import Sources
 from ordermill.sources.schemas import Source
@@ -33,6 +34,7 @@ class StreamJob(ABC):
         self.sources = sources
         self.warehouse = warehouse
         self._tables: list[Table] = []
+        self._feed_is_checked = False
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """What is done to the feed as a stream. Only filters made here reach the Parquet scan."""
@@ -71,14 +73,20 @@ class StreamJob(ABC):
             self.apply(self.prepare(small_frame(self.spark, [], self.source.schema)), {})
         return self.read()
 
+    def _staging(self) -> Staging:
+        """The staging models as they are now, however long the job has been running."""
+        return Staging(self.sources.reopened())
+
     def _table(self, name: str, **layout) -> Table:
         table = self.warehouse.table(f"streams.{self.name}.{name}", **layout)
         self._tables.append(table)
         return table
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
-        # The stream would read a missing column as null. Only now are there surely files to check.
-        self.sources.validate([self.source])
+        if not self._feed_is_checked:
+            # The stream would read a missing column as null. Only now are there files to check.
+            self.sources.reopened().validate([self.source])
+            self._feed_is_checked = True
         # With a new checkpoint Spark numbers batches from 0 again, but under another query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(batch, {"query": query_id, "batch": number})

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.ingest import uploads
 from ordermill.models.marts import customer_totals
-from ordermill.models.staging import Staging
-from ordermill.operators.joins import lookup, union_all
+from ordermill.operators.joins import in_key_range, lookup, union_all
 from ordermill.session import cached, concurrently
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_UPLOADS
@@ -50,7 +49,8 @@ class CustomerRefresh(UploadedOrders):
     """Revenue and tier per customer, where an uploaded order replaces the source's of that number.
 
     The first batch builds the table. Later ones total only the customers whom an uploaded order
-    goes to or is taken from.
+    goes to or is taken from. They are totalled afresh, since adding differences would go wrong once
+    the source's orders change between batches.
     """
 
     name = "customer_refresh"
@@ -60,7 +60,7 @@ class CustomerRefresh(UploadedOrders):
         self.customers = self._table("customers", cluster_by="customer_id")
 
     def accept(self, orders: DataFrame, progress: dict) -> None:
-        source_orders = Staging(self.sources).orders
+        source_orders = self._staging().orders
         with cached(orders):
             if self.orders.exists:
                 self._refresh(source_orders, orders, progress)
@@ -74,7 +74,8 @@ class CustomerRefresh(UploadedOrders):
 
     def _refresh(self, source_orders: DataFrame, arrived: DataFrame, progress: dict) -> None:
         numbers, stored = arrived.select("order_id"), self.orders.read()
-        replaced = lookup(source_orders, numbers, "order_id", "left_semi")
+        nearby = in_key_range(source_orders, numbers, "order_id")
+        replaced = lookup(nearby, numbers, "order_id", "left_semi")
         involved = union_all([arrived, replaced, self.orders.matching(numbers)])
         with cached(involved.select("customer_id").dropna().distinct()) as affected:
 

@@ -11,10 +11,11 @@ from ordermill.models.build import build_marts
 from ordermill.models.catalog import MARTS
 from ordermill.plans import queries
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
+from ordermill.plans.refresh import DailyRefresh
 from ordermill.plans.release import rebuild_models, run_release
 from ordermill.plans.runs import RUN_REPORTS
 from ordermill.quality.alerts import CheckHistory
-from ordermill.sources import schemas
+from ordermill.sources import SecondSource, schemas
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.landing import as_arrow
@@ -62,6 +63,16 @@ def test_a_stale_source_stops_the_refresh_before_anything_is_built(spark, clean,
     assert reported_runs(warehouse) == [("failed", "source_freshness")]
 
 
+def test_the_refresh_runs_on_a_system_without_load_times_or_extracts(spark, samples, warehouse):
+    folder = str(samples / "sf0.001")
+    DailyRefresh(SecondSource(spark, folder), warehouse, RUN_AT).run().raise_on_failure()
+    state = ("order_id", "order_status", "order_total_price")
+    staged = rows_of(warehouse.view("staging.stg_orders"), *state)
+    assert len(staged) == spark.read.parquet(f"{folder}/orders.parquet").count()
+    assert rows_of(warehouse.view("marts.mart_orders"), *state) == staged
+    assert rows_of(OrderHistory(warehouse).as_of(RUN_AT), *state) == staged
+
+
 def test_the_health_report_shows_what_went_wrong(spark, landing, warehouse):
     tables = rows.clean_tables()
     regions = as_arrow(schemas.REGIONS, tables.pop(schemas.REGIONS))

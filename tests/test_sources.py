@@ -32,6 +32,11 @@ def test_one_error_names_every_missing_and_retyped_column(landing):
         sources.read(schemas.ORDERS)
 
 
+def test_a_table_that_never_landed_is_a_breach(landing):
+    with pytest.raises(SourceContractError, match="raw_orders is missing"):
+        landing.sources().read(schemas.ORDERS)
+
+
 def test_added_reordered_recased_and_narrower_columns_are_no_breach(landing, warehouse):
     key = pa.array([3], pa.int16())
     regions = pa.table({"extra": [1.5], "R_COMMENT": ["c"], "r_name": ["n"], "r_regionkey": key})

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.errors import MissingTableError
 from ordermill.session import small_frame
 from ordermill.storage import with_descriptions
 from tests.support.compare import rows_of
@@ -37,7 +38,7 @@ def add_up(rows):
 def test_a_table_that_was_never_written_cannot_be_read(warehouse):
     table = warehouse.table("layer.table")
     assert not table.exists
-    with pytest.raises(LookupError, match="layer/table"):
+    with pytest.raises(MissingTableError, match="layer/table"):
         table.read()
 
 
@@ -114,7 +115,7 @@ def test_superseded_files_can_be_removed_without_harm(table, frame):
 
 def test_a_view_carries_the_descriptions_and_can_show_one_partition(spark, warehouse, frame):
     grain = "The table's grain."
-    table = warehouse.table("layer.table", description=grain, partition_by=F.col("key"))
+    table = warehouse.table("layer.table", description=grain, partition_by="key")
     columns = {"key": "The row's key.", "value": "A \\ sign."}
     table.overwrite(with_descriptions(frame((1, 10), (11, 110), (None, 0)), columns))
     for name, partition in {"layer.whole": None, "layer.one": 1, "layer.absent": 2}.items():

@@ -96,6 +96,14 @@ def test_an_event_is_counted_up_to_exactly_a_day_late(landing, warehouse, delive
     assert rows_of(job.rejected.read(), "reason") == [("no_event_time",), ("too_late",)]
 
 
+def test_each_batch_sees_the_accounts_that_have_landed_by_then(clean, warehouse, deliver):
+    job = streaming.OrderIntake(clean.sources(), warehouse)
+    deliver(job, event(1, "order_placed", run(1)))
+    clean.add(schemas.CUSTOMERS, [rows.customer(3, c_mktsegment="HOUSEHOLD")])
+    windows = deliver(job, event(2, "order_placed", run(1), customer_id=3))
+    assert rows_of(windows.groupBy("market_segment").count()) == [("BUILDING", 4), ("HOUSEHOLD", 4)]
+
+
 def test_an_alert_comes_with_time_and_goes_with_a_late_event(landing, warehouse, deliver):
     job = streaming.ShipmentDelays(landing.sources(), warehouse)
     placed = event(1, "order_placed", run(1), order_id=7)
