@@ -12,7 +12,7 @@ from ordermill.quality import monitors
 from ordermill.quality.alerts import CheckHistory
 from ordermill.session import concurrently
 from ordermill.sources import Sources
-from ordermill.sources.schemas import LOAD_TIME, ORDER_EXTRACTS
+from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME, ORDER_EXTRACTS
 from ordermill.storage import Warehouse
 
 # The report's columns after ``section``. What a section does not fill is null.
@@ -103,7 +103,7 @@ def _schema_changes(statuses: DataFrame) -> DataFrame:
     """Columns whose status is not that of the run before or, at their first run, not ok."""
     over_runs = Window.partitionBy("source", "column_name").orderBy("run_at")
     changes = (
-        statuses.where(F.col("column_name") != LOAD_TIME)
+        statuses.where(~F.col("column_name").isin(LOAD_TIME, LOAD_DATE))
         .withColumn("before", F.lag("status", default="ok").over(over_runs))
         .where(F.col("status") != F.col("before"))
     )

@@ -148,8 +148,8 @@ class Relationship(KeyCheck):
 def run_checks(checks: Sequence[Check], models: Models, by: Sequence[str] = ()) -> DataFrame:
     """One row per check with its ``failures`` and ``status``, whatever the other checks find.
 
-    All row checks of a model share one scan, whose filter lets Parquet skip clean row groups. With
-    ``by``, the checks apply to each group of the checked models separately, such as each run.
+    All row checks of a model share one scan, and only the offending rows leave it. With ``by``, the
+    checks apply to each group of the checked models separately, such as each run.
     """
     numbered = dict(enumerate(checks))
     found = [

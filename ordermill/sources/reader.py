@@ -15,8 +15,15 @@ from ordermill.errors import SourceContractError
 from ordermill.functions.times import timestamp
 from ordermill.session import concurrently
 from ordermill.sources.contract import breaches, raise_on
-from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, ORDERS, STAGED_SOURCES, Source
-from ordermill.storage.commits import qualified
+from ordermill.sources.schemas import (
+    LINEITEMS,
+    LOAD_DATE,
+    LOAD_TIME,
+    ORDERS,
+    STAGED_SOURCES,
+    Source,
+)
+from ordermill.storage.paths import is_file, qualified
 
 CATALOG_PREFIX = "catalog:"
 _NOT_DELIVERED = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -102,9 +109,11 @@ class Sources:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog:
             return reader.table(self.relation(source)).to(source.schema)
-        # As a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self.location}/{{{self.table_name(source)}.parquet}}"
-        return reader.schema(source.schema).parquet(pattern)
+        path = self._path(source)
+        if is_file(self.spark, path):
+            # A stream takes a single file only as a pattern.
+            path = f"{self.location}/{{{self.table_name(source)}.parquet}}"
+        return reader.schema(source.schema).parquet(path).select(*source.schema.names)
 
     def _path(self, source: Source) -> str:
         return f"{self.location}/{self.table_name(source)}.parquet"
@@ -123,7 +132,8 @@ class Sources:
 class Load(Sources):
     """The orders and lines that landed from ``start`` until before ``end``; the rest is whole.
 
-    A limit that is ``None`` is open. Both limits reach the Parquet scan.
+    A limit that is ``None`` is open. Spark skips no Parquet file by a timestamp without a zone, so
+    only a table that is partitioned by ``load_date`` is spared a full scan.
     """
 
     def __init__(self, whole: Sources, start: datetime | None, end: datetime | None):
@@ -134,9 +144,13 @@ class Load(Sources):
 
     def delivered(self, source: Source) -> DataFrame:
         rows = self.whole.delivered(source)
-        if source in (ORDERS, LINEITEMS):
-            if self.start:
-                rows = rows.where(F.col(LOAD_TIME) >= timestamp(self.start))
-            if self.end:
-                rows = rows.where(F.col(LOAD_TIME) < timestamp(self.end))
+        if source not in (ORDERS, LINEITEMS):
+            return rows
+        if self.start:
+            rows = rows.where(F.col(LOAD_TIME) >= timestamp(self.start))
+        if self.end:
+            rows = rows.where(F.col(LOAD_TIME) < timestamp(self.end))
+        if LOAD_DATE in rows.columns:
+            first, last = (self.start or datetime.min).date(), (self.end or datetime.max).date()
+            rows = rows.where(F.col(LOAD_DATE).between(first.isoformat(), last.isoformat()))
         return rows

@@ -6,6 +6,8 @@ from functools import cached_property
 from pyspark.sql.types import StructType
 
 LOAD_TIME = "loaded_at"
+# The day of the load time, by which a large table may be partitioned.
+LOAD_DATE = "load_date"
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,21 @@
+"""Paths on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the full path within it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same in every session."""
+    return locate(spark, path)[1].toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, as opposed to a folder or nothing."""
+    files, location = locate(spark, path)
+    return files.isFile(location)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from ordermill.session import scratch_folder
-from ordermill.storage.commits import qualified
+from ordermill.storage.paths import qualified
 from ordermill.storage.table import Table
 
 NAMESPACE = "ordermill"

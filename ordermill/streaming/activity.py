@@ -32,7 +32,7 @@ class PhotoSessions(EventConsumer):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.sessions = self._table("sessions", cluster_by="session_start")
+        self.sessions = self._table("sessions", cluster_by="last_day")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         uploads = feed.where(F.col("event_type") == "photo_uploaded")
@@ -41,28 +41,31 @@ class PhotoSessions(EventConsumer):
     def consume(self, events: DataFrame, progress: dict) -> None:
         new_parts = bursts(events, "customer_id", "event_ts", SESSION_GAP)
         if not self.sessions.exists:
-            self.sessions.overwrite(merge_sessions(new_parts, "customer_id", SESSION_GAP), progress)
+            self.sessions.overwrite(_sessions(new_parts), progress)
             return
         with cached(self._within_reach(events)) as stored:
-            merged = merge_sessions(union_all([stored, new_parts]), "customer_id", SESSION_GAP)
-            replaced = stored.select("customer_id", "session_start")
+            replaced = stored.select("customer_id", "session_start", "last_day")
+            merged = _sessions(union_all([stored, new_parts]))
             self.sessions.replace_keys(replaced, merged, progress)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().withColumnRenamed("events", "uploads")
+        return self.sessions.read().drop("last_day").withColumnRenamed("events", "uploads")
 
     def _within_reach(self, events: DataFrame) -> DataFrame:
         """The stored sessions that lie between a customer's new events, or a gap from them."""
+        earliest = F.min("event_ts") - interval(SESSION_GAP)
+        latest = F.max("event_ts") + interval(SESSION_GAP)
+        [first_day] = events.agg(earliest.cast("date").cast("string")).first()
+        recent = self.sessions.read().where(F.col("last_day") >= first_day)
         reach = events.groupBy(F.col("customer_id").alias("uploader")).agg(
-            (F.min("event_ts") - interval(SESSION_GAP)).alias("earliest"),
-            (F.max("event_ts") + interval(SESSION_GAP)).alias("latest"),
+            earliest.alias("earliest"), latest.alias("latest")
         )
         overlap = [
             F.col("customer_id") == F.col("uploader"),
             F.col("session_end") >= F.col("earliest"),
             F.col("session_start") <= F.col("latest"),
         ]
-        return self.sessions.read().join(reach, overlap, "left_semi")
+        return recent.join(reach, overlap, "left_semi")
 
 
 class ShipmentDelays(StreamJob):
@@ -104,6 +107,12 @@ class ShipmentDelays(StreamJob):
         return self.alerts.read()
 
 
+def _sessions(parts: DataFrame) -> DataFrame:
+    """Whole sessions with their last day, since Spark skips files by a date but not by a time."""
+    merged = merge_sessions(parts, "customer_id", SESSION_GAP)
+    return merged.withColumn("last_day", F.col("session_end").cast("date"))
+
+
 def _moment(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 

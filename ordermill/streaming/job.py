@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.times import duration
 from ordermill.models.staging import Staging
-from ordermill.session import small_frame
 from ordermill.sources import Sources
 from ordermill.sources.schemas import Source
 from ordermill.storage import Table, Warehouse
@@ -33,8 +32,6 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.sources = sources
         self.warehouse = warehouse
-        self._tables: list[Table] = []
-        self._feed_is_checked = False
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """What is done to the feed as a stream. Only filters made here reach the Parquet scan."""
@@ -55,7 +52,12 @@ class StreamJob(ABC):
     def start(
         self, every: timedelta | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Look for new files ``every`` so often or, without that, stop after those present."""
+        """Look for new files ``every`` so often or, without that, stop after those present.
+
+        The feed must have a file already, so that its columns can be checked: the stream would read
+        a missing column as null, and a mistyped location as an empty feed.
+        """
+        self.sources.reopened().validate([self.source])
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
         return (
             self.prepare(self.sources.stream(self.source, files_per_batch))
@@ -69,8 +71,6 @@ class StreamJob(ABC):
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Apply all files that have landed and were not applied before, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
-        if not any(table.exists for table in self._tables):
-            self.apply(self.prepare(small_frame(self.spark, [], self.source.schema)), {})
         return self.read()
 
     def _staging(self) -> Staging:
@@ -78,15 +78,9 @@ class StreamJob(ABC):
         return Staging(self.sources.reopened())
 
     def _table(self, name: str, **layout) -> Table:
-        table = self.warehouse.table(f"streams.{self.name}.{name}", **layout)
-        self._tables.append(table)
-        return table
+        return self.warehouse.table(f"streams.{self.name}.{name}", **layout)
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
-        if not self._feed_is_checked:
-            # The stream would read a missing column as null. Only now are there files to check.
-            self.sources.reopened().validate([self.source])
-            self._feed_is_checked = True
         # With a new checkpoint Spark numbers batches from 0 again, but under another query id.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.apply(batch, {"query": query_id, "batch": number})

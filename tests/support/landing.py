@@ -21,9 +21,9 @@ class Landing:
         self.folder = str(folder)
         self._clock = time.time()
 
-    def add(self, source: Source, rows: Sequence[dict]) -> "Landing":
+    def add(self, source: Source, rows: Sequence[dict], partition: str = "") -> "Landing":
         """Land one more file of ``source``. Columns that a row does not give are null."""
-        return self.add_file(source, as_arrow(source, rows))
+        return self.add_file(source, as_arrow(source, rows), partition)
 
     def add_all(self, tables: Mapping[Source, Sequence[dict]], files: int = 1) -> "Landing":
         for source, rows in tables.items():
@@ -31,9 +31,9 @@ class Landing:
                 self.add(source, rows[part::files])
         return self
 
-    def add_file(self, source: Source, table: pa.Table) -> "Landing":
+    def add_file(self, source: Source, table: pa.Table, partition: str = "") -> "Landing":
         """Land ``table`` as it is. Streams take the files in the order in which they were added."""
-        folder = Path(self.folder, f"{source.table}.parquet")
+        folder = Path(self.folder, f"{source.table}.parquet", partition)
         folder.mkdir(parents=True, exist_ok=True)
         file = folder / f"part-{len(os.listdir(folder)):03d}.parquet"
         pq.write_table(table, file)

@@ -10,6 +10,12 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def files_read(scan: DataFrame) -> int:
+    """How many files a filtered scan opened when it was collected."""
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().apply("numFiles").value()
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the fullest task of the last stage produces."""
     tasks = [row["task"] for row in rows.withColumn("task", F.spark_partition_id()).collect()]

@@ -102,6 +102,7 @@ def test_only_lf_and_crlf_end_a_line(spark):
 
 def test_csv_fields_are_those_of_a_strict_reader(spark):
     whole = ["a,,b,", '"a, b",""', '"say ""hi""",6" print', ' "a",b', '"' + 'x""' * 50_000 + '"']
+    # The broken records are made up for the test.
     broken = ['a,"open', '"a"b,c', '"a""']
     found = evaluate(spark, csv_fields("a"), "a string", whole + broken)
     assert found == [*csv.reader(whole, strict=True), None, None, None]

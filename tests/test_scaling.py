@@ -1,16 +1,22 @@
 """The plans that matter on large tables: what is read, and what is shuffled."""
 
 import re
+from urllib.parse import quote
 
 import pytest
 
+from ordermill.history.store import OrderHistory
+from ordermill.history.versions import sightings
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.staging import Staging
 from ordermill.quality import queries as quality
 from ordermill.registry import QUERIES
 from ordermill.session import materialize
-from ordermill.sources import Load, Sources
-from tests.support.plans import physical_plan
+from ordermill.sources import Load, schemas
+from ordermill.storage import pending_runs
+from tests.support import rows
+from tests.support.landing import as_arrow
+from tests.support.plans import files_read, physical_plan
 from tests.support.rows import run
 
 
@@ -19,14 +25,14 @@ def staging(large_scale, awkward) -> Staging:
     return Staging.at(large_scale, awkward.folder)
 
 
-def shuffle_keys(rows) -> list[str]:
+def shuffle_keys(frame) -> list[str]:
     """The keys of each shuffle, without the salt that hot keys add."""
-    plan = re.sub(r"#\d+L?|, _(other_)?salt", "", physical_plan(rows))
+    plan = re.sub(r"#\d+L?|, _(other_)?salt", "", physical_plan(frame))
     return sorted(re.findall(r"hashpartitioning\((.+), \d+\)", plan))
 
 
-def columns_read(rows) -> list[set[str]]:
-    scans = re.findall(r"ReadSchema: (.+)", physical_plan(rows))
+def columns_read(frame) -> list[set[str]]:
+    scans = re.findall(r"ReadSchema: (.+)", physical_plan(frame))
     return [set(re.findall(r"(\w+):", scan)) for scan in scans]
 
 
@@ -44,8 +50,8 @@ def test_the_customer_mart_shuffles_each_table_and_the_totals_once(staging):
 
 
 def test_only_nations_and_regions_are_broadcast(staging):
-    for rows in (enrichment.enriched_orders(staging), enrichment.enriched_lineitems(staging)):
-        broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d\]: \[(\w+)", physical_plan(rows))
+    for frame in (enrichment.enriched_orders(staging), enrichment.enriched_lineitems(staging)):
+        broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d\]: \[(\w+)", physical_plan(frame))
         assert broadcast == ["nation_id", "region_id"]
 
 
@@ -61,12 +67,36 @@ def test_a_report_reads_only_the_columns_that_it_needs(large_scale, awkward):
     ]
 
 
-def test_the_limits_of_a_load_reach_the_scan(large_scale, awkward):
-    lines = Staging(Load(Sources(large_scale, awkward.folder), run(1), run(2))).lineitems
+def test_the_limits_of_a_load_reach_the_scan(staging):
+    lines = Staging(Load(staging.sources, run(1), run(2))).lineitems
     [pushed] = re.findall(r"PushedFilters: (.+)", physical_plan(lines))
     assert "GreaterThanOrEqual(loaded_at" in pushed and "LessThan(loaded_at" in pushed
 
 
+def test_a_load_opens_only_the_folders_of_its_days(landing):
+    for day in (1, 2, 3, 4):
+        landed = [rows.line(day, loaded_at=run(day))]
+        landing.add(schemas.LINEITEMS, landed, partition=f"load_date={run(day).date()}")
+    lines = Staging(Load(landing.sources(), run(2), run(3))).lineitems
+    assert [line["order_id"] for line in lines.collect()] == [2]
+    assert files_read(lines) == 2
+    assert Staging(Load(landing.sources(), None, None)).lineitems.count() == 4
+
+
+def test_only_the_folders_of_pending_extracts_are_opened(landing, warehouse):
+    def extracts_after_landing(day):
+        extract = as_arrow(schemas.ORDER_EXTRACTS, [rows.extract(day, run(day))])
+        partition = f"extracted_at={quote(str(run(day)))}"
+        landing.add_file(schemas.ORDER_EXTRACTS, extract.drop_columns("extracted_at"), partition)
+        return landing.sources().read(schemas.ORDER_EXTRACTS)
+
+    history = OrderHistory(warehouse)
+    history.merge_extracts(extracts_after_landing(1))
+    pending = pending_runs(history.table, sightings(extracts_after_landing(2)), "valid_from").rows
+    assert [row["valid_from"] for row in pending.collect()] == [run(2)]
+    assert files_read(pending) == 1
+
+
 def test_all_checks_of_the_lines_share_one_scan(large_scale, awkward):
     scans = columns_read(quality.dq_staging_checks(large_scale, awkward.folder))
     assert sum("l_orderkey" in scan for scan in scans) == 1

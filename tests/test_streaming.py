@@ -3,9 +3,9 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ordermill import streaming
+from ordermill.errors import SourceContractError
 from ordermill.sources import schemas
 from ordermill.storage import Warehouse
 from tests.support import rows
@@ -156,7 +156,7 @@ def test_a_feed_that_lacks_a_column_stops_its_job(landing, warehouse):
     changes = as_arrow(schemas.ORDER_CHANGES, [change(1, key=1, at=run(1))])
     landing.add_file(schemas.ORDER_CHANGES, changes.drop_columns("op"))
     job = streaming.CurrentOrders(landing.sources(), warehouse)
-    with pytest.raises(StreamingQueryException, match="order_cdc.op is missing"):
+    with pytest.raises(SourceContractError, match="order_cdc.op is missing"):
         job.catch_up()
     assert not job.quarantine.exists
 
@@ -172,3 +172,14 @@ def test_a_running_job_picks_up_files_as_they_land(landing, warehouse):
     finally:
         query.stop()
     assert rows_of(job.read(), "order_id") == [(1,), (2,)]
+    assert job.orders.progress == {"query": query.id, "batch": 1}
+
+
+def test_a_feed_may_land_in_a_folder_per_day(landing, warehouse):
+    job = streaming.StagedEvents(landing.sources(), warehouse)
+    for day in (1, 2):
+        delivered = [event(1, None, None), event(day + 1, None, None)]
+        landing.add(job.source, delivered, partition=f"load_date={run(day).date()}")
+    staged = job.catch_up()
+    assert "load_date" not in staged.columns
+    assert rows_of(staged, "event_id") == [(1,), (2,), (3,)]
