@@ -2,34 +2,29 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020): every node merges into the neighbour with the lowest hash. That removes
-a constant share of the nodes per pass, even from a long chain. Once the remaining links are known
-to be few, one task finishes them, which saves the many passes over next to nothing.
+a constant share of the nodes per pass, even from a long chain. It goes on until no link is left.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.session import materialize
 
-MAX_LINKS_PER_TASK = 1_000_000
 
-
-def connected_components(links: DataFrame, max_links: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of ``links``, a ``component``: one node that stands for all it reaches.
 
     ``links`` has the bigint columns ``left`` and ``right``, which differ and are not null.
     """
     links = materialize(links)
     contractions = []
-    while links.count() > max_links:
+    while not (contractions and links.isEmpty()):
         merged_into = materialize(_lowest_neighbours(links, seed=len(contractions)))
         contractions.append(merged_into)
         links = materialize(_contracted(links, merged_into))
 
-    components = materialize(_finished(links))
+    components = contractions.pop().withColumnRenamed("target", "component")
     for merged_into in reversed(contractions):
         later = components.withColumnRenamed("node", "target")
         components = materialize(
@@ -66,22 +61,3 @@ def _contracted(links: DataFrame, merged_into: DataFrame) -> DataFrame:
         .where(F.col("left") != F.col("right"))
         .distinct()
     )
-
-
-def _finished(links: DataFrame) -> DataFrame:
-    """The components of a number of links that has been checked to fit one task."""
-
-    # Nested, so that it travels to the executors by value and they need not have this package.
-    def label(table: pa.Table) -> pa.Table:
-        ends = np.concatenate([table["left"].to_numpy(), table["right"].to_numpy()])
-        nodes, indices = np.unique(ends, return_inverse=True)
-        left, right = indices.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return links.groupBy().applyInArrow(label, "node bigint, component bigint")
