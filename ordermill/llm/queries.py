@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.chat import Template, as_reply_chains, format_reply_trees
 from ordermill.llm.decontamination import measure_contamination
+from ordermill.llm.language_model import fit_language_model, score_texts
+from ordermill.llm.minhash import MinHash
 from ordermill.llm.mixing import mix_sources
+from ordermill.llm.near_duplicates import group_near_duplicates
 from ordermill.llm.quality_classifier import QualityNetwork, fit_network, score_quality
 from ordermill.llm.quality_rules import COUNTS, apply_rules, learn_rules
-from ordermill.llm.text import fold
+from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.surrogates import replace_personal_data
+from ordermill.llm.text import fold, or_empty
 from ordermill.llm.url_filters import ALLOW, BLOCK, SiteRule, judge_urls
 from ordermill.operators.sizes import spread
 
+SECRET_SETTING = "spark.ordermill.masking.secret"
 SITE_RULES = (
     SiteRule(ALLOW, "com"),
     SiteRule(BLOCK, "example.com", "/en/"),
@@ -64,6 +70,52 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that have occurred before."""
+    size = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
+    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text", size)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each text is by word frequency and by the network. Fold 2 of 7 is held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 7).eqNullSafe(2)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document, where links join texts that share 80% of their word pairs."""
+    grouped = group_near_duplicates(read_table(spark, folder, "documents"), MinHash(width=2))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with surrogates for its personal data, keyed by ``SECRET_SETTING`` if that is set."""
+    rewritten = replace_personal_data(_documents(spark, folder), spark.conf.get(SECRET_SETTING, None))
+    return rewritten.select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
 def url_filters(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed: by the site rules, or else by the list of unwanted patterns."""
     judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
