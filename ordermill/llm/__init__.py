@@ -1,7 +1,7 @@
 """Preparing text for the training of language models: filters, deduplication, scores and mixing.
 
-An operator takes and returns DataFrames. Documents have a bigint ``doc_id`` and a ``text``. Where an
-operator adds columns to its input, they replace input columns of the same name, and all other
+An operator takes and returns DataFrames. Documents have a bigint ``doc_id`` and a ``text``. Where
+an operator adds columns to its input, they replace input columns of the same name, and all other
 columns pass through whatever they are called.
 """
 

@@ -25,7 +25,7 @@ _MAX_EXPONENT = 30.0
 
 
 class Windows(NamedTuple):
-    """Some windows: the ``text`` of each, its ``WINDOW + 1`` tokens, and which of the last count."""
+    """Some windows: the ``text`` of each, its ``WINDOW + 1`` tokens, and which are scored."""
 
     text: np.ndarray
     tokens: np.ndarray
@@ -72,7 +72,7 @@ def windows(
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """By subword id: its ``row`` of the embeddings, its ``group`` (class), and its share in that."""
+    """By subword id: its ``row`` of the embeddings, its ``group`` (class), and its share of it."""
 
     row: np.ndarray
     group: np.ndarray
@@ -150,7 +150,7 @@ class AttentionModel:
         }
 
     def _forward(self, batch: Windows) -> _Pass:
-        """With one head, the key matrix folds into ``query`` and the head's output into ``value``."""
+        """With one head, the key matrix folds into ``query`` and its output into ``value``."""
         weights = self.weights
         rows = self.row.take(batch.tokens[:, :-1])
         inputs = weights["embeddings"].take(rows, axis=0)
@@ -166,7 +166,9 @@ class AttentionModel:
         odds = _exponentiated(stream @ weights["output"])
         groups = self.group.take(batch.tokens[:, -STRIDE:]).ravel()
         targets = np.arange(0, odds.size, odds.shape[1]) + groups
-        return _Pass(rows, inputs, own, queries, attention, context, stream, odds, _row_sums(odds), targets)
+        return _Pass(
+            rows, inputs, own, queries, attention, context, stream, odds, _row_sums(odds), targets
+        )
 
 
 def _exponentiated(values: np.ndarray) -> np.ndarray:

@@ -115,7 +115,7 @@ def format_reply_trees(
 
 
 def _stretches(messages: DataFrame) -> list[DataFrame]:
-    """Level ``k`` sums up a message and its ancestors, ``2 ** k`` in all, as ``length`` and ``total``.
+    """Level ``k`` has the ``length`` and ``total`` of up to ``2 ** k`` messages ending in each.
 
     ``above`` is the next ancestor. Once it is null, the path is whole and joins no further level.
     """
@@ -163,7 +163,9 @@ def _paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     steps = leaves.withColumns({"message_id": F.col("leaf_id"), "distance": F.lit(0).cast("long")})
     same_message = F.equal_null("conv_id", "tree") & (F.col("message_id") == F.col("below"))
     for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.select(*_MESSAGE, "above").dropna(subset="above").toDF("tree", "below", "above")
+        jumps = level.select(*_MESSAGE, "above").dropna(subset="above").toDF(
+            "tree", "below", "above"
+        )
         here = F.struct("message_id", "distance")
         there = F.struct(
             F.col("above").alias("message_id"), (F.col("distance") + 2**power).alias("distance")

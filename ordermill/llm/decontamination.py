@@ -129,7 +129,7 @@ def _union(arrays: Column) -> Column:
 
 
 def _without(words: Column, gaps: Column, hit: Column) -> Column:
-    """Join the gaps (at even places) and words (at odd ones), but not the hit words or their gaps."""
+    """Join the gaps (at even places) and words (at odd ones), without the runs of hit words."""
     before, itself, after = (F.transform(hit, _place_of(step)) for step in range(3))
     dropped = F.concat(itself, F.array_intersect(before, after))
     kept = F.array_except(places(2 * F.size(words) + 1), dropped)

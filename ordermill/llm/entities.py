@@ -57,19 +57,24 @@ KINDS = (
     Kind("social_security", r"\d{3}-\d{2}-\d{4}"),
     Kind(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}(?!\.\d)",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|\+\d(?:[ .()-]{0,2}\d){7,14}(?!\.\d)",
         cosmetic=" .()-",
         head=r"\+(?:1|7|\d\d)|0",
     ),
-    Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", cosmetic=" ", head="[a-z]{2}"),
+    Kind(
+        "iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", cosmetic=" ", head="[a-z]{2}"
+    ),
 )
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Hannah "
-    "Isabel Jane Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Sarah Sophie Susan",
-    ("latin", "male"): "Andreas Antonio Carlos Charles Daniel David François Hans James Javier John "
-    "José Juan Jürgen Klaus Louis Luis Michael Paul Peter Pierre Richard Robert Thomas William",
+    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma
+        Hannah Isabel Jane Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Sarah
+        Sophie Susan""",
+    ("latin", "male"): """Andreas Antonio Carlos Charles Daniel David François Hans James Javier
+        John José Juan Jürgen Klaus Louis Luis Michael Paul Peter Pierre Richard Robert Thomas
+        William""",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей",
     ("greek", "female"): "Βασιλική Ελένη Κατερίνα Μαρία Σοφία",
@@ -81,12 +86,15 @@ _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split
 _NAME_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 # A person's name, as group 1: it follows a title, or begins with a known given name.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){WORD_START}(?:(?:{TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))"
+    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){WORD_START}"
+    rf"(?:(?:{TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))"
     rf"({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){WORD_END}"
 )
 GIVEN_NAME = Kind("given_name", _GIVEN)
 # The tail lists the endings that show the gender of a family name.
-FAMILY_NAME = Kind("family_name", _NAME_WORD, tail="(?<=..)(?:[оеё]ва?|ина?|ский|ская|sk[ai]|ová|[οηα]ς|ου)")
+FAMILY_NAME = Kind(
+    "family_name", _NAME_WORD, tail="(?<=..)(?:[оеё]ва?|ина?|ский|ская|sk[ai]|ová|[οηα]ς|ου)"
+)
 
 # A character is replaced by one from the alphabet of the first class that it is in.
 ALPHABETS = {

@@ -17,8 +17,10 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """The input columns of :func:`packed`, replaced or followed by the ``added`` working columns."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
+    """The input columns of :func:`packed`, replaced or followed by the ``added`` ones."""
+    columns = {
+        name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names
+    }
     return rows.select(*(columns | {name: F.col(name) for name in added}).values())
 
 

@@ -52,18 +52,22 @@ class Lexicon:
     def encode(self, words: Words, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of the texts, each with its end token, and the offsets of the texts."""
         is_rare = found < 0
-        table = pa.concat_arrays([self.subwords, _subwords(self.tokenizer, words.distinct.filter(is_rare))])
+        table = pa.concat_arrays(
+            [self.subwords, _subwords(self.tokenizer, words.distinct.filter(is_rare))]
+        )
         entry = np.where(is_rare, len(self.words) + np.cumsum(is_rare) - 1, found)
         limits = table.offsets.to_numpy()
         starts, lengths = limits[entry][words.codes], np.diff(limits)[entry][words.codes]
         tokens = table.values.to_numpy()[ranges(starts, lengths)]
         offsets = offsets_of(lengths)[words.offsets]
-        return np.insert(tokens, offsets[1:], self.tokenizer.eos_id()), offsets + np.arange(len(offsets))
+        return np.insert(
+            tokens, offsets[1:], self.tokenizer.eos_id()
+        ), offsets + np.arange(len(offsets))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_words`` has the ``word`` and ``count`` of all words that the lexicon has no room for."""
+    """``rare_words`` has the ``word`` and ``count`` of all words outside the lexicon."""
 
     lexicon: Lexicon
     network: AttentionModel
@@ -85,11 +89,14 @@ def fit_language_model(
     ``TOKENIZER_DIR``. At most ``max_common_words`` are sent to the tasks, which changes no score.
     The warm-up sees about ``warm_up_tokens`` words and each shard about ``shard_tokens``.
 
-    A null text is empty and repeated rows each count. Without any row, all tokens are equally likely.
+    A null text is empty and repeated rows each count. Without any row, all tokens are equally
+    likely.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = SentencePieceProcessor(model_file=str(path))
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("draw"), or_empty("text").alias("text"))
+    texts = documents.select(
+        F.xxhash64("doc_id", "text").alias("draw"), or_empty("text").alias("text")
+    )
     counts = stored(_word_counts(texts))
     is_common, tokens, distinct = _common_words(counts, max_common_words)
     common = counts.where(is_common).toArrow()
@@ -137,7 +144,9 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_known": F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known") - int(ends == 0),
         "base_score": log_counts - F.col("n_tokens") * log_total,
     }
-    rows = rows.withColumn("n_rare", F.size("rare")).join(rare, "number", "left").withColumns(results)
+    rows = (
+        rows.withColumn("n_rare", F.size("rare")).join(rare, "number", "left").withColumns(results)
+    )
     return rows.select("doc_id", "n_tokens", *results, "n_subwords", "score")
 
 
@@ -167,7 +176,9 @@ def _measured(texts: pa.Array, lexicon: Lexicon, network: AttentionModel) -> pa.
 def _subwords(tokenizer: SentencePieceProcessor, words: pa.BinaryArray) -> pa.ListArray:
     ids = tokenizer.encode(words.to_numpy(False).tolist(), num_threads=1) if len(words) else []
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return pa.ListArray.from_arrays(offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32))
+    return pa.ListArray.from_arrays(
+        offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32)
+    )
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -183,7 +194,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _common_words(counts: DataFrame, at_most: int) -> tuple[Column, int, int]:
-    """A test for the ``at_most`` most common short words; the number of tokens and of distinct ones."""
+    """A test for the ``at_most`` most common short words, and the counts of tokens and types."""
     is_short = F.length("word").between(1, _MAX_COMMON_WORD_BYTES)
     level = F.when(is_short, F.floor(4 * F.log2("count"))).otherwise(-1)
     levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
@@ -216,7 +227,9 @@ def _trained(
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = replace(start, weights={name: each.copy() for name, each in start.weights.items()})
+        network = replace(
+            start, weights={name: each.copy() for name, each in start.weights.items()}
+        )
         optimiser, random, seen = Adam(network.weights), np.random.default_rng(0), 0
         end = lexicon.tokenizer.eos_id()
         for batch in batches:
@@ -236,7 +249,9 @@ def _trained(
     if not sums[0]:
         return start
     means = np.split((sums / sums[0]).astype(np.float32), limits[:-1])[1:]
-    shaped = {name: mean.reshape(old.shape) for (name, old), mean in zip(start.weights.items(), means)}
+    shaped = {
+        name: mean.reshape(old.shape) for (name, old), mean in zip(start.weights.items(), means)
+    }
     return replace(start, weights=shaped)
 
 

@@ -10,7 +10,7 @@ Weights = dict[str, np.ndarray]
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` whole texts, each with its ``quality`` from 0 to 1 and a random ``draw``.
+    """At most ``max_rows`` whole texts, each with its ``quality`` and a random ``draw``.
 
     The choice depends on the ids alone, not on how the rows are stored. Labels that are null or
     have no document are ignored, and several labels of a document are averaged. Of several texts

@@ -1,4 +1,4 @@
-"""The work on shingle sets inside a task: signing them, counting collisions and confirming links."""
+"""The work on shingle sets inside a task: signing, counting collisions, confirming links."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,7 @@ _SHINGLES_AT_ONCE = 1 << 9
 
 @dataclass(frozen=True)
 class MinHash:
-    """Two texts are near duplicates if their sets of ``width``-word shingles overlap by ``percent``.
+    """Texts are near duplicates if their sets of ``width``-word shingles overlap by ``percent``.
 
     A signature has ``coordinates`` values. A pair is only compared in full if enough of them
     collide, which a pair exactly at the limit fails with a probability below ``miss_rate``.
@@ -46,7 +46,9 @@ class MinHash:
         """Each text's distinct shingles as 64-bit hashes. A shorter text is one shingle."""
         for some in pieces(texts, _BYTES_AT_ONCE):
             words = split_words(texts[some])
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(False)), np.uint64)
+            hashes = np.fromiter(
+                map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(False)), np.uint64
+            )
             for start, end in pairwise(words.offsets):
                 own = hashes[words.codes[start:end]]
                 shingles = own[: max(len(own) - self.width + 1, 1)]

@@ -1,9 +1,9 @@
 """Temperature mixing of sources under a token budget, with built-in functions only.
 
-A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1 keeps
-the natural mix and 0 gives all sources the same. Each source is hashed into blocks, and each pass
-over it reads the blocks in a new order until the source's part of the budget is spent. Only token
-counts are shuffled to find that point; a document then tells by itself how often it is read.
+A source with the share ``p`` of all tokens gets a weight in proportion to ``p ** exponent``: 1
+keeps the natural mix and 0 gives all sources the same. Each source is hashed into blocks, and each
+pass over it reads the blocks in a new order until the source's part of the budget is spent. Only
+token counts are shuffled to find that point; a document then tells by itself how often it is read.
 """
 
 import math
@@ -34,9 +34,10 @@ def mix_sources(
     """A row for each time that training reads a document, from the ``source`` of each.
 
     The exponent is lowered from 1 until the weights reach ``target_entropy`` bits, or until a
-    source would be read over ``max_epochs`` times. By default the target lies ``DEFAULT_FLATTENING``
-    of the way from the natural mix to the even one, ``budget`` is the size of the corpus, and
-    ``tokens`` counts words. Each source meets its part of the budget to within half a document.
+    source would be read over ``max_epochs`` times. By default the target lies
+    ``DEFAULT_FLATTENING`` of the way from the natural mix to the even one, ``budget`` is the size
+    of the corpus, and ``tokens`` counts words. Each source meets its part of the budget to within
+    half a document.
 
     Added are ``n_tokens``, the source's ``weight``, ``epoch`` (from 0), ``block`` and ``position``
     (0 to 1). Reading by position keeps blocks together and spreads each source evenly over the run.
@@ -88,7 +89,8 @@ def source_weights(
 ) -> DataFrame:
     """Add ``exponent``, ``weight`` and ``quota`` to those of ``totals`` that have any ``tokens``.
 
-    The arguments are those of :func:`mix_sources`. The sources stay in Spark, however many they are.
+    The arguments are those of :func:`mix_sources`. The sources stay in Spark, however many they
+    are.
     """
     totals = stored(totals.where(F.col("tokens") > 0))
     sources, corpus = totals.agg(F.count("*"), F.sum("tokens")).first()

@@ -1,8 +1,9 @@
 """Groups of near duplicates, by an inverted join on the coordinates of MinHash signatures.
 
 1. Equal texts become one node, which is posted under each coordinate-value pair of its signature.
-2. Two nodes with ``t`` of ``k`` collisions share one of the ``k - t + 1`` shortest lists of each. Only
-   that prefix is merged; the long lists of common phrases are skipped and counted from the sketches.
+2. Two nodes with ``t`` of ``k`` collisions share one of the ``k - t + 1`` shortest lists of each.
+   Only that prefix is merged; the long lists of common phrases are skipped and counted from the
+   sketches.
 3. Candidates are gathered in homes instead of being listed as pairs. A node's home is the node that
    heads much of its prefix, and a match between two homes makes one node a guest in the other.
 4. In each home, matches are confirmed on the full sets: first all members against its head, and
@@ -150,7 +151,9 @@ def _with_texts(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> D
     """The members of each home, its head included, with what is needed to confirm their links."""
     texts = documents.select(_key().alias("key"), "text").dropDuplicates(["key"])
     return (
-        members.select(F.col("home").alias("group"), F.explode(F.array("home", "node")).alias("node"))
+        members.select(
+            F.col("home").alias("group"), F.explode(F.array("home", "node")).alias("node")
+        )
         .distinct()
         .join(nodes.drop("signature").hint("shuffle_hash"), "node")
         .hint("shuffle_hash")
@@ -164,7 +167,9 @@ def _confirmed_links(members: DataFrame, minhash: MinHash, block_texts: int) ->
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, _TILE, block_texts):
-            links = minhash.links(batch["text"], _sketches(batch), batch["team"].to_numpy(), offsets)
+            links = minhash.links(
+                batch["text"], _sketches(batch), batch["team"].to_numpy(), offsets
+            )
             left, right = np.array(list(links), np.int64).reshape(-1, 2).T
             ends = [batch["group"].take(left), batch["node"].take(left), batch["node"].take(right)]
             yield pa.record_batch(ends, ["group", "left", "right"])
@@ -178,7 +183,9 @@ def _confirmed_links(members: DataFrame, minhash: MinHash, block_texts: int) ->
     is_left = F.col("left") == F.col("group")
     member = F.when(is_left, F.col("right")).otherwise(F.col("left"))
     joined = to_head.select("group", member.alias("node"), F.col("group").alias("head"))
-    others = between_teams(members.join(joined, ["group", "node"], "left"), F.coalesce("head", "node"))
+    others = between_teams(
+        members.join(joined, ["group", "node"], "left"), F.coalesce("head", "node")
+    )
     return to_head.union(others).drop("group")
 
 
@@ -186,8 +193,8 @@ def _tiled(members: DataFrame, team: Column, load: Column) -> DataFrame:
     """Deal each ``group`` out to tiles, so that any two members of different teams meet in one.
 
     The largest team and the rest are each hashed into blocks whose ``load`` adds up to about 1, and
-    a tile is a ``low`` and a ``high`` block. Blocks of the largest team do not meet each other, and a
-    group with one team has no tile.
+    a tile is a ``low`` and a ``high`` block. Blocks of the largest team do not meet each other, and
+    a group with one team has no tile.
     """
     members = members.withColumn("team", team)
     sizes = stored(

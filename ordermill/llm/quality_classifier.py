@@ -105,7 +105,7 @@ class QualityNetwork:
         }
 
     def _responses(self, symbols: np.ndarray) -> np.ndarray:
-        """The convolution, by place, chunk and filter. Over one-hot bytes it is a sum of lookups."""
+        """The convolution, by place, chunk and filter. On one-hot bytes it is a sum of lookups."""
         filters = self.weights["filters"]
         places = CHUNK - len(filters) + 1
         responses = filters[0].take(symbols[:places], axis=0)
@@ -134,7 +134,8 @@ def fit_network(
     """Learn ``labels`` (``doc_id``, ``quality`` 0 or 1) from the texts alone.
 
     Training sees a sample of whole texts: at most ``max_rows`` with ``max_bytes`` in all, none of
-    which takes over a hundredth of those bytes. Without any usable label the network stays untrained.
+    which takes over a hundredth of those bytes. Without any usable label the network stays
+    untrained.
     """
     size = F.octet_length("text")
     examples = (
@@ -179,7 +180,7 @@ def _train(
     batch_size: int,
     random: np.random.Generator,
 ) -> None:
-    """Junk is rare, so both classes are drawn equally often and the odds are put right afterwards."""
+    """Junk is rare, so both classes are drawn equally often and the odds corrected afterwards."""
     good = quality >= 0.5
     counts = np.maximum(np.bincount(good, minlength=2), 1)
     chances = 1 / counts[good.astype(int)]

@@ -117,7 +117,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
 
 def apply_rules(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the statistics, ``rejected_by`` (the first of ``rules`` that holds, or null) and ``kept``.
+    """Add the statistics, ``rejected_by`` (the first rule that holds, or null) and ``kept``.
 
     A document is kept unless it fails the fixed rules or a learned one. Each row is judged by its
     text alone, so repeated rows and rows without an id stay in the result.
@@ -190,7 +190,10 @@ def _best_condition(ratios: np.ndarray, bad: np.ndarray) -> Condition | None:
         rows_below = np.cumsum(np.bincount(codes))[:-1]
         bad_below = np.cumsum(np.bincount(codes, bad))[:-1]
         gaps = np.diff(values) / column.std()
-        sides = {False: (bad_below, rows_below), True: (bad.sum() - bad_below, len(bad) - rows_below)}
+        sides = {
+            False: (bad_below, rows_below),
+            True: (bad.sum() - bad_below, len(bad) - rows_below),
+        }
         for above, (hits, rows) in sides.items():
             gains = hits * np.log2(np.maximum(hits, 1) / rows / bad.mean())
             at = np.lexsort((gaps, gains))[-1]

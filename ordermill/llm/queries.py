@@ -46,7 +46,9 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in the benchmark, and in which items."""
-    report = measure_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    report = measure_contamination(
+        _documents(spark, folder), read_table(spark, folder, "benchmark")
+    )
     return report.select(
         "doc_id",
         "n_words",
@@ -73,7 +75,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that have occurred before."""
     size = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text", size)).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", size)
+    return remove_repeats(documents).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
@@ -106,8 +109,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text with surrogates for its personal data, keyed by ``SECRET_SETTING`` if that is set."""
-    rewritten = replace_personal_data(_documents(spark, folder), spark.conf.get(SECRET_SETTING, None))
+    """Each text with surrogates for its personal data, keyed by ``SECRET_SETTING`` if set."""
+    rewritten = replace_personal_data(
+        _documents(spark, folder), spark.conf.get(SECRET_SETTING, None)
+    )
     return rewritten.select(
         "doc_id",
         "text",

@@ -1,8 +1,8 @@
 """Removing every long string that has occurred before, by a suffix array that is built in buckets.
 
-Spark forms the initial q-gram buckets from hashes alone. A bucket with one member is finished, which
-settles all text that occurs once without moving it. The members of the other buckets are shuffled
-as short segments, and tasks refine them to the full length (see ``suffix_buckets``).
+Spark forms the initial q-gram buckets from hashes alone. A bucket with one member is finished,
+which settles all text that occurs once without moving it. The members of the other buckets are
+shuffled as short segments, and tasks refine them to the full length (see ``suffix_buckets``).
 
 Every step reports first occurrences, never repeats. So copies can be combined before any shuffle,
 however many they are, and whatever nobody reports as first is a repeat.
@@ -36,8 +36,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 25
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings are judged
     on the input, may overlap, and never cross documents. Added are ``removed_spans`` (``start`` and
-    ``end`` of each maximal run, in UTF-8 bytes), ``kept_bytes``, and ``kept_text``, in which what is
-    left of a torn character shows as U+FFFD.
+    ``end`` of each maximal run, in UTF-8 bytes), ``kept_bytes``, and ``kept_text``, in which what
+    is left of a torn character shows as U+FFFD.
 
     A bucket of over ``max_bucket`` segments, as boilerplate causes, is not given to one task. Its
     windows are spread over all tasks by their SHA-256, to the same result.
@@ -59,7 +59,9 @@ def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 25
     crowded = stored(segments.groupBy("bucket").count().where(F.col("count") > max_bucket))
     refined = stored(_refined(segments.join(crowded, "bucket", "left_anti"), length))
     digested = stored(_by_digest(segments.join(crowded, "bucket", "left_semi"), length))
-    firsts = alone.select(*_DOCUMENT, F.explode("firsts").alias("span")).union(refined).union(digested)
+    firsts = (
+        alone.select(*_DOCUMENT, F.explode("firsts").alias("span")).union(refined).union(digested)
+    )
 
     size = F.length("data")
     covered = F.transform("others", lambda span: span + length - 1)
@@ -90,7 +92,9 @@ def _alone_in_bucket(texts: DataFrame, length: int) -> DataFrame:
     return (
         texts.mapInArrow(anchors, f"{_SPANS}, bucket bigint")
         .groupBy("bucket")
-        .agg(F.count("*").alias("runs"), *[F.min(name).alias(name) for name in (*_DOCUMENT, "span")])
+        .agg(
+            F.count("*").alias("runs"), *[F.min(name).alias(name) for name in (*_DOCUMENT, "span")]
+        )
         .where(F.col("runs") == 1)
     )
 
@@ -99,13 +103,17 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
     """Each run among the ``others`` with its bucket and bytes, less the copies that lie near by."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (each[some] for each in batches for some in pieces(each["data"], _BYTES_AT_ONCE)):
+        for batch in (
+            each[some] for each in batches for some in pieces(each["data"], _BYTES_AT_ONCE)
+        ):
             data, offsets = flat_bytes(batch["data"])
             runs = anchored_runs(data, offsets, length)
             for at in range(0, len(runs.text), _SEGMENTS_AT_ONCE):
                 text, start, end, bucket = (field[at : at + _SEGMENTS_AT_ONCE] for field in runs)
                 sizes = end - start + length - 1
-                buffers = map(pa.py_buffer, (offsets_of(sizes), data[ranges(offsets[text] + start, sizes)]))
+                buffers = map(
+                    pa.py_buffer, (offsets_of(sizes), data[ranges(offsets[text] + start, sizes)])
+                )
                 content = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
                 rows = _span_rows(batch, text, start, end).append_column("bucket", pa.array(bucket))
                 yield _earliest_copies(rows.append_column("data", content.cast(pa.binary())))

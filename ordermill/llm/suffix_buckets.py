@@ -19,7 +19,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 
 
 class Runs(NamedTuple):
-    """The windows of ``text`` that begin from ``start`` up to ``end`` share the anchor ``bucket``."""
+    """The windows of ``text`` from ``start`` up to ``end`` share the anchor ``bucket``."""
 
     text: np.ndarray
     start: np.ndarray
@@ -28,7 +28,7 @@ class Runs(NamedTuple):
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
-    """Divide all windows of the texts at ``offsets`` into runs. None crosses the end of its text."""
+    """Divide all windows of the texts at ``offsets`` into runs. None crosses a text's end."""
     found = [(np.zeros(0, np.int64),) * 3]
     for at in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         starts, anchors, buckets = _anchors(data[at : at + _WINDOWS_AT_ONCE + length - 1], length)
@@ -48,12 +48,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix, where its bucket starts in the suffix array that is sorted to ``depth`` bytes.
+    """For each suffix, where its bucket starts in the suffix array sorted to ``depth`` bytes.
 
-    This is bucket-pointer refinement (Schürmann and Stoye, 2007). Buckets start from the first eight
-    bytes. Each round sorts those with several members by the pointers of the suffixes that follow
-    what is already sorted, and so builds on the updates of the round before. The end is padded
-    with zeros.
+    This is bucket-pointer refinement (Schürmann and Stoye, 2007). Buckets start from the first
+    eight bytes. Each round sorts those with several members by the pointers of the suffixes that
+    follow what is already sorted, and so builds on the updates of the round before. The end is
+    padded with zeros.
     """
     pointers = np.zeros(len(data) + depth, np.int64)
     suffixes = slots = np.arange(len(data))

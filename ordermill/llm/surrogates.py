@@ -35,8 +35,8 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
     intermediate tables in the shared folder do.
 
     With the same ``secret``, an entity gets the same surrogate in every run in which that is free.
-    Without one, the key is a digest of all entities of the corpus: repeatable, but only as secret as
-    the corpus is hard to guess.
+    Without one, the key is a digest of all entities of the corpus: repeatable, but only as secret
+    as the corpus is hard to guess.
 
     A surrogate is never a value found in the corpus, except that given names are exchanged for each
     other. Where a format has no room left, surrogates become longer. Texts without mentions, null
@@ -76,8 +76,12 @@ def _with_mentions(documents: DataFrame) -> DataFrame:
     people = F.regexp_extract_all("text", F.lit(entities.PERSON), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
     # In reverse order, a double name is tried before its first part.
-    rows = with_column_once(packed(documents, text=or_empty("text")), "names", F.sort_array(names, False))
-    rows = with_column_once(rows, "found", F.regexp_extract_all("text", _pattern(F.col("names")), 0))
+    rows = with_column_once(
+        packed(documents, text=or_empty("text")), "names", F.sort_array(names, False)
+    )
+    rows = with_column_once(
+        rows, "found", F.regexp_extract_all("text", _pattern(F.col("names")), 0)
+    )
     return rows.select(
         ROW,
         F.monotonically_increasing_id().alias("number"),
@@ -130,7 +134,9 @@ def _assigned(originals: DataFrame, key: str) -> DataFrame:
                 F.every(F.col("identity").isNotNull()).alias("is_free"),
                 F.sort_array(F.collect_list("identity")).alias("claimants"),
             )
-            .select("kind", "surrogate", "is_free", F.posexplode("claimants").alias("rank", "identity"))
+            .select(
+                "kind", "surrogate", "is_free", F.posexplode("claimants").alias("rank", "identity")
+            )
         )
         wins = F.col("is_free") & (F.col("rank") == 0)
         granted.append(outcome.where(wins).select(*_ENTITY, "surrogate"))
@@ -144,7 +150,10 @@ def _other_given_name(key: str) -> Column:
     """Each name becomes the next in a keyed circle of the names of its script and gender."""
     pairs = []
     for names in entities.GIVEN_NAMES.values():
-        circle = sorted(names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        circle = sorted(
+            names.lower().split(),
+            key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"),
+        )
         pairs += [f"{name}:{other}" for name, other in zip(circle, circle[1:] + circle[:1])]
     return F.str_to_map(F.lit(",".join(pairs)))[F.col("identity")]
 
@@ -211,8 +220,12 @@ def _with_luhn_digit(number: Column, like: Column) -> Column:
     """``number`` with its last digit chosen to give it the Luhn remainder of ``like``."""
 
     def luhn_sum(digits: Column) -> Column:
-        doubled = F.transform(_characters(F.reverse(digits)), lambda each, at: each.cast("int") * (1 + at % 2))
-        return F.aggregate(doubled, F.lit(0), lambda total, each: total + each - 9 * (each > 9).cast("int"))
+        doubled = F.transform(
+            _characters(F.reverse(digits)), lambda each, at: each.cast("int") * (1 + at % 2)
+        )
+        return F.aggregate(
+            doubled, F.lit(0), lambda total, each: total + each - 9 * (each > 9).cast("int")
+        )
 
     body = F.left(number, F.length(number) - 1)
     last = F.pmod(luhn_sum(like) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
@@ -220,13 +233,15 @@ def _with_luhn_digit(number: Column, like: Column) -> Column:
 
 
 def _with_iban_digits(number: Column, like: Column) -> Column:
-    """``number`` with its two check digits chosen to give it the remainder of ``like`` modulo 97."""
+    """``number`` with check digits that give it the remainder of ``like`` modulo 97."""
 
     def remainder(iban: Column) -> Column:
         rotated = _characters(F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4))))
         values = F.transform(rotated, lambda each: F.conv(each, 36, 10).cast("int"))
         return F.aggregate(
-            values, F.lit(0), lambda rest, each: (rest * F.when(each > 9, 100).otherwise(10) + each) % 97
+            values,
+            F.lit(0),
+            lambda rest, each: (rest * F.when(each > 9, 100).otherwise(10) + each) % 97,
         )
 
     digits = F.pmod(remainder(like) - remainder(F.overlay(number, F.lit("02"), 3)), F.lit(97)) + 2
@@ -241,7 +256,9 @@ def _laid_out() -> Column:
         def character(old: Column, place: Column) -> Column:
             before = F.call_function("translate", F.left("value", place), cosmetic, F.lit(""))
             new = F.get(letters, F.when(cosmetic == "", place).otherwise(F.length(before)))
-            return F.when(cosmetic.contains(old), old).when(old != F.lower(old), F.upper(new)).otherwise(new)
+            return F.when(cosmetic.contains(old), old).when(
+                old != F.lower(old), F.upper(new)
+            ).otherwise(new)
 
         return F.array_join(F.transform(_characters("value"), character), "")
 

@@ -45,9 +45,9 @@ class SiteRule:
 class GlobRule:
     """Fits if ``glob`` matches the whole of a dot followed by the canonical URL.
 
-    ``*`` is any text without a slash and ``**`` any text at all. ``?`` is one character but a slash,
-    ``[a-z.]`` one of some ASCII characters, and a backslash makes the next character literal.
-    Thanks to the dot, ``*.example.org/**`` also fits ``example.org`` itself.
+    ``*`` is any text without a slash and ``**`` any text at all. ``?`` is one character but a
+    slash, ``[a-z.]`` one of some ASCII characters, and a backslash makes the next character
+    literal. Thanks to the dot, ``*.example.org/**`` also fits ``example.org`` itself.
     """
 
     verdict: str
@@ -119,11 +119,11 @@ def judge_urls(
     globs: Sequence[GlobRule] = DEFAULT_GLOBS,
     default: str = ALLOW,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``canonical_url``, ``rule``, ``glob`` and ``verdict`` for each ``url``.
+    """Add ``host``, ``path``, ``canonical_url``, ``rule``, ``glob`` and ``verdict`` of ``url``.
 
-    The longest of the ``sites`` that fits the host and path as written decides, and is the ``rule``.
-    Otherwise the first of the ``globs`` that fits the canonical URL does, or else ``default``.
-    Among sites of equal length, the first wins.
+    The longest of the ``sites`` that fits the host and path as written decides, and is the
+    ``rule``. Otherwise the first of the ``globs`` that fits the canonical URL does, or else
+    ``default``. Among sites of equal length, the first wins.
 
     A URL that is null or lacks ``://`` has an empty host and path. Each row is judged by itself
     over its whole URL, so repeated rows stay.
@@ -174,7 +174,7 @@ def _pick(values: list[str], index: str) -> Column:
 
 
 def _states(glob: str) -> list[tuple[set[int], set[int]]]:
-    """For the start and each further state of a glob: the bytes that enter it and that stay in it."""
+    """For each state of a glob, from its start: the bytes that enter it and that stay in it."""
     anything, slash = set(range(256)), {ord("/")}
     continuation = set(range(0x80, 0xC0))
     states = [(set(), set())]

@@ -27,7 +27,11 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 def junk(seed: int, words: int = 120) -> str:
     text = prose(seed, words)
-    return (text.replace(" ", "### "), text.upper().replace(" ", "!! "), text.replace(" ", " | "))[seed % 3]
+    return (
+        text.replace(" ", "### "),
+        text.upper().replace(" ", "!! "),
+        text.replace(" ", " | "),
+    )[seed % 3]
 
 
 def odd_texts(first_id: int = 9000) -> list[tuple[int, str | None]]:

@@ -11,13 +11,17 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support.compare import rows_of
 
 # All chat turns in this module are made up for the tests.
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = (
+    "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+)
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def paths_of(session, rows, branches):
     messages = with_clashing_columns(small_frame(session, rows, MESSAGES))
-    chats = format_reply_trees(messages, branches).withColumn("texts", Template().turns("formatted")["text"])
+    chats = format_reply_trees(messages, branches).withColumn(
+        "texts", Template().turns("formatted")["text"]
+    )
     return rows_of(chats, "conv_id", "branch", "texts")
 
 
@@ -35,7 +39,9 @@ def test_the_best_branches_equal_a_walk_of_each_tree(session):
             rows.append((tree, node, parent, "user", str(node), float(scores[node])))
         inner = {node for path in paths.values() for node in path[:-1]}
         whole = [paths[node] for node in range(size) if node not in inner]
-        whole.sort(key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]))
+        whole.sort(
+            key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1])
+        )
         expected += [(tree, rank, list(map(str, path))) for rank, path in enumerate(whole[:3], 1)]
     assert paths_of(session, rows, branches=3) == expected
 
@@ -52,13 +58,29 @@ def test_broken_trees(session):
         (2, 2, 1, "user", "circle", 0.0),
         (2, 3, 2, "user", "below a circle", 0.0),
     ]
-    assert paths_of(session, rows, 5) == [(None, 1, ["", "no conversation id"]), (1, 1, ["orphan", "twice"])]
+    assert paths_of(session, rows, 5) == [
+        (None, 1, ["", "no conversation id"]),
+        (1, 1, ["orphan", "twice"]),
+    ]
     assert paths_of(session, [], 1) == []
 
 
 def test_any_text_comes_back_and_only_answers_are_under_the_mask(session):
     draw = random.Random(1)
-    parts = ["\\", "<", "|", "\n", "é😀", "</s>", "[INST]", "<|im_end|>", "<|im_start|>", "<|im_sep|>", "<\\|im_end|>", "$1"]
+    parts = [
+        "\\",
+        "<",
+        "|",
+        "\n",
+        "é😀",
+        "</s>",
+        "[INST]",
+        "<|im_end|>",
+        "<|im_start|>",
+        "<|im_sep|>",
+        "<\\|im_end|>",
+        "$1",
+    ]
     texts = [None, "", "long " * 50_000, *["".join(draw.choices(parts, k=6)) for _ in range(57)]]
     roles = ["assistant", "user", "assistant", None, "<|im_sep|>assistant"]
     rows = [(at // 6, at % 6, roles[at % 5], text) for at, text in enumerate(texts)]
@@ -66,20 +88,38 @@ def test_any_text_comes_back_and_only_answers_are_under_the_mask(session):
     for chat in range(10):
         turns = [(role or "", text or "") for conv_id, _, role, text in rows if conv_id == chat]
         answers = "".join(text for role, text in turns if role == "assistant")
-        expected.append((chat, 6, sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(answers), sha256(answers)))
+        expected.append(
+            (
+                chat,
+                6,
+                sha256("".join(f"{role}\n{text}\n" for role, text in turns)),
+                len(answers),
+                sha256(answers),
+            )
+        )
     turns = small_frame(session, rows, TURNS)
     assert rows_of(chat_digests(turns).drop("formatted_chars")) == expected
     assert turns.where(Template().escape("text").rlike(r"</s>|\[INST]|<\|im_")).isEmpty()
 
 
 def test_tied_repeated_and_missing_turns_all_count(session):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 7, "assistant", "c"), (1, 7, "assistant", "c")]
-    [chat] = chat_digests(small_frame(session, rows, TURNS).withColumn("score", F.lit("mine"))).collect()
+    rows = [
+        (1, None, "user", "last"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, 7, "assistant", "c"),
+        (1, 7, "assistant", "c"),
+    ]
+    [chat] = chat_digests(
+        small_frame(session, rows, TURNS).withColumn("score", F.lit("mine"))
+    ).collect()
     assert chat.turns_sha256 == sha256("user\na\nuser\nb\nassistant\nc\nassistant\nc\nuser\nlast\n")
     assert chat.loss_sha256 == sha256("cc")
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a<", "<b>", "<c>"), ("<a>", "<a>b", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<", "<b>", "<c>"), ("<a<", "<b>", "<c>"), ("<a>", "<a>b", "<c>")]
+)
 def test_a_template_that_could_be_misread_is_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

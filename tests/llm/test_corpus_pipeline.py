@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ordermill.llm.frames import stored
 from ordermill.session import small_frame
-from tests.llm.corpus import edited, junk, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    edited,
+    junk,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.plans import physical_plan
 
 ITEM = prose(5000, 40)
@@ -27,9 +34,15 @@ def folder(session, labelled, tmp_path_factory):
     texts, labels = labelled
     extra = [*PLANTED.items(), *odd_texts(), (3, prose(3)), (None, prose(6000))]
     source = F.when(F.col("doc_id") % 5 > 0, "large").when(F.col("doc_id") % 2 == 0, "small")
-    columns = {"lang": F.lit(None).cast("string"), "source": source, "n_chars": F.length("text").cast("long")}
+    columns = {
+        "lang": F.lit(None).cast("string"),
+        "source": source,
+        "n_chars": F.length("text").cast("long"),
+    }
     tables = {
-        "documents": with_clashing_columns(texts.union(small_frame(session, extra, texts.schema)).withColumns(columns)),
+        "documents": with_clashing_columns(
+            texts.union(small_frame(session, extra, texts.schema)).withColumns(columns)
+        ),
         "labels": labels,
         "benchmark": small_frame(session, [(1, ITEM)], "item_id bigint, text string"),
     }
@@ -51,9 +64,13 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(session, folder):
         assert docs.dtypes[: len(columns)] == columns and (number == 4 or docs.dtypes == columns)
         assert keeps_clashing_columns(results[-1])
 
-    given, good, distinct, clean, private, _ = ({row.doc_id: row.text for row in rows} for rows in results)
+    given, good, distinct, clean, private, _ = (
+        {row.doc_id: row.text for row in rows} for rows in results
+    )
     assert (given.keys() - good.keys()) - dict(odd_texts()).keys() == {*range(0, 240, 4), 300}
-    assert (good.keys() - distinct.keys()) - {9004} == {301, 302} and len(results[2]) == len(distinct)
+    assert (
+        (good.keys() - distinct.keys()) - {9004} == {301, 302} and len(results[2]) == len(distinct)
+    )
     assert distinct.keys() - clean.keys() == {303}
     assert [doc_id for doc_id in clean if private[doc_id] != given[doc_id]] == [305]
     assert ADDRESS not in private[305]

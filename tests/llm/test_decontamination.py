@@ -5,12 +5,26 @@ import pytest
 from ordermill.llm import queries
 from ordermill.llm.decontamination import drop_contaminated, measure_contamination, remove_hit_spans
 from ordermill.session import small_frame
-from tests.llm.corpus import documents, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_matches_sql, in_order, rows_of
 from tests.support.plans import physical_plan
 
 LONG = prose(1, 30)
-ITEMS = [(2, LONG), (10, LONG.title() + " more"), (3, "Tiny, item!"), (4, "word"), (5, "?!"), (6, None), (None, "no id")]
+ITEMS = [
+    (2, LONG),
+    (10, LONG.title() + " more"),
+    (3, "Tiny, item!"),
+    (4, "word"),
+    (5, "?!"),
+    (6, None),
+    (None, "no id"),
+]
 THIRTEEN = " ".join(LONG.split()[:13])
 
 
@@ -56,21 +70,35 @@ def test_hits_equal_a_brute_force_search(session, broadcast_bytes):
 
 
 def test_documents_or_spans_are_removed(session):
-    rows = [(1, f"Before: {LONG}; between, TINY item. After"), (1, "Clean, text."), (2, None), (2, None), (None, "word")]
+    rows = [
+        (1, f"Before: {LONG}; between, TINY item. After"),
+        (1, "Clean, text."),
+        (2, None),
+        (2, None),
+        (None, "word"),
+    ]
     given = with_clashing_columns(documents(session, rows))
     report = measure_contamination(given, benchmark(session))
     kept, cut = drop_contaminated(given, report), remove_hit_spans(given, report)
     assert kept.columns == cut.columns == given.columns and keeps_clashing_columns(cut.collect())
     assert rows_of(kept, "doc_id", "text") == rows[1:4]
-    assert rows_of(cut, "doc_id", "text") == [(None, ""), (1, "Before: ; between, . After"), *rows[1:4]]
+    assert rows_of(cut, "doc_id", "text") == [
+        (None, ""),
+        (1, "Before: ; between, . After"),
+        *rows[1:4],
+    ]
 
 
 def test_empty_tables(session):
     texts = documents(session, [(1, LONG)])
-    assert rows_of(measure_contamination(texts, benchmark(session, [])), "n_words", "n_hit") == [(30, 0)]
+    assert rows_of(
+        measure_contamination(texts, benchmark(session, [])), "n_words", "n_hit"
+    ) == [(30, 0)]
     assert measure_contamination(texts.limit(0), benchmark(session)).collect() == []
 
 
 def test_the_query_matches_plain_sql(spark, samples):
     folder = str(samples / "sf0.01")
-    assert_matches_sql(queries.benchmark_decontamination(spark, folder), "benchmark_decontamination", folder)
+    assert_matches_sql(
+        queries.benchmark_decontamination(spark, folder), "benchmark_decontamination", folder
+    )

@@ -22,8 +22,13 @@ BASELINE = ("doc_id", "n_tokens", "n_known", "base_score")
 
 def random_model() -> AttentionModel:
     draw = np.random.default_rng(2)
-    model = AttentionModel.from_counts(draw.integers(0, 9, VOCABULARY), np.arange(VOCABULARY), groups=8)
-    return replace(model, weights={name: draw.normal(0, 0.3, each.shape) for name, each in model.weights.items()})
+    model = AttentionModel.from_counts(
+        draw.integers(0, 9, VOCABULARY), np.arange(VOCABULARY), groups=8
+    )
+    return replace(
+        model,
+        weights={name: draw.normal(0, 0.3, each.shape) for name, each in model.weights.items()},
+    )
 
 
 def token_scores(model, tokens):
@@ -43,7 +48,9 @@ def test_windows_score_each_token_once_and_see_no_other_text():
 
 def test_the_model_is_causal_normalised_and_looks_across_windows():
     model, tokens = random_model(), np.random.default_rng(3).integers(0, VOCABULARY, 40).tolist()
-    assert sum(math.exp(token_scores(model, [*tokens, last])[-1]) for last in range(VOCABULARY)) == pytest.approx(1)
+    assert sum(
+        math.exp(token_scores(model, [*tokens, last])[-1]) for last in range(VOCABULARY)
+    ) == pytest.approx(1)
     place = STRIDE - OVERLAP
     other = [*tokens[:place], (tokens[place] + 7) % VOCABULARY, *tokens[place + 1 :]]
     changed = np.abs(token_scores(model, other) - token_scores(model, tokens)) > 1e-12
@@ -52,12 +59,21 @@ def test_the_model_is_causal_normalised_and_looks_across_windows():
 
 def test_gradients_agree_with_finite_differences():
     model = random_model()
-    [batch] = windows(np.random.default_rng(4).integers(0, VOCABULARY, 50), np.array([0, 20, 50]), 0, 100)
-    assert_gradients(model.weights, model.gradients(batch), lambda: -model.log_probabilities(batch).sum() / 50)
+    [batch] = windows(
+        np.random.default_rng(4).integers(0, VOCABULARY, 50), np.array([0, 20, 50]), 0, 100
+    )
+    assert_gradients(
+        model.weights, model.gradients(batch), lambda: -model.log_probabilities(batch).sum() / 50
+    )
 
 
 def test_odd_rows_score_alike_whatever_the_layout_and_the_lexicon(session):
-    training = [*[(at, prose(at)) for at in range(30)], *odd_texts(), (1, prose(1)), (None, "No Id")]
+    training = [
+        *[(at, prose(at)) for at in range(30)],
+        *odd_texts(),
+        (1, prose(1)),
+        (None, "No Id"),
+    ]
     rows = [*training, (100, "unseen WORD " + prose(100))]
 
     def tokens(text):
@@ -66,7 +82,10 @@ def test_odd_rows_score_alike_whatever_the_layout_and_the_lexicon(session):
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + len(counts) + 1
     seen = [(doc_id, [counts[token] for token in tokens(text)]) for doc_id, text in rows]
-    expected = [(doc_id, len(own), sum(map(bool, own)), sum(math.log10((each + 1) / total) for each in own)) for doc_id, own in seen]
+    expected = [
+        (doc_id, len(own), sum(map(bool, own)), sum(math.log10((each + 1) / total) for each in own))
+        for doc_id, own in seen
+    ]
     results = []
     for partitions, common in ((1, 10_000), (4, 20)):
         given = with_clashing_columns(documents(session, training, partitions))
@@ -75,13 +94,19 @@ def test_odd_rows_score_alike_whatever_the_layout_and_the_lexicon(session):
         scored = score_texts(with_clashing_columns(documents(session, rows, partitions)), model)
         assert_same_rows(rows_of(scored, *BASELINE), expected)
         results.append([score for _, score in rows_of(scored, "doc_id", "score")])
-    assert results[0] == pytest.approx(results[1], rel=1e-5) and all(-1e7 < score < 0 for score in results[0])
+    assert results[0] == pytest.approx(results[1], rel=1e-5) and all(
+        -1e7 < score < 0 for score in results[0]
+    )
 
 
 def test_the_network_learns_word_order(session):
     words = "one two three four five six seven eight nine ten".split() * 20
-    model = fit_language_model(documents(session, [(at, " ".join(words[at % 10 :])) for at in range(300)]))
-    pair = documents(session, [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200)))])
+    model = fit_language_model(
+        documents(session, [(at, " ".join(words[at % 10 :])) for at in range(300)])
+    )
+    pair = documents(
+        session, [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200)))]
+    )
     ordered, shuffled = score_texts(pair, model).sort("doc_id").collect()
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > ordered.base_score / 4 and shuffled.score < ordered.base_score
@@ -99,6 +124,8 @@ def test_the_query_matches_plain_sql_and_generalises(spark, samples):
     folder = str(samples / "sf0.01")
     scored, tables = queries.language_model_scores(spark, folder).collect(), database(folder)
     tables.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-    assert_same_rows([row[:6] for row in scored], tables.sql(plain_sql("word_frequency_scores")).fetchall())
+    assert_same_rows(
+        [row[:6] for row in scored], tables.sql(plain_sql("word_frequency_scores")).fetchall()
+    )
     held_out = [row for row in scored if row.held_out]
     assert sum(row.score for row in held_out) / sum(row.n_subwords for row in held_out) > -2.05

@@ -19,14 +19,20 @@ def weights_of(session, **options):
 
 def test_the_exponent_meets_a_target_entropy(session):
     found = weights_of(session, target_entropy=1.2, max_epochs=100)
-    assert -sum(row.weight * math.log2(row.weight) for row in found.values()) == pytest.approx(1.2, abs=1e-5)
+    assert -sum(
+        row.weight * math.log2(row.weight) for row in found.values()
+    ) == pytest.approx(1.2, abs=1e-5)
     raw = {source: TOTALS[source] ** row.exponent for source, row in found.items()}
-    assert [row.weight for row in found.values()] == pytest.approx([each / sum(raw.values()) for each in raw.values()])
+    assert [row.weight for row in found.values()] == pytest.approx(
+        [each / sum(raw.values()) for each in raw.values()]
+    )
     assert "void" not in found
 
 
 def test_the_repetition_limit_comes_before_the_target(session):
-    assert weights_of(session, target_entropy=1.5, max_epochs=3)[None].quota == pytest.approx(30_000, abs=1)
+    assert weights_of(
+        session, target_entropy=1.5, max_epochs=3
+    )[None].quota == pytest.approx(30_000, abs=1)
     assert weights_of(session, target_entropy=0.1)["web"].exponent == 1
     with pytest.raises(ValueError, match="cannot supply"):
         weights_of(session, budget=5_000_000)
@@ -48,7 +54,9 @@ def test_each_source_fills_its_quota_from_whole_epochs_and_permuted_blocks(sessi
     assert all(0 < row.position <= 1 + 1e-9 for row in mixed)
     assert max(row.epoch for row in mixed if row.source is None) >= 2
     assert sum(row.source == "web" for row in mixed) < 400
-    assert rows_of(mix_sources(given.coalesce(1), budget=6_000, block_tokens=100)) == in_order(mixed)
+    assert (
+        rows_of(mix_sources(given.coalesce(1), budget=6_000, block_tokens=100)) == in_order(mixed)
+    )
 
 
 def test_a_single_source_of_odd_rows_is_read_once(session):

@@ -7,7 +7,14 @@ import pytest
 from ordermill.llm import queries
 from ordermill.llm.minhash import MinHash
 from ordermill.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tests.llm.corpus import documents, edited, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    edited,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import in_order, rows_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
@@ -17,7 +24,9 @@ def brute_force(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {b""}
+        sets[doc_id] = {
+            b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
+        } - {b""}
     group = {doc_id: doc_id for doc_id in sets}
     for (one, ours), (other, theirs) in combinations(sets.items(), 2):
         if ours and 0.8 <= len(theirs) / len(ours) <= 1.25:
@@ -25,7 +34,9 @@ def brute_force(rows, width):
             if 100 * shared >= 80 * (len(ours) + len(theirs) - shared):
                 low, high = sorted((group[one], group[other]))
                 group = {doc_id: low if label == high else label for doc_id, label in group.items()}
-    return sorted((doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in group.items())
+    return sorted(
+        (doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in group.items()
+    )
 
 
 def numbers(start, end):
@@ -40,7 +51,11 @@ def test_groups_equal_brute_force(session, width, block_texts):
         *[edited(prose(3, 150), at, 16 // width) for at in range(100, 130)],
         *[numbers(1000 + 8 * at, 1100 + 8 * at) for at in range(25)],
         *[f"{prose(4, 80)} {prose(at, 40)}" for at in range(200, 230)],
-        *[numbers(5000 * at, 5000 * at + end + width - 1) for at in range(1, 21) for end in (100, 80 - at % 2)],
+        *[
+            numbers(5000 * at, 5000 * at + end + width - 1)
+            for at in range(1, 21)
+            for end in (100, 80 - at % 2)
+        ],
         "one Two\tthree",
         "ONE two three ",
     ]

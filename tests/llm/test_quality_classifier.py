@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from ordermill.llm import queries
 from ordermill.llm.learning import labelled_sample
 from ordermill.llm.quality_classifier import CHUNK, QualityNetwork, fit_network, score_quality
-from tests.llm.corpus import documents, junk, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    junk,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.llm.gradients import assert_gradients
 from tests.support.compare import rows_of
 from tests.support.plans import physical_plan
@@ -20,7 +27,9 @@ def network(labelled):
 def random_network() -> QualityNetwork:
     random = np.random.default_rng(1)
     shapes = QualityNetwork.untrained().weights
-    return QualityNetwork({name: random.normal(0, 0.2, each.shape) for name, each in shapes.items()})
+    return QualityNetwork(
+        {name: random.normal(0, 0.2, each.shape) for name, each in shapes.items()}
+    )
 
 
 def test_gradients_agree_with_finite_differences():
@@ -52,7 +61,9 @@ def test_odd_rows_all_get_a_score(session, network):
     scored = score_quality(given, network).collect()
     assert len(scored) == len(rows) and keeps_clashing_columns(scored)
     for row in scored:
-        assert row.score == pytest.approx(network.probabilities(pa.array([row.text or ""]))[0], abs=1e-5)
+        assert row.score == pytest.approx(
+            network.probabilities(pa.array([row.text or ""]))[0], abs=1e-5
+        )
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
 
 
@@ -73,7 +84,9 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(labelled):
 def test_held_out_labels_are_predicted(spark, samples):
     folder = str(samples / "sf0.1")
     scored = queries.quality_classifier(spark, folder).where("held_out")
-    judged = rows_of(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "quality", "predicted")
+    judged = rows_of(
+        scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "quality", "predicted"
+    )
     for label, needed in ((1, 0.99), (0, 0.9)):
         assert np.mean([found == label for wanted, found in judged if wanted == label]) > needed
 

@@ -4,7 +4,14 @@ from collections import Counter
 from ordermill.llm import queries
 from ordermill.llm.quality_rules import COUNTS, Condition, apply_rules, learn_rules
 from ordermill.session import small_frame
-from tests.llm.corpus import documents, junk, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    junk,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import physical_plan
 
@@ -21,7 +28,16 @@ def counted_by_hand(text):
 
 def test_statistics_of_odd_rows(session):
     half = " ".join(map(str, range(30))) + " z" * 30
-    extra = ["a b c x a b c d", "a a a", "a a a a", "x\n \nx\n \nx \n<#>\r\n<#>", half, half + " z", prose(1, 49), prose(1, 50)]
+    extra = [
+        "a b c x a b c d",
+        "a a a",
+        "a a a a",
+        "x\n \nx\n \nx \n<#>\r\n<#>",
+        half,
+        half + " z",
+        prose(1, 49),
+        prose(1, 50),
+    ]
     rows = [*odd_texts(), *enumerate(extra), (1, "a a a"), (None, "no id")]
     judged = apply_rules(with_clashing_columns(documents(session, rows)), []).collect()
     assert len(judged) == len(rows) and keeps_clashing_columns(judged)
@@ -47,13 +63,18 @@ def test_a_conjunction_is_grown_and_noise_is_pruned(session):
     first = learn_rules(documents(session, [(at, text(at)) for at in range(400)]), labels)[0]
     rows = documents(session, [(at, text(at)) for at in range(1000, 1040)])
     assert len(first) == 2
-    assert rows_of(apply_rules(rows, [first]).where("NOT kept"), "doc_id") == [(at,) for at in range(1003, 1040, 4)]
+    assert rows_of(apply_rules(rows, [first]).where("NOT kept"), "doc_id") == [
+        (at,) for at in range(1003, 1040, 4)
+    ]
 
 
 def test_the_first_rule_that_holds_is_named(session):
     rules = [(Condition("symbols_per_word", True, 1),), (Condition("mean_word_length", False, 50),)]
     judged = apply_rules(documents(session, [(1, junk(0)), (2, prose(0))]), rules)
-    assert rows_of(judged, "doc_id", "rejected_by") == [(1, "symbols_per_word > 1"), (2, "mean_word_length <= 50")]
+    assert rows_of(judged, "doc_id", "rejected_by") == [
+        (1, "symbols_per_word > 1"),
+        (2, "mean_word_length <= 50"),
+    ]
 
 
 def test_empty_tables(labelled):
@@ -76,4 +97,6 @@ def test_rules_from_one_corpus_hold_on_another_without_a_shuffle(spark, samples)
 
 def test_the_query_matches_plain_sql(spark, samples):
     folder = str(samples / "sf0.01")
-    assert_matches_sql(queries.quality_rules(spark, folder).drop("kept", "rejected_by"), "text_statistics", folder)
+    assert_matches_sql(
+        queries.quality_rules(spark, folder).drop("kept", "rejected_by"), "text_statistics", folder
+    )

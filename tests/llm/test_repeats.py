@@ -10,7 +10,14 @@ from ordermill.llm import queries
 from ordermill.llm.batches import offsets_of
 from ordermill.llm.repeats import remove_repeats
 from ordermill.llm.suffix_buckets import anchored_runs, bucket_pointers
-from tests.llm.corpus import documents, edited, keeps_clashing_columns, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    edited,
+    keeps_clashing_columns,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from tests.support.compare import rows_of
 
 
@@ -30,7 +37,9 @@ def brute_force(rows, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"ab", b"\xff", b"aaaaaaaaab"]), min_size=1), st.integers(8, 50))
+@given(
+    st.lists(st.sampled_from([b"a", b"ab", b"\xff", b"aaaaaaaaab"]), min_size=1), st.integers(8, 50)
+)
 def test_bucket_pointers_are_ranks_in_the_suffix_array(parts, depth):
     data = b"".join(parts) + bytes(depth)
     prefixes = [data[at : at + depth].ljust(depth, b"\0") for at in range(len(data))]
@@ -44,10 +53,17 @@ def test_every_window_is_in_one_run_and_equal_windows_share_a_bucket(texts, leng
     texts = [*texts, *["b" + text for text in texts]]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     runs = anchored_runs(data, offsets_of([len(text) for text in texts]), length)
-    windows = [(text, at, bucket) for text, start, end, bucket in zip(*runs) for at in range(start, end)]
-    assert [each[:2] for each in windows] == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)]
+    windows = [
+        (text, at, bucket) for text, start, end, bucket in zip(*runs) for at in range(start, end)
+    ]
+    assert [each[:2] for each in windows] == [
+        (n, at) for n, text in enumerate(texts) for at in range(len(text) - length + 1)
+    ]
     buckets = {}
-    assert all(buckets.setdefault(texts[n][at : at + length], bucket) == bucket for n, at, bucket in windows)
+    assert all(
+        buckets.setdefault(texts[n][at : at + length], bucket) == bucket
+        for n, at, bucket in windows
+    )
 
 
 @pytest.mark.parametrize(("length", "max_bucket"), [(100, 256), (100, 3), (21, 8)])
@@ -65,7 +81,9 @@ def test_removal_equals_brute_force(session, length, max_bucket):
         (5, prose(4, 30)),
         (2**40, prose(9000, 40_000)[100:-100]),
     ]
-    found = remove_repeats(with_clashing_columns(documents(session, rows)), length, max_bucket).collect()
+    found = remove_repeats(
+        with_clashing_columns(documents(session, rows)), length, max_bucket
+    ).collect()
     results = {row.doc_id: (row.kept_bytes, list(map(tuple, row.removed_spans))) for row in found}
     assert results == brute_force(rows, length)
     assert results[1][0] == b"<>" and not results[2][1] and keeps_clashing_columns(found)
@@ -73,7 +91,13 @@ def test_removal_equals_brute_force(session, length, max_bucket):
 
 def test_repeated_and_missing_ids(session):
     text = prose(1, 60)
-    rows = [(1, "a" + text), (1, "a" + text), (None, "b" + text), (2, "c" + prose(2)), (2, "d" + prose(2))]
+    rows = [
+        (1, "a" + text),
+        (1, "a" + text),
+        (None, "b" + text),
+        (2, "c" + prose(2)),
+        (2, "d" + prose(2)),
+    ]
     kept = rows_of(remove_repeats(documents(session, rows)), "doc_id", "kept_text")
     assert kept[:3] == [(None, "b"), *rows[:2]]
     assert sorted(len(text) for _, text in kept[3:]) == [1, 1 + len(prose(2))]
@@ -88,6 +112,12 @@ def test_the_query_equals_brute_force(spark, samples):
     rows = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
     assert rows_of(queries.suffix_array_dedup(spark, folder)) == [
-        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            sizes[doc_id],
+            sizes[doc_id] - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc_id, (kept, spans) in brute_force(rows, 100).items()
     ]

@@ -12,7 +12,17 @@ from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
 from tests.support.compare import rows_of
 from tests.support.plans import physical_plan
 
-AS_REGEX = {"a": "a", "é": "é", "/": "/", "?": "[^/]", "*a": "[^/]*a", "**/": ".*/", "*?": "[^/]+", "[a-b.]": "[ab.]", "\\*": r"\*"}
+AS_REGEX = {
+    "a": "a",
+    "é": "é",
+    "/": "/",
+    "?": "[^/]",
+    "*a": "[^/]*a",
+    "**/": ".*/",
+    "*?": "[^/]+",
+    "[a-b.]": "[ab.]",
+    "\\*": r"\*",
+}
 GLOBS = st.lists(st.lists(st.sampled_from(list(AS_REGEX)), max_size=6), max_size=60)
 
 
@@ -22,31 +32,62 @@ def test_the_automaton_agrees_with_regular_expressions(globs, padding, subjects)
     globs = [["a"] * padding, *globs]
     patterns = [re.compile("".join(map(AS_REGEX.get, glob))) for glob in globs]
     subjects = [*subjects, "a" * padding]
-    expected = [next((at for at, each in enumerate(patterns) if each.fullmatch(text)), -1) for text in subjects]
-    assert GlobAutomaton(list(map("".join, globs))).first_match(pa.array(subjects)).tolist() == expected
+    expected = [
+        next((at for at, each in enumerate(patterns) if each.fullmatch(text)), -1)
+        for text in subjects
+    ]
+    assert GlobAutomaton(
+        list(map("".join, globs))
+    ).first_match(pa.array(subjects)).tolist() == expected
 
 
 def test_the_longest_site_rule_decides_and_then_the_globs(session):
     # Made-up addresses.
     cases = [
         ("http://Example.COM/en/1?x=/de/", "example.com", "/en/1", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/#top", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        (
+            "http://a.www.example.com/en/#top",
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
         ("http://x.org/a.example.com/en/", "x.org", "/a.example.com/en/", None, "allow"),
         ("ftp://É.net/es/\nhttp://a.com/", "É.net", "/es/\nhttp://a.com/", "net/es/", "block"),
         ("http://casino.example.com/", "casino.example.com", "/", "com/", "allow"),
-        ("http://me@Big-Casino.example.org.:80", "me@big-casino.example.org.:80", "", None, "block"),
-        ("http://alphabets.example.org/casino.x/", "alphabets.example.org", "/casino.x/", None, "allow"),
+        (
+            "http://me@Big-Casino.example.org.:80",
+            "me@big-casino.example.org.:80",
+            "",
+            None,
+            "block",
+        ),
+        (
+            "http://alphabets.example.org/casino.x/",
+            "alphabets.example.org",
+            "/casino.x/",
+            None,
+            "allow",
+        ),
         ("http://example.org//./%4Cogin", "example.org", "//./%4Cogin", None, "block"),
-        ("http://example.org/%" + "x" * 20_000 + ".exe", "example.org", "/%" + "x" * 20_000 + ".exe", None, "block"),
+        (
+            "http://example.org/%" + "x" * 20_000 + ".exe",
+            "example.org",
+            "/%" + "x" * 20_000 + ".exe",
+            None,
+            "block",
+        ),
         ("example.com/en/", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = small_frame(session, [(at, case[0]) for at, case in enumerate(cases)], "page_id bigint, url string")
+    pages = small_frame(
+        session, [(at, case[0]) for at, case in enumerate(cases)], "page_id bigint, url string"
+    )
     given_pages = with_clashing_columns(pages).withColumn("host", F.lit(1))
     judged = judge_urls(given_pages, queries.SITE_RULES).sort("page_id").collect()
     assert [(row.url, row.host, row.path, row.rule, row.verdict) for row in judged] == cases
@@ -57,13 +98,22 @@ def test_the_longest_site_rule_decides_and_then_the_globs(session):
 def test_site_rules_are_literal(session):
     pages = small_frame(session, [("http://a.org/*[x]",), ("http://a.org/bx",)], "url string")
     judged = judge_urls(pages, [SiteRule(BLOCK, "a.org", "/*[x]")], globs=[])
-    assert rows_of(judged, "url", "verdict") == [("http://a.org/*[x]", "block"), ("http://a.org/bx", "allow")]
+    assert rows_of(judged, "url", "verdict") == [
+        ("http://a.org/*[x]", "block"),
+        ("http://a.org/bx", "allow"),
+    ]
 
 
 def test_the_query_equals_a_search_of_all_rules_and_reads_no_html(spark, samples):
     judged = queries.url_filters(spark, str(samples / "sf0.1"))
     assert not re.search("Exchange|html:", physical_plan(judged))
     for row in judged.collect():
-        fits = [site for site in queries.SITE_RULES if f".{row.host}".endswith(f".{site.host}") and row.path.startswith(site.path)]
+        fits = [
+            site
+            for site in queries.SITE_RULES
+            if f".{row.host}".endswith(f".{site.host}") and row.path.startswith(site.path)
+        ]
         best = max(fits, key=lambda site: len(site.name), default=None)
-        assert (row.rule, row.verdict) == ((best.name, best.verdict) if best else (None, "block" if row.glob else "allow"))
+        assert (row.rule, row.verdict) == (
+            (best.name, best.verdict) if best else (None, "block" if row.glob else "allow")
+        )
