@@ -4,14 +4,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
 from ordermill.errors import DataError
 from ordermill.history.store import OrderHistory
+from ordermill.models.releases import RETENTION, Releases
 from ordermill.models.selection import LAYERS, read_models, select_models
 from ordermill.models.staging import Staging
+from ordermill.plans.certification import run_certified_release
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.plans.refresh import DailyRefresh, update_history
 from ordermill.plans.release import rebuild_models, run_release
@@ -49,13 +51,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def refresh(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Do the daily run: freshness, staging, marts, history, checks and alerts."""
-    _conclude(DailyRefresh(sources, warehouse, options.run_at).run())
+    """Do the daily run: source checks, staging, marts, history, checks and alerts."""
+    _conclude(DailyRefresh(sources, warehouse, options.run_at, options.strict).run())
 
 
 def release(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build layer by layer, and publish the marts only if all checks pass."""
-    _conclude(run_release(sources, warehouse, options.run_at))
+    _conclude(run_release(sources, warehouse, options.run_at, options.strict))
+    print(f"Published release {Releases(warehouse).current}.")
+
+
+def certify(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Quarantine bad rows with their dependants, and release marts built from the rest."""
+    _conclude(run_certified_release(sources, warehouse, options.run_at))
+    print(f"Published release {Releases(warehouse).current}.")
+
+
+def restore(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show what has changed since an earlier release of the marts, and publish that one again."""
+    releases = Releases(warehouse, timedelta(days=options.keep_days))
+    _shown(releases.compare(options.release, releases.current))
+    releases.restore(options.release)
 
 
 def rebuild(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -97,33 +113,48 @@ def purge(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
 
 def load(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Update an incremental mart with the rows that landed before the time of the run."""
-    INCREMENTAL_MARTS[options.mart](sources, warehouse).load(options.run_at)
+    INCREMENTAL_MARTS[options.mart](sources, warehouse).update(options.run_at)
 
 
 def stream(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that have landed, or keep it running."""
     if options.drop_folder:
-        sources = DropFolder(sources.spark, sources.location, options.drop_folder)
+        archive = warehouse.path(f"streams.{options.job}.dropped_files")
+        sources = DropFolder(sources.spark, sources.location, options.drop_folder, archive)
     job = JOBS[options.job](sources, warehouse)
     every = None if options.every is None else timedelta(seconds=options.every)
-    job.start(every).awaitTermination()
+    running = job.start(every)
+    while running.awaitTermination(options.every) is False:
+        sources.fetch()
 
 
 def superseded(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Write the list of a table's files that hold no current row and may be removed."""
-    warehouse.table(options.table).superseded_files().write.csv(options.out, header=True)
+    """Write the list of a table's files that nobody needs any more and may be removed."""
+    files = warehouse.table(options.table).superseded_files(timedelta(days=options.keep_days))
+    files.write.csv(options.out, header=True)
 
 
 def query(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     function = QUERIES[options.name]
+    today = options.run_at.date()
+    kept_for = None if options.keep_days is None else timedelta(days=options.keep_days)
+    required = {
+        "cutoff": ("--keep-days", None if kept_for is None else options.run_at - kept_for),
+        "start": ("--since", options.since),
+        "earlier": ("--since", options.since),
+    }
     offered = {
-        "warehouse_dir": warehouse.root,
-        "run_at": options.run_at,
-        "as_of": options.run_at.date(),
+        "warehouse_dir": warehouse,
+        **dict.fromkeys(("run_at", "moment"), options.run_at),
+        **dict.fromkeys(("check_times", "load_ends"), [options.run_at]),
+        **dict.fromkeys(("as_of", "later", "end"), today),
+        **{name: value for name, (_, value) in required.items()},
     }
     accepted = inspect.signature(function).parameters.keys() & offered
-    result = function(sources.spark, sources.location, **{name: offered[name] for name in accepted})
+    if lacking := [required[name][0] for name in accepted if offered[name] is None]:
+        _parser().error(f"{options.name} needs {', '.join(lacking)}")
+    result = function(sources.spark, sources, **{name: offered[name] for name in accepted})
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -149,8 +180,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(refresh)
-    add(release)
+    for build in (refresh, release):
+        add(build).add_argument("--strict", action="store_true", help="stop at any source error")
+    add(certify)
+    restoring = add(restore)
+    restoring.add_argument("release", type=int)
+    restoring.add_argument("--keep-days", type=int, default=RETENTION.days)
     add(rebuild).add_argument("models", nargs="+", type=_layer_or_model)
     add(check).add_argument("models", nargs="*", type=_layer_or_model)
     add(alerts).add_argument("--days-back", type=int, default=1)
@@ -165,9 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     listing = add(superseded)
     listing.add_argument("table", help="such as snapshots.orders_snapshot")
     listing.add_argument("--out", required=True, help="new folder for the list as CSV")
+    listing.add_argument("--keep-days", type=int, default=RETENTION.days)
     querying = add(query)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     querying.add_argument("--out", help="new folder for the result as Parquet")
+    querying.add_argument("--since", type=date.fromisoformat, help="first day, for a period")
+    querying.add_argument("--keep-days", type=int, help="retention period, for a purge")
     return parser
 
 

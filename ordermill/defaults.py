@@ -9,5 +9,6 @@ CAMPAIGN_START = date(2025, 6, 1)
 LOOKUP_AT = datetime(2025, 6, 15, 6)
 RETENTION_CUTOFF = datetime(2025, 6, 17, 6)
 FRESHNESS_CHECK_TIMES = (RUN_AT, datetime(2025, 7, 25, 6))
+SOURCE_CHECK_TIMES = (datetime(2025, 4, 15, 6), RUN_AT)
 # Each load takes the rows that landed before its end; the last one takes all that have landed.
 LOAD_ENDS = (datetime(2025, 6, 1), datetime(2025, 6, 16), None)

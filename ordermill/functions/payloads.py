@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import as_column
 
 _END_MARK = uuid.uuid4().hex
+# The limits of Spark's JSON parser. It also refuses a string of over 20 million characters.
+_MAX_DIGITS = 1000
+_MAX_DEPTH = 999
+_MAX_KEY_LENGTH = 50_000
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,6 +28,16 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, marked).withColumn(name, document)
 
 
+def may_exceed_parser(text: Column | str) -> Column:
+    """Whether a refused text could be valid after all, and only too large for Spark's parser."""
+    text = as_column(text)
+    return (F.length(text) > _MAX_DIGITS) & (
+        (F.length(text) > _MAX_KEY_LENGTH)
+        | (F.regexp_count(text, F.lit(r"[\[{]")) > _MAX_DEPTH)
+        | text.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{_MAX_DIGITS + 1}}}")
+    )
+
+
 def json_field(document: Column | str, key: str, data_type: str) -> Column:
     """The top-level ``key`` if its JSON value is a ``string`` or ``bigint`` as asked, else null.
 

@@ -21,17 +21,12 @@ def interval(length: timedelta) -> Column:
 
 
 def duration(length: timedelta) -> str:
-    """``length``, in whole seconds, as windows, watermarks and triggers take it."""
+    """``length``, in whole seconds, as windows and triggers take it."""
     return f"{int(length.total_seconds())} seconds"
 
 
-def as_instant(moment: Column | str) -> Column:
-    """A timestamp of the sources, which is UTC without saying so, as a watermark needs it."""
-    return F.timestamp_seconds(_seconds_between(timestamp(_EPOCH), moment))
-
-
 def in_utc(instant: Column | str) -> Column:
-    """The reverse of :func:`as_instant`."""
+    """An instant as a timestamp like those of the sources, which are UTC without saying so."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(_EPOCH))
 
 

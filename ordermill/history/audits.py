@@ -14,6 +14,7 @@ from ordermill.history.change_log import latest_changes
 from ordermill.history.versions import TRACKED, sightings, valid_at
 from ordermill.operators.joins import lookup
 from ordermill.operators.keyed import differs
+from ordermill.operators.skew import KeyProfile
 
 UNFINISHED_STATUSES = ("O", "P")
 
@@ -147,7 +148,8 @@ def with_order_version(events: DataFrame, versions: DataFrame) -> DataFrame:
     )
     states = versions.select("order_id", "valid_from", "valid_to", *TRACKED)
     held = valid_at(F.col("event_ts"))
-    matched = lookup(of_orders.distinct(), states, "order_id", condition=held, keys_like=of_orders)
+    profile = KeyProfile(of_orders, "order_id")
+    matched = lookup(of_orders.distinct(), states, "order_id", condition=held, profile=profile)
     return matched.drop("valid_to")
 
 

@@ -4,16 +4,17 @@ Those that take ``warehouse_dir`` first merge the pending extracts into the hist
 The audits derive the versions from the extracts without storing them.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.defaults import LOOKUP_AT, RETENTION_CUTOFF
+from ordermill.defaults import LOOKUP_AT, RETENTION_CUTOFF, RUN_AT
 from ordermill.history import audits
 from ordermill.history.change_log import usable_changes
 from ordermill.history.store import OrderHistory
 from ordermill.history.versions import sightings, to_versions
+from ordermill.models.staging import Staging
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_CHANGES, ORDER_EVENTS, ORDER_EXTRACTS
 from ordermill.storage import Warehouse
@@ -26,6 +27,22 @@ def orders_snapshot(
     return _merged_history(spark, data_dir, warehouse_dir).read()
 
 
+def staged_orders_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """The history with all staged orders merged in, so that it covers those in no extract too.
+
+    They count as a run at ``run_at``: by default, one day after the latest extract.
+    """
+    history = _merged_history(spark, data_dir, warehouse_dir)
+    run_at = run_at or (history.latest_extract or RUN_AT) + timedelta(days=1)
+    history.merge_orders(Staging.at(spark, data_dir).orders, run_at)
+    return history.read()
+
+
 def mart_orders_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -57,35 +74,35 @@ def history_retention_purge(
 
 def order_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail in brief: how often each order's status and price changed."""
-    return audits.change_counts(_versions(Sources(spark, data_dir)))
+    return audits.change_counts(_versions(Sources.at(spark, data_dir)))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move between statuses, and how long they wait before each move."""
-    return audits.status_transitions(_versions(Sources(spark, data_dir)))
+    return audits.status_transitions(_versions(Sources.at(spark, data_dir)))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of unfinished orders at every run."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     runs = sources.read(ORDER_EXTRACTS).select(F.col("extracted_at").alias("run_at")).distinct()
     return audits.backlog(_versions(sources), runs)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's reported revenue moved from run to run."""
-    return audits.restatements(_versions(Sources(spark, data_dir)))
+    return audits.restatements(_versions(Sources.at(spark, data_dir)))
 
 
 def events_with_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order event with the status and price that its order had at that moment."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     return audits.with_order_version(sources.read(ORDER_EVENTS), _versions(sources))
 
 
 def cdc_extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the latest extract and the change log disagree, before one replaces the other."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     changes = usable_changes(sources.read(ORDER_CHANGES))
     return audits.compare_with_change_log(sources.read(ORDER_EXTRACTS), changes)
 
@@ -96,5 +113,5 @@ def _versions(sources: Sources) -> DataFrame:
 
 def _merged_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> OrderHistory:
     history = OrderHistory(Warehouse.at(spark, warehouse_dir))
-    history.merge_extracts(Sources(spark, data_dir).read(ORDER_EXTRACTS))
+    history.merge_extracts(Sources.at(spark, data_dir).read(ORDER_EXTRACTS))
     return history

@@ -1,5 +1,6 @@
 """The stored order history."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,12 +8,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import money
 from ordermill.functions.times import timestamp
-from ordermill.history.versions import is_open, sightings, to_versions, valid_at
+from ordermill.history.versions import TRACKED, is_open, sightings, to_versions, valid_at
 from ordermill.operators.joins import union_all
-from ordermill.storage import Warehouse, pending_runs, with_descriptions
+from ordermill.session import materialize
+from ordermill.storage import (
+    Warehouse,
+    by_key_range,
+    by_value,
+    pending_runs,
+    run_sizes,
+    with_descriptions,
+)
 
 SNAPSHOT = "snapshots.orders_snapshot"
 HISTORY_VIEW = "marts.mart_orders_history"
+LATE_SIGHTINGS = "quarantine.late_sightings"
 COLUMNS = {
     "order_id": "The order's number.",
     "customer_id": "The customer when the version opened.",
@@ -22,29 +32,41 @@ COLUMNS = {
     "order_priority": "The priority when the version opened.",
     "valid_from": "The run that opened the version.",
     "valid_to": "The run that opened the next version; null while this one is current.",
+    "is_current": "Whether this is the order's latest version.",
 }
+_CLOSED_ON = "is_current=false/part="
+
+log = logging.getLogger(__name__)
 
 
 class OrderHistory:
     """Every version that the orders have had, kept between runs.
 
-    Open and closed versions lie in separate folders. A merge compares only the open versions of the
-    orders that it was given, and rewrites only the files of those that it closes. So its cost does
+    Open versions are partitioned by order number, and closed ones by the day on which they ended.
+    A merge of new runs reads and replaces only the open partitions of its orders, so its cost does
     not grow with the length of the history.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        [numbers] = by_key_range("order_id").values()
+        part = F.coalesce(F.col("valid_to").cast("date").cast("string"), numbers.cast("string"))
         self.table = warehouse.table(
             SNAPSHOT,
-            description="One row per order version.",
-            cluster_by="order_id",
-            partition_by=is_open(),
+            description="One row per order version; each order has exactly one that is current.",
+            partition_by={**by_value("is_current"), "part": part},
         )
+        self.quarantine = warehouse.table(LATE_SIGHTINGS, partition_by=by_key_range("order_id"))
+
+    @property
+    def latest_extract(self) -> datetime | None:
+        """The newest run of the extracts that has been merged."""
+        newest = max(self.table.progress.get("extracts", {}), default=None)
+        return datetime.fromisoformat(newest) if newest else None
 
     def read(self) -> DataFrame:
         """All stored versions."""
-        return self.table.read()
+        return self.table.read().drop("is_current")
 
     def view(self) -> DataFrame:
         """The history as analysts see it, with ``is_current``."""
@@ -52,52 +74,91 @@ class OrderHistory:
 
     def as_of(self, moment: datetime) -> DataFrame:
         """Every order as it was known at ``moment``."""
-        return self.read().where(valid_at(moment))
+        return self._not_ended_before(moment.date().isoformat()).where(valid_at(moment))
 
     def merge_extracts(self, extracts: DataFrame) -> None:
-        """Merge the runs in ``extracts`` that are newer than the last one merged."""
-        self.merge(sightings(extracts))
+        """Merge the runs in ``extracts`` that are new, or have received rows since their merge."""
+        self.merge(sightings(extracts), "extracts")
 
     def merge_orders(self, orders: DataFrame, run_at: datetime) -> None:
         """Merge the present state of the staged ``orders`` as the run of ``run_at``."""
-        state = [name for name in COLUMNS if not name.startswith("valid_")]
+        state = [name for name in COLUMNS if name in orders.columns]
         seen = orders.select(*state, timestamp(run_at).alias("valid_from"))
-        self.merge(seen.withColumn("order_total_price", money("order_total_price")))
+        self.merge(seen.withColumn("order_total_price", money("order_total_price")), "orders")
 
-    def merge(self, seen: DataFrame) -> None:
+    def merge(self, seen: DataFrame, source: str) -> None:
         """Merge sightings. Any number of pending runs takes one pass and one commit.
 
-        The result is that of merging the runs one by one. Runs up to the last one merged are
-        ignored, so repeating or resuming a merge changes nothing.
+        The result is that of merging the runs one by one, so repeating or resuming a merge changes
+        nothing. If rows land for a run that is past, all runs from that one on are replayed. Closed
+        versions are never altered: a late row that contradicts them goes to the quarantine.
         """
-        if pending := pending_runs(self.table, seen, "valid_from"):
-            versions = with_descriptions(self._opened_and_closed(pending.rows), COLUMNS)
-            self.table.upsert(versions, ["order_id", "valid_from"], pending.progress)
-        self._publish()
+        if pending := pending_runs(self.table, source, run_sizes(seen, "valid_from")):
+            touched, known = [], seen
+            if pending.runs and self.table.exists:
+                first = pending.runs[0]
+                seen = seen.where(F.col("valid_from") >= F.lit(first).cast("timestamp_ntz"))
+                as_open = {"is_current": F.lit(True), "valid_to": F.lit(None)}
+                touched = self.table.partitions_of(seen.withColumns(as_open))
+                current = self.table.read(partitions=touched).select(*seen.columns)
+                is_late = first <= self.table.progress.get("newest_run", "")
+                known = union_all(
+                    [self._replayed(seen, current, first) if is_late else seen, current]
+                )
+            versions = to_versions(known, keys_like=seen).withColumn("is_current", is_open())
+            newest = max([self.table.progress.get("newest_run", ""), *pending.runs])
+            progress = {**pending.progress, "newest_run": newest}
+            self.table.replace(touched, with_descriptions(versions, COLUMNS), progress)
+        self.warehouse.publish_table(HISTORY_VIEW, self.table)
 
     def purge(self, cutoff: datetime) -> None:
-        """Drop the versions that ended by ``cutoff``. Lookups from then on are not affected."""
-        self.table.delete_where(F.col("valid_to") <= timestamp(cutoff))
-        self._publish()
-
-    def _opened_and_closed(self, seen: DataFrame) -> DataFrame:
-        """The versions that new sightings open, and the stored ones that they close."""
-        if not self.table.exists:
-            return to_versions(seen)
-        current = self.table.matching(seen.select("order_id").distinct()).where(is_open())
-        stored = current.drop("valid_to").withColumn("was_stored", F.lit(True))
-        versions = to_versions(union_all([seen, stored]), keys_like=seen)
-        return versions.where(F.col("was_stored").isNull() | ~is_open())
-
-    def _publish(self) -> None:
-        """Point the snapshot's view at its files. The history view on top follows by itself."""
-        warehouse = self.warehouse
-        warehouse.publish_table(SNAPSHOT, self.table)
-        if not warehouse.spark.catalog.tableExists(warehouse.view_name(HISTORY_VIEW)):
-            warehouse.publish_view(
-                HISTORY_VIEW,
-                f"SELECT {', '.join(COLUMNS)}, valid_to IS NULL AS is_current "
-                f"FROM {warehouse.view_name(SNAPSHOT)}",
-                "One row per order version; each order has exactly one that is current.",
-                {**COLUMNS, "is_current": "Whether this is the order's latest version."},
+        """Drop the versions that ended by ``cutoff``. Lookups from then on are not affected.
+
+        Whole days leave the table unread, and only the day of the cutoff is written anew. Folders
+        of this same run are erased at once; those of earlier runs are then among the table's
+        superseded files, for its owner to remove.
+        """
+        if str(cutoff) > self.table.progress.get("purged_until", ""):
+            last_day = _CLOSED_ON + cutoff.date().isoformat()
+            expired = [
+                name for name in self.table.current.partitions if _CLOSED_ON < name <= last_day
+            ]
+            later = self.table.read(partitions=[last_day]).where(
+                F.col("valid_to") > timestamp(cutoff)
+            )
+            self.table.replace(expired, later, {"purged_until": str(cutoff)})
+        self.warehouse.publish_table(HISTORY_VIEW, self.table)
+        self.table.erase_own_superseded()
+
+    def _not_ended_before(self, day: str) -> DataFrame:
+        names = [
+            name
+            for name in self.table.current.partitions
+            if not _CLOSED_ON < name < _CLOSED_ON + day
+        ]
+        return self.table.read(partitions=names).drop("is_current")
+
+    def _replayed(self, seen: DataFrame, current: DataFrame, first_run: str) -> DataFrame:
+        """The sightings after their order's open version began. The others are only checked."""
+        opened = current.select("order_id", F.col("valid_from").alias("opened_at"))
+        placed = seen.join(opened, "order_id", "left")
+        is_past = F.coalesce(F.col("valid_from") <= F.col("opened_at"), F.lit(False))
+        past = placed.where(is_past).drop("opened_at").withColumnRenamed("valid_from", "run_at")
+        self._set_aside_contradictions(past, self._not_ended_before(first_run.partition(" ")[0]))
+        return placed.where(~is_past).drop("opened_at")
+
+    def _set_aside_contradictions(self, past: DataFrame, versions: DataFrame) -> None:
+        """Sightings from before a purge have expired themselves, and are not kept."""
+        stated = F.struct("order_id", *TRACKED)
+        told = versions.select(stated.alias("told"), "valid_from", "valid_to")
+        contradicting = (
+            past.where(
+                F.col("run_at").cast("string") >= self.table.progress.get("purged_until", "")
             )
+            .distinct()
+            .join(told, (stated == F.col("told")) & valid_at(F.col("run_at")), "left_anti")
+        )
+        new = materialize(self.quarantine.without_stored(contradicting, "order_id", "run_at"))
+        if count := new.count():
+            log.warning("%d late rows contradict the order history; see %s.", count, LATE_SIGHTINGS)
+            self.quarantine.append(new)

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
-from ordermill.functions.payloads import is_json_null, json_field, with_json_object
-from ordermill.operators.joins import lookup
+from ordermill.functions.payloads import (
+    is_json_null,
+    json_field,
+    may_exceed_parser,
+    with_json_object,
+)
+from ordermill.operators.joins import lookup, union_all
 from ordermill.session import concurrently, materialize
-from ordermill.sources.schemas import LOAD_TIME
-from ordermill.storage import Warehouse, pending_runs
+from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME
+from ordermill.storage import Warehouse, by_key_range, pending_runs, run_sizes
 
 # The payload's schema: each of these keys is a string that sets a column, or null to clear it.
 PAYLOAD_COLUMNS = {
@@ -25,45 +30,56 @@ PAYLOAD_COLUMNS = {
 class CustomerContacts:
     """The customers' contact data: their accounts, overlaid with all later pulls.
 
-    Every pull is parsed once and kept, so one that arrives out of order still finds its place.
+    Accounts and parsed pulls are kept in the same partitions as the result. So one that lands out
+    of order, or with an old time, still finds its place, and touches only its customer's partition.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("clean.customers", cluster_by="customer_id")
-        self.pulls = warehouse.table("state.customer_pulls")
-        self.quarantine = warehouse.table("quarantine.customer_pulls")
+        by_customer = partial(warehouse.table, partition_by=by_key_range("customer_id"))
+        self.table = by_customer("clean.customers")
+        self.accounts = by_customer("state.customer_accounts")
+        self.pulls = by_customer("state.customer_pulls")
+        self.quarantine = by_customer("quarantine.customer_pulls")
 
     def load_accounts(self, accounts: DataFrame) -> None:
-        """Take in the staged ``accounts`` that have landed since the last time."""
-        if pending := pending_runs(self.table, accounts, LOAD_TIME):
+        """Take in those of the staged ``accounts`` that are not stored with their load time yet."""
+        landing = ("customer_id", LOAD_TIME)
+        if pending := pending_runs(
+            self.accounts, "accounts", run_sizes(accounts, LOAD_DATE, landing)
+        ):
+            candidates = accounts.where(pending.include(LOAD_DATE))
+            new = materialize(self.accounts.without_stored(candidates, *landing))
             if self.pulls.exists:
-                rows = apply_pulls(pending.rows, self._pulls_of(pending.rows.select("customer_id")))
+                rows = apply_pulls(new, self.pulls.matching(new.select("customer_id")))
             else:
-                rows = _as_delivered(pending.rows)
+                rows = _as_delivered(new)
             self.table.upsert(rows, ["customer_id"], pending.progress)
+            # Last, so that the accounts are still new if this has to be repeated.
+            self.accounts.upsert(new, ["customer_id"], pending.progress)
 
-    def merge_pulls(self, accounts: DataFrame, pulls: DataFrame) -> None:
+    def merge_pulls(self, pulls: DataFrame) -> None:
         """Update the customers that have new pulls. The first merge adds the email column."""
-        new_pulls = self.pulls.without_stored(pulls.distinct(), "pull_id")
-        if not self.pulls.exists or not new_pulls.isEmpty():
-            intake = F.lit(self.pulls.current.version + 1)
-            self.pulls.append(parse_pulls(new_pulls).withColumn("intake", intake))
-        concurrently(self.table.spark, partial(self._update_customers, accounts), self._set_aside)
-
-    def _update_customers(self, accounts: DataFrame) -> None:
-        if pending := pending_runs(self.table, self.pulls.read().where(_is_usable()), "intake"):
-            touched = materialize(pending.rows.select("customer_id").distinct())
-            theirs = accounts.join(touched, "customer_id", "left_semi")
-            updated = apply_pulls(theirs, self._pulls_of(touched))
-            self.table.replace_keys(touched, updated, pending.progress)
-
-    def _set_aside(self) -> None:
-        unusable = self.pulls.read().where(~_is_usable()).drop(*PAYLOAD_COLUMNS.values())
-        if pending := pending_runs(self.quarantine, unusable, "intake"):
-            self.quarantine.append(pending.rows, pending.progress)
-
-    def _pulls_of(self, customers: DataFrame) -> DataFrame:
-        return self.pulls.matching(customers).where(_is_usable())
+        pulls = pulls.withColumn("day", F.to_date("pulled_at"))
+        if pending := pending_runs(self.pulls, "pulls", run_sizes(pulls, "day")):
+            parsed = materialize(parse_pulls(pulls.where(pending.include("day")).distinct()))
+            unusable = self.quarantine.without_stored(parsed.where(~_is_usable()), "pull_id")
+            new = self.pulls.without_stored(parsed.where(_is_usable()), "pull_id")
+            concurrently(
+                self.table.spark,
+                partial(self._update_customers, new, pending.progress),
+                partial(
+                    self.quarantine.append,
+                    unusable.drop(*PAYLOAD_COLUMNS.values()),
+                    pending.progress,
+                ),
+            )
+            self.pulls.append(new, pending.progress)
+
+    def _update_customers(self, new: DataFrame, progress: dict) -> None:
+        touched = materialize(new.select("customer_id").distinct())
+        pulls = union_all([self.pulls.matching(touched), new]) if self.pulls.exists else new
+        updated = apply_pulls(self.accounts.matching(touched), pulls)
+        self.table.replace_keys(touched, updated, progress)
 
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:
@@ -79,6 +95,7 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
 
     reasons = {
         "no_customer": F.col("c_custkey").isNull(),
+        "oversized_payload": F.col("document").isNull() & may_exceed_parser("payload"),
         "broken_payload": F.col("document").isNull(),
     }
     return with_json_object(pulls, "payload", "document").select(

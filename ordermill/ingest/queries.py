@@ -12,6 +12,7 @@ from ordermill.ingest.orders import split_orders
 from ordermill.ingest.pulls import PAYLOAD_COLUMNS, CustomerContacts
 from ordermill.models.staging import CUSTOMERS, Staging
 from ordermill.operators.joins import union_all
+from ordermill.session import materialize
 from ordermill.sources import Sources
 from ordermill.sources.schemas import CUSTOMER_PULLS, ORDER_UPLOADS
 from ordermill.storage import Warehouse
@@ -38,7 +39,10 @@ def upload_load_report(
     quarantine = uploads.UploadQuarantine(
         warehouse.table("quarantine.upload_files"), warehouse.table("quarantine.upload_records")
     )
-    files = uploads.inspect_files(Sources(spark, data_dir).read(ORDER_UPLOADS))
+    files = uploads.inspect_files(Sources.at(spark, data_dir).read(ORDER_UPLOADS))
+    # Each file is split once. Only a rejected one is needed whole after that.
+    rejected_content = F.when(F.col("status") == "rejected", F.col("content"))
+    files = materialize(files.withColumn("content", rejected_content))
     quarantine.add(files, uploads.parse_records(files))
     return uploads.load_report(files, quarantine.records.read())
 
@@ -47,11 +51,10 @@ def customer_pull_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The customer table after merging the contact changes pulled from the booking system."""
-    sources = Sources(spark, data_dir)
-    accounts = Staging(sources).with_load_time(CUSTOMERS)
+    sources = Sources.at(spark, data_dir)
     contacts = CustomerContacts(Warehouse.at(spark, warehouse_dir))
-    contacts.load_accounts(accounts)
-    contacts.merge_pulls(accounts, sources.read(CUSTOMER_PULLS))
+    contacts.load_accounts(Staging(sources).with_load_day(CUSTOMERS))
+    contacts.merge_pulls(sources.read(CUSTOMER_PULLS))
     return contacts.table.read().select(
         "customer_id", *PAYLOAD_COLUMNS.values(), "pulls_applied", "action"
     )

@@ -1,7 +1,7 @@
 """Building and storing marts: write them, let them be checked, then publish them."""
 
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -59,8 +59,8 @@ class MartBuild:
         return {name: self._rows(MARTS[name]) for name in MARTS if name in self._drafts}
 
     def publish(self) -> None:
-        """Replace the stored marts by the written ones, and point their views at them."""
-        concurrently(self._warehouse.spark, *[partial(self._publish, n) for n in self._drafts])
+        """Replace the stored marts by the written ones, all at once."""
+        switch_marts(self._warehouse, self._drafts)
 
     def _write_customer_marts(self) -> None:
         if CUSTOMER_MART.name in self._names:
@@ -87,10 +87,17 @@ class MartBuild:
         """The mart as this build wrote it or, if it is not part of the build, as it is stored."""
         return mart.table(self._warehouse).read(self._drafts.get(mart.name))
 
-    def _publish(self, name: str) -> None:
-        table = MARTS[name].table(self._warehouse)
-        table.commit(self._drafts[name])
-        self._warehouse.publish_table(MARTS[name].view, table)
+
+def switch_marts(warehouse: Warehouse, states: Mapping[str, Commit]) -> None:
+    """Make ``states`` current with one pointer, unless they are, and let the views follow."""
+    current = warehouse.releases.latest().tables
+    if changed := {name: state for name, state in states.items() if state != current.get(name)}:
+        warehouse.releases.add(changed)
+    switched = [MARTS[name] for name in states]
+    views = [
+        partial(warehouse.publish_table, mart.view, mart.table(warehouse)) for mart in switched
+    ]
+    concurrently(warehouse.spark, *views)
 
 
 def build_marts(
@@ -113,7 +120,8 @@ def build_missing_marts(
     as_of: date | None = None,
 ) -> dict[str, DataFrame]:
     """The named marts as they are stored, after building those that are not stored yet."""
-    missing = [name for name in names if not MARTS[name].table(warehouse).exists]
+    needed = {*names, CUSTOMER_MART.name} if RFM_MART.name in names else names
+    missing = [name for name in needed if not MARTS[name].table(warehouse).exists]
     build_marts(staging, warehouse, missing, as_of)
     return stored_marts(warehouse, names)
 

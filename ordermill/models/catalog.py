@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.storage import Table, Warehouse, with_descriptions
+from ordermill.storage import Table, Warehouse, by_value, with_descriptions
 
 _CUSTOMER = {
     "customer_id": "The customer's account number.",
@@ -22,11 +22,16 @@ _LAST_ORDER_DATE = "The day of the customer's latest order."
 
 @dataclass(frozen=True)
 class Mart:
-    """A table for analysts. ``columns`` maps each column to its description."""
+    """A table for analysts. ``columns`` maps each column to its description.
+
+    Rows with the same ``key`` are copies, and ``revenue`` is the column that control totals sum.
+    """
 
     name: str
     description: str
     columns: dict[str, str]
+    key: tuple[str, ...]
+    revenue: str
     partition_by: str | None = None
 
     @property
@@ -39,9 +44,8 @@ class Mart:
 
     def table(self, warehouse: Warehouse) -> Table:
         """The table that stores the mart."""
-        return warehouse.table(
-            self.view, description=self.description, partition_by=self.partition_by
-        )
+        layout = by_value(self.partition_by) if self.partition_by else None
+        return warehouse.table(self.view, self.description, layout)
 
 
 ORDER_MART = Mart(
@@ -69,6 +73,8 @@ ORDER_MART = Mart(
         "last_ship_date": "The latest day on which one of its lines was shipped.",
         "customer_account_balance": _BALANCE,
     },
+    key=("order_id",),
+    revenue="order_total_price",
 )
 
 CUSTOMER_MART = Mart(
@@ -92,6 +98,8 @@ CUSTOMER_MART = Mart(
         "fulfilled_orders": "The number of orders with status F.",
         "customer_tier": _TIER,
     },
+    key=("customer_id",),
+    revenue="lifetime_revenue",
 )
 
 RFM_MART = Mart(
@@ -113,6 +121,8 @@ RFM_MART = Mart(
             "At Risk from 5, else Lost."
         ),
     },
+    key=("customer_id",),
+    revenue="lifetime_revenue",
 )
 
 REVENUE_MART = Mart(
@@ -136,6 +146,8 @@ REVENUE_MART = Mart(
         "total_late_deliveries": "How many of the lines arrived after the promised day.",
         "late_delivery_rate": "Late lines over all lines. Above 0.10 it raises an alert.",
     },
+    key=("order_month", "market_segment", "region_name", "nation_name"),
+    revenue="gross_revenue",
     partition_by="order_year",
 )
 

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.models.staging import STAGING_MODELS
+from ordermill.operators.joins import union_all
 from ordermill.operators.profiling import null_counts
+from ordermill.quality.suite import SOURCE_FOREIGN_KEYS
 from ordermill.session import small_frame
+from ordermill.sources import Sources
 from ordermill.storage import Table
 
 _DESCRIBED = "column_name string, position int, data_type string, description string"
+_SOURCE_COLUMNS = """source string, column_name string, staged_model string, staged_column string,
+    parent_source string, description string"""
 
 
 def describe(name: str, table: Table) -> DataFrame:
@@ -20,3 +26,23 @@ def describe(name: str, table: Table) -> DataFrame:
     described = small_frame(table.spark, columns, _DESCRIBED).join(null_counts(rows), "column_name")
     grain = F.lit(table.current.description).alias("grain")
     return described.select(F.lit(name).alias("model"), grain, "*")
+
+
+def describe_sources(sources: Sources) -> DataFrame:
+    """One row per declared source column: its meaning, its staged name and what it refers to."""
+    sources.validate()
+    parents = {check.column: check.parent for check in SOURCE_FOREIGN_KEYS}
+    columns, sizes = [], []
+    for model in STAGING_MODELS.values():
+        source, staged = model.source, {origin: name for name, origin in model.columns.items()}
+        columns += [
+            (source.table, name, model.name, staged[name], parents.get(name), source.describe(name))
+            for name in source.schema.names
+        ]
+        sizes.append(
+            sources.read(source).agg(F.lit(source.table), F.count("*")).toDF("source", "row_count")
+        )
+    described = small_frame(sources.spark, columns, _SOURCE_COLUMNS).join(
+        union_all(sizes), "source"
+    )
+    return described.select(*described.drop("description").columns, "description")

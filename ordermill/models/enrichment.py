@@ -16,6 +16,7 @@ from ordermill.functions.numbers import (
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import lookup
 from ordermill.operators.sizes import code_list
+from ordermill.operators.skew import KeyProfile
 
 
 def is_returned() -> Column:
@@ -50,10 +51,10 @@ def _customer_columns(staging: Staging) -> DataFrame:
 
 
 def with_customer(
-    rows: DataFrame, staging: Staging, keys_like: DataFrame | None = None
+    rows: DataFrame, staging: Staging, profile: KeyProfile | None = None
 ) -> DataFrame:
     """Add the customer's name, segment, balance and geography to orders or events."""
-    joined = lookup(rows, _customer_columns(staging), "customer_id", keys_like=keys_like)
+    joined = lookup(rows, _customer_columns(staging), "customer_id", profile=profile)
     return with_geography(joined, staging)
 
 
@@ -62,11 +63,11 @@ def summary_with_customer(summary: DataFrame, staging: Staging) -> DataFrame:
     return with_geography(summary.join(_customer_columns(staging), "customer_id", "left"), staging)
 
 
-def line_summary(lineitems: DataFrame) -> DataFrame:
+def line_summary(lineitems: DataFrame, *also_by: str) -> DataFrame:
     """One row per order that has lines: amounts, shipping span, returns and late deliveries."""
     net = (F.col("gross_amount"), Decimal("1.00") - F.col("discount_rate"))
     net_with_tax = (*net, Decimal("1.00") + F.col("tax_rate"))
-    return lineitems.groupBy("order_id").agg(
+    return lineitems.groupBy("order_id", *also_by).agg(
         F.count("*").alias("line_item_count"),
         money_sum("gross_amount").alias("total_gross_amount"),
         from_cents(F.sum(product_in_cents(*net))).alias("total_net_amount"),
@@ -92,7 +93,7 @@ def merge_line_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
+def order_headers(orders: DataFrame, *more: str) -> DataFrame:
     """What the marts take from the order itself."""
     return orders.select(
         "order_id",
@@ -101,16 +102,19 @@ def order_headers(orders: DataFrame) -> DataFrame:
         "order_date",
         "order_priority",
         money("order_total_price").alias("order_total_price"),
+        *more,
     )
 
 
-def with_line_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
+def with_line_summary(
+    orders: DataFrame, summary: DataFrame, profile: KeyProfile | None = None
+) -> DataFrame:
     """Each order row with the sums of its lines.
 
     An order without lines keeps null counts but has a return rate of 0, which then counts in its
     customer's average.
     """
-    return lookup(order_headers(orders), summary, "order_id").withColumns(
+    return lookup(order_headers(orders), summary, "order_id", profile=profile).withColumns(
         {
             "days_to_first_shipment": F.datediff("first_ship_date", "order_date"),
             "return_rate": rate("returned_line_count", "line_item_count"),
@@ -120,19 +124,21 @@ def with_line_summary(orders: DataFrame, summary: DataFrame) -> DataFrame:
 
 def order_facts(staging: Staging) -> DataFrame:
     """Every order row with the sums of its lines, before any customer data is joined."""
-    return with_line_summary(staging.orders, line_summary(staging.lineitems))
+    return with_line_summary(staging.orders, line_summary(staging.lineitems), staging.order_keys)
 
 
 def enriched_orders(staging: Staging) -> DataFrame:
     """Every order row with the sums of its lines, its customer and the customer's geography."""
-    return with_customer(order_facts(staging), staging, keys_like=staging.orders)
+    return with_customer(order_facts(staging), staging, staging.order_keys)
 
 
-def with_part(lineitems: DataFrame, parts: DataFrame) -> DataFrame:
+def with_part(
+    lineitems: DataFrame, parts: DataFrame, profile: KeyProfile | None = None
+) -> DataFrame:
     """Add the product, the price paid per unit, and how far that lies below the list price."""
     catalogue = parts.select("part_id", "part_name", "brand", "part_type", "retail_price")
     unit_price = safe_divide("gross_amount", "quantity")
-    return lookup(lineitems, catalogue, "part_id").withColumns(
+    return lookup(lineitems, catalogue, "part_id", profile=profile).withColumns(
         {
             "actual_unit_price": money(unit_price),
             "discount_vs_retail": money(F.col("retail_price") - unit_price),
@@ -145,8 +151,9 @@ def enriched_lineitems(staging: Staging) -> DataFrame:
     lines = staging.lineitems.drop("ship_instructions", "line_comment")
     lines = lines.select("order_id", "line_number", *lines.drop("order_id", "line_number").columns)
     suppliers = staging.suppliers.select("supplier_id", "supplier_name", "nation_id")
-    priced = with_part(lines, staging.parts)
-    supplied = lookup(priced, suppliers, "supplier_id", keys_like=lines)
+    profile = KeyProfile(lines, "part_id", "supplier_id")
+    priced = with_part(lines, staging.parts, profile)
+    supplied = lookup(priced, suppliers, "supplier_id", profile=profile)
     return with_geography(supplied, staging).select(
         *priced.columns,
         "supplier_name",

@@ -15,7 +15,7 @@ from ordermill.functions.numbers import money
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.build import build_marts, build_missing_marts
 from ordermill.models.catalog import CUSTOMER_MART, MARTS, ORDER_MART, REVENUE_MART, RFM_MART
-from ordermill.models.dictionary import describe
+from ordermill.models.dictionary import describe, describe_sources
 from ordermill.models.staging import STAGING_MODELS, Staging, StagingModel, publish_staging
 from ordermill.operators.joins import union_all
 from ordermill.operators.profiling import null_counts
@@ -49,12 +49,27 @@ def stg_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Staging.at(spark, data_dir).suppliers
 
 
+def stg_nations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nations under clean column names."""
+    return Staging.at(spark, data_dir).nations
+
+
+def stg_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions under clean column names."""
+    return Staging.at(spark, data_dir).regions
+
+
+def source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source column means, which source it refers to, and what staging calls it."""
+    return describe_sources(Sources.at(spark, data_dir))
+
+
 def staging_layer_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the seven staging views and count the rows and nulls of each of their columns."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    publish_staging(Sources(spark, data_dir), warehouse)
+    publish_staging(Sources.at(spark, data_dir), warehouse)
 
     def profile(model: StagingModel) -> DataFrame:
         return null_counts(warehouse.view(model.view)).select(F.lit(model.name).alias("model"), "*")
@@ -120,7 +135,7 @@ def data_dictionary(
 
 def revenue_from_second_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance mart's logic on a second source system, which has no delivery dates."""
-    staging = Staging(SecondSource(spark, data_dir))
+    staging = Staging(SecondSource(spark, Sources.at(spark, data_dir).location))
     return marts.revenue_mart(enrichment.order_facts(staging), staging).select(
         "order_month",
         *marts.MARKET,

@@ -6,10 +6,11 @@ the checks see the data as it came.
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.skew import KeyProfile
 from ordermill.session import concurrently
 from ordermill.sources import Sources, schemas
 from ordermill.sources.schemas import Source
@@ -18,16 +19,24 @@ from ordermill.storage import Warehouse
 
 @dataclass(frozen=True)
 class StagingModel:
-    """``columns`` maps each staged column to its SQL expression and its description."""
+    """``columns`` maps each staged column to a source column, or to its SQL and its description."""
 
     name: str
     source: Source
     description: str
-    columns: dict[str, tuple[str, str]]
+    columns: dict[str, str | tuple[str, str]]
+
+    @property
+    def definitions(self) -> dict[str, tuple[str, str]]:
+        """The SQL and the description of each column. A renamed one has that of its source."""
+        return {
+            name: (origin, self.source.describe(origin)) if isinstance(origin, str) else origin
+            for name, origin in self.columns.items()
+        }
 
     @property
     def expressions(self) -> list[str]:
-        return [f"{expression} AS {name}" for name, (expression, _) in self.columns.items()]
+        return [f"{sql} AS {name}" for name, (sql, _) in self.definitions.items()]
 
     @property
     def view(self) -> str:
@@ -38,7 +47,7 @@ class StagingModel:
         declared = ", ".join(sources.column_sql(self.source))
         raw = f"SELECT {declared} FROM {sources.relation(self.source)}"
         select = f"SELECT {', '.join(self.expressions)} FROM ({raw})"
-        descriptions = {name: description for name, (_, description) in self.columns.items()}
+        descriptions = {name: text for name, (_, text) in self.definitions.items()}
         warehouse.publish_view(self.view, select, self.description, descriptions)
 
 
@@ -47,33 +56,35 @@ ORDERS = StagingModel(
     schemas.ORDERS,
     "Orders in their present state, one row per source row.",
     {
-        "order_id": ("o_orderkey", "The order's number."),
-        "customer_id": ("o_custkey", "The customer who placed the order."),
-        "order_status": ("o_orderstatus", "O for open, P for processing, F for fulfilled."),
-        "order_total_price": ("o_totalprice", "The total that the order states."),
-        "order_date": ("o_orderdate", "The day on which the order was placed."),
-        "order_priority": ("o_orderpriority", "Urgency, from 1-URGENT to 5-LOW."),
-        "clerk": ("o_clerk", "The desk that took the order."),
-        "ship_priority": ("o_shippriority", "The order's precedence in shipping."),
-        "order_comment": ("o_comment", "Free text on the order."),
+        "order_id": "o_orderkey",
+        "customer_id": "o_custkey",
+        "order_status": "o_orderstatus",
+        "order_total_price": "o_totalprice",
+        "order_date": "o_orderdate",
+        "order_priority": "o_orderpriority",
+        "clerk": "o_clerk",
+        "ship_priority": "o_shippriority",
+        "order_comment": "o_comment",
     },
 )
 
-# An amount beyond 16 digits can only come from a garbled rate. It is staged as unknown.
+# An amount beyond 16 digits can only come from a garbled rate. It is staged as unknown, and the
+# source checks warn of it.
 _NET = "l_extendedprice * (1 - l_discount)"
+AMOUNT_OVERFLOWS = f"greatest(abs({_NET}), abs({_NET} * (1 + l_tax))) >= 9999999999999999.995"
 LINEITEMS = StagingModel(
     "stg_lineitems",
     schemas.LINEITEMS,
     "Order lines with net amounts and delivery delays, one row per source row.",
     {
-        "order_id": ("l_orderkey", "The order that the line belongs to."),
-        "part_id": ("l_partkey", "The product ordered."),
-        "supplier_id": ("l_suppkey", "The supplier who delivers the line."),
-        "line_number": ("l_linenumber", "The line's position in its order."),
-        "quantity": ("l_quantity", "Units ordered."),
-        "gross_amount": ("l_extendedprice", "The line's amount before discount and tax."),
-        "discount_rate": ("l_discount", "The discount as a fraction; 0.05 is 5%."),
-        "tax_rate": ("l_tax", "The tax as a fraction of the net amount."),
+        "order_id": "l_orderkey",
+        "part_id": "l_partkey",
+        "supplier_id": "l_suppkey",
+        "line_number": "l_linenumber",
+        "quantity": "l_quantity",
+        "gross_amount": "l_extendedprice",
+        "discount_rate": "l_discount",
+        "tax_rate": "l_tax",
         "net_amount": (
             f"try_cast({_NET} AS decimal(18,2))",
             "The amount after discount, rounded to cents.",
@@ -82,11 +93,11 @@ LINEITEMS = StagingModel(
             f"try_cast({_NET} * (1 + l_tax) AS decimal(18,2))",
             "The amount after discount and tax, rounded once to cents.",
         ),
-        "return_flag": ("l_returnflag", "R for returned, A for accepted, N for not returned."),
-        "line_status": ("l_linestatus", "O for open, F for fulfilled."),
-        "ship_date": ("l_shipdate", "The day of shipping; null until then."),
-        "commit_date": ("l_commitdate", "The promised day of delivery."),
-        "receipt_date": ("l_receiptdate", "The day of delivery; null until then."),
+        "return_flag": "l_returnflag",
+        "line_status": "l_linestatus",
+        "ship_date": "l_shipdate",
+        "commit_date": "l_commitdate",
+        "receipt_date": "l_receiptdate",
         "days_to_receive": (
             "datediff(l_receiptdate, l_shipdate)",
             "Days from shipping to delivery.",
@@ -95,9 +106,9 @@ LINEITEMS = StagingModel(
             "datediff(l_receiptdate, l_commitdate)",
             "Days from the promised to the actual delivery; negative if early.",
         ),
-        "ship_instructions": ("l_shipinstruct", "Instructions for the carrier."),
-        "ship_mode": ("l_shipmode", "The means of transport."),
-        "line_comment": ("l_comment", "Free text on the line."),
+        "ship_instructions": "l_shipinstruct",
+        "ship_mode": "l_shipmode",
+        "line_comment": "l_comment",
     },
 )
 
@@ -106,14 +117,14 @@ CUSTOMERS = StagingModel(
     schemas.CUSTOMERS,
     "Customer accounts, with or without orders.",
     {
-        "customer_id": ("c_custkey", "The account's number."),
-        "customer_name": ("c_name", "The customer's name. Personal data."),
-        "customer_address": ("c_address", "The postal address. Personal data."),
-        "nation_id": ("c_nationkey", "The customer's nation."),
-        "phone": ("c_phone", "The phone number as entered. Personal data."),
-        "account_balance": ("c_acctbal", "The account's balance, which may be negative."),
-        "market_segment": ("c_mktsegment", "The market that the customer belongs to."),
-        "customer_comment": ("c_comment", "Free text on the account."),
+        "customer_id": "c_custkey",
+        "customer_name": "c_name",
+        "customer_address": "c_address",
+        "nation_id": "c_nationkey",
+        "phone": "c_phone",
+        "account_balance": "c_acctbal",
+        "market_segment": "c_mktsegment",
+        "customer_comment": "c_comment",
     },
 )
 
@@ -122,15 +133,15 @@ PARTS = StagingModel(
     schemas.PARTS,
     "The product catalogue.",
     {
-        "part_id": ("p_partkey", "The product's number."),
-        "part_name": ("p_name", "The product's name."),
-        "manufacturer": ("p_mfgr", "Who makes the product."),
-        "brand": ("p_brand", "The brand that it is sold under."),
-        "part_type": ("p_type", "The kind of product."),
-        "part_size": ("p_size", "The product's size."),
-        "container_type": ("p_container", "How it is packed."),
-        "retail_price": ("p_retailprice", "The list price of one unit."),
-        "part_comment": ("p_comment", "Free text on the product."),
+        "part_id": "p_partkey",
+        "part_name": "p_name",
+        "manufacturer": "p_mfgr",
+        "brand": "p_brand",
+        "part_type": "p_type",
+        "part_size": "p_size",
+        "container_type": "p_container",
+        "retail_price": "p_retailprice",
+        "part_comment": "p_comment",
     },
 )
 
@@ -139,13 +150,13 @@ SUPPLIERS = StagingModel(
     schemas.SUPPLIERS,
     "Suppliers.",
     {
-        "supplier_id": ("s_suppkey", "The supplier's number."),
-        "supplier_name": ("s_name", "The supplier's name."),
-        "supplier_address": ("s_address", "The postal address."),
-        "nation_id": ("s_nationkey", "The supplier's nation."),
-        "phone": ("s_phone", "The phone number as entered."),
-        "account_balance": ("s_acctbal", "The balance of the supplier's account."),
-        "supplier_comment": ("s_comment", "Free text on the supplier."),
+        "supplier_id": "s_suppkey",
+        "supplier_name": "s_name",
+        "supplier_address": "s_address",
+        "nation_id": "s_nationkey",
+        "phone": "s_phone",
+        "account_balance": "s_acctbal",
+        "supplier_comment": "s_comment",
     },
 )
 
@@ -154,10 +165,10 @@ NATIONS = StagingModel(
     schemas.NATIONS,
     "The fixed list of nations.",
     {
-        "nation_id": ("n_nationkey", "The nation's number."),
-        "nation_name": ("n_name", "The nation's name."),
-        "region_id": ("n_regionkey", "The region that it lies in."),
-        "nation_comment": ("n_comment", "Free text on the nation."),
+        "nation_id": "n_nationkey",
+        "nation_name": "n_name",
+        "region_id": "n_regionkey",
+        "nation_comment": "n_comment",
     },
 )
 
@@ -166,9 +177,9 @@ REGIONS = StagingModel(
     schemas.REGIONS,
     "The fixed list of regions.",
     {
-        "region_id": ("r_regionkey", "The region's number."),
-        "region_name": ("r_name", "The region's name."),
-        "region_comment": ("r_comment", "Free text on the region."),
+        "region_id": "r_regionkey",
+        "region_name": "r_name",
+        "region_comment": "r_comment",
     },
 )
 
@@ -185,9 +196,9 @@ class Staging:
         self.sources = sources
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Staging":
+    def at(cls, spark: SparkSession, location: Sources | str) -> "Staging":
         """Staging over the raw tables at ``location``."""
-        return cls(Sources(spark, location))
+        return cls(Sources.at(spark, location))
 
     def model(self, model: StagingModel) -> DataFrame:
         """The rows of one model."""
@@ -198,11 +209,21 @@ class Staging:
         raw = self.sources.read_with_load_time(model.source)
         return raw.selectExpr(*model.expressions, schemas.LOAD_TIME)
 
+    def with_load_day(self, model: StagingModel) -> DataFrame:
+        """Like :meth:`with_load_time`, also with the day, which may partition the source."""
+        raw = self.sources.read_with_load_day(model.source)
+        return raw.selectExpr(*model.expressions, schemas.LOAD_TIME, schemas.LOAD_DATE)
+
     def models(self, names: Collection[str] = tuple(STAGING_MODELS)) -> dict[str, DataFrame]:
         """The rows of the named models, by name."""
         self.sources.validate([STAGING_MODELS[name].source for name in names])
         return {name: self.model(STAGING_MODELS[name]) for name in names}
 
+    @cached_property
+    def order_keys(self) -> KeyProfile:
+        """The hot keys of the orders, shared by all joins of a run."""
+        return KeyProfile(self.orders, "order_id", "customer_id")
+
     @property
     def orders(self) -> DataFrame:
         return self.model(ORDERS)

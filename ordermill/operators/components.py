@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import KeyProfile
 from ordermill.session import materialize
 
 
@@ -51,10 +52,10 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(links: DataFrame, merged_into: DataFrame) -> DataFrame:
     """The distinct links that remain between the merged nodes."""
-    moved = links
+    moved, profile = links, KeyProfile(links, "left", "right")
     for end in ("left", "right"):
         targets = merged_into.toDF(end, f"new_{end}")
-        moved = lookup(moved, targets, end, keys_like=links)
+        moved = lookup(moved, targets, end, profile=profile)
     ends = ("new_left", "new_right")
     return (
         moved.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.sizes import is_small, shuffle_partitions
-from ordermill.operators.skew import hot_key_hashes, stable_place
+from ordermill.operators.skew import KeyProfile, stable_place
 
 # Salts are hashed to tasks, and only many of them fall evenly.
 MIN_SALTS = 200
@@ -21,7 +21,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     condition: Column | None = None,
-    keys_like: DataFrame | None = None,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one row, or a bounded number of rows, per key.
 
@@ -30,7 +30,7 @@ def lookup(
     copied. Adaptive execution splits what skew remains.
 
     ``how`` is left, inner, left_semi or left_anti. ``condition`` narrows the match further.
-    ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper to sample.
+    ``profile`` is that of the table which ``rows`` come from, and saves sampling them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     others = {key: f"_other_{key}" for key in keys}
@@ -42,11 +42,10 @@ def lookup(
     if condition is not None:
         match.append(condition)
 
-    row_keys = (rows if keys_like is None else keys_like).select(*keys)
-    hot = [] if is_small(table) else hot_key_hashes(row_keys)
+    hot = [] if is_small(table) else (profile or KeyProfile(rows, keys)).hot_hashes(*keys)
     if hot:
         salts = max(shuffle_partitions(rows), MIN_SALTS)
-        key_types = row_keys.schema.toNullable()
+        key_types = rows.select(*keys).schema.toNullable()
         table_keys = [F.col(others[field.name]).cast(field.dataType) for field in key_types]
         salt = F.when(F.xxhash64(*keys).isin(hot), stable_place(rows) % salts).otherwise(0)
         last_salt = F.when(F.xxhash64(*table_keys).isin(hot), salts - 1).otherwise(0)

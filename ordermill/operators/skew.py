@@ -3,6 +3,9 @@
 What is found only changes how rows are spread over tasks, never a result.
 """
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +17,40 @@ SAMPLE_BYTES = 128 * 1024
 MIN_SAMPLE_FRACTION = 1e-4
 
 
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """The ``xxhash64`` of each key that would alone fill half of a shuffle partition.
+class KeyProfile:
+    """The hot values of several ``keys`` of a table. One job finds them all, when first needed.
 
-    Shares are taken from a sample. A hot key holds over a thousandth of the rows, so there are
-    fewer than ``MAX_HOT_KEYS``. Small frames have none and are not read.
+    A hot value would alone fill half of a shuffle partition, and holds over a thousandth of a
+    sample, so a key has fewer than ``MAX_HOT_KEYS``. Small tables have none and are not read.
     """
-    if is_small(keys, share=0.1):
-        return []
-    most = min(2 * shuffle_partitions(keys), MAX_HOT_KEYS)
-    fraction = max(SAMPLE_BYTES / max(estimated_bytes(keys), SAMPLE_BYTES), MIN_SAMPLE_FRACTION)
-    largest = (
-        keys.sample(fraction, seed=0)
-        .rollup(F.xxhash64(*keys.columns).alias("hash"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most + 1)
-    )
-    counts = dict(largest)
-    sampled = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count * most > sampled]
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
+        self._keys = [[key] if isinstance(key, str) else list(key) for key in keys]
+        self._rows = rows.select(*dict.fromkeys(name for key in self._keys for name in key))
+
+    def hot_hashes(self, *key: str) -> list[int]:
+        """The ``xxhash64`` of each hot value of one of the keys."""
+        return [value for place, value in self._hot if self._keys[place] == list(key)]
+
+    @cached_property
+    def _hot(self) -> list[tuple[int, int]]:
+        rows, keys = self._rows, len(self._keys)
+        if is_small(rows, share=0.1):
+            return []
+        most = keys * min(2 * shuffle_partitions(rows), MAX_HOT_KEYS)
+        fraction = min(keys * SAMPLE_BYTES / max(estimated_bytes(rows), 1), 1.0)
+        hashes = F.array(*[F.xxhash64(*key) for key in self._keys])
+        largest = (
+            rows.sample(max(fraction, MIN_SAMPLE_FRACTION), seed=0)
+            .select(F.posexplode(hashes).alias("place", "hash"))
+            .groupingSets([["place", "hash"], []], "place", "hash")
+            .count()
+            .orderBy(F.desc("count"))
+            .take(most + 1)
+        )
+        counts = {(place, value): count for place, value, count in largest}
+        sampled = counts.pop((None, None), 0)
+        return [found for found, count in counts.items() if count * most > sampled]
 
 
 def stable_place(rows: DataFrame) -> Column:
@@ -52,7 +69,7 @@ def split_hot(
 
     ``keys_like`` is a frame with the same keys as ``rows`` that is cheaper to sample.
     """
-    hot = hot_key_hashes((rows if keys_like is None else keys_like).select(key))
+    hot = KeyProfile(rows if keys_like is None else keys_like, key).hot_hashes(key)
     if not hot:
         return rows, None
     is_hot = F.xxhash64(key).isin(hot)

@@ -1,17 +1,19 @@
 """Marts that are kept up to date load by load, instead of being rebuilt.
 
-A load is the orders and lines that landed within a span of time. Each line is read once, by its
-load, and leaves a partial sum for its order. So lines may come long before or after their order.
+A load takes the days of landing that are new, or have received rows since they were taken. It
+leaves what each such day says of each order in two working tables. So lines may come long before or
+after their order, and rows may land with a time that is long past.
 """
 
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import month_of
+from ordermill.functions.times import month_of, timestamp
 from ordermill.models import marts
 from ordermill.models.build import MART_SOURCES
 from ordermill.models.catalog import ORDER_MART, REVENUE_MART, Mart
@@ -22,105 +24,98 @@ from ordermill.models.enrichment import (
     with_customer,
     with_line_summary,
 )
-from ordermill.models.staging import Staging
-from ordermill.operators.joins import lookup, union_all
-from ordermill.session import materialize
-from ordermill.sources import Load, Sources
-from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, ORDERS
-from ordermill.storage import Table, Warehouse
+from ordermill.models.staging import LINEITEMS, ORDERS, Staging
+from ordermill.operators.joins import union_all
+from ordermill.session import concurrently, materialize
+from ordermill.sources import Sources
+from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME
+from ordermill.storage import Table, Warehouse, by_key_range, by_value, pending_runs, run_sizes
+
+_BY_MONTH = "order_month"
 
 
 class IncrementalMart(ABC):
     """The rows of ``mart``, each with the number of the ``last_load`` that changed it."""
 
     mart: ClassVar[Mart]
-    cluster_by: ClassVar[str | None] = None
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
-        self.sources = sources
+        self.staging = Staging(sources)
         self.warehouse = warehouse
         self.name = f"marts.incremental_{self.mart.name}"
         self.table = warehouse.table(
-            self.name,
-            description=self.mart.description,
-            cluster_by=self.cluster_by,
-            partition_by="order_month",
+            self.name, description=self.mart.description, partition_by=by_value(_BY_MONTH)
+        )
+        self.orders, self.line_sums = (
+            warehouse.table(f"state.{self.mart.name}_{name}", partition_by=by_key_range("order_id"))
+            for name in ("orders", "line_sums")
         )
-        self.line_sums = warehouse.table(f"state.{self.mart.name}_line_sums", cluster_by="order_id")
 
     def load(self, *ends: datetime | None) -> DataFrame:
-        """Run one load per end, publish the mart and return it.
+        """The mart after an :meth:`update`."""
+        self.update(*ends)
+        return self.table.read()
+
+    def update(self, *ends: datetime | None) -> None:
+        """Run one load per end, and publish the mart.
 
-        A load takes what landed since the last one and before its end or, with ``None``, until
-        now. Loads that are done are skipped, and one that was stopped is completed.
+        A load takes all that no earlier one took and that landed before its end or, with ``None``,
+        at any time. Loads that are done are skipped, and one that was stopped is completed.
         """
-        self.sources.validate(MART_SOURCES)
+        self.staging.sources.validate(MART_SOURCES)
+        landed = {model.name: self.staging.with_load_day(model) for model in (ORDERS, LINEITEMS)}
+        counts = [partial(run_sizes, rows, LOAD_DATE) for rows in landed.values()]
+        sizes = dict(zip(landed, concurrently(self.warehouse.spark, *counts)))
+        last_day = max((day for each in sizes.values() for day in each), default="0001-01-01")
         for end in ends:
-            self._load_until(end or self._just_after_newest_row())
+            self._load_until(
+                end or datetime.fromisoformat(last_day) + timedelta(days=1), landed, sizes
+            )
         self.warehouse.publish_table(self.name, self.table)
-        return self.table.read()
-
-    @abstractmethod
-    def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
-        """The mart's rows for ``orders``, given one row of ``line_sums`` per order."""
 
     @abstractmethod
-    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
-        """Replace the stored rows that depend on the ``touched`` orders of ``load``."""
-
-    def _load_until(self, end: datetime) -> None:
-        start, lines_start = _loaded_until(self.table), _loaded_until(self.line_sums)
-        if start and end <= start:
+    def _update(self, facts: DataFrame, progress: dict) -> None:
+        """Replace the stored rows that depend on the touched orders, given their ``facts``."""
+
+    def _load_until(
+        self, end: datetime, landed: dict[str, DataFrame], sizes: dict[str, dict]
+    ) -> None:
+        done = self.table.progress
+        end = max(end, datetime.fromisoformat(done.get("until", end.isoformat())))
+        progress, brought = {"until": end.isoformat()}, {}
+        for name, rows in landed.items():
+            pending = pending_runs(self.table, name, _sizes_until(sizes[name], end))
+            is_pending = pending.include(LOAD_DATE) if pending else F.lit(False)
+            brought[name] = rows.where(is_pending & (F.col(LOAD_TIME) < timestamp(end)))
+            progress |= pending.progress if pending else {}
+        if progress.items() <= done.items():
             return
-        end = max(end, lines_start or end)
-        progress = {"load": self.table.progress.get("load", 0) + 1, "until": end.isoformat()}
-        new_sums = line_summary(Staging(Load(self.sources, lines_start, end)).lineitems)
-        self.line_sums.append(new_sums.withColumn("load", F.lit(progress["load"])), progress)
-
-        load = Load(self.sources, start, end)
-        if self.table.exists:
-            self._update(load, self._touched_orders(load, progress), progress)
-        else:
-            rows = self._rows(Staging(load).orders, self.line_sums.read(), progress)
-            self.table.overwrite(rows, progress)
-
-    def _rows(self, orders: DataFrame, line_sums: DataFrame, progress: dict) -> DataFrame:
-        """What :meth:`_build` gives, marked with the load and gathered into files by month."""
-        described = {"comment": "The number of the last load that changed the row."}
-        last_load = F.lit(progress["load"]).alias("last_load", metadata=described)
-        rows = self._build(orders, line_sums).select("*", last_load)
-        return rows.hint("rebalance", "order_month")
-
-    def _sums_of(self, order_ids: DataFrame) -> DataFrame:
-        return merge_line_summaries(self.line_sums.matching(order_ids))
-
-    def _touched_orders(self, load: Load, progress: dict) -> DataFrame:
-        """The numbers of the orders of which ``load`` brings the row or a line."""
-        new_sums = self.line_sums.read().where(F.col("load") == progress["load"])
-        brought = union_all([Staging(load).orders, new_sums])
-        return materialize(brought.select("order_id").distinct())
-
-    def _just_after_newest_row(self) -> datetime:
-        landed = [self.sources.read_with_load_time(source) for source in (ORDERS, LINEITEMS)]
-        [newest] = union_all(landed).agg(F.max(LOAD_TIME)).first()
-        return (newest or datetime.min) + timedelta(microseconds=1)
+
+        load = progress["load"] = done.get("load", 0) + 1
+        headers = order_headers(brought[ORDERS.name], LOAD_DATE)
+        orders = headers.groupBy(*headers.columns).agg(F.count("*").alias("copies"))
+        sums = line_summary(brought[LINEITEMS.name], LOAD_DATE)
+        changes = concurrently(
+            self.warehouse.spark,
+            partial(_take_in, self.orders, orders, headers.columns, load),
+            partial(_take_in, self.line_sums, sums, ["order_id", LOAD_DATE], load),
+        )
+        touched = materialize(union_all(changes).distinct())
+        line_sums = merge_line_summaries(self.line_sums.matching(touched))
+        facts = with_line_summary(_each_copy(self.orders.matching(touched)), line_sums)
+        self._update(materialize(facts.withColumn(_BY_MONTH, month_of("order_date"))), progress)
 
 
 class IncrementalOrders(IncrementalMart):
     """The order mart. A load upserts the orders of which it brings the row or a line."""
 
     mart = ORDER_MART
-    cluster_by = "order_id"
-
-    def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
-        facts = with_line_summary(orders, line_sums)
-        return marts.order_mart(with_customer(facts, Staging(self.sources), keys_like=orders))
 
-    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
-        stored_and_new = union_all([self.table.matching(touched), Staging(load).orders])
-        orders = materialize(order_headers(stored_and_new))
-        rows = self._rows(orders, self._sums_of(touched), progress)
-        self.table.replace_keys(touched, rows, progress)
+    def _update(self, facts: DataFrame, progress: dict) -> None:
+        rows = marts.order_mart(with_customer(facts, self.staging)).select(
+            "*", _last_load(progress)
+        )
+        self.table.replace_keys(facts.select("order_id", _BY_MONTH).distinct(), rows, progress)
 
 
 class IncrementalRevenue(IncrementalMart):
@@ -128,28 +123,52 @@ class IncrementalRevenue(IncrementalMart):
 
     mart = REVENUE_MART
 
-    def _build(self, orders: DataFrame, line_sums: DataFrame) -> DataFrame:
-        return marts.revenue_mart(with_line_summary(orders, line_sums), Staging(self.sources))
-
-    def _update(self, load: Load, touched: DataFrame, progress: dict) -> None:
-        arrived = order_headers(Staging(Load(self.sources, None, load.end)).orders)
-        affected = lookup(arrived, touched, "order_id", "left_semi").select(month_of("order_date"))
-        months = [month for (month,) in affected.distinct().collect()]
-        orders = materialize(arrived.where(_in_months("order_date", months)))
-        rows = self._rows(orders, self._sums_of(orders.select("order_id").distinct()), progress)
-        self.table.replace_where(_in_months("order_month", months), rows, progress)
+    def _update(self, facts: DataFrame, progress: dict) -> None:
+        by_month = self.warehouse.table(
+            f"state.{self.mart.name}_facts", partition_by=by_value(_BY_MONTH)
+        )
+        by_month.replace_keys(facts.select("order_id", _BY_MONTH).distinct(), facts, progress)
+        months = self.table.partitions_of(facts)
+        rows = marts.revenue_mart(by_month.read(partitions=months).drop(_BY_MONTH), self.staging)
+        self.table.replace(months, rows.select("*", _last_load(progress)), progress)
 
 
-def _loaded_until(table: Table) -> datetime | None:
-    until = table.progress.get("until")
-    return datetime.fromisoformat(until) if until else None
+def _sizes_until(sizes: dict[str, str], end: datetime) -> dict[str, str]:
+    """The days up to ``end``. Its own is taken only in part, and so stays pending."""
+    last = end.date().isoformat()
+    return {
+        day: size if day < last else f"{size} until {end}"
+        for day, size in sizes.items()
+        if day <= last
+    }
 
 
-def _in_months(day: str, months: list) -> Column:
-    """Whether ``day`` lies in one of ``months``, where ``None`` stands for no date.
+def _take_in(table: Table, daily: DataFrame, key: list[str], load: int) -> DataFrame:
+    """Store the rows, one per ``key``, that ``table`` lacks, and return their orders.
 
-    The lower limit is redundant, but lets Parquet skip the older files.
+    Those that an earlier attempt at the same ``load`` has stored are returned too.
     """
-    dated = [month for month in months if month is not None]
-    is_listed = (F.col(day) >= min(dated, default=None)) & month_of(day).isin(dated)
-    return (is_listed | F.col(day).isNull()) if None in months else is_listed
+    if not table.exists:
+        table.overwrite(daily.withColumn("load", F.lit(load)))
+        return table.read().select("order_id")
+    daily = materialize(daily)
+    changed = materialize(table.without_stored(daily, *daily.columns))
+    if not changed.isEmpty():
+        table.upsert(changed.withColumn("load", F.lit(load)), key)
+    return table.near(daily).where(F.col("load") == load).select("order_id")
+
+
+def _each_copy(orders: DataFrame, at_once: int = 10_000) -> DataFrame:
+    """A row for each of an order's ``copies``, in two steps so that no array grows with them."""
+    copies, first = F.col("copies"), F.col("first_copy")
+    blocks = orders.withColumn(
+        "first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(at_once)))
+    )
+    return blocks.withColumn(
+        "copy", F.explode(F.sequence(first, F.least(first + at_once - 1, copies)))
+    )
+
+
+def _last_load(progress: dict) -> Column:
+    described = {"comment": "The number of the last load that changed the row."}
+    return F.lit(progress["load"]).alias("last_load", metadata=described)

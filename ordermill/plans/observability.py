@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import as_column
-from ordermill.functions.times import hours_between
 from ordermill.operators.joins import union_all
-from ordermill.plans.refresh import MART_BUILDS, SOURCE_FRESHNESS, SOURCE_SCHEMAS
+from ordermill.plans.refresh import MART_BUILDS, SOURCE_SCHEMAS
 from ordermill.plans.runs import stored_steps
 from ordermill.quality import monitors
 from ordermill.quality.alerts import CheckHistory
+from ordermill.quality.gate import SOURCE_CHECKS
 from ordermill.session import concurrently
 from ordermill.sources import Sources
 from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME, ORDER_EXTRACTS
@@ -45,7 +45,7 @@ def health_report(sources: Sources, warehouse: Warehouse) -> DataFrame:
             *([_build_times(builds.read())] if builds.exists else []),
             _check_history(checks.results.read()),
             _schema_changes(warehouse.table(SOURCE_SCHEMAS).read()),
-            _freshness(warehouse.table(SOURCE_FRESHNESS).read()),
+            _freshness(warehouse.table(SOURCE_CHECKS).read()),
             _unusual_loads(monitors.volume_anomalies(sources)),
             _short_extracts(monitors.delivery_volume(extracts, "extracted_at")),
             _rising_nulls(monitors.null_rate_trend(null_counts)),
@@ -120,11 +120,11 @@ def _schema_changes(statuses: DataFrame) -> DataFrame:
 def _freshness(statuses: DataFrame) -> DataFrame:
     return _section(
         "freshness",
-        statuses,
+        statuses.where(F.col("check_type") == "freshness"),
         subject="source",
         item=F.lit("hours_since_last_load"),
-        observed_at="checked_at",
-        value=hours_between("newest_loaded_at", "checked_at"),
+        observed_at="run_at",
+        value="observed",
         status="status",
     )
 

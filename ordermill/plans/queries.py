@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ordermill.defaults import LOAD_ENDS, RUN_AT
 from ordermill.errors import StaleSourceError
+from ordermill.plans.certification import delivery_summary, run_certified_release
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.plans.observability import health_report
-from ordermill.plans.refresh import SOURCE_FRESHNESS, SUMMARY_SCHEMA, DailyRefresh
+from ordermill.plans.refresh import SOURCE_SCHEMAS, SUMMARY_SCHEMA, DailyRefresh
 from ordermill.plans.release import run_release
 from ordermill.plans.runs import stored_steps
 from ordermill.session import small_frame
@@ -28,7 +29,7 @@ def daily_refresh(
 
     If a source has gone stale, nothing is built and the list is empty.
     """
-    refresh = DailyRefresh(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir), run_at)
+    refresh = DailyRefresh(Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir), run_at)
     try:
         refresh.run().raise_on_failure()
     except StaleSourceError:
@@ -41,11 +42,20 @@ def gated_release_build(
 ) -> DataFrame:
     """Build a release that stops at the first failed gate, and list how each step ended."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    report = run_release(Sources(spark, data_dir), warehouse, run_at)
+    report = run_release(Sources.at(spark, data_dir), warehouse, run_at)
     steps = stored_steps(warehouse).where(F.col("run_id") == report.run_id)
     return steps.select("step_no", "step", "status", "failed_checks", "error")
 
 
+def certified_delivery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Quarantine bad rows with their dependants, publish marts from the rest, and size them all."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    run_certified_release(Sources.at(spark, data_dir), warehouse, run_at).raise_on_failure()
+    return delivery_summary(warehouse)
+
+
 def incremental_mart_orders(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +63,7 @@ def incremental_mart_orders(
     load_ends: Sequence[datetime | None] = LOAD_ENDS,
 ) -> DataFrame:
     """The order mart, kept up to date by upserting the orders that each load touches."""
-    mart = IncrementalOrders(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir))
+    mart = IncrementalOrders(Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir))
     return mart.load(*load_ends)
 
 
@@ -64,18 +74,18 @@ def incremental_revenue_by_month(
     load_ends: Sequence[datetime | None] = LOAD_ENDS,
 ) -> DataFrame:
     """The finance mart, kept up to date by replacing the months that each load affects."""
-    mart = IncrementalRevenue(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir))
+    mart = IncrementalRevenue(Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir))
     return mart.load(*load_ends)
 
 
 def observability_report(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Run times, check history, schema changes, freshness and anomalies in one table.
 
     A warehouse that has never had a daily refresh gets one first.
     """
-    sources, warehouse = Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    if not warehouse.table(SOURCE_FRESHNESS).exists:
-        DailyRefresh(sources, warehouse, RUN_AT).run()
+    sources, warehouse = Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    if not warehouse.table(SOURCE_SCHEMAS).exists:
+        DailyRefresh(sources, warehouse, run_at).run()
     return health_report(sources, warehouse)

@@ -14,9 +14,10 @@ from ordermill.models.selection import MODELS, read_models
 from ordermill.models.staging import STAGING_MODELS, Staging, publish_staging
 from ordermill.operators.joins import union_all
 from ordermill.plans.runs import RunReport, run_plan
-from ordermill.quality import monitors
+from ordermill.quality import gate, monitors
 from ordermill.quality.alerts import CheckHistory
 from ordermill.quality.checks import failed_checks
+from ordermill.quality.incidents import EXTRACT_MONITORS, track_incidents
 from ordermill.quality.suite import checks_of
 from ordermill.session import concurrently, small_frame
 from ordermill.sources import Sources
@@ -24,7 +25,6 @@ from ordermill.sources.schemas import ORDER_EXTRACTS
 from ordermill.storage import Warehouse
 
 SOURCE_SCHEMAS = "monitoring.source_schemas"
-SOURCE_FRESHNESS = "monitoring.source_freshness"
 MART_BUILDS = "monitoring.mart_builds"
 _BUILD_SCHEMA = "run_at timestamp_ntz, model string, seconds double"
 SUMMARY_SCHEMA = "model string, row_count bigint, checks int, failed_checks int"
@@ -33,14 +33,19 @@ SUMMARY_SCHEMA = "model string, row_count bigint, checks int, failed_checks int"
 class DailyRefresh:
     """The run of ``run_at``.
 
-    Broken or stale sources stop it before anything is built. Failing checks raise alerts but
-    withdraw nothing. Every step can be repeated, so a stopped run is simply started again.
+    Broken or stale sources stop it before anything is built. A short load or an unlisted code
+    raises an alert before the build, and stops it only if the run is ``strict``. Failing checks of
+    the models raise alerts but withdraw nothing. Every step can be repeated, so a stopped run is
+    simply started again.
     """
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, run_at: datetime):
+    def __init__(
+        self, sources: Sources, warehouse: Warehouse, run_at: datetime, strict: bool = False
+    ):
         self.sources = sources
         self.warehouse = warehouse
         self.run_at = run_at
+        self.strict = strict
         self._staging = Staging(sources)
         self._checks = CheckHistory(warehouse)
 
@@ -48,14 +53,17 @@ class DailyRefresh:
         """Do the refresh and return its report, which is also stored."""
         source_checks = {"source_contract": self._check_schemas}
         if self.sources.has_load_times:
-            source_checks["source_freshness"] = self._check_freshness
+            source_checks["source_checks"] = self._check_sources
+        builds = {
+            "staging": partial(publish_staging, self.sources, self.warehouse),
+            "marts": self._build_marts,
+            "snapshot": partial(update_history, self.sources, self.warehouse, self.run_at),
+        }
+        if self.sources.has_extracts:
+            builds["monitors"] = self._watch_extracts
         stages = [
             source_checks,
-            {
-                "staging": partial(publish_staging, self.sources, self.warehouse),
-                "marts": self._build_marts,
-                "snapshot": partial(update_history, self.sources, self.warehouse, self.run_at),
-            },
+            builds,
             {"checks": self._run_checks},
             {"alerts": self._raise_alerts},
         ]
@@ -83,12 +91,18 @@ class DailyRefresh:
 
     def _check_schemas(self) -> None:
         found = monitors.schema_statuses(self.sources).withColumn("run_at", timestamp(self.run_at))
-        self._record(SOURCE_SCHEMAS, "run_at", found.coalesce(1))
+        of_this_run = F.col("run_at") == timestamp(self.run_at)
+        self.warehouse.table(SOURCE_SCHEMAS).replace_where(of_this_run, found.coalesce(1))
         self.sources.validate()
 
-    def _check_freshness(self) -> None:
-        found = monitors.freshness(self.sources, [self.run_at])
-        monitors.raise_on_stale(self._record(SOURCE_FRESHNESS, "checked_at", found))
+    def _check_sources(self) -> None:
+        results = gate.check_sources(self.sources, self.warehouse, [self.run_at])
+        monitors.raise_on_stale(results.where(F.col("check_type") == "freshness"))
+        if self.strict:
+            gate.raise_on_errors(results)
+
+    def _watch_extracts(self) -> None:
+        track_incidents(self.sources, self.warehouse, EXTRACT_MONITORS)
 
     def _build_marts(self) -> None:
         build = MartBuild(self._staging, self.warehouse, as_of=self.run_at.date())
@@ -104,12 +118,13 @@ class DailyRefresh:
 
     def _raise_alerts(self) -> None:
         self._checks.raise_alerts()
-
-    def _record(self, name: str, time: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of those of an earlier attempt, and return them as stored."""
-        table, of_this_run = self.warehouse.table(name), F.col(time) == timestamp(self.run_at)
-        table.replace_where(of_this_run, rows)
-        return table.read().where(of_this_run)
+        late = OrderHistory(self.warehouse).quarantine
+        if late.exists:
+            about = {"model": ORDER_EXTRACTS.table, "check_type": "late_rows", "severity": "error"}
+            runs = late.read().groupBy("run_at").agg(F.count("*").alias("failures"))
+            self._checks.outbox.add(
+                runs.withColumns({name: F.lit(text) for name, text in about.items()})
+            )
 
 
 def update_history(sources: Sources, warehouse: Warehouse, run_at: datetime) -> None:

@@ -10,23 +10,43 @@ from ordermill.models.catalog import MARTS
 from ordermill.models.selection import read_models, select_models
 from ordermill.models.staging import STAGING_MODELS, Staging, publish_staging
 from ordermill.plans.refresh import update_history
-from ordermill.plans.runs import RunReport, run_plan
+from ordermill.plans.runs import RunReport, Step, run_plan
 from ordermill.quality.alerts import CheckHistory
 from ordermill.quality.checks import Check, Models, failed_checks, models_read_by
+from ordermill.quality.gate import check_sources, raise_on_errors
 from ordermill.quality.suite import MART_CHECKS, STAGING_CHECKS, checks_of
 from ordermill.sources import Sources
 from ordermill.storage import Warehouse
 
 
-def run_release(sources: Sources, warehouse: Warehouse, run_at: datetime) -> RunReport:
+def run_release(
+    sources: Sources, warehouse: Warehouse, run_at: datetime, strict: bool = False
+) -> RunReport:
     """Build layer by layer, and stop at the first layer whose checks fail.
 
     The new marts replace the published ones only once they have passed, so bad data reaches
-    neither analysts nor the order history.
+    neither analysts nor the order history. A stale or short load raises an alert at the first step,
+    and stops the release there if it is ``strict``.
     """
+    snapshot = {"snapshot": partial(update_history, sources, warehouse, run_at)}
+    stages = [*gated_stages(sources, warehouse, run_at, strict), snapshot]
+    return run_plan(warehouse, "release", run_at, stages)
+
+
+def gated_stages(
+    sources: Sources, warehouse: Warehouse, run_at: datetime, strict: bool = False
+) -> list[dict[str, Step]]:
+    """The steps of a release up to the publication of its marts."""
     staging = Staging(sources)
     build = MartBuild(staging, warehouse, as_of=run_at.date())
 
+    def validate_sources() -> None:
+        sources.validate()
+        if sources.has_load_times:
+            results = check_sources(sources, warehouse, [run_at])
+            if strict:
+                raise_on_errors(results)
+
     def gate(checks: Sequence[Check], models: Models) -> int:
         if failed := failed_checks(CheckHistory(warehouse).run(checks, models, run_at)):
             raise FailedChecksError(failed)
@@ -37,15 +57,13 @@ def run_release(sources: Sources, warehouse: Warehouse, run_at: datetime) -> Run
         build.publish()
         return failures
 
-    stages = [
-        {"source_contract": sources.validate},
+    return [
+        {"source_contract": validate_sources},
         {"staging": partial(publish_staging, sources, warehouse)},
         {"staging_checks": lambda: gate(STAGING_CHECKS, staging.models())},
         {"marts": build.write},
         {"mart_checks": check_and_publish_marts},
-        {"snapshot": partial(update_history, sources, warehouse, run_at)},
     ]
-    return run_plan(warehouse, "release", run_at, stages)
 
 
 def rebuild_models(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.models.enrichment import is_late, line_summary
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import in_key_range, lookup
+from ordermill.operators.skew import KeyProfile
 from ordermill.session import concurrently, materialize
 
 FACTORS = ("supplier_id", "ship_mode", "order_priority", "calendar_month")
@@ -31,17 +32,19 @@ def late_delivery_risks(staging: Staging, start: date, end: date) -> DataFrame:
     past = staging.orders.where(day < start)
     scored = staging.orders.where((day >= start) & (day < end))
     received = staging.lineitems.where((F.col("receipt_date") < start) & is_late().isNotNull())
+    of_lines = KeyProfile(staging.lineitems, "order_id", *FACTORS[:2])
+    of_orders = KeyProfile(_known_of(scored), *FACTORS[2:])
     (overall, effects), overlap, candidates = concurrently(
         received.sparkSession,
-        lambda: _learn_effects(_with_order(received, past)),
+        lambda: _learn_effects(_with_order(received, past, of_lines)),
         lambda: _learn_overlap(line_summary(received).join(_known_of(past), "order_id")),
         lambda: in_key_range(staging.lineitems, scored, "order_id"),
     )
 
-    lines, log_odds = _with_order(candidates, scored), F.lit(overall)
+    lines, log_odds = _with_order(candidates, scored, of_lines), F.lit(overall)
     for factor, effect in effects.items():
-        origin = candidates if factor in candidates.columns else _known_of(scored)
-        lines = lookup(lines, effect, factor, keys_like=origin)
+        origin = of_lines if factor in candidates.columns else of_orders
+        lines = lookup(lines, effect, factor, profile=origin)
         log_odds += F.zeroifnull(f"{factor}_effect")
     # Summed as decimals, the hazards give the same total in any order. No promise, no lateness.
     hazard = F.when(F.col("commit_date").isNotNull(), F.log1p(F.exp(log_odds))).otherwise(0)
@@ -58,8 +61,8 @@ def _known_of(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_priority", month).dropDuplicates(["order_id"])
 
 
-def _with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(lines, _known_of(orders), "order_id", "inner")
+def _with_order(lines: DataFrame, orders: DataFrame, profile: KeyProfile) -> DataFrame:
+    return lookup(lines, _known_of(orders), "order_id", "inner", profile=profile)
 
 
 def _learn_effects(lines: DataFrame) -> tuple[float, dict[str, DataFrame]]:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.functions.labels import first_label
 from ordermill.functions.times import interval, timestamp
@@ -12,18 +13,33 @@ from ordermill.quality.checks import CHECK_KEY, Check, Models, run_checks
 from ordermill.quality.suite import EXTRACT_CHECKS
 from ordermill.sources import Sources
 from ordermill.sources.schemas import CUSTOMERS, ORDER_EXTRACTS
-from ordermill.storage import Warehouse, pending_runs
+from ordermill.storage import Warehouse, pending_runs, run_sizes
 
 RESULT_KEY = ("run_at", *CHECK_KEY)
 LOOKBACK = timedelta(hours=24)
+_ALERT = """run_at timestamp_ntz, model string, column_name string, check_type string,
+    severity string, failures bigint, previous_failures bigint, failing_since timestamp_ntz,
+    observed bigint"""
+
+
+class Outbox:
+    """The alerts that a notifier should send: of failed checks, source checks and incidents."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table("monitoring.alerts")
+
+    def add(self, alerts: DataFrame) -> None:
+        """Store those of ``alerts`` that are not there yet. Columns that they lack stay null."""
+        whole = alerts.to(StructType.fromDDL(_ALERT))
+        self.table.append(self.table.without_stored(whole, *RESULT_KEY, "severity"))
 
 
 class CheckHistory:
-    """Every check's result at every run, and the outbox from which a notifier sends alerts."""
+    """Every check's result at every run."""
 
     def __init__(self, warehouse: Warehouse):
         self.results = warehouse.table("monitoring.check_results")
-        self.outbox = warehouse.table("monitoring.alerts")
+        self.outbox = Outbox(warehouse)
 
     def run(self, checks: Sequence[Check], models: Models, run_at: datetime) -> DataFrame:
         """Run all checks of some models, and store the results in place of an earlier attempt's."""
@@ -37,19 +53,22 @@ class CheckHistory:
         return self.results.read().where(F.col("run_at") == timestamp(run_at)).drop("run_at")
 
     def check_extracts(self, sources: Sources) -> None:
-        """Check each run of the daily extracts that is not on record yet, all in one job."""
+        """Check each run of the daily extracts that is new or has grown, all in one job."""
         extracts = sources.read(ORDER_EXTRACTS).withColumnRenamed("extracted_at", "run_at")
-        if pending := pending_runs(self.results, extracts, "run_at"):
-            tables = {ORDER_EXTRACTS.table: pending.rows, CUSTOMERS.table: sources.read(CUSTOMERS)}
-            self.results.append(run_checks(EXTRACT_CHECKS, tables, ["run_at"]), pending.progress)
+        if pending := pending_runs(self.results, "extracts", run_sizes(extracts, "run_at")):
+            is_pending = pending.include("run_at")
+            tables = {
+                ORDER_EXTRACTS.table: extracts.where(is_pending),
+                CUSTOMERS.table: sources.read(CUSTOMERS),
+            }
+            is_replaced = is_pending & (F.col("model") == ORDER_EXTRACTS.table)
+            results = run_checks(EXTRACT_CHECKS, tables, ["run_at"])
+            self.results.replace_where(is_replaced, results, pending.progress)
 
     def raise_alerts(self, lookback: timedelta = LOOKBACK) -> DataFrame:
         """Put the recent failures in the outbox, unless they are there already, and return them."""
         digest = alert_digest(self.results.read(), lookback)
-        if self.outbox.exists:
-            self.outbox.append(digest.join(self.outbox.read(), list(RESULT_KEY), "left_anti"))
-        else:
-            self.outbox.append(digest)
+        self.outbox.add(digest.withColumn("severity", F.lit("error")))
         return digest
 
 

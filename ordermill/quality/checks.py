@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -132,13 +132,16 @@ class Relationship(KeyCheck):
         return (self.model, self.parent)
 
     def offending_keys(self, models: Models, by: Sequence[str] = ()) -> DataFrame:
-        parents = models[self.parent].select(F.col(self.parent_column).alias("_parent")).distinct()
+        # Counted as the parent's own unique check counts them, so that Spark shares the shuffle.
+        parents = _key_counts(
+            models[self.parent], [self.parent_column], ()
+        ).toDF("_parent", "_rows")
         # Spark may move an anti join below the count, where it would shuffle every child row.
         return (
             _key_counts(models[self.model], [self.column], by)
             .join(parents, F.col(self.column) == F.col("_parent"), "left")
-            .where(F.col("_parent").isNull())
-            .drop("_parent")
+            .where(F.col("_rows").isNull())
+            .drop("_parent", "_rows")
         )
 
     def failures_per_key(self) -> Column:
@@ -191,7 +194,8 @@ def raise_on_failure(results: DataFrame) -> None:
 
 
 def _key_counts(rows: DataFrame, key: list[str], by: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=key).groupBy(*by, *key).agg(F.count("*").alias("row_count"))
+    is_whole = reduce(and_, [F.col(name).isNotNull() for name in key])
+    return rows.where(is_whole).groupBy(*by, *key).agg(F.count("*").alias("row_count"))
 
 
 def _no_failures(checks: Sequence[Check], models: Models, by: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from ordermill.session import small_frame
 from ordermill.sources import Sources
 from ordermill.sources.contract import compare_schemas
 from ordermill.sources.schemas import LINEITEMS, LOAD_TIME, LOADED_SOURCES, ORDERS, Source
-from ordermill.storage import Warehouse, pending_runs
+from ordermill.storage import Warehouse, pending_runs, run_sizes
 
 # The age of a source's newest row beyond which it raises a warning, and an error.
 WARN_AFTER = timedelta(days=7)
@@ -30,8 +30,8 @@ def schema_statuses(sources: Sources) -> DataFrame:
     """Every declared or delivered column of the staged sources: ok, missing, retyped or added."""
     statuses = [
         (source.name, column, status)
-        for source, schema in sources.schemas().items()
-        for column, status in compare_schemas(source.schema, schema).items()
+        for source, delivered in sources.schemas().items()
+        for column, status in compare_schemas(source.schema, delivered).items()
     ]
     return small_frame(sources.spark, statuses, "source string, column_name string, status string")
 
@@ -51,17 +51,22 @@ def freshness(
         )
         for source in sources.schemas(watched)
     ]
-    limits = {
-        "error": newest.isNull() | (newest < checked_at - interval(ERROR_AFTER)),
-        "warn": newest < checked_at - interval(WARN_AFTER),
-    }
     return (
         union_all(per_source)
         .withColumn("checked_at", F.explode(F.array(*map(timestamp, check_times))))
-        .select("source", checked_at, newest, first_label(limits, "pass").alias("status"))
+        .select("source", checked_at, newest, freshness_status(newest, checked_at).alias("status"))
     )
 
 
+def freshness_status(newest: Column, checked_at: Column) -> Column:
+    """Pass, warn or error, for a source whose ``newest`` row is null if it has none."""
+    limits = {
+        "error": newest.isNull() | (newest < checked_at - interval(ERROR_AFTER)),
+        "warn": newest < checked_at - interval(WARN_AFTER),
+    }
+    return first_label(limits, "pass")
+
+
 def raise_on_stale(statuses: DataFrame) -> None:
     """Raise an error that names the sources whose :func:`freshness` is an error, if any."""
     errors = statuses.where(F.col("status") == "error").collect()
@@ -112,11 +117,13 @@ def volume_anomalies(
 
 
 def record_null_counts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
-    """Measure the runs of ``extracts`` that are not on record yet, and return all measurements."""
+    """Measure the runs of ``extracts`` that are new or have grown, and return all measurements."""
     history = warehouse.table("monitoring.null_counts")
     runs = extracts.drop("o_orderkey").withColumnRenamed("extracted_at", "run_at")
-    if pending := pending_runs(history, runs, "run_at"):
-        history.append(null_counts(pending.rows, ["run_at"]), pending.progress)
+    if pending := pending_runs(history, "extracts", run_sizes(runs, "run_at")):
+        is_pending = pending.include("run_at")
+        measured = null_counts(runs.where(is_pending), ["run_at"])
+        history.replace_where(is_pending, measured, pending.progress)
     return history.read()
 
 

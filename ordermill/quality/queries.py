@@ -5,22 +5,23 @@ instead if anything fails, so that a scheduler stops. Those that keep a history
 ``warehouse_dir``, or in a scratch warehouse without one.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from datetime import datetime
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.defaults import FRESHNESS_CHECK_TIMES, REPORT_DATE, RUN_AT
+from ordermill.defaults import FRESHNESS_CHECK_TIMES, REPORT_DATE, RUN_AT, SOURCE_CHECK_TIMES
 from ordermill.models.build import build_missing_marts
 from ordermill.models.catalog import MARTS
 from ordermill.models.selection import LAYERS, read_models, select_models
 from ordermill.models.staging import Staging
 from ordermill.operators.joins import union_all
-from ordermill.quality import findings, monitors, suite
+from ordermill.quality import findings, gate, monitors, suite
 from ordermill.quality.alerts import CheckHistory, check_trend
 from ordermill.quality.checks import Models, models_read_by, raise_on_failure, run_checks
+from ordermill.quality.incidents import track_incidents
 from ordermill.session import concurrently
 from ordermill.sources import SecondSource, Sources
 from ordermill.sources.contract import BREACHES, raise_on
@@ -35,11 +36,15 @@ def dq_staging_checks(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def dq_mart_checks(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    strict: bool = False,
+    as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """The result of each declared check on the stored marts. Missing marts are built first."""
     staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
-    results = run_checks(suite.MART_CHECKS, _models(staging, warehouse, MARTS))
+    results = run_checks(suite.MART_CHECKS, _models(staging, warehouse, MARTS, as_of))
     return _passed(results) if strict else results
 
 
@@ -54,7 +59,7 @@ def dq_suite(
     """Run the declared checks of the selected layers or models, and add them to the history."""
     staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     checks = suite.checks_of(select_models(select))
-    models = _models(staging, warehouse, models_read_by(checks))
+    models = _models(staging, warehouse, models_read_by(checks), run_at.date())
     results = CheckHistory(warehouse).run(checks, models, run_at)
     return _passed(results) if strict else results
 
@@ -107,7 +112,8 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_source_contract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """All missing, retyped and added columns in the deliveries of both source systems."""
-    deliveries = {"raw": Sources(spark, data_dir), "shared": SecondSource(spark, data_dir)}
+    location = Sources.at(spark, data_dir).location
+    deliveries = {"raw": Sources(spark, location), "shared": SecondSource(spark, location)}
     statuses = union_all(
         [
             monitors.schema_statuses(sources).select(F.lit(delivery).alias("delivery"), "*")
@@ -128,27 +134,52 @@ def source_freshness(
     strict: bool = False,
 ) -> DataFrame:
     """Whether each source has received rows recently enough at each of ``check_times``."""
-    statuses = monitors.freshness(Sources(spark, data_dir), check_times, time_column)
+    statuses = monitors.freshness(Sources.at(spark, data_dir), check_times, time_column)
     if strict:
         monitors.raise_on_stale(statuses)
     return statuses
 
 
+def source_validation_gate(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    check_times: Sequence[datetime] = SOURCE_CHECK_TIMES,
+    min_rows: Mapping[str, int] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Whether a build may start: no source is stale, empty, cut short or holds unlisted codes."""
+    sources, warehouse = Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+    results = gate.check_sources(sources, warehouse, check_times, min_rows)
+    if strict:
+        gate.raise_on_errors(results)
+    return results.where(F.col("check_type") != gate.AMOUNT_RANGE)
+
+
+def monitor_incident_alerts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Each run of days with a stale source, a bad extract or a rising null rate, alerted once."""
+    return track_incidents(Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir))
+
+
 def dq_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether the order extract was whole, cut short or empty."""
-    return monitors.delivery_volume(Sources(spark, data_dir).read(ORDER_EXTRACTS), "extracted_at")
+    return monitors.delivery_volume(
+        Sources.at(spark, data_dir).read(ORDER_EXTRACTS), "extracted_at"
+    )
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, whether far fewer or far more orders and lines landed than usual."""
-    return monitors.volume_anomalies(Sources(spark, data_dir))
+    return monitors.volume_anomalies(Sources.at(spark, data_dir))
 
 
 def dq_null_rate_trend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The null rates of the extracts from run to run, with a flag on a slow rise."""
-    extracts = Sources(spark, data_dir).read(ORDER_EXTRACTS)
+    extracts = Sources.at(spark, data_dir).read(ORDER_EXTRACTS)
     measurements = monitors.record_null_counts(Warehouse.at(spark, warehouse_dir), extracts)
     return monitors.null_rate_trend(measurements)
 
@@ -156,7 +187,7 @@ def dq_null_rate_trend(
 def dq_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the new extracts, and show for each check and run whether it got better or worse."""
     history = CheckHistory(Warehouse.at(spark, warehouse_dir))
-    history.check_extracts(Sources(spark, data_dir))
+    history.check_extracts(Sources.at(spark, data_dir))
     return check_trend(history.results.read())
 
 
@@ -165,7 +196,7 @@ def check_alert_digest(
 ) -> DataFrame:
     """Check the new extracts, and alert on the last day's failures with how long each lasted."""
     history = CheckHistory(Warehouse.at(spark, warehouse_dir))
-    history.check_extracts(Sources(spark, data_dir))
+    history.check_extracts(Sources.at(spark, data_dir))
     return history.raise_alerts().where(F.col("model") == ORDER_EXTRACTS.table).drop("model")
 
 
@@ -174,16 +205,15 @@ def _passed(results: DataFrame) -> DataFrame:
     return results
 
 
-def _models(staging: Staging, warehouse: Warehouse, names: Collection[str]) -> Models:
+def _models(staging: Staging, warehouse: Warehouse, names: Collection[str], as_of: date) -> Models:
     """The named models. If marts are among them, those not stored yet are built first."""
-    if any(name in MARTS for name in names):
-        build_missing_marts(staging, warehouse, as_of=REPORT_DATE)
+    build_missing_marts(staging, warehouse, [name for name in names if name in MARTS], as_of)
     return read_models(staging, warehouse, names)
 
 
 def _raw_tables(spark: SparkSession, data_dir: str, names: Collection[str]) -> Models:
     """The named raw tables, with their load time if they have one."""
-    sources = Sources(spark, data_dir)
+    sources = Sources.at(spark, data_dir)
     wanted = [source for source in STAGED_SOURCES if source.table in names]
     sources.validate(wanted)
     return {

@@ -10,7 +10,7 @@ from ordermill.models.marts import customer_totals
 from ordermill.models.staging import Staging
 from ordermill.operators.sizes import code_list
 from ordermill.session import concurrently
-from ordermill.storage import Warehouse, with_descriptions
+from ordermill.storage import Warehouse, by_value, with_descriptions
 
 EXPORT = "exports.customers"
 COLUMNS = {
@@ -42,16 +42,24 @@ def publish_masked_customers(staging: Staging, warehouse: Warehouse, secret: str
 
     Returns all regions' rows as they were written.
     """
-    table = warehouse.table(
-        EXPORT, description="One row per customer account.", partition_by="region_id"
-    )
+    table = warehouse.table(EXPORT, "One row per customer account.", by_value("region_id"))
     table.overwrite(masked_customers(staging, secret))
     regions = [region_id for (region_id,) in staging.regions.select("region_id").collect()]
-    views = [partial(warehouse.publish_table, region_view(each), table, each) for each in regions]
+    views = [
+        partial(warehouse.publish_table, region_view(each), table, [f"region_id={each}"])
+        for each in regions
+    ]
     concurrently(warehouse.spark, *views)
     return table.read()
 
 
+def trial_secret(staging: Staging) -> str:
+    """A secret for trial runs that only those can work out who have all accounts in the clear."""
+    digest = F.sha2(F.to_json(F.struct("*")), 256).alias("digest")
+    parts = [F.conv(F.substring("digest", at, 15), 16, 10).cast("long") for at in range(1, 61, 15)]
+    return str(tuple(staging.customers.select(digest).agg(*map(F.bit_xor, parts)).first()))
+
+
 def region_view(region_id: int) -> str:
     """The view that shows one region's customers."""
     return f"{EXPORT}_region_{region_id}".replace("-", "minus_")

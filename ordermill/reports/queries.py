@@ -26,7 +26,6 @@ from ordermill.session import materialize
 from ordermill.storage import Warehouse
 
 SECRET_SETTING = "spark.ordermill.masking.secret"
-_TRIAL_SECRET = "for trial runs in a scratch warehouse only"
 
 
 def top_customers(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
@@ -141,7 +140,8 @@ def winback_inactive_customers(
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions and segments are growing, month on month and year on year."""
     staging = Staging.at(spark, data_dir)
-    return revenue.growth(enrichment.with_customer(staging.orders, staging))
+    monthly = revenue.by_customer_and_month(staging.orders)
+    return revenue.growth(enrichment.summary_with_customer(monthly, staging))
 
 
 def return_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,13 +225,13 @@ def masked_customer_export(
     """Publish each region's customers with their names and phones masked.
 
     The secret is ``secret`` or the setting ``spark.ordermill.masking.secret``. Only a trial run,
-    which has no ``warehouse_dir`` and publishes to nobody, may go without: its masks use a fixed
-    text instead and protect nothing.
+    which has no ``warehouse_dir`` and publishes to nobody, may go without: its secret is derived
+    from the accounts, so its masks change whenever one of them does.
     """
+    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret and warehouse_dir is None:
-        secret = _TRIAL_SECRET
-    staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
+        secret = exports.trial_secret(staging)
     return exports.publish_masked_customers(staging, warehouse, secret)
 
 

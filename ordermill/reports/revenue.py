@@ -19,6 +19,13 @@ ALERT_LIMITS = {
 }
 
 
+def by_customer_and_month(orders: DataFrame) -> DataFrame:
+    """Each customer's orders of a month as one, so that a later join meets no hot customer."""
+    return orders.groupBy("customer_id", month_of("order_date").alias("order_date")).agg(
+        money_sum("order_total_price").alias("order_total_price")
+    )
+
+
 def growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue by region and segment against the month, and the year, before.
 

@@ -1,5 +1,7 @@
 """Comparison of a delivered schema with the declared one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 from ordermill.errors import SourceContractError
@@ -20,17 +22,21 @@ def _kind(data_type: T.DataType) -> str:
     return next(matches, data_type.typeName())
 
 
-def compare_schemas(declared: T.StructType, delivered: T.StructType) -> dict[str, str]:
-    """The status of every column by lower-case name: ok, missing, retyped or added."""
+def compare_schemas(declared: T.StructType, delivered: Sequence[T.StructType]) -> dict[str, str]:
+    """The status of every column by lower-case name: ok, missing, retyped or added.
+
+    ``delivered`` has the schemas of a table's files. A column is ok only if it is so in all.
+    """
     wanted = {field.name.lower(): _kind(field.dataType) for field in declared}
-    found = {field.name.lower(): _kind(field.dataType) for field in delivered}
-    statuses = {name: "missing" for name in wanted} | {name: "added" for name in found}
-    for name in wanted.keys() & found.keys():
-        statuses[name] = "ok" if wanted[name] == found[name] else "retyped"
-    return statuses
+    found = [{field.name.lower(): _kind(field.dataType) for field in each} for each in delivered]
+    statuses = {}
+    for name, kind in wanted.items():
+        kinds = {each.get(name) for each in found}
+        statuses[name] = "missing" if None in kinds else "ok" if kinds == {kind} else "retyped"
+    return statuses | {name: "added" for each in found for name in each if name not in wanted}
 
 
-def breaches(table: str, declared: T.StructType, delivered: T.StructType) -> list[str]:
+def breaches(table: str, declared: T.StructType, delivered: Sequence[T.StructType]) -> list[str]:
     """One message per missing or retyped column. Added columns are no breach."""
     return [
         f"{table}.{name} is {status}"

@@ -1,43 +1,53 @@
-"""Uploads that arrive as CSV files in a folder, instead of as rows of a table."""
+"""Uploads that arrive as files in a folder, instead of as rows of a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import in_utc
+from ordermill.session import materialize, small_frame
 from ordermill.sources.reader import Sources
 from ordermill.sources.schemas import ORDER_UPLOADS, Source
-
-_WHOLE_CSV_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+from ordermill.storage.paths import locate
 
 
 class DropFolder(Sources):
-    """The tables at ``location``, with the uploads taken from ``<drop>/<sender>/<name>.csv``.
+    """The tables at ``location``, with the uploads taken from ``<drop>/<sender>/<name>``.
 
-    A stream reads each path once, so a file that is sent again needs a new name.
+    A stream reads each path once and would miss a file that is sent again under its old name. So
+    every version of every file, whatever it is called, is first copied to the table ``archive``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, drop: str):
+    def __init__(self, spark: SparkSession, location: str, drop: str, archive: str):
         super().__init__(spark, location)
         self.drop = str(drop)
-
-    def stream(self, source: Source, files_per_batch: int) -> DataFrame:
-        if source != ORDER_UPLOADS:
-            return super().stream(source, files_per_batch)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return _as_uploads(reader.text(self.drop, **_WHOLE_CSV_FILES))
-
-    def _open(self, source: Source) -> DataFrame:
-        if source != ORDER_UPLOADS:
-            return super()._open(source)
-        return _as_uploads(self.spark.read.text(self.drop, **_WHOLE_CSV_FILES))
+        self.archive = str(archive)
+
+    def fetch(self) -> None:
+        """Copy the files that are new or have changed to the archive. Older ones are not opened."""
+        store, archive = locate(self.spark, self.archive)
+        if not store.exists(archive):
+            small_frame(self.spark, [], ORDER_UPLOADS.schema).write.parquet(self.archive)
+        files = self.spark.read.format("binaryFile").load(self.drop, recursiveFileLookup=True)
+        files = files.withColumn("upload_id", F.xxhash64("path", "length", "modificationTime"))
+        archived = self.spark.read.schema(ORDER_UPLOADS.schema).parquet(self.archive)
+        new = materialize(files.drop("content").join(archived, "upload_id", "left_anti"))
+        [oldest] = new.agg(F.min(F.unix_micros("modificationTime"))).first()
+        if oldest is not None:
+            recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest)))
+            _as_uploads(recent.join(new, "upload_id", "left_semi")).write.parquet(
+                self.archive, "append"
+            )
+
+    def _folder(self, source: Source) -> str | None:
+        return self.archive if source == ORDER_UPLOADS else super()._folder(source)
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
+    parts = F.split("path", "/")
     return files.select(
-        F.xxhash64(path).alias("upload_id"),
-        "_metadata.file_name",
-        F.element_at(F.split(path, "/"), -2).try_cast("bigint").alias("customer_id"),
-        in_utc("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("content"),
+        "upload_id",
+        F.element_at(parts, -1).alias("file_name"),
+        F.element_at(parts, -2).try_cast("bigint").alias("customer_id"),
+        in_utc("modificationTime").alias("uploaded_at"),
+        F.col("content").cast("string"),
     )

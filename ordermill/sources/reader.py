@@ -9,12 +9,13 @@ from typing import ClassVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from ordermill.errors import SourceContractError
 from ordermill.functions.times import timestamp
 from ordermill.session import concurrently
-from ordermill.sources.contract import breaches, raise_on
+from ordermill.sources.contract import breaches, compare_schemas, raise_on
+from ordermill.sources.files import differing_schemas, folder_signature
 from ordermill.sources.schemas import (
     LINEITEMS,
     LOAD_DATE,
@@ -27,6 +28,7 @@ from ordermill.storage.paths import is_file, qualified
 
 CATALOG_PREFIX = "catalog:"
 _NOT_DELIVERED = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_LOAD_TIME_FIELD = StructField(LOAD_TIME, TimestampNTZType())
 
 
 class Sources:
@@ -43,13 +45,21 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._in_catalog = self.location.startswith(CATALOG_PREFIX)
         self._delivered: dict[Source, DataFrame] = {}
+        self._file_schemas: dict[Source, list[StructType]] = {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: "Sources | str") -> "Sources":
+        """The sources at ``location``, unless it is already a system's sources."""
+        return location if isinstance(location, Sources) else cls(spark, location)
+
+    def fetch(self) -> None:
+        """Bring in what has arrived, where files do not land as tables by themselves."""
 
     def reopened(self) -> "Sources":
         """The same tables, with whatever has landed by the time that they are next used."""
         fresh = copy.copy(self)
-        fresh._delivered = {}
+        fresh._delivered, fresh._file_schemas = {}, {}
         return fresh
 
     def table_name(self, source: Source) -> str:
@@ -58,9 +68,9 @@ class Sources:
 
     def relation(self, source: Source) -> str:
         """How a FROM clause names the table."""
-        if self._in_catalog:
-            return f"{self.location.removeprefix(CATALOG_PREFIX)}.{self.table_name(source)}"
-        return f"parquet.`{qualified(self.spark, self._path(source))}`"
+        if folder := self._folder(source):
+            return f"parquet.`{qualified(self.spark, folder)}`"
+        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{self.table_name(source)}"
 
     def delivered(self, source: Source) -> DataFrame:
         """The table as it landed, with whatever columns it has."""
@@ -73,18 +83,29 @@ class Sources:
                 raise
         return self._delivered[source]
 
-    def schemas(self, sources: Sequence[Source] = STAGED_SOURCES) -> dict[Source, StructType]:
-        """The delivered schema of each source. No rows are read."""
-        opened = concurrently(self.spark, *[partial(self.delivered, each) for each in sources])
-        return {source: table.schema for source, table in zip(sources, opened)}
+    def file_schemas(self, source: Source) -> list[StructType]:
+        """Each schema that some file of the table has. No rows are read."""
+        table = self.delivered(source)
+        return self._file_schemas.get(source) or [table.schema]
+
+    def schemas(self, sources: Sequence[Source] = STAGED_SOURCES) -> dict[Source, list[StructType]]:
+        """The :meth:`file_schemas` of several sources, which are opened side by side."""
+        found = concurrently(self.spark, *[partial(self.file_schemas, each) for each in sources])
+        return dict(zip(sources, found))
+
+    def signature(self, source: Source) -> str:
+        """A text that changes when the table does. Only a catalog's table has to be read for it."""
+        if folder := self._folder(source):
+            return folder_signature(self.spark, folder)
+        return str(tuple(self.read(source).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()))
 
     def validate(self, sources: Sequence[Source] = STAGED_SOURCES) -> None:
         """Raise one error that names every missing or retyped column of ``sources``."""
         raise_on(
             [
                 breach
-                for source, schema in self.schemas(sources).items()
-                for breach in breaches(source.table, source.schema, schema)
+                for source, delivered in self.schemas(sources).items()
+                for breach in breaches(source.table, source.schema, delivered)
             ]
         )
 
@@ -101,32 +122,49 @@ class Sources:
 
     def read_with_load_time(self, source: Source) -> DataFrame:
         """Like :meth:`read`, with the column that says when each row landed."""
-        load_time = StructField(LOAD_TIME, TimestampNTZType())
-        return self._conform(source, StructType([*source.schema, load_time]))
+        return self._conform(source, StructType([*source.schema, _LOAD_TIME_FIELD]))
+
+    def read_with_load_day(self, source: Source) -> DataFrame:
+        """Like :meth:`read_with_load_time`, also with the day: the table's own, if it has one."""
+        if LOAD_DATE not in self.delivered(source).columns:
+            return self.read_with_load_time(source).withColumn(LOAD_DATE, F.to_date(LOAD_TIME))
+        day = StructField(LOAD_DATE, DateType())
+        return self._conform(source, StructType([*source.schema, _LOAD_TIME_FIELD, day]))
 
     def stream(self, source: Source, files_per_batch: int) -> DataFrame:
         """The table as a stream that picks up files as they land."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        if self._in_catalog:
+        path = self._folder(source)
+        if path is None:
             return reader.table(self.relation(source)).to(source.schema)
-        path = self._path(source)
         if is_file(self.spark, path):
             # A stream takes a single file only as a pattern.
             path = f"{self.location}/{{{self.table_name(source)}.parquet}}"
         return reader.schema(source.schema).parquet(path).select(*source.schema.names)
 
-    def _path(self, source: Source) -> str:
+    def _folder(self, source: Source) -> str | None:
+        """The table's Parquet folder or file; ``None`` if it is not reached by a path."""
+        if self.location.startswith(CATALOG_PREFIX):
+            return None
         return f"{self.location}/{self.table_name(source)}.parquet"
 
     def _open(self, source: Source) -> DataFrame:
-        if self._in_catalog:
+        folder = self._folder(source)
+        if folder is None:
             return self.spark.table(self.relation(source))
-        return self.spark.read.parquet(self._path(source))
+        table = self.spark.read.parquet(folder)
+        if is_file(self.spark, folder) or not (found := differing_schemas(self.spark, folder)):
+            return table
+        self._file_schemas[source] = found
+        # Where files differ in the width of a column, the declared type can hold them all.
+        statuses = compare_schemas(source.schema, found)
+        fields = {field.name.lower(): field for each in found for field in each}
+        fields |= {field.name: field for field in source.schema if statuses[field.name] == "ok"}
+        return self.spark.read.schema(StructType(list(fields.values()))).parquet(folder)
 
     def _conform(self, source: Source, declared: StructType) -> DataFrame:
-        delivered = self.delivered(source)
-        raise_on(breaches(source.table, declared, delivered.schema))
-        return delivered.to(declared)
+        raise_on(breaches(source.table, declared, self.file_schemas(source)))
+        return self.delivered(source).to(declared)
 
 
 class Load(Sources):
@@ -142,6 +180,9 @@ class Load(Sources):
         self.start = start
         self.end = end
 
+    def file_schemas(self, source: Source) -> list[StructType]:
+        return self.whole.file_schemas(source)
+
     def delivered(self, source: Source) -> DataFrame:
         rows = self.whole.delivered(source)
         if source not in (ORDERS, LINEITEMS):

@@ -12,56 +12,127 @@ LOAD_DATE = "load_date"
 
 @dataclass(frozen=True)
 class Source:
-    """A source's business ``name``, the ``table`` it lands in, and its declared columns."""
+    """A source's business ``name``, the ``table`` it lands in, and its columns as DDL."""
 
     name: str
     table: str
     columns: str
+    description: str = ""
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    def describe(self, column: str) -> str:
+        """What a column means."""
+        return self.schema[column].metadata["comment"]
 
-REGIONS = Source("region", "raw_regions", "r_regionkey bigint, r_name string, r_comment string")
+
+REGIONS = Source(
+    "region",
+    "raw_regions",
+    """
+    r_regionkey bigint COMMENT "The region's number.",
+    r_name string COMMENT "The region's name.",
+    r_comment string COMMENT "Free text on the region."
+    """,
+    "The fixed list of regions.",
+)
 NATIONS = Source(
     "nation",
     "raw_nations",
-    "n_nationkey bigint, n_name string, n_regionkey bigint, n_comment string",
+    """
+    n_nationkey bigint COMMENT "The nation's number.",
+    n_name string COMMENT "The nation's name.",
+    n_regionkey bigint COMMENT "The region that it lies in.",
+    n_comment string COMMENT "Free text on the nation."
+    """,
+    "The fixed list of nations.",
 )
 CUSTOMERS = Source(
     "customer",
     "raw_customers",
-    """c_custkey bigint, c_name string, c_address string, c_nationkey bigint, c_phone string,
-    c_acctbal decimal(12,2), c_mktsegment string, c_comment string""",
+    """
+    c_custkey bigint COMMENT "The account's number.",
+    c_name string COMMENT "The customer's name. Personal data.",
+    c_address string COMMENT "The postal address. Personal data.",
+    c_nationkey bigint COMMENT "The customer's nation.",
+    c_phone string COMMENT "The phone number as entered. Personal data.",
+    c_acctbal decimal(12,2) COMMENT "The account's balance, which may be negative.",
+    c_mktsegment string
+        COMMENT "The market: AUTOMOBILE, BUILDING, FURNITURE, MACHINERY or HOUSEHOLD.",
+    c_comment string COMMENT "Free text on the account."
+    """,
+    "One row per customer account.",
 )
 PARTS = Source(
     "part",
     "raw_products",
-    """p_partkey bigint, p_name string, p_mfgr string, p_brand string, p_type string, p_size int,
-    p_container string, p_retailprice decimal(12,2), p_comment string""",
+    """
+    p_partkey bigint COMMENT "The product's number.",
+    p_name string COMMENT "The product's name.",
+    p_mfgr string COMMENT "Who makes the product.",
+    p_brand string COMMENT "The brand that it is sold under.",
+    p_type string COMMENT "The kind of product.",
+    p_size int COMMENT "The product's size.",
+    p_container string COMMENT "How it is packed.",
+    p_retailprice decimal(12,2) COMMENT "The list price of one unit.",
+    p_comment string COMMENT "Free text on the product."
+    """,
+    "One row per product.",
 )
 SUPPLIERS = Source(
     "supplier",
     "raw_suppliers",
-    """s_suppkey bigint, s_name string, s_address string, s_nationkey bigint, s_phone string,
-    s_acctbal decimal(12,2), s_comment string""",
+    """
+    s_suppkey bigint COMMENT "The supplier's number.",
+    s_name string COMMENT "The supplier's name.",
+    s_address string COMMENT "The postal address.",
+    s_nationkey bigint COMMENT "The supplier's nation.",
+    s_phone string COMMENT "The phone number as entered.",
+    s_acctbal decimal(12,2) COMMENT "The balance of the supplier's account.",
+    s_comment string COMMENT "Free text on the supplier."
+    """,
+    "One row per supplier.",
 )
 ORDERS = Source(
     "orders",
     "raw_orders",
-    """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(12,2),
-    o_orderdate date, o_orderpriority string, o_clerk string, o_shippriority int,
-    o_comment string""",
+    """
+    o_orderkey bigint COMMENT "The order's number.",
+    o_custkey bigint COMMENT "The customer who placed the order.",
+    o_orderstatus string COMMENT "O for open, P for processing, F for fulfilled.",
+    o_totalprice decimal(12,2) COMMENT "The total that the order states.",
+    o_orderdate date COMMENT "The day on which the order was placed.",
+    o_orderpriority string COMMENT "Urgency, from 1-URGENT to 5-LOW.",
+    o_clerk string COMMENT "The desk that took the order.",
+    o_shippriority int COMMENT "The order's precedence in shipping.",
+    o_comment string COMMENT "Free text on the order."
+    """,
+    "Each order in its present state. One that was loaded twice has two rows.",
 )
 LINEITEMS = Source(
     "lineitem",
     "raw_lineitems",
-    """l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber bigint,
-    l_quantity decimal(12,2), l_extendedprice decimal(12,2), l_discount decimal(12,2),
-    l_tax decimal(12,2), l_returnflag string, l_linestatus string, l_shipdate date,
-    l_commitdate date, l_receiptdate date, l_shipinstruct string, l_shipmode string,
-    l_comment string""",
+    """
+    l_orderkey bigint COMMENT "The order that the line belongs to.",
+    l_partkey bigint COMMENT "The product ordered.",
+    l_suppkey bigint COMMENT "The supplier who delivers the line.",
+    l_linenumber bigint COMMENT "The line's position in its order.",
+    l_quantity decimal(12,2) COMMENT "Units ordered.",
+    l_extendedprice decimal(12,2) COMMENT "The line's amount before discount and tax.",
+    l_discount decimal(12,2) COMMENT "The discount as a fraction; 0.05 is 5%.",
+    l_tax decimal(12,2) COMMENT "The tax as a fraction of the net amount.",
+    l_returnflag string COMMENT "R for returned, A for accepted, N for not returned.",
+    l_linestatus string COMMENT "O for open, F for fulfilled.",
+    l_shipdate date COMMENT "The day of shipping; null until then.",
+    l_commitdate date COMMENT "The promised day of delivery.",
+    l_receiptdate date COMMENT "The day of delivery; null until then.",
+    l_shipinstruct string COMMENT "Instructions for the carrier.",
+    l_shipmode string COMMENT "The means of transport.",
+    l_comment string COMMENT "Free text on the line."
+    """,
+    "The lines of the orders, with their copies and later corrections.",
 )
 
 STAGED_SOURCES = (ORDERS, LINEITEMS, CUSTOMERS, PARTS, SUPPLIERS, NATIONS, REGIONS)

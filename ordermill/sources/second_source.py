@@ -31,8 +31,8 @@ class SecondSource(Sources):
         raise_on(
             [
                 f"{source.name}.{name} is missing"
-                for source, schema in self.schemas(sources).items()
-                for name, status in compare_schemas(source.schema, schema).items()
+                for source, delivered in self.schemas(sources).items()
+                for name, status in compare_schemas(source.schema, delivered).items()
                 if status == "missing" and name not in NOT_DELIVERED
             ]
         )
@@ -43,7 +43,7 @@ class SecondSource(Sources):
 
     def column_sql(self, source: Source) -> list[str]:
         """Amounts round to cents, and values that do not fit their type become null."""
-        statuses = compare_schemas(source.schema, self.delivered(source).schema)
+        statuses = compare_schemas(source.schema, self.file_schemas(source))
         values = {name: "NULL" if statuses[name] == "missing" else name for name in statuses}
         return [
             f"try_cast({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"

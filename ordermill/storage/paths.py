@@ -19,3 +19,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder or nothing."""
     files, location = locate(spark, path)
     return files.isFile(location)
+
+
+def sql_text(text: str) -> str:
+    """A path, or any other text, as a literal in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,29 +1,52 @@
-"""Picking up where the last run stopped, for tables that are fed run by run."""
+"""Finding what a table has yet to take in from a source that lands run by run, or day by day.
 
+A mark such as "everything up to yesterday" would lose rows that land late under an old time. So a
+table records the size of each run that it has taken in, and takes a run again when that changes.
+Counting reads one column, or only Parquet footers where the source is partitioned by it.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.storage.table import Table
 
 
 class PendingRuns(NamedTuple):
-    """The ``rows`` that a table has yet to take in, and the ``progress`` to commit with them."""
+    """The ``runs`` that are new or have changed, and the ``progress`` to commit with their rows.
+
+    Runs are times or days as text, in order. ``newest_taken`` is the last run taken in before.
+    """
 
-    rows: DataFrame
+    runs: list[str]
+    newest_taken: str | None
     progress: dict
 
+    def include(self, run: str) -> Column:
+        """Whether the column ``run`` holds one of the runs."""
+        return F.lit(True) if self.newest_taken is None else _as_text(run).isin(self.runs)
+
 
-def pending_runs(table: Table, rows: DataFrame, run: str) -> PendingRuns | None:
-    """The rows of runs after the last one that ``table`` took in; ``None`` if it is up to date.
+def run_sizes(rows: DataFrame, run: str, identity: Sequence[str] = ()) -> dict[str, str]:
+    """The number of rows for each value of ``run``; the calendar bounds how many those are.
 
-    ``run`` is the column that tells the runs apart by their time or number.
+    Where rows can be replaced, a checksum of their ``identity`` columns is part of the size.
     """
-    mark = f"last_{run}"
-    if last_run := table.progress.get(mark):
-        rows = rows.where(F.col(run) > F.lit(last_run).cast(rows.schema[run].dataType))
-    [newest] = rows.agg(F.max(run).cast("string")).first()
-    if newest is None and mark in table.progress:
+    checksum = [F.bit_xor(F.xxhash64(*identity))] if identity else []
+    sizes = rows.groupBy(run).agg(F.concat_ws(" ", F.count("*"), *checksum).alias("size"))
+    return dict(sizes.select(_as_text(run), "size").collect())
+
+
+def pending_runs(table: Table, source: str, sizes: dict[str, str]) -> PendingRuns | None:
+    """Compare ``sizes`` with what ``table`` has taken in from ``source``; ``None`` if all agree."""
+    taken = table.progress.get(source, {})
+    runs = sorted(run for run, size in sizes.items() if taken.get(run) != size)
+    if not runs and source in table.progress:
         return None
-    return PendingRuns(rows, {mark: newest})
+    return PendingRuns(runs, max(taken, default=None), {source: taken | sizes})
+
+
+def _as_text(run: str) -> Column:
+    return F.coalesce(F.col(run).cast("string"), F.lit(""))

@@ -1,41 +1,36 @@
-"""A Parquet table that changes in one step or not at all.
+"""A partitioned Parquet table that changes in one step or not at all.
 
-Spark's own overwrite deletes a table before it writes the new one, and Parquet tables have no
-MERGE. So Spark writes every change to a new folder, and a small commit file then makes it visible.
-Files are never altered or deleted: readers and stopped jobs always find a whole table.
+Spark's own overwrite deletes the old rows before the new ones are in place. So Spark writes the
+partitions of each change to a new folder, and one pointer then switches to them. Readers and
+stopped jobs always find a whole table, and a change reads and writes only the partitions that it
+touches.
 """
 
-import posixpath
-import re
 import uuid
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.errors import MissingTableError
-from ordermill.functions.numbers import as_column
-from ordermill.operators.joins import in_key_range, union_all
-from ordermill.operators.sizes import is_small
+from ordermill.operators.joins import union_all
 from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
+from ordermill.storage.layouts import Layout
+from ordermill.storage.paths import locate, sql_text
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
-VERSIONS_PER_COMPACTION = 50
-PARTITION = "partition"
-# A data file's path below the data folder: the write that made it, its partition if any, its name.
-_DATA_FILE = rf"[0-9a-f]{{32}}/(?:{PARTITION}=[^/]*/)?[^/]+$"
+# A partition that has been appended to this often is written anew with the next append.
+MAX_APPENDS = 32
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
     """The table stored at ``path``, for one writer at a time.
 
-    ``cluster_by`` names a column whose values arrive roughly in order, such as a number or a time.
-    Rows that have to be rewritten are sorted into files by it again, and searches by it skip the
-    other files. ``partition_by`` gives each value of an expression its own folder. Both let a
-    change rewrite few files.
+    Keys that are looked up or replaced must have the columns that ``partition_by`` is made of.
+    Tables that share a ``log`` can be switched together.
 
     Every change takes ``progress``, such as the number of the batch that it applies. It is
     committed together with the rows, and a change whose progress is the table's present one is
@@ -47,19 +42,21 @@ class Table:
         spark: SparkSession,
         path: str,
         description: str = "",
-        cluster_by: str | None = None,
-        partition_by: Column | str | None = None,
+        partition_by: Layout | None = None,
+        log: CommitLog | None = None,
     ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
+        self._data = f"{path}/data"
         self._description = description
-        self._cluster_by = cluster_by
-        self._partition_by = partition_by
-        self._log = CommitLog(spark, f"{path}/commits")
+        self._layout = dict(partition_by or {})
+        self._log = log or CommitLog(spark, f"{path}/commits")
+        self._own_folders: set[str] = set()
 
     @property
     def current(self) -> Commit:
-        return self._log.latest()
+        return self._log.latest().tables.get(self.name, Commit())
 
     @property
     def exists(self) -> bool:
@@ -69,19 +66,37 @@ class Table:
     def progress(self) -> dict:
         return self.current.progress
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows as they are now, or in a draft. Later changes do not alter the frame."""
+    def read(
+        self, commit: Commit | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows as they are now, or in another state. Later changes do not alter the frame."""
         commit = commit or self.current
         if commit.schema is None:
             raise MissingTableError(f"No table has been written to {self.path} yet.")
-        return self._scan(commit, commit.paths)
+        schema = StructType.fromJson(commit.schema)
+        if folders := [f"{self._data}/{folder}" for folder in _folders(commit, partitions)]:
+            reader = self.spark.read.schema(schema).option("basePath", self._data)
+            return reader.parquet(*folders).select(*schema.names)
+        return small_frame(self.spark, [], schema)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall into."""
+        levels = [
+            F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+            for name, value in self._layout.items()
+        ]
+        return [name for (name,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()]
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read(partitions=self.partitions_of(rows))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows with one of the distinct ``keys``, where null matches null."""
-        return self._with_keys(keys, self.read())
+        return _join(self.near(keys), keys, "left_semi")
 
     def without_stored(
-        self, rows: DataFrame, key: str, keys_like: DataFrame | None = None
+        self, rows: DataFrame, *key: str, keys_like: DataFrame | None = None
     ) -> DataFrame:
         """Those of the distinct ``rows`` whose ``key`` the table does not hold yet.
 
@@ -89,197 +104,157 @@ class Table:
         """
         if not self.exists:
             return rows
-        keys = (rows if keys_like is None else keys_like).select(key)
-        return rows.join(self._near(self.read().select(key), keys), key, "left_anti")
+        stored = self.near(rows if keys_like is None else keys_like)
+        return _join(rows, stored.select(*key), "left_anti")
 
     def draft(self, rows: DataFrame) -> Commit:
         """Write a replacement for the whole table, to be checked before :meth:`commit`."""
-        return self._next_commit(self.current, [], rows, None)
+        return self._next_commit(self.current, self.current.partitions, rows, None)
 
     def commit(self, draft: Commit) -> None:
         """Make a draft the current state."""
-        self._log.add(draft)
+        self._log.add({self.name: draft})
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Replace all rows."""
+        self.replace(self.current.partitions, rows, progress)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, progress: dict | None = None
+    ) -> None:
+        """Drop ``partitions``, and add ``rows`` to whichever partitions they fall into."""
         if not self._has_reached(progress):
-            self.commit(self._next_commit(self.current, [], rows, progress))
+            self.commit(self._next_commit(self.current, partitions, rows, progress))
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add rows."""
-        self._rewrite(None, lambda _: rows, rows, progress)
+        full = [
+            name for name, writes in self.current.partitions.items() if len(writes) >= MAX_APPENDS
+        ]
+        if full:
+            rows = union_all([self.read(partitions=full), rows]).hint("rebalance")
+        self.replace(full, rows, progress)
 
     def replace_where(
         self, condition: Column, rows: DataFrame, progress: dict | None = None
     ) -> None:
         """Remove the rows that meet ``condition`` and add ``rows``."""
-        self._rewrite(
-            lambda stored: stored.where(condition),
-            lambda touched: union_all([touched.where(~condition.eqNullSafe(True)), rows]),
-            rows,
-            progress,
-        )
+        touched = self.partitions_of(self.read().where(condition)) if self.exists else []
+        if touched:
+            others = self.read(partitions=touched).where(~condition.eqNullSafe(True))
+            rows = union_all([others, rows])
+        self.replace(touched, rows, progress)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, progress: dict | None = None) -> None:
         """Remove the rows with one of the distinct ``keys`` and add ``rows``.
 
-        ``keys`` is read several times and should be stored or cached.
+        ``keys`` is read twice and should be stored or cached. Columns that only ``rows`` has are
+        added to the table.
         """
-
-        def revise(touched: DataFrame) -> DataFrame:
-            # Against few keys the rows that stay are not shuffled, and so keep their neighbours.
-            revised = union_all([_join(touched, keys, "left_anti"), rows])
-            return revised if is_small(keys) else self._arranged(revised)
-
-        self._rewrite(partial(self._with_keys, keys), revise, rows, progress)
+        touched = []
+        if self.exists:
+            touched = self.partitions_of(keys)
+            rows = union_all([_join(self.read(partitions=touched), keys, "left_anti"), rows])
+        self.replace(touched, rows, progress)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: dict | None = None) -> None:
-        """Put ``rows``, one per ``key``, in place of the stored rows with the same key."""
-        if not self.exists:
-            self.overwrite(rows, progress)
-            return
-        with cached(rows):
-            self.replace_keys(rows.select(*key), rows, progress)
+        """Put the stored or cached ``rows`` in place of those with the same ``key``."""
+        self.replace_keys(rows.select(*key), rows, progress)
 
     def merge(
         self,
         rows: DataFrame,
-        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         progress: dict | None = None,
     ) -> None:
-        """Like :meth:`upsert`, where ``combine`` reduces stored and new rows to one per key."""
+        """Add ``rows``, one per key, where ``combine`` makes one of a stored and a new row."""
         if not self.exists:
             self.overwrite(rows, progress)
             return
         with cached(rows):
-            self._rewrite(
-                partial(self._with_keys, rows.select(*key)),
-                lambda touched: self._arranged(combine(union_all([touched, rows]))),
-                rows,
-                progress,
+            touched = self.partitions_of(rows)
+            self.replace(
+                touched, combine(union_all([self.read(partitions=touched), rows])), progress
             )
 
-    def delete_where(self, condition: Column) -> None:
-        """Remove the rows that meet ``condition``, if there are any."""
-        if not self.read().where(condition).isEmpty():
-            self.replace_where(condition, self._scan(self.current, []))
-
-    def compact(self) -> None:
-        """Merge the small files that changes leave behind. Every so many changes do this too."""
-        base = self.current
-        if len(base.paths) > 1:
-            files = self.spark.read.format("binaryFile").load(self._locations(base.paths))
-            small = _distinct_files(files.where(F.col("length") < SMALL_FILE_BYTES), "path")
-            rows = self._arranged(self._scan(base, small))
-            self.commit(self._next_commit(base, self._paths_without(base, small), rows, None))
-
-    def superseded_files(self) -> DataFrame:
-        """The ``path``, ``length`` and ``modificationTime`` of the files that hold no current row.
-
-        They are earlier states, and the leftovers of stopped writes. The table's owner may remove
-        them once no job that started before the last change is running.
+    def superseded_files(self, retention: timedelta = timedelta(0)) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the files that nobody needs.
+
+        They are the states that were replaced over ``retention`` ago, and the leftovers of stopped
+        writes. The table's owner may remove them while no job is writing to the table.
         """
+        states = [each.tables.get(self.name, Commit()) for each in self._log.within(retention)]
+        needed = {f"{self._data}/{folder}" for state in states for folder in _folders(state)}
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load(f"{self.path}/data").drop("content")
-        if paths := self.current.paths:
-            return files.join(listing.load(self._locations(paths)), "path", "left_anti")
-        return files
-
-    def select_sql(self, partition: object = None) -> str:
-        """A SELECT statement over the current rows, or those of one partition, for a view."""
+        files = listing.load(self._data).drop("content")
+        return files.join(listing.load(sorted(needed)), "path", "left_anti") if needed else files
+
+    def erase_own_superseded(self) -> None:
+        """Delete the folders that this very object has written and that hold no current row."""
+        superseded = self._own_folders - set(_folders(self.current))
+        for folder in superseded:
+            files, location = locate(self.spark, f"{self._data}/{folder}")
+            files.delete(location, True)
+        self._own_folders -= superseded
+
+    def select_sql(self, partitions: Collection[str] | None = None) -> str:
+        """A SELECT statement over the current rows, or those of some partitions, for a view."""
         commit = self.current
-        schema = StructType.fromJson(commit.schema)
-        wanted = "" if partition is None else f"/{PARTITION}={partition}/"
-        if paths := [path for path in commit.paths if wanted in f"{path}/"]:
-            [files] = self._locations(paths if len(paths) == 1 else ["{" + ",".join(paths) + "}"])
-            return f"SELECT {', '.join(schema.names)} FROM parquet.`{files}`"
-        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in schema]
-        return f"SELECT {', '.join(nulls)} WHERE false"
+        types = {
+            each.name: each.dataType.simpleString() for each in StructType.fromJson(commit.schema)
+        }
+        folders = _folders(commit, partitions)
+        columns = [
+            f"CAST({name if folders else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in types.items()
+        ]
+        if not folders:
+            return f"SELECT {', '.join(columns)} WHERE false"
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        relation = f"parquet.`{self._data}/{pattern}` WITH (basePath = {sql_text(self._data)})"
+        return f"SELECT {', '.join(columns)} FROM {relation}"
 
     def _has_reached(self, progress: dict | None) -> bool:
         return bool(progress) and progress.items() <= self.progress.items()
 
-    def _locations(self, paths: Sequence[str]) -> list[str]:
-        return [f"{self.path}/data/{path}" for path in paths]
-
-    def _scan(self, commit: Commit, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*self._locations(paths))
-
-    def _near(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        """Narrow ``stored`` to the range of ``keys``, so that Parquet skips the other files."""
-        if self._cluster_by not in keys.columns or is_small(stored):
-            return stored
-        return in_key_range(stored, keys, self._cluster_by)
-
-    def _with_keys(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
-        return _join(self._near(stored, keys), keys, "left_semi")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` into files of a good size that follow the table's layout."""
-        layout = [by for by in (self._partition_by, self._cluster_by) if by is not None]
-        if not layout:
-            return rows.hint("rebalance")
-        # The input partition comes last, to split up a value that holds many of the rows.
-        return rows.repartitionByRange(*layout, F.spark_partition_id())
-
-    def _rewrite(
-        self,
-        affected: Callable[[DataFrame], DataFrame] | None,
-        revise: Callable[[DataFrame], DataFrame],
-        rows: DataFrame,
-        progress: dict | None,
-    ) -> None:
-        """Replace the files with ``affected`` rows by ``revise`` of their rows; else add ``rows``.
-
-        All other files stay as they are. Columns that only ``rows`` has are added to the table.
-        """
-        base = self.current
-        if self._has_reached(progress):
-            return
-        files = []
-        if affected and base.paths:
-            located = self.read(base).withColumn("_file", F.col("_metadata.file_path"))
-            files = _distinct_files(affected(located), "_file")
-        if files:
-            rows = revise(self._scan(base, files))
-        elif base.schema:
-            rows = union_all([self._scan(base, []), rows])
-        self.commit(self._next_commit(base, self._paths_without(base, files), rows, progress))
-        if self.current.version % VERSIONS_PER_COMPACTION == 0:
-            self.compact()
-
-    def _paths_without(self, commit: Commit, files: Sequence[str]) -> list[str]:
-        """The commit's paths less ``files``; a folder that loses a file is listed file by file."""
-        opened = {posixpath.dirname(file) for file in files} & set(commit.paths)
-        listed = _relative(self._scan(commit, sorted(opened)).inputFiles()) if opened else []
-        return sorted({*commit.paths, *listed} - opened - set(files))
-
     def _next_commit(
-        self, base: Commit, kept: list[str], rows: DataFrame, progress: dict | None
+        self, base: Commit, dropped: Collection[str], rows: DataFrame, progress: dict | None
     ) -> Commit:
+        write = f"write=v{base.version + 1}-{uuid.uuid4().hex}"
+        partitions = {name: base.partitions[name] for name in base.partitions.keys() - dropped}
+        for name in self._write(rows, f"{self._data}/{write}"):
+            partitions[name] = [*partitions.get(name, []), write]
+            self._own_folders.add(_folder(write, name))
         return Commit(
             version=base.version + 1,
-            paths=[*kept, *self._write(rows)],
+            partitions=partitions,
             schema=rows.schema.jsonValue(),
             description=self._description or base.description,
             progress={**base.progress, **(progress or {})},
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a new folder and return the folders that hold them."""
-        folder = uuid.uuid4().hex
-        [target] = self._locations([folder])
-        if self._partition_by is None:
+    def _write(self, rows: DataFrame, target: str) -> list[str]:
+        """Write ``rows`` to a new folder and return the partitions that they fill."""
+        if not self._layout:
             rows.write.parquet(target)
-            return [folder]
-        partitioned = rows.withColumn(PARTITION, as_column(self._partition_by).cast("string"))
-        partitioned.write.partitionBy(PARTITION).parquet(target)
-        written = self.spark.read.schema(partitioned.schema).parquet(target).inputFiles()
-        return sorted({posixpath.dirname(file) for file in _relative(written)})
+            return [""]
+        names = list(self._layout)
+        derived = {name: value for name, value in self._layout.items() if name not in rows.columns}
+        rows.withColumns(derived).hint("rebalance", *names).write.partitionBy(*names).parquet(
+            target
+        )
+        files, pattern = locate(self.spark, target + "/*=*" * len(names))
+        paths = [status.getPath().toString() for status in files.globStatus(pattern)]
+        return ["/".join(path.split("/")[-len(names) :]) for path in paths]
+
+
+def _folder(write: str, partition: str) -> str:
+    return f"{write}/{partition}".rstrip("/")
+
+
+def _folders(commit: Commit, partitions: Collection[str] | None = None) -> list[str]:
+    names = commit.partitions if partitions is None else commit.partitions.keys() & partitions
+    return sorted(_folder(write, name) for name in names for write in commit.partitions[name])
 
 
 def _join(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -291,12 +266,3 @@ def _join(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     others = {name: f"_other_{name}" for name in keys.columns}
     match = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
     return stored.join(keys.withColumnsRenamed(others), match, how)
-
-
-def _distinct_files(rows: DataFrame, column: str) -> list[str]:
-    """The files that ``column`` names. Only one name per file leaves the executors."""
-    return _relative([row[column] for row in rows.select(column).distinct().collect()])
-
-
-def _relative(files: Sequence[str]) -> list[str]:
-    return [re.search(_DATA_FILE, file).group() for file in files]

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from ordermill.session import scratch_folder
-from ordermill.storage.paths import qualified
+from ordermill.storage.commits import CommitLog
+from ordermill.storage.layouts import Layout
+from ordermill.storage.paths import qualified, sql_text
 from ordermill.storage.table import Table
 
 NAMESPACE = "ordermill"
+# These tables share one pointer, so that a release switches all of them at once.
+_RELEASED = "marts.mart_"
 
 
 class Warehouse:
@@ -24,10 +28,13 @@ class Warehouse:
         self.spark = spark
         self.root = qualified(spark, str(root))
         self.namespace = namespace
+        self.releases = CommitLog(spark, self.path("marts.releases"))
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: "Warehouse | str | None") -> "Warehouse":
         """The warehouse at ``root``; without one, a new and empty one in the shared folder."""
+        if isinstance(root, Warehouse):
+            return root
         if root is not None:
             return cls(spark, root)
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}")
@@ -36,9 +43,10 @@ class Warehouse:
         """The folder of a layer or table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, **layout) -> Table:
-        """The table ``name``, which need not exist yet. ``layout`` is passed to :class:`Table`."""
-        return Table(self.spark, self.path(name), **layout)
+    def table(self, name: str, description: str = "", partition_by: Layout | None = None) -> Table:
+        """The table ``name``, which need not exist yet. Readers can leave out the rest."""
+        log = CommitLog(self.spark, self.releases.folder) if name.startswith(_RELEASED) else None
+        return Table(self.spark, self.path(name), description, partition_by, log)
 
     def view_name(self, name: str) -> str:
         """The name in the catalog of a layer or view."""
@@ -55,20 +63,20 @@ class Warehouse:
         layer = name.partition(".")[0]
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.view_name(layer)} "
-            f"LOCATION {_quoted(self.path(layer))}"
+            f"LOCATION {sql_text(self.path(layer))}"
         )
-        described = [f"{column} COMMENT {_quoted(text)}" for column, text in columns.items()]
+        described = [f"{column} COMMENT {sql_text(text)}" for column, text in columns.items()]
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.view_name(name)} ({', '.join(described)}) "
-            f"COMMENT {_quoted(description)} AS {select}"
+            f"COMMENT {sql_text(description)} AS {select}"
         )
 
-    def publish_table(self, name: str, table: Table, partition: object = None) -> None:
-        """Point the view ``name`` at the current rows of ``table``, or of one partition of it."""
+    def publish_table(self, name: str, table: Table, partitions: list[str] | None = None) -> None:
+        """Point the view ``name`` at the current rows of ``table``, or of some partitions."""
         commit = table.current
         schema = StructType.fromJson(commit.schema)
         columns = {field.name: field.metadata.get("comment", "") for field in schema}
-        self.publish_view(name, table.select_sql(partition), commit.description, columns)
+        self.publish_view(name, table.select_sql(partitions), commit.description, columns)
 
 
 def with_descriptions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -78,7 +86,3 @@ def with_descriptions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         for name, text in columns.items()
     ]
     return rows.to(StructType(fields))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

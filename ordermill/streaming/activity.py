@@ -11,7 +11,7 @@ from ordermill.operators.sessions import bursts, merge_sessions
 from ordermill.session import cached
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EVENTS
-from ordermill.storage import Warehouse
+from ordermill.storage import Warehouse, by_key_range, by_period
 from ordermill.streaming.events import EventConsumer
 from ordermill.streaming.job import StreamJob
 
@@ -32,40 +32,31 @@ class PhotoSessions(EventConsumer):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.sessions = self._table("sessions", cluster_by="last_day")
+        self.sessions = self._table("sessions", by_period("session_end", "week"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         uploads = feed.where(F.col("event_type") == "photo_uploaded")
         return uploads.select("event_id", "customer_id", "event_ts").dropna()
 
     def consume(self, events: DataFrame, progress: dict) -> None:
-        new_parts = bursts(events, "customer_id", "event_ts", SESSION_GAP)
-        if not self.sessions.exists:
-            self.sessions.overwrite(_sessions(new_parts), progress)
-            return
-        with cached(self._within_reach(events)) as stored:
-            replaced = stored.select("customer_id", "session_start", "last_day")
-            merged = _sessions(union_all([stored, new_parts]))
-            self.sessions.replace_keys(replaced, merged, progress)
+        parts, weeks = bursts(events, "customer_id", "event_ts", SESSION_GAP), []
+        longest = self.sessions.progress.get("longest_days", 0)
+        if self.sessions.exists:
+            # A session that an event joins has ended between a gap before it and its length after.
+            first, last = (
+                F.to_date(F.col("event_ts") + side * interval(SESSION_GAP)) for side in (-1, 1)
+            )
+            ends = F.explode(F.sequence(first, F.date_add(last, longest))).alias("session_end")
+            weeks = self.sessions.partitions_of(events.select(ends))
+            parts = union_all([self.sessions.read(partitions=weeks), parts])
+        with cached(merge_sessions(parts, "customer_id", SESSION_GAP)) as sessions:
+            [days] = sessions.agg(F.max(F.datediff("session_end", "session_start"))).first()
+            self.sessions.replace(
+                weeks, sessions, {**progress, "longest_days": max(days or 0, longest)}
+            )
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("last_day").withColumnRenamed("events", "uploads")
-
-    def _within_reach(self, events: DataFrame) -> DataFrame:
-        """The stored sessions that lie between a customer's new events, or a gap from them."""
-        earliest = F.min("event_ts") - interval(SESSION_GAP)
-        latest = F.max("event_ts") + interval(SESSION_GAP)
-        [first_day] = events.agg(earliest.cast("date").cast("string")).first()
-        recent = self.sessions.read().where(F.col("last_day") >= first_day)
-        reach = events.groupBy(F.col("customer_id").alias("uploader")).agg(
-            earliest.alias("earliest"), latest.alias("latest")
-        )
-        overlap = [
-            F.col("customer_id") == F.col("uploader"),
-            F.col("session_end") >= F.col("earliest"),
-            F.col("session_start") <= F.col("latest"),
-        ]
-        return recent.join(reach, overlap, "left_semi")
+        return self.sessions.read().withColumnRenamed("events", "uploads")
 
 
 class ShipmentDelays(StreamJob):
@@ -80,8 +71,9 @@ class ShipmentDelays(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.milestones = self._table("milestones", cluster_by="order_id")
-        self.alerts = self._table("alerts", cluster_by="order_id")
+        self.milestones = self._table("milestones", by_key_range("order_id"))
+        self.deadlines = self._table("deadlines", by_period("deadline", "week"))
+        self.alerts = self._table("alerts", by_key_range("order_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.select("order_id", "event_type", "event_ts", "received_at")
@@ -91,26 +83,25 @@ class ShipmentDelays(StreamJob):
         [clock] = batch.agg(F.greatest(F.max("received_at"), before).cast("string")).first()
         now, progress = _moment(clock), {**progress, "clock": clock}
 
-        reached = _milestones(batch)
-        self.milestones.merge(reached, ["order_id"], _earliest, progress)
-        orders = self.milestones.read()
-        if not self.alerts.exists:
-            self.alerts.overwrite(_overdue(orders, now), progress)
-            return
-        waiting = interval(TIME_TO_SHIP)
-        fell_due = orders.where(F.col("placed_at").between(before - waiting, now - waiting))
-        changed = self.milestones.matching(reached.select("order_id"))
-        with cached(union_all([fell_due, changed]).distinct()) as reviewed:
-            self.alerts.replace_keys(reviewed.select("order_id"), _overdue(reviewed, now), progress)
+        with cached(_milestones(batch)) as reached:
+            upcoming = reached.select("order_id", _deadline()).where(F.col("deadline") >= now)
+            self.deadlines.append(upcoming, progress)
+            self.milestones.merge(reached, _earliest, progress)
+            if not self.alerts.exists:
+                self.alerts.overwrite(_overdue(self.milestones.read(), now), progress)
+                return
+            changed = union_all([self._fell_due(before, now), reached]).select("order_id")
+            with cached(changed.distinct()) as reviewed:
+                overdue = _overdue(self.milestones.matching(reviewed), now)
+                self.alerts.replace_keys(reviewed, overdue, progress)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-
-def _sessions(parts: DataFrame) -> DataFrame:
-    """Whole sessions with their last day, since Spark skips files by a date but not by a time."""
-    merged = merge_sessions(parts, "customer_id", SESSION_GAP)
-    return merged.withColumn("last_day", F.col("session_end").cast("date"))
+    def _fell_due(self, before: Column, now: Column) -> DataFrame:
+        days = F.explode(F.sequence(F.to_date(before), F.to_date(now))).alias("deadline")
+        in_these_weeks = self.deadlines.near(self.spark.range(1).select(days))
+        return in_these_weeks.where(F.col("deadline").between(before, now))
 
 
 def _moment(text: str | None) -> Column:
@@ -129,10 +120,14 @@ def _earliest(milestones: DataFrame) -> DataFrame:
     return milestones.groupBy("order_id").agg(*firsts)
 
 
+def _deadline() -> Column:
+    return (F.col("placed_at") + interval(TIME_TO_SHIP)).alias("deadline")
+
+
 def _overdue(milestones: DataFrame, now: Column) -> DataFrame:
     deadline, settled_at = F.col("deadline"), F.least("first_shipped_at", "cancelled_at")
     return (
-        milestones.withColumn("deadline", F.col("placed_at") + interval(TIME_TO_SHIP))
+        milestones.withColumn("deadline", _deadline())
         .where((deadline < now) & (settled_at.isNull() | (settled_at > deadline)))
         .select("order_id", "placed_at", deadline, "first_shipped_at")
     )

@@ -14,7 +14,7 @@ from ordermill.history.change_log import (
 from ordermill.session import cached, concurrently
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_CHANGES
-from ordermill.storage import Warehouse
+from ordermill.storage import Warehouse, by_key_range
 from ordermill.streaming.job import StreamJob
 
 
@@ -30,8 +30,8 @@ class CurrentOrders(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.orders = self._table("orders", cluster_by="order_id")
-        self.quarantine = self._table("quarantine")
+        self.orders = self._table("orders", by_key_range("order_id"))
+        self.quarantine = self._table("quarantine", by_key_range("change_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return feed.drop("old_row")
@@ -41,7 +41,7 @@ class CurrentOrders(StreamJob):
         rejected = batch.withColumn("reason", rejection_reason()).dropna(subset="reason")
         concurrently(
             self.spark,
-            partial(self.orders.merge, latest, ["order_id"], latest_changes, progress),
+            partial(self.orders.merge, latest, latest_changes, progress),
             partial(self.quarantine.append, rejected, progress),
         )
 
@@ -61,8 +61,8 @@ class OrderVersions(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.changes = self._table("changes", cluster_by="order_id")
-        self.versions = self._table("versions", cluster_by="order_id")
+        self.changes = self._table("changes", by_key_range("order_id"))
+        self.versions = self._table("versions", by_key_range("order_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return usable_changes(feed).where(~F.col("is_delete")).drop("is_delete")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
 from ordermill.functions.numbers import money_sum
-from ordermill.functions.payloads import json_field, with_json_object
+from ordermill.functions.payloads import json_field, may_exceed_parser, with_json_object
 from ordermill.functions.times import interval
 from ordermill.models.enrichment import with_customer
 from ordermill.session import cached, concurrently
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EVENTS
-from ordermill.storage import Warehouse
+from ordermill.storage import Warehouse, by_key_range, by_period
 from ordermill.streaming.job import StreamJob
 
 ALLOWED_LATENESS = timedelta(hours=24)
@@ -35,8 +35,8 @@ class StagedEvents(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.raw = self._table("raw")
-        self.staged = self._table("staged", cluster_by="event_id")
+        self.raw = self._table("raw", by_key_range("event_id"))
+        self.staged = self._table("staged", by_key_range("event_id"))
 
     def apply(self, batch: DataFrame, progress: dict) -> None:
         new_events = self.staged.without_stored(batch.distinct(), "event_id", keys_like=batch)
@@ -45,6 +45,7 @@ class StagedEvents(StreamJob):
             F.col("document").isNotNull().alias("payload_ok"),
             json_field("document", "channel", "string").alias("channel"),
             json_field("document", "photos", "bigint").alias("photos"),
+            (F.col("document").isNull() & may_exceed_parser("payload")).alias("is_oversized"),
         )
         concurrently(
             self.spark,
@@ -53,7 +54,11 @@ class StagedEvents(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.staged.read()
+        return self.staged.read().drop("is_oversized")
+
+    def oversized(self) -> DataFrame:
+        """The events whose payload may have been refused only for its size. ``raw`` keeps it."""
+        return self.staged.read().where("is_oversized").drop("is_oversized")
 
 
 class EventConsumer(StreamJob):
@@ -63,7 +68,7 @@ class EventConsumer(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.seen = self._table("seen", cluster_by="event_id")
+        self.seen = self._table("seen", by_key_range("event_id"))
 
     @abstractmethod
     def consume(self, events: DataFrame, progress: dict) -> None:
@@ -86,7 +91,7 @@ class EventTotals(EventConsumer):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.totals = self._table("totals", cluster_by=self.key[0])
+        self.totals = self._table("totals", by_period(self.key[0]))
 
     @abstractmethod
     def with_key(self, events: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ class EventTotals(EventConsumer):
     def consume(self, events: DataFrame, progress: dict) -> None:
         each = {self.count_name: F.lit(1), self.amount_name: F.col("amount")}
         added = self._add_up(self.with_key(events).withColumns(each))
-        self.totals.merge(added, self.key, self._add_up, progress)
+        self.totals.merge(added, self._add_up, progress)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -121,7 +126,7 @@ class DailyEvents(EventTotals):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.rejected = self._table("rejected")
+        self.rejected = self._table("rejected", by_key_range("event_id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         reasons = {"no_event_time": F.col("event_ts").isNull(), "too_late": is_too_late()}

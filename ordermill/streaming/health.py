@@ -1,61 +1,49 @@
 """A live view of the event feed itself, for those who operate it."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import as_instant, duration, hours_between
-from ordermill.session import cached
+from ordermill.functions.times import hours_between
 from ordermill.sources import Sources
 from ordermill.sources.schemas import ORDER_EVENTS
-from ordermill.storage import Warehouse
+from ordermill.storage import Warehouse, by_period
 from ordermill.streaming.events import is_too_late
 from ordermill.streaming.job import StreamJob
 
-# How far the files may lag behind the latest arrival and still be counted.
-WATERMARK = timedelta(days=1)
-
 
 class FeedHealth(StreamJob):
     """Per hour of arrival and type: the deliveries, how many of them were late, and how late.
 
-    Copies count, since they load the feed too. A monitor may forget, so this job keeps its state in
-    Spark, bounded by a watermark on the time of arrival. The senders' clocks, which may run ahead,
-    never move it.
+    Copies count, since they load the feed too. Files may land in any order, so no watermark decides
+    what is counted: each batch is added to the stored hours.
     """
 
     name = "feed_health"
     source = ORDER_EVENTS
-    output_mode = "update"
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.hours = self._table("hours", cluster_by="hour_start")
+        self.hours = self._table("hours", by_period("hour_start"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # A watermark starts out at 1970, so an unset clock would be too late from the first batch.
-        hour_end = F.greatest(as_instant("hour.end"), F.timestamp_seconds(F.lit(1)))
-        return (
-            feed.select("event_type", "event_ts", "received_at")
-            .withColumn("hour", F.window("received_at", "1 hour"))
-            .withColumn("hour_end", hour_end)
-            .withWatermark("hour_end", duration(WATERMARK))
-            .groupBy(F.col("hour.start").alias("hour_start"), "hour_end", "event_type")
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if(F.col("event_ts").isNull()).alias("untimed"),
-                F.count_if(is_too_late()).alias("late"),
-                F.max(hours_between("event_ts", "received_at")).alias("max_delay_hours"),
-            )
-            .drop("hour_end")
+        return feed.withColumn("hour", F.window("received_at", "1 hour")).select(
+            F.col("hour.start").alias("hour_start"),
+            "event_type",
+            F.lit(1).alias("deliveries"),
+            F.col("event_ts").isNull().cast("int").alias("untimed"),
+            F.when(is_too_late(), 1).otherwise(0).alias("late"),
+            hours_between("event_ts", "received_at").alias("max_delay_hours"),
         )
 
     def apply(self, batch: DataFrame, progress: dict) -> None:
-        with cached(batch):
-            # Spark commits its state by computing the batch, even one that the table already has.
-            if batch.count() or not self.hours.exists:
-                self.hours.upsert(batch, ["hour_start", "event_type"], progress)
+        self.hours.merge(_add_up(batch), _add_up, progress)
 
     def read(self) -> DataFrame:
         return self.hours.read()
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "event_type").agg(
+        *[F.sum(name).alias(name) for name in ("deliveries", "untimed", "late")],
+        F.max("max_delay_hours").alias("max_delay_hours"),
+    )

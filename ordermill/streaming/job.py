@@ -2,7 +2,7 @@
 
 The feeds may deliver a row again, or weeks late, and it must still count correctly. No watermark
 allows that, and without one Spark's state store would grow on the executors for ever. So the jobs
-that must be exact keep their state in tables, and a batch rewrites only the files that it touches.
+keep their state in tables, and a batch reads and rewrites only the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +17,7 @@ from ordermill.models.staging import Staging
 from ordermill.sources import Sources
 from ordermill.sources.schemas import Source
 from ordermill.storage import Table, Warehouse
+from ordermill.storage.layouts import Layout
 
 FILES_PER_BATCH = 1000
 
@@ -26,7 +27,6 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     source: ClassVar[Source]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         self.spark = warehouse.spark
@@ -57,12 +57,12 @@ class StreamJob(ABC):
         The feed must have a file already, so that its columns can be checked: the stream would read
         a missing column as null, and a mistyped location as an empty feed.
         """
+        self.sources.fetch()
         self.sources.reopened().validate([self.source])
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
         return (
             self.prepare(self.sources.stream(self.source, files_per_batch))
             .writeStream.foreachBatch(self._apply_batch)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"streams.{self.name}.checkpoint"))
             .trigger(**trigger)
             .start()
@@ -77,8 +77,8 @@ class StreamJob(ABC):
         """The staging models as they are now, however long the job has been running."""
         return Staging(self.sources.reopened())
 
-    def _table(self, name: str, **layout) -> Table:
-        return self.warehouse.table(f"streams.{self.name}.{name}", **layout)
+    def _table(self, name: str, layout: Layout) -> Table:
+        return self.warehouse.table(f"streams.{self.name}.{name}", partition_by=layout)
 
     def _apply_batch(self, batch: DataFrame, number: int) -> None:
         # With a new checkpoint Spark numbers batches from 0 again, but under another query id.

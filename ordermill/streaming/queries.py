@@ -12,6 +12,7 @@ from ordermill.streaming.activity import PhotoSessions, ShipmentDelays
 from ordermill.streaming.changes import CurrentOrders, OrderVersions
 from ordermill.streaming.events import DailyEvents, OrderIntake, StagedEvents
 from ordermill.streaming.health import FeedHealth
+from ordermill.streaming.job import StreamJob
 from ordermill.streaming.uploads import CustomerRefresh, UploadedOrders
 
 
@@ -19,67 +20,73 @@ def stream_cdc_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The current orders according to a change log with late, repeated and deleting changes."""
-    return CurrentOrders(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(CurrentOrders, spark, data_dir, warehouse_dir)
 
 
 def stream_cdc_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The order versions according to the change log, repaired when changes arrive out of order."""
-    return OrderVersions(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(OrderVersions, spark, data_dir, warehouse_dir)
 
 
 def stream_event_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Every event once, with its payload parsed."""
-    return StagedEvents(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(StagedEvents, spark, data_dir, warehouse_dir)
 
 
 def stream_events_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Events and amounts per day and type, counting events that are at most a day late."""
-    return DailyEvents(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(DailyEvents, spark, data_dir, warehouse_dir)
 
 
 def stream_revenue_by_segment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Order intake by market, in windows of 24 hours that start every six hours."""
-    return OrderIntake(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(OrderIntake, spark, data_dir, warehouse_dir)
 
 
 def stream_shipment_delays(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The orders that were still unshipped ten days after they were placed."""
-    return ShipmentDelays(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(ShipmentDelays, spark, data_dir, warehouse_dir)
 
 
 def stream_photo_upload_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each studio's photo uploads, in sessions that end after 30 minutes without one."""
-    return PhotoSessions(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(PhotoSessions, spark, data_dir, warehouse_dir)
 
 
 def stream_feed_health(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Deliveries per hour of arrival and type, with how many came late and by how much."""
-    return FeedHealth(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(FeedHealth, spark, data_dir, warehouse_dir)
 
 
 def stream_order_uploads(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The valid orders of all uploaded files, each as it was last sent."""
-    return UploadedOrders(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(UploadedOrders, spark, data_dir, warehouse_dir)
 
 
 def stream_upload_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Revenue and tier per customer, kept current by every upload instead of by a schedule."""
-    return CustomerRefresh(Sources(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()
+    return _caught_up(CustomerRefresh, spark, data_dir, warehouse_dir)
+
+
+def _caught_up(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    return job(Sources.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)).catch_up()

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from ordermill.ingest import uploads
 from ordermill.models.marts import customer_totals
-from ordermill.operators.joins import in_key_range, lookup, union_all
+from ordermill.operators.joins import lookup, union_all
 from ordermill.session import cached, concurrently
 from ordermill.sources import Sources
-from ordermill.sources.schemas import ORDER_UPLOADS
-from ordermill.storage import Warehouse
+from ordermill.sources.schemas import ORDER_UPLOADS, ORDERS
+from ordermill.storage import Warehouse, by_key_range
 from ordermill.streaming.job import StreamJob
 
+_OWNERSHIP = ("order_id", "customer_id")
+_IN_FORCE = (*_OWNERSHIP, "order_total_price", "order_date", "upload_id")
+
 
 class UploadedOrders(StreamJob):
     """The last good record of each uploaded order. Bad files and records go to quarantine."""
@@ -23,9 +26,10 @@ class UploadedOrders(StreamJob):
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.orders = self._table("orders", cluster_by="order_id")
+        self.orders = self._table("orders", by_key_range("order_id"))
         self.quarantine = uploads.UploadQuarantine(
-            self._table("rejected_files"), self._table("bad_records")
+            self._table("rejected_files", by_key_range("upload_id")),
+            self._table("bad_records", by_key_range("upload_id")),
         )
 
     def apply(self, batch: DataFrame, progress: dict) -> None:
@@ -39,7 +43,7 @@ class UploadedOrders(StreamJob):
 
     def accept(self, orders: DataFrame, progress: dict) -> None:
         """Take in the batch's validated orders."""
-        self.orders.merge(orders, ["order_id"], uploads.last_records, progress)
+        self.orders.merge(orders, uploads.last_records, progress)
 
     def read(self) -> DataFrame:
         return self.orders.read().select(*uploads.ORDER_COLUMNS, "upload_id")
@@ -49,49 +53,59 @@ class CustomerRefresh(UploadedOrders):
     """Revenue and tier per customer, where an uploaded order replaces the source's of that number.
 
     The first batch builds the table. Later ones total only the customers whom an uploaded order
-    goes to or is taken from. They are totalled afresh, since adding differences would go wrong once
-    the source's orders change between batches.
+    goes to or is taken from. For that the source's orders are copied into partitions by number and
+    by customer, once for each delivery of the source, however many batches follow.
     """
 
     name = "customer_refresh"
 
     def __init__(self, sources: Sources, warehouse: Warehouse):
         super().__init__(sources, warehouse)
-        self.customers = self._table("customers", cluster_by="customer_id")
+        self.customers = self._table("customers", by_key_range("customer_id"))
+        self.owners = self._table("source_owners", by_key_range("order_id"))
+        self.by_customer = self._table("orders_by_customer", by_key_range("customer_id"))
 
     def accept(self, orders: DataFrame, progress: dict) -> None:
-        source_orders = self._staging().orders
         with cached(orders):
             if self.orders.exists:
-                self._refresh(source_orders, orders, progress)
+                self._follow_source()
+                self._refresh(orders, progress)
             else:
-                self.customers.overwrite(_totals(source_orders, orders, orders), progress)
+                in_force = _in_force(self._staging().orders, orders)
+                self.customers.overwrite(_totals(in_force), progress)
             # Last, because only the table as it was knows whom an order is taken from.
             super().accept(orders, progress)
 
     def read(self) -> DataFrame:
         return self.customers.read()
 
-    def _refresh(self, source_orders: DataFrame, arrived: DataFrame, progress: dict) -> None:
-        numbers, stored = arrived.select("order_id"), self.orders.read()
-        nearby = in_key_range(source_orders, numbers, "order_id")
-        replaced = lookup(nearby, numbers, "order_id", "left_semi")
-        involved = union_all([arrived, replaced, self.orders.matching(numbers)])
-        with cached(involved.select("customer_id").dropna().distinct()) as affected:
+    def _follow_source(self) -> None:
+        signature = self.sources.reopened().signature(ORDERS)
+        if self.by_customer.progress.get("source") != signature:
+            source, copied = self._staging().orders, {"source": signature, "batch": None}
+            self.owners.overwrite(source.select(*_OWNERSHIP), copied)
+            self.by_customer.overwrite(_in_force(source, self.orders.read()), copied)
+
+    def _refresh(self, arrived: DataFrame, progress: dict) -> None:
+        numbers = arrived.select("order_id")
+        uploaded = union_all([self.orders.matching(numbers), arrived])
+        owners = union_all([uploaded, self.owners.matching(numbers)]).select(*_OWNERSHIP)
+        with cached(owners.distinct()) as involved:
+            winners = uploads.last_records(uploaded).select(*_IN_FORCE)
+            self.by_customer.replace_keys(involved, winners, progress)
+            affected = involved.select("customer_id").distinct()
+            totals = _totals(self.by_customer.matching(affected))
+            self.customers.replace_keys(affected, totals, progress)
 
-            def theirs(orders: DataFrame) -> DataFrame:
-                return lookup(orders, affected, "customer_id", "left_semi")
 
-            uploaded = uploads.last_records(union_all([theirs(stored), arrived]))
-            totals = _totals(theirs(source_orders), uploaded, union_all([stored, arrived]))
-            self.customers.replace_keys(affected, totals, progress)
+def _in_force(source_orders: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The ``uploaded`` orders, and those of the source that they do not replace."""
+    kept = lookup(source_orders, uploaded.select("order_id"), "order_id", "left_anti")
+    return union_all([uploaded, kept]).select(*_IN_FORCE)
 
 
-def _totals(source_orders: DataFrame, uploaded: DataFrame, all_uploaded: DataFrame) -> DataFrame:
-    """Totals of the ``uploaded`` orders and the source's that none of ``all_uploaded`` replaces."""
-    kept = lookup(source_orders, all_uploaded.select("order_id"), "order_id", "left_anti")
-    from_uploads = F.count("upload_id").alias("uploaded_orders")
-    return customer_totals(union_all([uploaded, kept]), from_uploads).select(
+def _totals(orders: DataFrame) -> DataFrame:
+    return customer_totals(orders, F.count("upload_id").alias("uploaded_orders")).select(
         "customer_id",
         "total_orders",
         "uploaded_orders",

@@ -1,14 +1,17 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.registry import QUERIES
 from ordermill.session import create_session
-from ordermill.storage import Warehouse
+from ordermill.storage import Table, Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.landing import Landing
 from tests.support.parallel import side_by_side
+from tests.support.plans import assert_scalable
 from tests.support.rows import clean_tables
 
 # On tables this small, the optimising compiler costs more time than it wins.
@@ -64,8 +67,22 @@ def empty(spark, tmp_path_factory) -> Landing:
     )
 
 
+@pytest.fixture(scope="session")
+def checked_writes():
+    """Inspect the plan of everything that is written, since that is where jobs do their work."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
-def started_queries(request, spark, large_scale, samples, awkward, empty):
+def started_queries(request, checked_writes, spark, large_scale, samples, awkward, empty):
     """Run the queries that tests will ask ``query_result`` for while the other tests go on."""
     settings = {
         "sample": (spark, str(samples / "sf0.001")),
@@ -103,3 +120,27 @@ def clean(landing) -> Landing:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", namespace=tmp_path.name)
+
+
+@pytest.fixture
+def partitions_used(warehouse, monkeypatch) -> SimpleNamespace:
+    """The tables and partitions of the warehouse that have been ``read`` and ``written``."""
+    used, read, write = SimpleNamespace(read=set(), written=set()), Table.read, Table._write
+
+    def watched_read(table, commit=None, partitions=None):
+        stored = (commit or table.current).partitions.keys()
+        if table.path.startswith(warehouse.root):
+            used.read.update(
+                (table.path, name) for name in stored if partitions is None or name in partitions
+            )
+        return read(table, commit, partitions)
+
+    def watched_write(table, rows, target):
+        names = write(table, rows, target)
+        if table.path.startswith(warehouse.root):
+            used.written.update((table.path, name) for name in names)
+        return names
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    monkeypatch.setattr(Table, "_write", watched_write)
+    return used

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
@@ -10,6 +12,11 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in ALL_PAIRS_OR_ROW_BY_ROW if step in plan], plan
+
+
 def files_read(scan: DataFrame) -> int:
     """How many files a filtered scan opened when it was collected."""
     leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()

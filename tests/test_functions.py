@@ -74,8 +74,8 @@ def test_calendar_periods(spark):
 
 def test_instants_ignore_the_session_time_zone(large_scale):
     skipped_and_repeated_hour = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30, 0, 1)]
-    there_and_back = times.in_utc(times.as_instant("a"))
-    found = evaluate(large_scale, there_and_back, "a timestamp_ntz", skipped_and_repeated_hour)
+    instants = [f"{moment}Z" for moment in skipped_and_repeated_hour]
+    found = evaluate(large_scale, times.in_utc(F.to_timestamp("a")), "a string", instants)
     assert found == skipped_and_repeated_hour
 
 

@@ -1,6 +1,7 @@
 """The stored order history, from run to run."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,58 @@ def test_the_staged_orders_can_stand_in_for_an_extract(landing, history, merge):
     history.merge_orders(orders, run(2))
     history.merge_orders(orders, run(3))
     assert rows_of(history.read(), *VERSION) == [(1, run(1), run(2), "O"), (1, run(2), None, "F")]
+
+
+def test_a_run_that_lands_in_two_files_gives_the_history_of_one(awkward, history):
+    extracts = awkward.sources().read(schemas.ORDER_EXTRACTS)
+    history.merge_extracts(
+        extracts.where(
+            (F.col("extracted_at") < timestamp(run(30))) | (F.col("o_orderkey") % 2 == 0)
+        )
+    )
+    history.merge_extracts(extracts)
+    assert_matches_sql(history.read(), "orders_snapshot", awkward.folder)
+    assert not history.quarantine.exists
+
+
+def test_an_older_run_is_applied_unless_it_contradicts_the_past(history, merge):
+    on_time = [extract(key, run(1)) for key in (1, 2, 3)]
+    on_time += [extract(1, run(3)), extract(2, run(3), status="F"), extract(3, run(3), status="F")]
+    late = [
+        extract(1, run(2), status="P"),
+        extract(2, run(2), status="P"),
+        extract(3, run(2)),
+        extract(4, run(2)),
+    ]
+    merge(*on_time)
+    merge(*on_time, *late)
+    merge(*on_time, *late, *late)
+    assert rows_of(history.read(), "order_id", "valid_from", "order_status") == [
+        *[(1, run(1), "O"), (1, run(2), "P"), (1, run(3), "O")],
+        *[(key, run(day), status) for key in (2, 3) for day, status in ((1, "O"), (3, "F"))],
+        (4, run(2), "O"),
+    ]
+    assert rows_of(history.quarantine.read(), "order_id", "run_at") == [(2, run(2))]
+
+
+def test_a_merge_opens_no_closed_file(history, merge, partitions_used):
+    earlier = [extract(1, run(day), price=day) for day in (1, 2, 3)]
+    merge(*earlier)
+    merge(*earlier, extract(1, run(4)))
+    assert partitions_used.read == {(history.table.path, "is_current=true/part=0")}
+
+
+def test_a_purge_erases_what_its_own_run_wrote_and_lists_the_rest(spark, warehouse, history, merge):
+    def prices_on_disk():
+        files = Path(history.table.path.removeprefix("file:")).rglob("*.parquet")
+        return [
+            price for (price,) in rows_of(spark.read.parquet(*map(str, files)), "order_total_price")
+        ]
+
+    merge(*[extract(1, run(day), price=day) for day in (1, 2, 3, 4)])
+    history.purge(run(2))
+    assert prices_on_disk() == [2, 3, 4]
+    OrderHistory(warehouse).purge(run(3))
+    assert prices_on_disk() == [2, 3, 4]
+    [(listed,)] = rows_of(history.table.superseded_files(), "path")
+    assert f"part={run(3).date()}" in listed

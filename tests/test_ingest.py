@@ -63,10 +63,10 @@ def test_a_pull_sets_clears_or_leaves_a_field(spark, landing, warehouse):
     assert held == [(4, "broken_payload"), (5, "no_customer")]
 
 
-def test_accounts_and_pulls_may_land_in_parts_between_stops(spark, landing, warehouse):
+def test_older_accounts_and_pulls_may_land_later_between_stops(spark, landing, warehouse):
     tables = awkward_tables()
     for part in range(2):
-        accounts = [c for c in tables[schemas.CUSTOMERS] if (c["loaded_at"] > run(1)) == part]
+        accounts = [c for c in tables[schemas.CUSTOMERS] if (c["loaded_at"] <= run(1)) == part]
         landing.add(schemas.CUSTOMERS, accounts)
         landing.add(schemas.CUSTOMER_PULLS, tables[schemas.CUSTOMER_PULLS][part::2])
         with stopping_after_every_commit(warehouse.root):

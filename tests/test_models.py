@@ -164,3 +164,13 @@ def test_the_rfm_mart_alone_is_built_from_the_stored_customer_mart(clean, wareho
         clean.staging(), warehouse, ["mart_customers_rfm"], as_of=date(2025, 5, 30)
     ).values()
     assert rows_of(scored, "customer_id", "days_since_last_order") == [(1, 10), (2, 10)]
+
+
+def test_the_source_catalog_describes_every_declared_column(spark, clean):
+    catalog = {row[:2]: row[2:] for row in queries.source_catalog(spark, clean.folder).collect()}
+    assert len({(source, entry[-1]) for (source, _), entry in catalog.items() if entry[-1]}) == 56
+    assert catalog[
+        "raw_lineitems", "l_partkey"
+    ][:-1] == ("stg_lineitems", "part_id", "raw_products", 2)
+    assert catalog["raw_products", "p_retailprice"][:-1] == ("stg_parts", "retail_price", None, 1)
+    assert "HOUSEHOLD" in catalog["raw_customers", "c_mktsegment"][-1]

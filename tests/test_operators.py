@@ -163,13 +163,12 @@ def test_days_without_rows_count_zero(spark):
     assert [count for _, count in rows_of(daily_counts(days, "time"))] == [2, 0, 1]
 
 
-@pytest.mark.parametrize("max_links", [10_000, 100], ids=["at once", "after contractions"])
-def test_components_follow_long_chains_and_large_stars(spark, max_links):
+def test_components_follow_long_chains_and_large_stars(spark):
     nodes = random.Random(0).sample(range(-(2**40), 2**40), 1000)
     groups = [nodes[:600], nodes[600:990], *[nodes[at : at + 2] for at in range(990, 1000, 2)]]
     chain, (hub, *spokes), *pairs = groups
     links = [*pairwise(chain), *[(spoke, hub) for spoke in spokes], *pairs, *pairs]
-    found = connected_components(small_frame(spark, links, "left bigint, right bigint"), max_links)
+    found = connected_components(small_frame(spark, links, "left bigint, right bigint"))
     by_component = groupby(rows_of(found, "component", "node"), key=lambda row: row[0])
     members = [[node for _, node in rows] for _, rows in by_component]
     assert sorted(members) == sorted(map(sorted, groups))

@@ -5,16 +5,17 @@ from datetime import date, timedelta
 import pytest
 
 from ordermill.defaults import RUN_AT
-from ordermill.errors import SourceContractError
+from ordermill.errors import MissingTableError, SourceContractError
 from ordermill.history.store import OrderHistory
-from ordermill.models.build import build_marts
+from ordermill.models.build import build_marts, stored_marts
 from ordermill.models.catalog import MARTS
+from ordermill.models.releases import Releases
 from ordermill.plans import queries
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.plans.refresh import DailyRefresh
 from ordermill.plans.release import rebuild_models, run_release
 from ordermill.plans.runs import RUN_REPORTS
-from ordermill.quality.alerts import CheckHistory
+from ordermill.quality.alerts import CheckHistory, Outbox
 from ordermill.sources import SecondSource, schemas
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, rows_of
@@ -45,14 +46,14 @@ def statuses(report) -> list[str]:
 
 def test_a_stopped_refresh_is_resumed_and_alerts_without_withdrawing(spark, clean, warehouse):
     clean.add(schemas.PARTS, [rows.product(2, price=None)])
-    with stopped_before_commit(warehouse.path("marts.mart_customers_rfm")):
+    with stopped_before_commit(warehouse.path("marts.releases")):
         queries.daily_refresh(spark, clean.folder, warehouse.root)
     summary = queries.daily_refresh(spark, clean.folder, warehouse.root).collect()
 
     assert (len(summary), sum(model["checks"] for model in summary)) == (12, 67)
     assert [tuple(model) for model in summary if model["failed_checks"]] == [("stg_parts", 2, 3, 1)]
     assert versions(warehouse)["history"] == 1
-    assert rows_of(CheckHistory(warehouse).outbox.read(), "column_name") == [("retail_price",)]
+    assert rows_of(Outbox(warehouse).table.read(), "column_name") == [("retail_price",)]
     assert reported_runs(warehouse) == [("failed", "marts"), ("ok", None)]
 
 
@@ -60,7 +61,7 @@ def test_a_stale_source_stops_the_refresh_before_anything_is_built(spark, clean,
     much_later = RUN_AT + timedelta(days=30)
     assert queries.daily_refresh(spark, clean.folder, warehouse.root, much_later).isEmpty()
     assert not any(versions(warehouse).values())
-    assert reported_runs(warehouse) == [("failed", "source_freshness")]
+    assert reported_runs(warehouse) == [("failed", "source_checks")]
 
 
 def test_the_refresh_runs_on_a_system_without_load_times_or_extracts(spark, samples, warehouse):
@@ -108,11 +109,10 @@ def test_a_failed_gate_leaves_the_last_release_in_place(clean, warehouse):
     assert versions(warehouse) == released
 
 
-def test_a_missing_column_stops_a_release_at_its_first_step(landing, warehouse):
-    tables = rows.clean_tables()
-    orders = as_arrow(schemas.ORDERS, tables.pop(schemas.ORDERS))
-    landing.add_all(tables).add_file(schemas.ORDERS, orders.drop_columns("o_orderkey"))
-    report = run_release(landing.sources(), warehouse, RUN_AT)
+def test_a_column_missing_in_one_file_stops_a_release_at_its_first_step(clean, warehouse):
+    orders = as_arrow(schemas.ORDERS, [rows.order(3)])
+    clean.add_file(schemas.ORDERS, orders.drop_columns("o_orderkey"))
+    report = run_release(clean.sources(), warehouse, RUN_AT)
     assert statuses(report) == ["failed", *["skipped"] * 5]
     with pytest.raises(SourceContractError, match="o_orderkey"):
         report.raise_on_failure()
@@ -151,3 +151,92 @@ def test_loads_take_early_and_late_lines_and_leave_other_months_alone(landing, w
     assert [load for _, load in rows_of(mart, "order_month", "last_load")] == [1, 2, 2]
     assert len(first_files & set(mart.inputFiles())) == 1
     assert_matches_sql(mart.drop("last_load"), job.mart.name, landing.folder)
+
+
+@pytest.mark.parametrize("job", [IncrementalOrders, IncrementalRevenue])
+def test_rows_that_land_with_an_old_time_are_taken_by_the_next_load(clean, warehouse, job):
+    clean.add(schemas.LINEITEMS, [rows.line(3)]).add(schemas.ORDERS, [rows.order(9, day=None)])
+    job(clean.sources(), warehouse).load(None)
+    clean.add(schemas.ORDERS, [rows.order(3, loaded_at=run(1)), rows.order(2, by=2, price=250)])
+    clean.add(schemas.LINEITEMS, [rows.line(1)])
+    for _ in range(2):
+        mart = job(clean.sources(), warehouse).load(run(2), None)
+    assert set(rows_of(mart, "order_month", "last_load")) == {(None, 1), (date(2025, 5, 1), 2)}
+    assert_matches_sql(mart.drop("last_load"), job.mart.name, clean.folder)
+
+
+def test_a_gated_release_lists_all_six_steps(spark, clean):
+    clean.add(schemas.ORDERS, [rows.order(4, by=9, status="?")])
+    steps = rows_of(queries.gated_release_build(spark, clean.folder))
+    assert [(*step[:4], step[4] is not None) for step in steps] == [
+        (1, "source_contract", "ok", None, False),
+        (2, "staging", "ok", None, False),
+        (3, "staging_checks", "failed", 2, True),
+        (4, "marts", "skipped", None, False),
+        (5, "mart_checks", "skipped", None, False),
+        (6, "snapshot", "skipped", None, False),
+    ]
+
+
+def test_a_short_load_a_warning_and_a_trend_each_reach_the_outbox_once(landing, warehouse):
+    changes = {
+        schemas.SUPPLIERS: [rows.supplier(1, loaded_at=run(20))],
+        schemas.ORDER_EXTRACTS: [
+            rows.extract(1, run(day), priority="5-LOW" if day < 29 else None)
+            for day in range(21, 31)
+        ],
+    }
+    landing.add_all(rows.clean_tables() | changes)
+    landing.add(schemas.LINEITEMS, [rows.line(1, loaded_at=run(27))] * 5)
+    assert not DailyRefresh(landing.sources(), warehouse, RUN_AT, strict=True).run().succeeded
+    assert not any(versions(warehouse).values())
+    assert DailyRefresh(landing.sources(), warehouse, RUN_AT).run().succeeded
+    assert rows_of(Outbox(warehouse).table.read(), "model", "check_type", "severity") == [
+        ("order_extracts", "null_rate", "warn"),
+        ("raw_lineitems", "volume", "error"),
+        ("raw_suppliers", "freshness", "warn"),
+    ]
+
+
+def test_a_release_switches_all_marts_at_once_and_can_be_taken_back(clean, warehouse):
+    def sizes():
+        return [mart.count() for mart in stored_marts(warehouse).values()]
+
+    build_marts(clean.staging(), warehouse)
+    clean.add(schemas.ORDERS, [rows.order(3, by=3)]).add(schemas.LINEITEMS, [rows.line(1)])
+    with stopping_after_every_commit(warehouse.root), pytest.raises(RuntimeError):
+        build_marts(clean.staging(), warehouse)
+    assert sizes() == [3, 3, 3, 2]
+
+    releases = Releases(warehouse)
+    assert rows_of(releases.compare(1, 2))[2:] == [
+        ("mart_orders", 1, 0, 1, 1),
+        ("mart_revenue_by_month", 1, 0, 1, 0),
+    ]
+    for _ in range(2):
+        releases.restore(1)
+    assert (sizes(), releases.current) == ([2, 2, 2, 1], 3)
+    assert (
+        warehouse.view("marts.mart_orders").count(),
+        releases.read(2)["mart_orders"].count(),
+    ) == (2, 3)
+    with pytest.raises(MissingTableError, match="expired"):
+        Releases(warehouse, retention=timedelta(0)).restore(2)
+
+
+def test_a_bad_row_takes_its_dependants_into_quarantine(spark, clean, warehouse):
+    def held(table, key):
+        return rows_of(warehouse.table(f"quarantine.{table}").read(), key, "reasons")
+
+    clean.add(schemas.CUSTOMERS, [rows.customer(3, c_name=None)])
+    clean.add(schemas.ORDERS, [rows.order(1), rows.order(3, by=3), rows.order(4)])
+    clean.add(schemas.LINEITEMS, [rows.line(3), rows.line(4, discount=2)])
+    summary = rows_of(queries.certified_delivery(spark, clean.folder, warehouse))
+    assert ("mart_orders", 2, None, 350) in summary and ("raw_orders", 2, 2, 350) in summary
+    assert held("raw_customers", "c_custkey") == [(3, "not_null(c_name)")]
+    assert held("raw_orders", "o_orderkey") == [(3, "quarantined_customer"), (4, "no_passing_line")]
+    assert held("raw_lineitems", "l_orderkey") == [
+        (3, "no_certified_order"),
+        (4, "accepted_range(l_discount),no_certified_order"),
+    ]
+    assert rows_of(CheckHistory(warehouse).of_run(RUN_AT), "status") == [("pass",)] * 67

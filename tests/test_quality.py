@@ -1,17 +1,17 @@
 """The declared checks, the monitors and their alerts."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from ordermill.errors import FailedChecksError, StaleSourceError
 from ordermill.quality import checks, monitors, queries, suite
-from ordermill.quality.alerts import CheckHistory
+from ordermill.quality.alerts import CheckHistory, Outbox
 from ordermill.session import small_frame
 from ordermill.sources import schemas
 from tests.support import rows
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.rows import LANDED, extract, run
 from tests.support.stops import stopped_before_commit
 
@@ -105,11 +105,68 @@ def test_each_failure_is_alerted_once_even_after_a_stop(spark, landing, warehous
 
     landing.add(schemas.CUSTOMERS, [rows.customer(1)])
     alert_on(1)
-    with stopped_before_commit(CheckHistory(warehouse).outbox.path):
+    with stopped_before_commit(Outbox(warehouse).table.path):
         alert_on(2)
     alert_on(None)
     alert_on(None)
-    assert rows_of(CheckHistory(warehouse).outbox.read(), "run_at", "failing_since") == [
+    assert rows_of(Outbox(warehouse).table.read(), "run_at", "failing_since") == [
         (run(1), run(1)),
         (run(2), run(1)),
     ]
+
+
+def test_only_the_marts_that_the_selected_checks_read_are_built(spark, clean, warehouse):
+    queries.dq_suite(spark, clean.folder, warehouse.root, ["mart_revenue_by_month"])
+    assert list(warehouse.releases.latest().tables) == ["mart_revenue_by_month"]
+
+
+def test_runs_that_grow_or_land_out_of_order_are_checked_again(spark, landing, warehouse):
+    landing.add(schemas.CUSTOMERS, [rows.customer(1)])
+    for landed in (
+        [extract(1, run(2)), extract(1, run(3))],
+        [extract(2, run(3), by=None), extract(1, run(1), price=None)],
+    ):
+        landing.add(schemas.ORDER_EXTRACTS, landed)
+        for query in (queries.dq_null_rate_trend, queries.dq_trend, queries.check_alert_digest):
+            assert_matches_sql(
+                query(spark, landing.folder, warehouse.root), query.__name__, landing.folder
+            )
+
+
+def test_the_gate_takes_minimum_sizes_and_warns_of_amounts_that_overflow(spark, clean, warehouse):
+    clean.add(schemas.LINEITEMS, [rows.line(1, gross="9999999999.99", tax="9999999999.99")])
+    assert set(
+        rows_of(
+            queries.source_validation_gate(
+                spark, clean.folder, warehouse.root, [LANDED], strict=True
+            ),
+            "status",
+            "may_build",
+        )
+    ) == {("pass", True)}
+    with pytest.raises(FailedChecksError, match=r"min_rows\(raw_orders\)"):
+        queries.source_validation_gate(
+            spark,
+            clean.folder,
+            warehouse.root,
+            [LANDED],
+            {"raw_orders": 3, "raw_lineitems": 3},
+            strict=True,
+        )
+    alerts = rows_of(Outbox(warehouse).table.read(), "check_type", "observed")
+    assert alerts == [("amount_range", 1), ("min_rows", 2)]
+
+
+def test_an_incident_is_alerted_once_and_closed_when_it_ends(spark, clean, warehouse):
+    def volume_incidents_after(day, size):
+        clean.add(
+            schemas.ORDER_EXTRACTS, [extract(key, run(30) + timedelta(day)) for key in range(size)]
+        )
+        incidents = queries.monitor_incident_alerts(spark, clean.folder, warehouse.root)
+        return rows_of(incidents.where("monitor = 'volume'"), "finding", "days", "ended_on")
+
+    assert volume_incidents_after(1, size=9) == []
+    assert volume_incidents_after(2, size=1) == [("truncated", 1, None)]
+    assert volume_incidents_after(3, size=1) == [("truncated", 2, None)]
+    assert volume_incidents_after(4, size=9) == [("truncated", 2, date(2025, 7, 4))]
+    assert Outbox(warehouse).table.read().where("check_type = 'volume'").count() == 1

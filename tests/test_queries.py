@@ -5,9 +5,7 @@ import pytest
 from ordermill.plain_sql import statement_files
 from ordermill.registry import QUERIES
 from tests.support.compare import assert_matches_sql
-from tests.support.plans import physical_plan
-
-ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+from tests.support.plans import assert_scalable
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -16,5 +14,4 @@ def test_query(query_result, name, tables):
     result, folder = query_result(name=name, tables=tables)
     if name in statement_files():
         assert_matches_sql(result, name, folder)
-    plan = physical_plan(result)
-    assert not [step for step in ALL_PAIRS_OR_ROW_BY_ROW if step in plan]
+    assert_scalable(result)

@@ -7,6 +7,8 @@ import pytest
 
 from ordermill.plain_sql import plain_sql
 from ordermill.reports import exports, queries
+from ordermill.sources import schemas
+from tests.support import rows
 from tests.support.compare import database, rows_of
 
 ACTIVE_CUSTOMERS = f"""
@@ -52,12 +54,13 @@ def test_masks_are_equal_exactly_where_the_values_are(spark, awkward):
 def test_each_region_has_its_own_files_and_view(awkward, warehouse):
     export = exports.publish_masked_customers(awkward.staging(), warehouse, SECRET)
     files = list(Path(warehouse.path(exports.EXPORT).removeprefix("file:")).rglob("*.parquet"))
+    regions = dict(rows_of(export, "customer_id", "region_id"))
     assert files
     for file in files:
         written = pq.ParquetFile(file).read()
-        assert written.column_names == list(exports.COLUMNS)
-        [region] = written["region_id"].unique()
-        assert file.parent.name == f"partition={region}"
+        assert {*written.column_names, "region_id"} == set(exports.COLUMNS)
+        [region] = {regions[customer] for customer in written["customer_id"].to_pylist()}
+        assert file.parent.name == f"region_id={region}"
     for region in (-3, 0, 1, 2):
         shown = warehouse.view(exports.region_view(region))
         assert rows_of(shown) == rows_of(export.where(f"region_id = {region}"))
@@ -66,3 +69,13 @@ def test_each_region_has_its_own_files_and_view(awkward, warehouse):
 def test_a_real_export_needs_a_secret(spark, awkward, warehouse):
     with pytest.raises(ValueError, match="secret"):
         queries.masked_customer_export(spark, awkward.folder, warehouse.root)
+
+
+def test_trial_masks_repeat_but_cannot_be_made_from_the_names_alone(spark, clean):
+    def masks():
+        return rows_of(queries.masked_customer_export(spark, clean.folder), "name_mask")
+
+    first = masks()
+    assert masks() == first
+    clean.add(schemas.CUSTOMERS, [rows.customer(3, c_nationkey=None)])
+    assert not set(masks()) & set(first)

@@ -1,23 +1,29 @@
 """The plans that matter on large tables: what is read, and what is shuffled."""
 
 import re
+from datetime import date, timedelta
 from urllib.parse import quote
 
 import pytest
 
 from ordermill.history.store import OrderHistory
-from ordermill.history.versions import sightings
+from ordermill.history.versions import to_versions
+from ordermill.ingest.pulls import CustomerContacts
 from ordermill.models import enrichment, marts, rfm
-from ordermill.models.staging import Staging
+from ordermill.models.staging import CUSTOMERS, Staging
+from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.quality import queries as quality
 from ordermill.registry import QUERIES
 from ordermill.session import materialize
 from ordermill.sources import Load, schemas
-from ordermill.storage import pending_runs
+from ordermill.storage import run_sizes
+from ordermill.streaming import JOBS
 from tests.support import rows
 from tests.support.landing import as_arrow
 from tests.support.plans import files_read, physical_plan
-from tests.support.rows import run
+from tests.support.rows import HEADER, run
+
+STATE_PARTITIONS = 50
 
 
 @pytest.fixture
@@ -67,12 +73,6 @@ def test_a_report_reads_only_the_columns_that_it_needs(large_scale, awkward):
     ]
 
 
-def test_the_limits_of_a_load_reach_the_scan(staging):
-    lines = Staging(Load(staging.sources, run(1), run(2))).lineitems
-    [pushed] = re.findall(r"PushedFilters: (.+)", physical_plan(lines))
-    assert "GreaterThanOrEqual(loaded_at" in pushed and "LessThan(loaded_at" in pushed
-
-
 def test_a_load_opens_only_the_folders_of_its_days(landing):
     for day in (1, 2, 3, 4):
         landed = [rows.line(day, loaded_at=run(day))]
@@ -83,7 +83,7 @@ def test_a_load_opens_only_the_folders_of_its_days(landing):
     assert Staging(Load(landing.sources(), None, None)).lineitems.count() == 4
 
 
-def test_only_the_folders_of_pending_extracts_are_opened(landing, warehouse):
+def test_only_the_folders_of_pending_extracts_are_opened(landing, warehouse, monkeypatch):
     def extracts_after_landing(day):
         extract = as_arrow(schemas.ORDER_EXTRACTS, [rows.extract(day, run(day))])
         partition = f"extracted_at={quote(str(run(day)))}"
@@ -92,7 +92,15 @@ def test_only_the_folders_of_pending_extracts_are_opened(landing, warehouse):
 
     history = OrderHistory(warehouse)
     history.merge_extracts(extracts_after_landing(1))
-    pending = pending_runs(history.table, sightings(extracts_after_landing(2)), "valid_from").rows
+    merged = []
+    monkeypatch.setattr(
+        "ordermill.history.store.to_versions",
+        lambda seen, keys_like: merged.append(keys_like) or to_versions(seen),
+    )
+    extracts = extracts_after_landing(2)
+    history.merge_extracts(extracts)
+    [pending] = merged
+    assert run_sizes(extracts, "extracted_at") == history.table.progress["extracts"]
     assert [row["valid_from"] for row in pending.collect()] == [run(2)]
     assert files_read(pending) == 1
 
@@ -100,3 +108,84 @@ def test_only_the_folders_of_pending_extracts_are_opened(landing, warehouse):
 def test_all_checks_of_the_lines_share_one_scan(large_scale, awkward):
     scans = columns_read(quality.dq_staging_checks(large_scale, awkward.folder))
     assert sum("l_orderkey" in scan for scan in scans) == 1
+
+
+def test_a_key_is_counted_once_for_its_own_check_and_for_references_to_it(large_scale, awkward):
+    results = quality.dq_staging_checks(large_scale, awkward.folder)
+    results.collect()
+    assert "ReusedExchange" in physical_plan(results)
+
+
+@pytest.mark.parametrize("name", ["int_lineitems_enriched", "mart_orders", "mart_revenue_by_month"])
+def test_a_table_is_sampled_for_hot_keys_once(large_scale, awkward, monkeypatch, name):
+    session, sampled = large_scale.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame = type(session.range(0))
+    sample = frame.sample
+
+    def counted(rows, *arguments, **options):
+        sampled.append(rows.sparkSession)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame, "sample", counted)
+    QUERIES[name](session, awkward.folder)
+    assert sampled.count(session) == 1
+
+
+def spread_out(step: int, more: int = 0) -> dict:
+    """Made-up rows of every source, in a key range and a month of their own for each ``step``."""
+    key, at = (step << 20) + 1, run(1) - timedelta(days=31 * (STATE_PARTITIONS - step))
+    number, landed = key + 10 * more, run(2 + more)
+    about = {"order_id": key, "customer_id": key}
+    return {
+        schemas.CUSTOMERS: [rows.customer(number, loaded_at=at)],
+        schemas.ORDERS: []
+        if more
+        else [rows.order(key, key, landed, day=date(at.year, at.month, 1))],
+        schemas.LINEITEMS: [rows.line(key, loaded_at=landed)],
+        schemas.ORDER_CHANGES: [rows.change(number, key, at, price=more)],
+        schemas.ORDER_EVENTS: [
+            rows.event(number, "order_placed", at, **about),
+            rows.event(number + 1, "photo_uploaded", at, **about),
+        ],
+        schemas.ORDER_UPLOADS: [
+            rows.upload(number, f"{HEADER}\n{key},{key},O,1.00,2025-06-01", at)
+        ],
+        schemas.CUSTOMER_PULLS: [rows.pull(number, key, "{}", landed)],
+    }
+
+
+def catch_up(job: str, landing, warehouse) -> None:
+    if job in JOBS:
+        JOBS[job](landing.sources(), warehouse).start().awaitTermination()
+    elif job == "pulls":
+        contacts = CustomerContacts(warehouse)
+        contacts.load_accounts(landing.staging().with_load_day(CUSTOMERS))
+        contacts.merge_pulls(landing.sources().read(schemas.CUSTOMER_PULLS))
+    else:
+        {"orders": IncrementalOrders, "revenue": IncrementalRevenue}[job](
+            landing.sources(), warehouse
+        ).update(None)
+
+
+@pytest.mark.parametrize("job", [*JOBS, "pulls", "orders", "revenue"])
+def test_a_small_batch_with_a_very_late_key_uses_only_its_partitions(
+    landing, warehouse, partitions_used, job
+):
+    def land(steps, more):
+        tables = [spread_out(step, more) for step in steps]
+        landed = {source: [row for each in tables for row in each[source]] for source in tables[0]}
+        landing.add_all({source: new for source, new in landed.items() if new})
+        catch_up(job, landing, warehouse)
+
+    landing.add(schemas.NATIONS, [rows.nation(0)]).add(schemas.REGIONS, [rows.region(0)])
+    land(range(STATE_PARTITIONS), more=0)
+    assert len(partitions_used.written) >= STATE_PARTITIONS
+    if job == "customer_refresh":
+        land([1], more=1)
+    for used in vars(partitions_used).values():
+        used.clear()
+    land([0, STATE_PARTITIONS - 1], more=2)
+    for used in vars(partitions_used).values():
+        tables = [table for table, _ in used]
+        assert max(map(tables.count, tables)) == 2

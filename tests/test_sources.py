@@ -32,6 +32,36 @@ def test_one_error_names_every_missing_and_retyped_column(landing):
         sources.read(schemas.ORDERS)
 
 
+@pytest.mark.parametrize("place", [0, 1, 2])
+def test_a_column_that_is_missing_or_retyped_in_any_one_file_is_a_breach(landing, place):
+    good = as_arrow(schemas.LINEITEMS, [rows.line(1)])
+    bad = good.drop_columns(["l_tax", "l_quantity"]).append_column("l_quantity", [["one"]])
+    for at in range(3):
+        landing.add_file(
+            schemas.LINEITEMS, bad if at == place else good, f"load_date=2025-06-0{at + 1}"
+        )
+    with pytest.raises(SourceContractError, match="l_quantity is retyped; .*l_tax is missing$"):
+        landing.staging().lineitems.count()
+
+
+def test_files_in_a_store_that_only_spark_can_open_are_checked_too(spark, landing):
+    regions = as_arrow(schemas.REGIONS, [rows.region(1)])
+    landing.add_file(schemas.REGIONS, regions).add_file(
+        schemas.REGIONS, regions.drop_columns("r_name")
+    )
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.landed.link./in", f"file://{landing.folder}")
+    with pytest.raises(SourceContractError, match="r_name is missing"):
+        Sources(session, "viewfs://landed/in").read(schemas.REGIONS)
+
+
+def test_files_may_differ_in_the_width_of_a_column(landing):
+    wide = as_arrow(schemas.REGIONS, [rows.region(2**40)])
+    narrow = wide.set_column(0, "r_regionkey", pa.array([1], pa.int32()))
+    landing.add_file(schemas.REGIONS, narrow).add_file(schemas.REGIONS, wide)
+    assert rows_of(landing.staging().regions, "region_id") == [(1,), (2**40,)]
+
+
 def test_a_table_that_never_landed_is_a_breach(landing):
     with pytest.raises(SourceContractError, match="raw_orders is missing"):
         landing.sources().read(schemas.ORDERS)
@@ -90,15 +120,19 @@ def test_uploads_can_be_csv_files_in_a_folder(spark, tmp_path, warehouse):
         file.write_text("\n".join(lines))
         os.utime(file, (second, second))
 
-    sources = DropFolder(spark, tmp_path, tmp_path / "drop")
+    sources = DropFolder(spark, tmp_path, tmp_path / "drop", tmp_path / "archive")
     job = UploadedOrders(sources, warehouse)
     drop("42/monday.csv", 1, HEADER, "1,42,O,10.00,2025-06-02", "2,42,O,10.00,2025-06-02")
     drop("42/notes.txt", 1, "not an upload")
     job.catch_up()
-    drop("42/tuesday.csv", 2, HEADER, "2,42,F,10.00,2025-06-02")
+    drop("42/monday.csv", 2, HEADER, "2,42,F,10.00,2025-06-02")
+    drop("42/SUNDAY.CSV", 0, HEADER, "3,42,P,10.00,2025-06-01")
     drop("43/other.csv", 3, "no,such,columns")
 
-    assert rows_of(job.catch_up(), "order_id", "order_status") == [(1, "O"), (2, "F")]
+    assert rows_of(job.catch_up(), "order_id", "order_status") == [(1, "O"), (2, "F"), (3, "P")]
     rejected = rows_of(job.quarantine.files.read(), "file_name", "customer_id", "uploaded_at")
-    assert rejected == [("other.csv", 43, datetime(1970, 1, 1, 0, 0, 3))]
-    assert sources.read(schemas.ORDER_UPLOADS).count() == 3
+    assert rejected == [
+        ("notes.txt", 42, datetime(1970, 1, 1, 0, 0, 1)),
+        ("other.csv", 43, datetime(1970, 1, 1, 0, 0, 3)),
+    ]
+    assert sources.read(schemas.ORDER_UPLOADS).count() == 5

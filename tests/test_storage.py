@@ -1,5 +1,7 @@
 """Stored tables change in one step, once, and only where they must."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import MissingTableError
 from ordermill.session import small_frame
-from ordermill.storage import with_descriptions
+from ordermill.storage import by_key_range, by_value, with_descriptions
 from tests.support.compare import rows_of
+from tests.support.plans import files_read, physical_plan
 from tests.support.stops import stopped_before_commit
 
 
@@ -20,8 +23,8 @@ def frame(spark):
 
 @pytest.fixture
 def table(warehouse, frame):
-    """A table of two files."""
-    table = warehouse.table("layer.table", cluster_by="key")
+    """A table of five partitions from two writes."""
+    table = warehouse.table("layer.table", partition_by=by_value("key"))
     table.append(frame((None, 0), (1, 10), (2, 20)))
     table.append(frame((3, 30), (4, 40)))
     return table
@@ -49,26 +52,42 @@ def test_an_overwrite_leaves_earlier_readers_their_rows(table, frame):
     assert earlier.count() == 5
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(table, frame):
+def test_an_upsert_rewrites_only_the_partitions_with_its_keys(table, frame):
     before = files_of(table)
     table.upsert(frame((None, 1), (2, 21), (5, 50)), ["key"])
     assert rows_of(table.read()) == [(None, 1), (1, 10), (2, 21), (3, 30), (4, 40), (5, 50)]
-    assert len(before & files_of(table)) == 1
+    assert len(before & files_of(table)) == 3
 
 
 def test_a_change_with_the_same_progress_is_applied_once(warehouse, table, frame):
-    for writer in (table, warehouse.table("layer.table")):
-        writer.merge(frame((4, 1), (5, 1)), ["key"], add_up, {"batch": 0})
-    table.merge(frame((5, 1)), ["key"], add_up, {"batch": 1})
+    for writer in (table, warehouse.table("layer.table", partition_by=by_value("key"))):
+        writer.merge(frame((4, 1), (5, 1)), add_up, {"batch": 0})
+    table.merge(frame((5, 1)), add_up, {"batch": 1})
     assert rows_of(table.read())[-3:] == [(3, 30), (4, 41), (5, 2)]
 
 
-def test_a_delete_spares_rows_whose_condition_is_null(table):
-    table.delete_where(F.col("key") < 2)
-    after_first = table.current
-    table.delete_where(F.col("key") < 2)
+def test_a_replacement_spares_rows_whose_condition_is_null(table, frame):
+    table.replace_where(F.col("key") < 2, frame())
     assert rows_of(table.read(), "key") == [(None,), (2,), (3,), (4,)]
-    assert table.current == after_first
+
+
+def test_a_filter_on_the_partition_column_prunes_the_table_and_its_view(warehouse, table):
+    warehouse.publish_table("layer.view", table)
+    for rows in (warehouse.table("layer.table").read(), warehouse.view("layer.view")):
+        found = rows.where("key = 3")
+        assert list(map(tuple, found.collect())) == [(3, 30)] and files_read(found) == 1
+        assert re.search(r"PartitionFilters: \[.*key", physical_plan(found))
+
+
+def test_key_ranges_stay_few_for_any_keys(spark, warehouse):
+    table = warehouse.table("layer.table", partition_by=by_key_range("id"))
+    assert len(table.partitions_of(spark.range(0, 10 << 20, 1000))) == 10
+    assert len(
+        table.partitions_of(spark.range(500_000).select(F.xxhash64("id").alias("id")))
+    ) < 15_000
+    assert len(
+        table.partitions_of(small_frame(spark, zip([None, -(2**63), 2**63 - 1]), "id bigint"))
+    ) == 3
 
 
 def test_a_new_column_is_null_in_the_older_rows(table, frame):
@@ -88,24 +107,26 @@ def test_neither_a_stopped_nor_a_failed_write_shows(warehouse, table, frame):
 def test_a_draft_is_refused_once_another_writer_has_committed(warehouse, table, frame):
     draft = table.draft(frame((9, 90)))
     assert rows_of(table.read(draft)) == [(9, 90)]
-    warehouse.table("layer.table").append(frame((5, 50)))
+    warehouse.table("layer.table", partition_by=by_value("key")).append(frame((5, 50)))
     with pytest.raises(RuntimeError, match="Another job"):
         table.commit(draft)
     assert table.read().count() == 6
 
 
-def test_compaction_keeps_the_rows_and_the_progress(table, frame):
-    table.append(frame((5, 50)), {"batch": 7})
+def test_many_appends_to_a_partition_are_merged(table, frame, monkeypatch):
+    monkeypatch.setattr("ordermill.storage.table.MAX_APPENDS", 2)
     before = rows_of(table.read())
-    table.compact()
-    assert (rows_of(table.read()), table.progress) == (before, {"batch": 7})
-    assert len(files_of(table)) == 1
+    table.append(frame((4, 41)), {"batch": 7})
+    table.append(frame((4, 42)))
+    assert (rows_of(table.read()), table.progress) == ([*before, (4, 41), (4, 42)], {"batch": 7})
+    assert len(files_of(table)) == 5
 
 
 def test_superseded_files_can_be_removed_without_harm(table, frame):
     table.upsert(frame((1, 11)), ["key"])
     with stopped_before_commit(table.path):
         table.append(frame((9, 90)))
+    assert table.superseded_files(timedelta(hours=1)).count() == 1
     before, superseded = rows_of(table.read()), rows_of(table.superseded_files(), "path")
     for (path,) in superseded:
         Path(urlparse(path).path).unlink()
@@ -115,11 +136,11 @@ def test_superseded_files_can_be_removed_without_harm(table, frame):
 
 def test_a_view_carries_the_descriptions_and_can_show_one_partition(spark, warehouse, frame):
     grain = "The table's grain."
-    table = warehouse.table("layer.table", description=grain, partition_by="key")
+    table = warehouse.table("layer.table", description=grain, partition_by=by_value("key"))
     columns = {"key": "The row's key.", "value": "A \\ sign."}
     table.overwrite(with_descriptions(frame((1, 10), (11, 110), (None, 0)), columns))
-    for name, partition in {"layer.whole": None, "layer.one": 1, "layer.absent": 2}.items():
-        warehouse.publish_table(name, table, partition)
+    for name, partitions in {"whole": None, "one": ["key=1"], "absent": ["key=2"]}.items():
+        warehouse.publish_table(f"layer.{name}", table, partitions)
 
     assert rows_of(warehouse.view("layer.whole")) == rows_of(table.read())
     assert rows_of(warehouse.view("layer.one")) == [(1, 10)]

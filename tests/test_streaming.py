@@ -23,6 +23,7 @@ EXACT_JOBS = {
     "stream_revenue_by_segment": streaming.OrderIntake,
     "stream_shipment_delays": streaming.ShipmentDelays,
     "stream_photo_upload_sessions": streaming.PhotoSessions,
+    "stream_feed_health": streaming.FeedHealth,
     "stream_order_uploads": streaming.UploadedOrders,
     "stream_upload_refresh": streaming.CustomerRefresh,
 }
@@ -73,10 +74,10 @@ def test_a_late_change_splits_a_stored_version(landing, warehouse, deliver):
     assert rows_of(versions, "change_id", "valid_to") == [(1, run(2)), (2, run(3)), (3, None)]
 
 
-def test_copies_reach_only_the_raw_table_and_survive_compaction(
+def test_copies_reach_only_the_raw_table_and_survive_a_rewrite(
     landing, warehouse, deliver, monkeypatch
 ):
-    monkeypatch.setattr("ordermill.storage.table.VERSIONS_PER_COMPACTION", 2)
+    monkeypatch.setattr("ordermill.storage.table.MAX_APPENDS", 1)
     job = streaming.StagedEvents(landing.sources(), warehouse)
     deliver(job, event(1, "order_paid", run(1)))
     staged = deliver(job, event(1, "order_paid", run(1)), event(2, None, None))
@@ -131,15 +132,39 @@ def test_an_upload_takes_an_order_away_from_its_customer(clean, warehouse, deliv
     assert rows_of(deliver(job, assigning_order_1(to=2)), *shown) == [(2, 2, "Silver")]
     moved = deliver(job, assigning_order_1(to=3))
     assert rows_of(moved, *shown) == [(2, 1, "Bronze"), (3, 1, "Silver")]
+    clean.add(schemas.ORDERS, [rows.order(9, by=4)])
+    assert rows_of(deliver(job, assigning_order_1(to=4)), *shown) == [
+        (2, 1, "Bronze"),
+        (4, 2, "Silver"),
+    ]
+
+
+def test_a_late_upload_joins_a_session_that_ends_in_a_later_week(landing, warehouse, deliver):
+    uploads = [event(n, "photo_uploaded", run(6) + n * timedelta(minutes=30)) for n in range(200)]
+    job = streaming.PhotoSessions(landing.sources(), warehouse)
+    deliver(job, *uploads[1:])
+    assert rows_of(deliver(job, uploads[0]), "session_start", "uploads") == [(run(6), 200)]
+
+
+def test_payloads_beyond_the_parser_are_told_from_broken_ones(landing, warehouse, deliver):
+    payloads = [
+        '{"a": ' + "1" * 1001 + "}",
+        '{"' + "k" * 60_000 + '": 1}',
+        '{"a": ' * 1000 + "1" + "}" * 1000,
+        '{"a": "' + "x" * 2000,
+    ]
+    job = streaming.StagedEvents(landing.sources(), warehouse)
+    deliver(job, *[event(number, None, None, payload=text) for number, text in enumerate(payloads)])
+    assert rows_of(job.oversized(), "event_id") == [(0,), (1,), (2,)]
 
 
-def test_feed_health_counts_lagging_deliveries_until_the_watermark_passes(landing, warehouse):
-    copied, lagging, too_old = (event(number, "order_paid", run(1)) for number in range(3))
+def test_feed_health_counts_every_delivery_in_any_order(landing, warehouse):
+    copied, lagging, oldest = (event(number, "order_paid", run(1)) for number in range(3))
     batches = [
         [copied, copied],
         [lagging, event(4, "order_paid", run(1), received_at=run(3))],
         [event(5, "order_paid", None, received_at=run(3))],
-        [too_old],
+        [oldest],
     ]
     for batch in batches:
         landing.add(schemas.ORDER_EVENTS, batch)
@@ -147,7 +172,7 @@ def test_feed_health_counts_lagging_deliveries_until_the_watermark_passes(landin
     with stopping_after_every_commit(warehouse.root):
         hours = restarted_until_done(lambda: job.catch_up(files_per_batch=1))
     assert rows_of(hours) == [
-        (run(1), "order_paid", 3, 0, 0, 0.0),
+        (run(1), "order_paid", 4, 0, 0, 0.0),
         (run(3), "order_paid", 2, 1, 1, 48.0),
     ]
 
