@@ -152,7 +152,10 @@ def _as_share(rank: Column) -> Column:
 
 
 def _stops(sizes: DataFrame, seed: int) -> DataFrame:
-    """For each source with an incomplete last epoch, the rank and draw at which that one stops."""
+    """For each source with an incomplete last epoch, the rank and draw at which that one stops.
+
+    The draw is null, and so sorts before all others, if no document of the last block fits.
+    """
     sizes = sizes.withColumn("rank", _block_rank("whole_epochs", seed))
     tokens = F.col("n_tokens")
     blocks = stored(sizes.groupBy("source", "rest", "rank").agg(F.sum(tokens).alias("n_tokens")))
@@ -171,8 +174,7 @@ def _stops(sizes: DataFrame, seed: int) -> DataFrame:
         .groupBy("source", "rank", "room", "draw")
         .agg(F.sum(tokens).alias("n_tokens"))
         .where(tokens > 0)
-        .withColumn("middle", so_far - tokens / 2)
-        .where(F.col("middle") <= F.col("room"))
+        .withColumn("draw", F.when(so_far - tokens / 2 <= F.col("room"), F.col("draw")))
         .groupBy("source")
         .agg(F.max(F.struct("rank", "draw")).alias("stop"))
     )
