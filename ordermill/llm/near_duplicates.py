@@ -6,9 +6,9 @@
    sketches.
 3. Candidates are gathered in homes instead of being listed as pairs. A node's home is the node that
    heads much of its prefix, and a match between two homes makes one node a guest in the other.
-4. In each home, matches are confirmed on the full sets: first all members against its head, and
-   then whoever is not linked to the head against all others. A large group of copies so costs one
-   comparison for each member, and no list or group is capped.
+4. In each home, matches are confirmed on the full sets: first all members against the most typical
+   one, and then whoever is not linked to that one against all others. A large group of copies so
+   costs one comparison for each member, and no list or group is capped.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,8 @@ from ordermill.operators.sizes import spread
 BLOCK_TEXTS = 256
 _BLOCK_SHINGLES = 1 << 19
 _SKETCHES_PER_TEXT = 4
+# A home with more than this share of a block in one list is met as a whole instead.
+_CROWD_SHARE = 1 / 32
 _TILE = ["group", "low", "high"]
 
 
@@ -78,8 +80,7 @@ def _grouped_nodes(documents: DataFrame, minhash: MinHash, block_texts: int) ->
     nodes = stored(_nodes(documents, minhash))
     prefixes = stored(_prefixes(nodes, minhash))
     guests = stored(_guests(prefixes, nodes, minhash, _SKETCHES_PER_TEXT * block_texts))
-    residents = prefixes.where(F.col("home") != F.col("node")).select("home", "node")
-    members = stored(_with_texts(residents.union(guests), nodes, documents))
+    members = stored(_with_texts(_members(prefixes, guests), nodes, documents))
     components = connected_components(_confirmed_links(members, minhash, block_texts))
 
     keys = nodes.select("node", "key", "n_shingles")
@@ -107,24 +108,40 @@ def _nodes(documents: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``prefix`` and ``home`` of each node that shares enough lists to match any other."""
+    """The ``prefix`` and ``home`` of each node that shares enough lists to match any other.
+
+    Its ``typicality`` grows with the lengths of its lists: an original has more than its copies.
+    """
     needed = minhash.min_collisions
-    votes = max((minhash.coordinates - needed + 1) // 3, 1)
     postings = nodes.select("node", F.explode("signature").alias("list"))
     lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("node").alias("head"))
     shared = stored(lists.where(F.col("length") > 1))
-
-    def first_with_votes(heads: Column) -> Column:
-        return F.get(F.filter(heads, lambda head, at: head == F.get(heads, at + votes - 1)), 0)
-
-    home = F.coalesce(let(F.sort_array("prefix.head"), first_with_votes), "node")
+    heads = F.array_intersect(
+        _occurring(F.col("prefix.head"), F.ceil(F.size("prefix") / 3).cast("int")),
+        _occurring(F.col("lists.head"), F.lit(needed // 5 + 1)),
+    )
+    typicality = F.aggregate("lists.length", F.lit(0.0), lambda total, each: total + F.log(each))
     return (
         postings.join(shared.hint("shuffle_hash"), "list")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("length", "list", "head")).alias("lists"))
+        .agg(F.sort_array(F.collect_list(F.struct("length", "list", "head"))).alias("lists"))
         .where(F.size("lists") >= needed)
-        .withColumn("prefix", F.slice(F.sort_array("lists"), 1, F.size("lists") - needed + 1))
-        .select("node", home.alias("home"), F.col("prefix.list").alias("prefix"))
+        .withColumn("prefix", F.slice("lists", 1, F.size("lists") - needed + 1))
+        .select(
+            "node",
+            F.coalesce(F.array_min(heads), "node").alias("home"),
+            F.col("prefix.list").alias("prefix"),
+            typicality.alias("typicality"),
+        )
+    )
+
+
+def _occurring(values: Column, times: Column) -> Column:
+    return let(
+        F.sort_array(values),
+        lambda ordered: F.filter(
+            ordered, lambda value, at: value == F.get(ordered, at + times - 1)
+        ),
     )
 
 
@@ -133,33 +150,66 @@ def _guests(prefixes: DataFrame, nodes: DataFrame, minhash: MinHash, block: int)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, _TILE, 8 * block):
-            node, home = batch["node"].to_numpy(), batch["team"].to_numpy()
+            node, home, team = (batch[name].to_numpy() for name in ("node", "home", "team"))
             visits = set()
-            for left, right in minhash.matches(_sketches(batch), home, offsets):
+            for left, right in minhash.matches(_sketches(batch), team, offsets):
                 guest = np.where(home[left] < home[right], node[right], node[left])
                 visits.update(zip(np.minimum(home[left], home[right]).tolist(), guest.tolist()))
             if visits:
                 yield pa.record_batch(list(np.array(list(visits)).T), ["home", "node"])
 
-    posted = prefixes.select(F.explode("prefix").alias("group"), "node", "home")
+    lists = stored(_lists_to_merge(prefixes, block * _CROWD_SHARE + 1))
     sketches = nodes.select("node", "sketch").hint("shuffle_hash")
-    tiles = _tiled(posted, team=F.col("home"), load=F.lit(1 / block)).join(sketches, "node")
+    tiles = _tiled(lists, F.col("team"), load=F.lit(1 / block)).join(sketches, "node")
     return _by_tile(tiles).mapInArrow(merge, "home bigint, node bigint").distinct()
 
 
-def _with_texts(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The members of each home, its head included, with what is needed to confirm their links."""
-    texts = documents.select(_key().alias("key"), "text").dropDuplicates(["key"])
-    return (
-        members.select(
-            F.col("home").alias("group"), F.explode(F.array("home", "node")).alias("node")
+def _lists_to_merge(prefixes: DataFrame, crowd_size: float) -> DataFrame:
+    """The members of each ``group``, of which those in different teams have to be compared.
+
+    A large group of copies would stand in dozens of lists. It is taken out of them, and whoever
+    else is in any of those lists visits its home, once.
+    """
+    posted = prefixes.select(F.explode("prefix").alias("group"), "node", "home")
+    crowds = stored(
+        posted.groupBy("group", "home")
+        .count()
+        .where(F.col("count") > crowd_size)
+        .groupBy("group")
+        .agg(F.max_by("home", "count").alias("crowd"))
+    )
+    others = posted.join(crowds, "group", "left").where(~F.equal_null("home", "crowd"))
+    visitors = others.dropna().select("crowd", "node", "home", F.lit(-1)).distinct()
+    hosts = prefixes.join(crowds, F.col("home") == F.col("crowd"), "left_semi")
+    in_lists = others.select("group", "node", "home", F.col("home").alias("team"))
+    return in_lists.union(visitors).union(hosts.select("home", "node", "home", "home"))
+
+
+def _members(prefixes: DataFrame, guests: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``group`` of each home that it is in, and that group's ``pivot``.
+
+    A home whose head is itself in another moves in there, so that a dense group ends up as one.
+    """
+    listed = prefixes.where(F.col("home") != F.col("node")).select("home", "node").union(guests)
+    moves = listed.groupBy("node").agg(F.min("home")).toDF("home", "new_home")
+    members = stored(
+        listed.join(moves, "home", "left")
+        .select(
+            F.coalesce("new_home", "home").alias("group"),
+            F.explode(F.array("home", "node")).alias("node"),
         )
         .distinct()
-        .join(nodes.drop("signature").hint("shuffle_hash"), "node")
-        .hint("shuffle_hash")
-        .join(texts, "key")
-        .drop("key")
+        .join(prefixes.select("node", "typicality"), "node")
     )
+    pivots = stored(members.groupBy("group").agg(F.max_by("node", "typicality").alias("pivot")))
+    return members.join(pivots, "group").drop("typicality")
+
+
+def _with_texts(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add what is needed to confirm the members' links."""
+    texts = documents.select(_key().alias("key"), "text").dropDuplicates(["key"])
+    signed = members.join(nodes.drop("signature").hint("shuffle_hash"), "node")
+    return signed.hint("shuffle_hash").join(texts, "key").drop("key")
 
 
 def _confirmed_links(members: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
@@ -167,26 +217,21 @@ def _confirmed_links(members: DataFrame, minhash: MinHash, block_texts: int) ->
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, _TILE, block_texts):
-            links = minhash.links(
-                batch["text"], _sketches(batch), batch["team"].to_numpy(), offsets
+            node, team = batch["node"].to_numpy(), batch["team"].to_numpy()
+            links = list(minhash.links(batch["text"], _sketches(batch), team, offsets))
+            yield pa.record_batch(
+                list(node[np.array(links, int).reshape(-1, 2).T]), ["left", "right"]
             )
-            left, right = np.array(list(links), np.int64).reshape(-1, 2).T
-            ends = [batch["group"].take(left), batch["node"].take(left), batch["node"].take(right)]
-            yield pa.record_batch(ends, ["group", "left", "right"])
 
     def between_teams(rows: DataFrame, team: Column) -> DataFrame:
         load = F.greatest(F.lit(1 / block_texts), F.col("n_shingles") / _BLOCK_SHINGLES)
         tiles = _by_tile(_tiled(rows, team, F.least(load, F.lit(1.0))))
-        return stored(tiles.mapInArrow(confirm, "group bigint, left bigint, right bigint"))
-
-    to_head = between_teams(members, (F.col("node") == F.col("group")).cast("long"))
-    is_left = F.col("left") == F.col("group")
-    member = F.when(is_left, F.col("right")).otherwise(F.col("left"))
-    joined = to_head.select("group", member.alias("node"), F.col("group").alias("head"))
-    others = between_teams(
-        members.join(joined, ["group", "node"], "left"), F.coalesce("head", "node")
-    )
-    return to_head.union(others).drop("group")
+        return stored(tiles.mapInArrow(confirm, "left bigint, right bigint"))
+
+    to_pivot = between_teams(members, (F.col("node") == F.col("pivot")).cast("long"))
+    both_ways = to_pivot.union(to_pivot.select("right", "left")).distinct().toDF("pivot", "node")
+    joined = members.join(both_ways.withColumn("joined", F.col("pivot")), ["pivot", "node"], "left")
+    return to_pivot.union(between_teams(joined, F.coalesce("joined", "node")))
 
 
 def _tiled(members: DataFrame, team: Column, load: Column) -> DataFrame:
