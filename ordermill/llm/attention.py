@@ -6,6 +6,7 @@ subword within its class. That keeps every probability normalised over the whole
 cost low enough to train on, and score, every token of a corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from ordermill.llm.batches import ranges
-from ordermill.llm.learning import Weights
+from ordermill.llm.learning import Gradients, SomeRows, Weights
 
 # A window scores STRIDE tokens and sees OVERLAP more from before them.
 STRIDE = 16
@@ -21,7 +22,9 @@ OVERLAP = 8
 WINDOW = OVERLAP + STRIDE
 _DISTANCE = OVERLAP + np.arange(STRIDE)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCE >= 0
-_MAX_EXPONENT = 30.0
+# Scores are logarithms to base 2. Up to this size their powers fit 32-bit floats with ease.
+_MAX_EXPONENT = 40.0
+_LOG_2 = math.log(2)
 
 
 class Windows(NamedTuple):
@@ -35,11 +38,13 @@ class Windows(NamedTuple):
 class _Pass(NamedTuple):
     rows: np.ndarray
     inputs: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
     stream: np.ndarray
+    logits: np.ndarray
     odds: np.ndarray
     total: np.ndarray
     targets: np.ndarray
@@ -64,10 +69,10 @@ def windows(
     starts = offsets[text] + WINDOW * (text + 1) + scored_before - OVERLAP - 1
     views = np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 1)
     order = np.arange(len(text)) if random is None else random.permutation(len(text))
+    text, starts, left = text[order], starts[order], (lengths[text] - scored_before)[order]
     for at in range(0, len(text), at_once):
-        some = order[at : at + at_once]
-        left = lengths[text[some]] - scored_before[some]
-        yield Windows(text[some], views[starts[some]], np.arange(STRIDE) < left[:, None])
+        some = slice(at, at + at_once)
+        yield Windows(text[some], views[starts[some]], np.arange(STRIDE) < left[some, None])
 
 
 @dataclass(frozen=True)
@@ -97,10 +102,10 @@ class AttentionModel:
         weights = {
             "embeddings": random.normal(0, 0.3, (np.count_nonzero(counts) + 1, size)),
             "query": random.normal(0, 0.1 / size, (size, size)),
-            "distance": -np.log1p(np.arange(WINDOW)),
+            "distance": -np.log2(1 + np.arange(WINDOW)),
             "value": random.normal(0, 1 / size, (size, size)),
             # The stream's last place is always 1, so the last row is the bias.
-            "output": np.vstack([np.zeros((size - 1, len(group_shares))), np.log(group_shares)]),
+            "output": np.vstack([np.zeros((size - 1, len(group_shares))), np.log2(group_shares)]),
         }
         return cls(
             np.cumsum(counts > 0) * (counts > 0),
@@ -112,41 +117,40 @@ class AttentionModel:
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural logarithm for each scored token of each window, and 0 for padding."""
         run = self._forward(batch)
-        of_group = np.log(run.odds.take(run.targets) / run.total).reshape(-1, STRIDE)
-        return (of_group + self.log_share.take(batch.tokens[:, -STRIDE:])) * batch.is_scored
+        of_group = _LOG_2 * run.logits.take(run.targets) - np.log(run.total)
+        in_group = self.log_share.take(batch.tokens[:, -STRIDE:])
+        return (of_group.reshape(-1, STRIDE) + in_group) * batch.is_scored
 
-    def gradients(self, batch: Windows) -> Weights:
+    def gradients(self, batch: Windows) -> Gradients:
         """Of the mean negative log probability of the scored tokens."""
         run, weights = self._forward(batch), self.weights
         count, _, size = run.inputs.shape
-        share = (batch.is_scored.ravel() / batch.is_scored.sum()).astype(run.total.dtype)
-        by_logits = np.einsum("tg,t->tg", run.odds, share / run.total)
-        by_logits.ravel()[run.targets] -= share
-        by_stream = by_logits @ weights["output"].T.copy()
+        share = batch.is_scored.ravel() * run.total.dtype.type(_LOG_2 / batch.is_scored.sum())
+        # The wide matrix of errors is left unscaled, and the narrow ones around it are scaled.
+        errors, scale = run.odds, np.repeat(share / run.total, size).reshape(-1, size)
+        errors.ravel()[run.targets] -= run.total
+        by_output = (_tiles(run.stream * scale).transpose(0, 2, 1) @ _tiles(errors)).sum(0)
+        by_stream = (_tiles(errors) @ weights["output"].T.copy()).reshape(-1, size) * scale
         by_stream[:, -1] = 0
 
         by_context = by_stream @ weights["value"].T.copy()
         expected = np.einsum("ts,ts->t", by_context, run.context).reshape(count, STRIDE, 1)
         by_context = by_context.reshape(count, STRIDE, size)
-        by_scores = by_context @ run.inputs.transpose(0, 2, 1).copy()
+        by_scores = by_context @ run.keys
         by_scores -= expected
         by_scores *= run.attention
+        by_scores *= _LOG_2
         by_queries = (by_scores @ run.inputs).reshape(-1, size)
         by_inputs = run.attention.transpose(0, 2, 1) @ by_context
         by_inputs += by_scores.transpose(0, 2, 1) @ run.queries
         by_own = by_stream + by_queries @ weights["query"].T.copy()
         by_inputs[:, OVERLAP:] += by_own.reshape(count, STRIDE, size)
-
-        # Not quite 0, or the optimiser's averages would decay into slow subnormal numbers.
-        by_embeddings = np.full_like(weights["embeddings"], 1e-15)
-        for total, column in zip(by_embeddings.T, by_inputs.reshape(-1, size).T):
-            np.add.at(total, run.rows.ravel(), column)
         return {
-            "embeddings": by_embeddings,
+            "embeddings": _summed_by_row(run.rows.ravel(), by_inputs.reshape(-1, size)),
             "query": run.own.T @ by_queries,
             "distance": np.bincount(_DISTANCE[_IS_VISIBLE], by_scores.sum(0)[_IS_VISIBLE]),
             "value": run.context.T @ by_stream,
-            "output": run.stream.T @ by_logits,
+            "output": by_output,
         }
 
     def _forward(self, batch: Windows) -> _Pass:
@@ -157,22 +161,48 @@ class AttentionModel:
         count, _, size = inputs.shape
         own = inputs[:, OVERLAP:].reshape(-1, size)
         queries = (own @ weights["query"]).reshape(count, STRIDE, size)
-        attention = _exponentiated(queries @ inputs.transpose(0, 2, 1).copy())
-        attention *= np.exp(weights["distance"][_DISTANCE]) * _IS_VISIBLE
+        keys = inputs.transpose(0, 2, 1).copy()
+        attention = queries @ keys
+        np.exp2(attention.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=attention), out=attention)
+        attention *= np.exp2(weights["distance"][_DISTANCE]) * _IS_VISIBLE
         attention *= (1 / _row_sums(attention.reshape(-1, WINDOW))).reshape(count, STRIDE, 1)
         context = (attention @ inputs).reshape(-1, size)
         stream = own + context @ weights["value"]
         stream[:, -1] = 1
-        odds = _exponentiated(stream @ weights["output"])
+        logits = (_tiles(stream) @ weights["output"]).reshape(len(stream), -1)
+        odds, total = _odds(logits)
         groups = self.group.take(batch.tokens[:, -STRIDE:]).ravel()
         targets = np.arange(0, odds.size, odds.shape[1]) + groups
-        return _Pass(
-            rows, inputs, own, queries, attention, context, stream, odds, _row_sums(odds), targets
-        )
-
-
-def _exponentiated(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+        hidden = (rows, inputs, keys, own, queries, attention, context, stream)
+        return _Pass(*hidden, logits, odds, total, targets)
+
+
+def _tiles(matrix: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small matrices where they lie, and copies large ones first."""
+    return matrix.reshape(STRIDE, -1, matrix.shape[1])
+
+
+def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> SomeRows:
+    place_of = np.bincount(rows)
+    used = np.flatnonzero(place_of > 0)
+    place_of[used] = np.arange(len(used))
+    places = place_of.take(rows)
+    sums = np.zeros((len(used), values.shape[1]), values.dtype)
+    # As complex numbers, two columns are added in one step.
+    pairs = np.promote_types(values.dtype, np.complex64)
+    for total, column in zip(sums.view(pairs).T, values.view(pairs).T):
+        np.add.at(total, places, column)
+    return SomeRows(used, sums)
+
+
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of ``logits`` and their sums by row. Rows are shifted in place if they need it."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        total = _row_sums(odds := np.exp2(logits))
+    if not 2**-_MAX_EXPONENT < total.min() <= total.max() < 2**_MAX_EXPONENT:
+        logits -= logits.max(1, keepdims=True)
+        total = _row_sums(odds := np.exp2(logits))
+    return odds, total
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """What the learned operators share: a bounded sample of labelled texts, and an optimiser."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     )
 
 
+class SomeRows(NamedTuple):
+    """A gradient that is 0 outside the distinct ``rows``."""
+
+    rows: np.ndarray
+    values: np.ndarray
+
+
+Gradients = dict[str, np.ndarray | SomeRows]
+
+
 class Adam:
     """Adaptive moment estimation (Kingma and Ba, 2015). It changes the weights in place."""
 
@@ -42,11 +54,23 @@ class Adam:
         self._square = {name: np.zeros_like(value) for name, value in weights.items()}
         self._steps = 0
 
-    def step(self, gradients: Weights, rate: float) -> None:
+    def step(self, gradients: Gradients, rate: float) -> None:
         self._steps += 1
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
-            mean, square = self._mean[name], self._square[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            state = [self._weights[name], self._mean[name], self._square[name]]
+            if isinstance(gradient, SomeRows):
+                parts = [whole.take(gradient.rows, axis=0) for whole in state]
+                _descend(*parts, gradient.values, rate)
+                for whole, part in zip(state, parts):
+                    whole[gradient.rows] = part
+            else:
+                _descend(*state, gradient, rate)
+
+
+def _descend(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (gradient * gradient - square)
+    weights -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -5,10 +5,16 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
+from ordermill.llm.learning import SomeRows
+
 
 def assert_gradients(weights: dict, gradients: dict, loss: Callable[[], float]) -> None:
     assert gradients.keys() == weights.keys()
-    for name, gradient in gradients.items():
+    for name, given in gradients.items():
+        gradient = given
+        if isinstance(given, SomeRows):
+            gradient = np.zeros_like(weights[name])
+            gradient[given.rows] = given.values
         for place in np.argsort(-np.abs(gradient).ravel())[:6]:
             losses = []
             for step in (1e-6, -2e-6, 1e-6):

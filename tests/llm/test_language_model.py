@@ -57,6 +57,14 @@ def test_the_model_is_causal_normalised_and_looks_across_windows():
     assert not changed[:place].any() and changed[STRIDE + 1]
 
 
+def test_extreme_weights_still_give_probabilities():
+    model = random_model()
+    for weights in model.weights.values():
+        weights *= 30
+    chances = [math.exp(token_scores(model, [1, 2, last])[-1]) for last in range(VOCABULARY)]
+    assert sum(chances) == pytest.approx(1)
+
+
 def test_gradients_agree_with_finite_differences():
     model = random_model()
     [batch] = windows(
