@@ -80,6 +80,19 @@ class MinHash:
         fields = {"n_shingles": pa.array(sizes), "signature": signatures, "sketch": sketches}
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def match_groups(
+        self, sketches: np.ndarray, teams: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """For each row, the first row of its list that a chain of :meth:`matches` leads to."""
+        root = np.arange(len(teams))
+        for left, right in self.matches(sketches, teams, offsets):
+            while (apart := root[left] != root[right]).any():
+                ends = root[left[apart]], root[right[apart]]
+                np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+        return root
+
     def matches(
         self, sketches: np.ndarray, teams: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

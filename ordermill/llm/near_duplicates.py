@@ -5,7 +5,7 @@
    Only that prefix is merged; the long lists of common phrases are skipped and counted from the
    sketches.
 3. Candidates are gathered in homes instead of being listed as pairs. A node's home is the node that
-   heads much of its prefix, and a match between two homes makes one node a guest in the other.
+   heads much of its prefix, and nodes of several homes that match become guests in one of them.
 4. In each home, matches are confirmed on the full sets: first all members against the most typical
    one, and then whoever is not linked to that one against all others. A large group of copies so
    costs one comparison for each member, and no list or group is capped.
@@ -146,17 +146,17 @@ def _occurring(values: Column, times: Column) -> Column:
 
 
 def _guests(prefixes: DataFrame, nodes: DataFrame, minhash: MinHash, block: int) -> DataFrame:
-    """For the matches between two homes: the lower ``home``, and the ``node`` from the other."""
+    """Each ``node`` that matches in a list, with the lowest ``home`` that it reaches there."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, _TILE, 8 * block):
             node, home, team = (batch[name].to_numpy() for name in ("node", "home", "team"))
-            visits = set()
-            for left, right in minhash.matches(_sketches(batch), team, offsets):
-                guest = np.where(home[left] < home[right], node[right], node[left])
-                visits.update(zip(np.minimum(home[left], home[right]).tolist(), guest.tolist()))
-            if visits:
-                yield pa.record_batch(list(np.array(list(visits)).T), ["home", "node"])
+            group = minhash.match_groups(_sketches(batch), team, offsets)
+            lowest = home.copy()
+            np.minimum.at(lowest, group, home)
+            yield pa.record_batch(
+                [lowest[group], node], ["home", "node"]
+            ).filter(lowest[group] < home)
 
     lists = stored(_lists_to_merge(prefixes, block * _CROWD_SHARE + 1))
     sketches = nodes.select("node", "sketch").hint("shuffle_hash")
@@ -191,7 +191,7 @@ def _members(prefixes: DataFrame, guests: DataFrame) -> DataFrame:
     A home whose head is itself in another moves in there, so that a dense group ends up as one.
     """
     listed = prefixes.where(F.col("home") != F.col("node")).select("home", "node").union(guests)
-    moves = listed.groupBy("node").agg(F.min("home")).toDF("home", "new_home")
+    moves = stored(listed.groupBy("node").agg(F.min("home")).toDF("home", "new_home"))
     members = stored(
         listed.join(moves, "home", "left")
         .select(
