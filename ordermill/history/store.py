@@ -78,22 +78,43 @@ class OrderHistory:
 
     def merge_extracts(self, extracts: DataFrame) -> None:
         """Merge the runs in ``extracts`` that are new, or have received rows since their merge."""
-        self.merge(sightings(extracts), "extracts")
+        seen = sightings(extracts)
+        self._merge(seen, "extracts", run_sizes(seen, "valid_from"))
 
     def merge_orders(self, orders: DataFrame, run_at: datetime) -> None:
         """Merge the present state of the staged ``orders`` as the run of ``run_at``."""
         state = [name for name in COLUMNS if name in orders.columns]
         seen = orders.select(*state, timestamp(run_at).alias("valid_from"))
-        self.merge(seen.withColumn("order_total_price", money("order_total_price")), "orders")
+        seen = seen.withColumn("order_total_price", money("order_total_price"))
+        self._merge(seen, "orders", run_sizes(seen, "valid_from", ("order_id", *TRACKED)))
 
-    def merge(self, seen: DataFrame, source: str) -> None:
+    def purge(self, cutoff: datetime) -> None:
+        """Drop the versions that ended by ``cutoff``. Lookups from then on are not affected.
+
+        Whole days leave the table unread, and only the day of the cutoff is written anew. Folders
+        of this same run are erased at once; those of earlier runs are then among the table's
+        superseded files, for its owner to remove.
+        """
+        if str(cutoff) > self.table.progress.get("purged_until", ""):
+            last_day = _CLOSED_ON + cutoff.date().isoformat()
+            expired = [
+                name for name in self.table.current.partitions if _CLOSED_ON < name <= last_day
+            ]
+            later = self.table.read(partitions=[last_day]).where(
+                F.col("valid_to") > timestamp(cutoff)
+            )
+            self.table.replace(expired, later, {"purged_until": str(cutoff)})
+        self.warehouse.publish_table(HISTORY_VIEW, self.table)
+        self.table.erase_own_superseded()
+
+    def _merge(self, seen: DataFrame, source: str, sizes: dict[str, str]) -> None:
         """Merge sightings. Any number of pending runs takes one pass and one commit.
 
         The result is that of merging the runs one by one, so repeating or resuming a merge changes
         nothing. If rows land for a run that is past, all runs from that one on are replayed. Closed
         versions are never altered: a late row that contradicts them goes to the quarantine.
         """
-        if pending := pending_runs(self.table, source, run_sizes(seen, "valid_from")):
+        if pending := pending_runs(self.table, source, sizes):
             touched, known = [], seen
             if pending.runs and self.table.exists:
                 first = pending.runs[0]
@@ -111,25 +132,6 @@ class OrderHistory:
             self.table.replace(touched, with_descriptions(versions, COLUMNS), progress)
         self.warehouse.publish_table(HISTORY_VIEW, self.table)
 
-    def purge(self, cutoff: datetime) -> None:
-        """Drop the versions that ended by ``cutoff``. Lookups from then on are not affected.
-
-        Whole days leave the table unread, and only the day of the cutoff is written anew. Folders
-        of this same run are erased at once; those of earlier runs are then among the table's
-        superseded files, for its owner to remove.
-        """
-        if str(cutoff) > self.table.progress.get("purged_until", ""):
-            last_day = _CLOSED_ON + cutoff.date().isoformat()
-            expired = [
-                name for name in self.table.current.partitions if _CLOSED_ON < name <= last_day
-            ]
-            later = self.table.read(partitions=[last_day]).where(
-                F.col("valid_to") > timestamp(cutoff)
-            )
-            self.table.replace(expired, later, {"purged_until": str(cutoff)})
-        self.warehouse.publish_table(HISTORY_VIEW, self.table)
-        self.table.erase_own_superseded()
-
     def _not_ended_before(self, day: str) -> DataFrame:
         names = [
             name

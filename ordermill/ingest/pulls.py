@@ -44,9 +44,8 @@ class CustomerContacts:
     def load_accounts(self, accounts: DataFrame) -> None:
         """Take in those of the staged ``accounts`` that are not stored with their load time yet."""
         landing = ("customer_id", LOAD_TIME)
-        if pending := pending_runs(
-            self.accounts, "accounts", run_sizes(accounts, LOAD_DATE, landing)
-        ):
+        sizes = run_sizes(accounts, LOAD_DATE, landing)
+        if pending := pending_runs(self.accounts, "accounts", sizes):
             candidates = accounts.where(pending.include(LOAD_DATE))
             new = materialize(self.accounts.without_stored(candidates, *landing))
             if self.pulls.exists:

@@ -71,7 +71,10 @@ ORDERS = StagingModel(
 # An amount beyond 16 digits can only come from a garbled rate. It is staged as unknown, and the
 # source checks warn of it.
 _NET = "l_extendedprice * (1 - l_discount)"
-AMOUNT_OVERFLOWS = f"greatest(abs({_NET}), abs({_NET} * (1 + l_tax))) >= 9999999999999999.995"
+AMOUNT_OVERFLOWS = (
+    "greatest(abs(l_discount), abs(l_tax)) > 100 "
+    f"AND greatest(abs({_NET}), abs({_NET} * (1 + l_tax))) >= 9999999999999999.995"
+)
 LINEITEMS = StagingModel(
     "stg_lineitems",
     schemas.LINEITEMS,

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.sizes import estimated_bytes, is_file_scan, is_small, shuffle_partitions
 
-MAX_HOT_KEYS = 1000
+# A hot key holds a thousandth of a table or this much of its keys, whichever is less.
+HOT_KEY_BYTES = 64 * 1024 * 1024
+MAX_HOT_KEYS = 20_000
 SAMPLE_BYTES = 128 * 1024
 # Spark overestimates a join by orders of magnitude, which must not leave the sample empty.
 MIN_SAMPLE_FRACTION = 1e-4
@@ -20,8 +22,8 @@ MIN_SAMPLE_FRACTION = 1e-4
 class KeyProfile:
     """The hot values of several ``keys`` of a table. One job finds them all, when first needed.
 
-    A hot value would alone fill half of a shuffle partition, and holds over a thousandth of a
-    sample, so a key has fewer than ``MAX_HOT_KEYS``. Small tables have none and are not read.
+    A hot value would alone fill half of a shuffle partition, going by a sample. A key has fewer
+    than ``MAX_HOT_KEYS`` of them. Small tables have none and are not read.
     """
 
     def __init__(self, rows: DataFrame, *keys: str | Sequence[str]):
@@ -37,8 +39,10 @@ class KeyProfile:
         rows, keys = self._rows, len(self._keys)
         if is_small(rows, share=0.1):
             return []
-        most = keys * min(2 * shuffle_partitions(rows), MAX_HOT_KEYS)
-        fraction = min(keys * SAMPLE_BYTES / max(estimated_bytes(rows), 1), 1.0)
+        size = max(estimated_bytes(rows), 1)
+        by_size = max(size // HOT_KEY_BYTES if is_file_scan(rows) else 0, 1000)
+        most = keys * min(2 * shuffle_partitions(rows), by_size, MAX_HOT_KEYS)
+        fraction = min(keys * SAMPLE_BYTES / size, 1.0)
         hashes = F.array(*[F.xxhash64(*key) for key in self._keys])
         largest = (
             rows.sample(max(fraction, MIN_SAMPLE_FRACTION), seed=0)

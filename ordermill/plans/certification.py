@@ -147,7 +147,5 @@ def _marked(rows: DataFrame, key: str, keys: DataFrame, reason: str, if_listed:
     """Add ``reason`` to the rows whose ``key`` is among the distinct ``keys``, or else is not."""
     listed = lookup(rows, keys.toDF(key).withColumn("is_listed", F.lit(True)), key)
     applies = F.col("is_listed").isNotNull() == if_listed
-    reasons = F.when(
-        applies, F.concat_ws(",", "reasons", F.lit(reason))
-    ).otherwise(F.col("reasons"))
-    return listed.withColumn("reasons", reasons).drop("is_listed")
+    extended = F.when(applies, F.concat_ws(",", "reasons", F.lit(reason)))
+    return listed.withColumn("reasons", F.coalesce(extended, "reasons")).drop("is_listed")

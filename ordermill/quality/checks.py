@@ -133,9 +133,8 @@ class Relationship(KeyCheck):
 
     def offending_keys(self, models: Models, by: Sequence[str] = ()) -> DataFrame:
         # Counted as the parent's own unique check counts them, so that Spark shares the shuffle.
-        parents = _key_counts(
-            models[self.parent], [self.parent_column], ()
-        ).toDF("_parent", "_rows")
+        counted = _key_counts(models[self.parent], [self.parent_column], ())
+        parents = counted.toDF("_parent", "_rows")
         # Spark may move an anti join below the count, where it would shuffle every child row.
         return (
             _key_counts(models[self.model], [self.column], by)

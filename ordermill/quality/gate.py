@@ -88,6 +88,7 @@ def _tallies(sources: Sources, source: Source, run_times: Sequence[datetime]) ->
         rows = sources.read_with_load_time(source)
     else:
         rows = sources.read(source).withColumn(LOAD_TIME, timestamp(min(run_times)))
+    overflows = F.expr(AMOUNT_OVERFLOWS) if source == LINEITEMS else F.lit(False)
     codes = [
         F.when(each.offends(), F.col(each.column))
         for each in SOURCE_CODES
@@ -105,9 +106,7 @@ def _tallies(sources: Sources, source: Source, run_times: Sequence[datetime]) ->
             F.lit(source.table).alias("source"),
             F.count("*").alias("rows"),
             F.max(LOAD_TIME).alias("newest"),
-            F.count_if(
-                F.expr(AMOUNT_OVERFLOWS if source == LINEITEMS else "false")
-            ).alias("overflows"),
+            F.count_if(overflows).alias("overflows"),
         )
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.paths import locate
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,15 +58,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them as Parquet in the shared folder.
 
     They survive the loss of executors, later steps read only the columns they need, and Spark
-    chooses joins by their real size instead of an estimate.
+    chooses joins by their real size instead of an estimate. The new folder is removed when the
+    application ends.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, compression=compression)
+    files, location = locate(spark, folder)
+    files.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

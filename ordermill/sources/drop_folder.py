@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import in_utc
+from ordermill.paths import locate
 from ordermill.session import materialize, small_frame
 from ordermill.sources.reader import Sources
 from ordermill.sources.schemas import ORDER_UPLOADS, Source
-from ordermill.storage.paths import locate
 
 
 class DropFolder(Sources):

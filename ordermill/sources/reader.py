@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZTyp
 
 from ordermill.errors import SourceContractError
 from ordermill.functions.times import timestamp
+from ordermill.paths import is_file, qualified
 from ordermill.session import concurrently
 from ordermill.sources.contract import breaches, compare_schemas, raise_on
 from ordermill.sources.files import differing_schemas, folder_signature
@@ -24,7 +25,6 @@ from ordermill.sources.schemas import (
     STAGED_SOURCES,
     Source,
 )
-from ordermill.storage.paths import is_file, qualified
 
 CATALOG_PREFIX = "catalog:"
 _NOT_DELIVERED = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from ordermill.errors import MissingTableError
 from ordermill.operators.joins import union_all
+from ordermill.paths import locate, sql_text
 from ordermill.session import cached, small_frame
 from ordermill.storage.commits import Commit, CommitLog
 from ordermill.storage.layouts import Layout
-from ordermill.storage.paths import locate, sql_text
 
 # A partition that has been appended to this often is written anew with the next append.
 MAX_APPENDS = 32
@@ -73,10 +73,10 @@ class Table:
         commit = commit or self.current
         if commit.schema is None:
             raise MissingTableError(f"No table has been written to {self.path} yet.")
-        schema = StructType.fromJson(commit.schema)
+        schema = StructType.fromJson(commit.schema).toNullable()
         if folders := [f"{self._data}/{folder}" for folder in _folders(commit, partitions)]:
             reader = self.spark.read.schema(schema).option("basePath", self._data)
-            return reader.parquet(*folders).select(*schema.names)
+            return reader.parquet(*folders).to(schema)
         return small_frame(self.spark, [], schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from ordermill.paths import qualified, sql_text
 from ordermill.session import scratch_folder
 from ordermill.storage.commits import CommitLog
 from ordermill.storage.layouts import Layout
-from ordermill.storage.paths import qualified, sql_text
 from ordermill.storage.table import Table
 
 NAMESPACE = "ordermill"

@@ -134,7 +134,7 @@ def test_a_table_is_sampled_for_hot_keys_once(large_scale, awkward, monkeypatch,
 
 def spread_out(step: int, more: int = 0) -> dict:
     """Made-up rows of every source, in a key range and a month of their own for each ``step``."""
-    key, at = (step << 20) + 1, run(1) - timedelta(days=31 * (STATE_PARTITIONS - step))
+    key, at = (step << 20) + 1, run(15) - timedelta(days=31 * (STATE_PARTITIONS - step))
     number, landed = key + 10 * more, run(2 + more)
     about = {"order_id": key, "customer_id": key}
     return {
