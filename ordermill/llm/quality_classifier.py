@@ -3,10 +3,14 @@
 A text is covered by overlapping chunks. Learned filters slide over each chunk and their strongest
 responses, passed through a hidden layer, describe it. The mean and the maximum of these
 descriptions over all chunks give one probability, so junk counts wherever in a text it stands.
+
+Besides its bytes, a filter sees how soon they recur. Without that it could tell stuttering text
+only by words that it has met.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ CHUNK = 144
 STRIDE = 128
 # The symbol after the end of a text.
 PADDING = 256
+MAX_ECHO = 20
 # The responses to so many chunks stay in the processor's cache.
 _CHUNKS_AT_ONCE = 48
 _BYTES_AT_ONCE = 1 << 21
@@ -40,13 +45,24 @@ class _Chunks:
         filled = np.clip(self._ends - self._starts, 1, CHUNK).astype(np.float32)
         self.share = (filled / np.add.reduceat(filled, self.first)[self.text])[:, None]
 
-    def symbols(self) -> Iterator[np.ndarray]:
-        """The chunks, a few at a time, each as a column."""
+    def inputs(self, width: int) -> Iterator[list[np.ndarray]]:
+        """For a few chunks at a time, what each tap of a filter sees, by place and chunk."""
         for at in range(0, len(self.text), _CHUNKS_AT_ONCE):
             some = slice(at, at + _CHUNKS_AT_ONCE)
             places = self._starts[some] + np.arange(CHUNK)[:, None]
             found = self._data.take(places, mode="clip").astype(np.intp)
-            yield np.where(places < self._ends[some], found, PADDING)
+            symbols = np.where(places < self._ends[some], found, PADDING)
+            taps = [symbols[tap : tap + CHUNK - width + 1] for tap in range(width)]
+            yield [*taps, _echoes(taps)]
+
+
+def _echoes(taps: list[np.ndarray]) -> np.ndarray:
+    """After how many places the same symbols come again in the chunk; 0 beyond ``MAX_ECHO``."""
+    grams = reduce(lambda code, symbols: code * (PADDING + 1) + symbols, taps)
+    echoes = np.zeros_like(grams)
+    for lag in range(MAX_ECHO, 0, -1):
+        np.copyto(echoes[:-lag], lag, where=grams[:-lag] == grams[lag:])
+    return echoes
 
 
 @dataclass(frozen=True)
@@ -59,30 +75,37 @@ class QualityNetwork:
     def untrained(cls, width: int = 5, filters: int = 24, hidden: int = 32, seed: int = 0):
         random = np.random.default_rng(seed)
         weights = {
-            "filters": random.normal(0, 0.1, (width, PADDING + 1, filters)),
+            "filters": random.normal(0, 0.1, (width + 1, PADDING + 1, filters)),
             "hidden": random.normal(0, filters**-0.5, (filters, hidden)),
             "hidden_bias": np.full(hidden, 0.1),
             "output": np.zeros(2 * hidden),
             "output_bias": np.zeros(1),
         }
+        # Filters start out alert to any echo, so that a few examples suffice to learn from it.
+        weights["filters"][-1, 1:] += random.normal(0, 2, filters)
         return cls({name: value.astype(np.float32) for name, value in weights.items()})
 
+    @property
+    def width(self) -> int:
+        """The number of bytes that a filter spans."""
+        return len(self.weights["filters"]) - 1
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         chunks = _Chunks(texts)
-        pooled = np.concatenate([self._responses(some).max(0) for some in chunks.symbols()])
+        pooled = np.concatenate(
+            [self._responses(taps).max(0) for taps in chunks.inputs(self.width)]
+        )
         return self._combine(chunks, pooled)[-1]
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> Weights:
         """Of the mean cross-entropy. A filter learns from the place of its strongest response."""
         chunks = _Chunks(texts)
-        width, _, filters = self.weights["filters"].shape
-        taps = np.arange(width)[:, None, None]
         pooled, seen = [], []
-        for symbols in chunks.symbols():
-            responses = self._responses(symbols)
+        for taps in chunks.inputs(self.width):
+            responses = self._responses(taps)
             pooled.append(responses.max(0))
             places = (responses == pooled[-1]).argmax(0)
-            seen.append(symbols[places + taps, np.arange(symbols.shape[1])[:, None]])
+            seen.append(np.stack(taps)[:, places, np.arange(len(places))[:, None]])
         pooled, seen = np.concatenate(pooled), np.concatenate(seen, axis=1)
         hidden, summary, probabilities = self._combine(chunks, pooled)
 
@@ -93,7 +116,8 @@ class QualityNetwork:
         by_hidden = error[chunks.text, None] * (chunks.share * by_mean + max_share * by_max)
         by_hidden *= hidden > 0
         by_filters = np.zeros_like(self.weights["filters"])
-        cells = np.ravel_multi_index((taps, seen, np.arange(filters)), by_filters.shape)
+        tap, _, number = np.indices(seen.shape, sparse=True)
+        cells = np.ravel_multi_index((tap, seen, number), by_filters.shape)
         by_pooled = np.broadcast_to(by_hidden @ self.weights["hidden"].T, cells.shape)
         np.add.at(by_filters.ravel(), cells.ravel(), by_pooled.ravel())
         return {
@@ -104,13 +128,12 @@ class QualityNetwork:
             "output_bias": error.sum(keepdims=True),
         }
 
-    def _responses(self, symbols: np.ndarray) -> np.ndarray:
+    def _responses(self, taps: list[np.ndarray]) -> np.ndarray:
         """The convolution, by place, chunk and filter. On one-hot bytes it is a sum of lookups."""
         filters = self.weights["filters"]
-        places = CHUNK - len(filters) + 1
-        responses = filters[0].take(symbols[:places], axis=0)
-        for tap in range(1, len(filters)):
-            responses += filters[tap].take(symbols[tap : tap + places], axis=0)
+        responses = filters[0].take(taps[0], axis=0)
+        for weights, symbols in zip(filters[1:], taps[1:]):
+            responses += weights.take(symbols, axis=0)
         return responses
 
     def _combine(self, chunks: _Chunks, pooled: np.ndarray) -> tuple[np.ndarray, ...]:
