@@ -42,6 +42,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_binary(data: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data``, cut into values of the given ``lengths``."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 def pieces(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive slices of ``values`` of at most ``max_bytes``, or else of one longer value."""
     offsets = flat_bytes(values)[1]
@@ -52,6 +58,13 @@ def pieces(values: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = end
 
 
+def in_pieces(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches``, cut into the :func:`pieces` of one column."""
+    return (batch[some] for batch in batches for some in pieces(batch[column], max_bytes))
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words between ASCII white space, with A to Z in lower case. No text may be null."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))

@@ -130,15 +130,13 @@ def _union(arrays: Column) -> Column:
 
 def _without(words: Column, gaps: Column, hit: Column) -> Column:
     """Join the gaps (at even places) and words (at odd ones), without the runs of hit words."""
-    before, itself, after = (F.transform(hit, _place_of(step)) for step in range(3))
-    dropped = F.concat(itself, F.array_intersect(before, after))
+    inner_gaps = F.array_intersect(hit, F.transform(hit, lambda word: word + 1))
+    dropped = F.concat(
+        F.transform(hit, lambda word: 2 * word + 1), F.transform(inner_gaps, lambda gap: 2 * gap)
+    )
     kept = F.array_except(places(2 * F.size(words) + 1), dropped)
 
     def piece(place: Column) -> Column:
         return F.get(F.when(place % 2 == 0, gaps).otherwise(words), F.shiftright(place, 1))
 
     return F.array_join(F.transform(kept, piece), "")
-
-
-def _place_of(step: int):
-    return lambda word: 2 * word + step

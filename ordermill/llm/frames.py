@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import scratch_folder
+from ordermill.session import materialize
 
 ROW = "row"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,12 +30,10 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark then drops the shuffle files that led to them, so a job of many steps needs only as much
     local disk as its largest step.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    setting = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        return materialize(rows, compression="zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
-    return spark.read.schema(rows.schema).parquet(folder)
+        settings.set(_RELEASE_SHUFFLES, before)

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import flat_bytes, offsets_of, pieces, ranges, whole_groups
+from ordermill.llm.batches import as_binary, flat_bytes, in_pieces, ranges, whole_groups
 from ordermill.llm.frames import packed, stored, unpacked
 from ordermill.llm.suffix_buckets import anchored_runs, first_windows
-from ordermill.llm.text import or_empty, places
+from ordermill.llm.text import let, or_empty, places
 from ordermill.operators.columns import with_column_once
 
 # Documents are ordered by these; the variant tells apart different texts under one id.
@@ -59,15 +59,13 @@ def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 25
     crowded = stored(segments.groupBy("bucket").count().where(F.col("count") > max_bucket))
     refined = stored(_refined(segments.join(crowded, "bucket", "left_anti"), length))
     digested = stored(_by_digest(segments.join(crowded, "bucket", "left_semi"), length))
-    firsts = (
-        alone.select(*_DOCUMENT, F.explode("firsts").alias("span")).union(refined).union(digested)
-    )
+    settled = alone.select(*_DOCUMENT, F.explode("firsts").alias("span"))
+    firsts = _by_document(settled.union(refined).union(digested))
 
     size = F.length("data")
-    covered = F.transform("others", lambda span: span + length - 1)
-    rows = _with_other_windows(rows, _by_document(firsts), length)
-    rows = with_column_once(rows, "kept", _gaps(covered, size))
-    kept = F.array_join(F.transform("kept", lambda span: _bytes_at(span).cast("string")), "")
+    rows = _with_other_windows(rows, firsts, length)
+    rows = with_column_once(rows, "kept", _gaps(_bytes_of_others(length), size))
+    kept = F.array_join(_excerpts(F.col("kept")).cast("array<string>"), "")
     results = {
         "removed_spans": F.transform(
             _gaps(F.col("kept"), size),
@@ -83,11 +81,10 @@ def _alone_in_bucket(texts: DataFrame, length: int) -> DataFrame:
     """The runs of windows whose anchor no other run in the corpus has."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in pieces(batch["data"], _BYTES_AT_ONCE):
-                runs = anchored_runs(*flat_bytes(batch["data"][some]), length)
-                spans = _span_rows(batch[some], runs.text, runs.start, runs.end)
-                yield spans.append_column("bucket", pa.array(runs.bucket))
+        for batch in in_pieces(batches, "data", _BYTES_AT_ONCE):
+            runs = anchored_runs(*flat_bytes(batch["data"]), length)
+            spans = _span_rows(batch, runs.text, runs.start, runs.end)
+            yield spans.append_column("bucket", pa.array(runs.bucket))
 
     return (
         texts.mapInArrow(anchors, f"{_SPANS}, bucket bigint")
@@ -103,24 +100,18 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
     """Each run among the ``others`` with its bucket and bytes, less the copies that lie near by."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (
-            each[some] for each in batches for some in pieces(each["data"], _BYTES_AT_ONCE)
-        ):
+        for batch in in_pieces(batches, "data", _BYTES_AT_ONCE):
             data, offsets = flat_bytes(batch["data"])
             runs = anchored_runs(data, offsets, length)
             for at in range(0, len(runs.text), _SEGMENTS_AT_ONCE):
                 text, start, end, bucket = (field[at : at + _SEGMENTS_AT_ONCE] for field in runs)
                 sizes = end - start + length - 1
-                buffers = map(
-                    pa.py_buffer, (offsets_of(sizes), data[ranges(offsets[text] + start, sizes)])
-                )
-                content = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+                content = as_binary(data[ranges(offsets[text] + start, sizes)], sizes)
                 rows = _span_rows(batch, text, start, end).append_column("bucket", pa.array(bucket))
-                yield _earliest_copies(rows.append_column("data", content.cast(pa.binary())))
+                yield _earliest_copies(rows.append_column("data", content))
 
-    passages = F.transform(
-        "others",
-        lambda span: F.struct(span.alias("span"), _bytes_at(span + length - 1).alias("data")),
+    passages = F.arrays_zip(
+        F.col("others").alias("span"), _excerpts(_bytes_of_others(length)).alias("data")
     )
     unsettled = texts.select(*_DOCUMENT, F.inline(passages))
     return unsettled.mapInArrow(cut, f"{_SPANS}, bucket bigint, data binary")
@@ -209,5 +200,14 @@ def _end(span: Column) -> Column:
     return span.bitwiseAND(0xFFFFFFFF).cast("int")
 
 
-def _bytes_at(span: Column) -> Column:
-    return F.col("data").substr(_start(span) + 1, _end(span) - _start(span))
+def _bytes_of_others(length: int) -> Column:
+    return F.transform("others", lambda span: span + length - 1)
+
+
+def _excerpts(spans: Column) -> Column:
+    """Spark would copy the whole text each time that a lambda reads its column."""
+
+    def cut(data: Column) -> Column:
+        return F.transform(spans, lambda at: data.substr(_start(at) + 1, _end(at) - _start(at)))
+
+    return let(F.col("data"), cut)

@@ -51,8 +51,8 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix, where its bucket starts in the suffix array sorted to ``depth`` bytes.
 
     This is bucket-pointer refinement (Schürmann and Stoye, 2007). Buckets start from the first
-    eight bytes. Each round sorts those with several members by the pointers of the suffixes that
-    follow what is already sorted, and so builds on the updates of the round before. The end is
+    eight bytes. Each pass sorts those with several members by the pointers of the suffixes that
+    follow what is already sorted, and so builds on the updates of the pass before. The end is
     padded with zeros.
     """
     pointers = np.zeros(len(data) + depth, np.int64)

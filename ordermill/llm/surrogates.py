@@ -75,13 +75,11 @@ def _with_mentions(documents: DataFrame) -> DataFrame:
     """Each row with its ``number``, the ``names`` of its people, and its ``mentions`` in order."""
     people = F.regexp_extract_all("text", F.lit(entities.PERSON), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    found = F.regexp_extract_all("text", _pattern(F.col("names")), 0)
+    rows = packed(documents, text=or_empty("text"))
     # In reverse order, a double name is tried before its first part.
-    rows = with_column_once(
-        packed(documents, text=or_empty("text")), "names", F.sort_array(names, False)
-    )
-    rows = with_column_once(
-        rows, "found", F.regexp_extract_all("text", _pattern(F.col("names")), 0)
-    )
+    rows = with_column_once(rows, "names", F.sort_array(names, asc=False))
+    rows = with_column_once(rows, "found", found)
     return rows.select(
         ROW,
         F.monotonically_increasing_id().alias("number"),
@@ -256,9 +254,8 @@ def _laid_out() -> Column:
         def character(old: Column, place: Column) -> Column:
             before = F.call_function("translate", F.left("value", place), cosmetic, F.lit(""))
             new = F.get(letters, F.when(cosmetic == "", place).otherwise(F.length(before)))
-            return F.when(cosmetic.contains(old), old).when(
-                old != F.lower(old), F.upper(new)
-            ).otherwise(new)
+            cased = F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+            return F.when(cosmetic.contains(old), old).otherwise(cased)
 
         return F.array_join(F.transform(_characters("value"), character), "")
 

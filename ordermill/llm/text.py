@@ -38,7 +38,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def fold(doc_id: Column | str, folds: int) -> Column:
+def fold(doc_id: str, folds: int) -> Column:
     """A document's fold for held-out tests, which any other tool can compute from its id."""
-    key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.crc32(key.cast("string")) % folds
+    return F.crc32(F.col(doc_id).cast("string")) % folds
