@@ -29,9 +29,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows with a twentieth of their words from the benchmark. Others stay as they are."""
-    return drop_contaminated(
-        docs, measure_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    )
+    report = measure_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, report)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
