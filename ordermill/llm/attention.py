@@ -44,7 +44,7 @@ class _Pass(NamedTuple):
     attention: np.ndarray
     context: np.ndarray
     stream: np.ndarray
-    logits: np.ndarray
+    of_target: np.ndarray
     odds: np.ndarray
     total: np.ndarray
     targets: np.ndarray
@@ -117,7 +117,7 @@ class AttentionModel:
     def log_probabilities(self, batch: Windows) -> np.ndarray:
         """The natural logarithm for each scored token of each window, and 0 for padding."""
         run = self._forward(batch)
-        of_group = _LOG_2 * run.logits.take(run.targets) - np.log(run.total)
+        of_group = _LOG_2 * run.of_target - np.log(run.total)
         in_group = self.log_share.take(batch.tokens[:, -STRIDE:])
         return (of_group.reshape(-1, STRIDE) + in_group) * batch.is_scored
 
@@ -169,12 +169,10 @@ class AttentionModel:
         context = (attention @ inputs).reshape(-1, size)
         stream = own + context @ weights["value"]
         stream[:, -1] = 1
-        logits = (_tiles(stream) @ weights["output"]).reshape(len(stream), -1)
-        odds, total = _odds(logits)
         groups = self.group.take(batch.tokens[:, -STRIDE:]).ravel()
-        targets = np.arange(0, odds.size, odds.shape[1]) + groups
+        targets = np.arange(len(stream)) * weights["output"].shape[1] + groups
         hidden = (rows, inputs, keys, own, queries, attention, context, stream)
-        return _Pass(*hidden, logits, odds, total, targets)
+        return _Pass(*hidden, *_odds(stream, weights["output"], targets), targets)
 
 
 def _tiles(matrix: np.ndarray) -> np.ndarray:
@@ -195,14 +193,21 @@ def _summed_by_row(rows: np.ndarray, values: np.ndarray) -> SomeRows:
     return SomeRows(used, sums)
 
 
-def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of ``logits`` and their sums by row. Rows are shifted in place if they need it."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        total = _row_sums(odds := np.exp2(logits))
-    if not 2**-_MAX_EXPONENT < total.min() <= total.max() < 2**_MAX_EXPONENT:
-        logits -= logits.max(1, keepdims=True)
-        total = _row_sums(odds := np.exp2(logits))
-    return odds, total
+def _odds(stream: np.ndarray, output: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The scores of the ``targets``, the powers of all scores, and their sums by row.
+
+    Rows are shifted to a maximum of 0 only if that turns out to be needed, which is rare.
+    """
+    for shifted in (False, True):
+        scores = (_tiles(stream) @ output).reshape(len(stream), -1)
+        if shifted:
+            scores -= scores.max(1, keepdims=True)
+        of_target = scores.take(targets)
+        with np.errstate(over="ignore", invalid="ignore"):
+            total = _row_sums(np.exp2(scores, out=scores))
+        if 2**-_MAX_EXPONENT < total.min() <= total.max() < 2**_MAX_EXPONENT:
+            break
+    return of_target, scores, total
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

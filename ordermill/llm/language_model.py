@@ -1,9 +1,10 @@
 """Scoring texts with a self-attention model, and a word-frequency baseline, learned from a corpus.
 
-Spark counts all words of the training texts. The network is warmed up on a small share of them;
-then every text is trained on once, in shards that start from the same weights and whose results are
-averaged (McDonald, Hall and Mann, 2010). Texts are read as words between white space, with A to Z
-in lower case, followed by one end token.
+Spark counts all words of the training texts, and the corpus is tokenized once and stored. The
+network is warmed up on a small share of the training texts; then each of them is trained on once,
+in shards that start from the same weights and whose results are averaged (McDonald, Hall and Mann,
+2010). Texts are read as words between white space, with A to Z in lower case, followed by one end
+token.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ordermill.llm.attention import AttentionModel, windows
-from ordermill.llm.batches import Words, offsets_of, pieces, ranges, split_words
+from ordermill.llm.batches import as_binary, flat_bytes, in_pieces, offsets_of, pieces, split_words
 from ordermill.llm.frames import stored
 from ordermill.llm.learning import Adam
 from ordermill.llm.text import or_empty
@@ -30,6 +31,7 @@ from ordermill.operators.sizes import spread
 TOKENIZER_FILE = "piece_bpe_32k.model"
 # In the table of word counts, the end token is the empty word.
 END = b""
+_ID = np.dtype("<u2")
 _MAX_COMMON_WORD_BYTES = 32
 _BYTES_AT_ONCE = 1 << 22
 _WINDOWS_AT_ONCE = 128
@@ -45,151 +47,163 @@ class Lexicon:
     counts: np.ndarray
     subwords: pa.ListArray
 
-    def find(self, words: Words) -> np.ndarray:
-        """The place of each distinct word in the lexicon, or -1."""
-        return pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
-
-    def encode(self, words: Words, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The subword ids of the texts, each with its end token, and the offsets of the texts."""
+    def encode(self, texts: pa.Array) -> pa.StructArray:
+        """The subword ids of some texts, and their words as far as the lexicon can count them."""
+        words = split_words(texts)
+        found = pc.index_in(words.distinct, self.words).fill_null(-1).to_numpy()
         is_rare = found < 0
-        table = pa.concat_arrays(
-            [self.subwords, _subwords(self.tokenizer, words.distinct.filter(is_rare))]
-        )
+        spelt_out = _subwords(self.tokenizer, words.distinct.filter(is_rare))
         entry = np.where(is_rare, len(self.words) + np.cumsum(is_rare) - 1, found)
-        limits = table.offsets.to_numpy()
-        starts, lengths = limits[entry][words.codes], np.diff(limits)[entry][words.codes]
-        tokens = table.values.to_numpy()[ranges(starts, lengths)]
-        offsets = offsets_of(lengths)[words.offsets]
-        return np.insert(
-            tokens, offsets[1:], self.tokenizer.eos_id()
-        ), offsets + np.arange(len(offsets))
+        subwords = pa.concat_arrays([self.subwords, spelt_out]).take(entry).take(words.codes)
+        offsets = subwords.offsets.to_numpy()[words.offsets]
+        ids = np.insert(subwords.values.to_numpy(), offsets[1:], self.tokenizer.eos_id())
+
+        log_counts = np.log10(np.append(self.counts, 0)[found] + 1).take(words.codes)
+        rare = np.flatnonzero(is_rare.take(words.codes))
+        rare_words = words.distinct.take(words.codes[rare])
+        fields = {
+            "subwords": as_binary(ids, ids.itemsize * (np.diff(offsets) + 1)),
+            "n_tokens": np.diff(words.offsets) + 1,
+            "log_counts": [each.sum() for each in np.split(log_counts, words.offsets[1:-1])],
+            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), rare_words),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``rare_words`` has the ``word`` and ``count`` of all words outside the lexicon."""
+class Vocabulary:
+    """The counts of a corpus. ``rare_words`` has ``word`` and ``count`` beyond the lexicon."""
 
     lexicon: Lexicon
-    network: AttentionModel
     rare_words: DataFrame
-    train_tokens: int
+    subword_counts: np.ndarray
+    tokens: int
     distinct_tokens: int
 
 
-def fit_language_model(
-    documents: DataFrame,
-    tokenizer_path: str | None = None,
-    max_common_words: int = 1 << 18,
-    warm_up_tokens: int = 1 << 18,
-    shard_tokens: int = 1 << 22,
-) -> LanguageModel:
-    """Learn from every whole text of ``documents``. The result does not depend on their layout.
-
-    ``tokenizer_path`` is a SentencePiece model, by default ``TOKENIZER_FILE`` in the folder
-    ``TOKENIZER_DIR``. At most ``max_common_words`` are sent to the tasks, which changes no score.
-    The warm-up sees about ``warm_up_tokens`` words and each shard about ``shard_tokens``.
+def count_words(
+    documents: DataFrame, tokenizer_path: str | None = None, max_common_words: int = 1 << 18
+) -> Vocabulary:
+    """Count the words and subwords of all texts. A null text is empty; repeated rows each count.
 
-    A null text is empty and repeated rows each count. Without any row, all tokens are equally
-    likely.
+    ``tokenizer_path`` is a SentencePiece model of at most 65,536 pieces, by default
+    ``TOKENIZER_FILE`` in the folder ``TOKENIZER_DIR``. At most ``max_common_words`` are sent to the
+    tasks and the others are joined, which changes no score.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = SentencePieceProcessor(model_file=str(path))
-    texts = documents.select(
-        F.xxhash64("doc_id", "text").alias("draw"), or_empty("text").alias("text")
-    )
-    counts = stored(_word_counts(texts))
+    counts = stored(_word_counts(documents.select(or_empty("text").alias("text"))))
     is_common, tokens, distinct = _common_words(counts, max_common_words)
     common = counts.where(is_common).toArrow()
     words = common["word"].combine_chunks()
     lexicon = Lexicon(tokenizer, words, common["count"].to_numpy(), _subwords(tokenizer, words))
+    subword_counts = _subword_counts(counts, tokenizer)
+    return Vocabulary(lexicon, counts.where(~is_common), subword_counts, tokens, distinct)
+
+
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store each row's ``doc_id`` and whole text in the form that training and scoring read.
+
+    A null text is empty, and so consists of the end token.
+    """
+    lexicon = vocabulary.lexicon
+
+    @F.arrow_udf("subwords binary, n_tokens bigint, log_counts double, rare array<binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(
+            [lexicon.encode(texts[some]) for some in pieces(texts, _BYTES_AT_ONCE)]
+        )
+
+    texts = spread(documents.select("doc_id", or_empty("text").alias("text")), "doc_id")
+    rows = texts.withColumn("encoded", encode("text")).select("doc_id", "encoded.*")
+    return stored(rows.withColumn("number", F.monotonically_increasing_id()))
+
 
-    spellings = tokenizer.id_to_piece(list(range(tokenizer.vocab_size())))
-    network = AttentionModel.from_counts(_subword_counts(counts, tokenizer), np.argsort(spellings))
+def train_network(
+    encoded: DataFrame,
+    vocabulary: Vocabulary,
+    warm_up_tokens: int = 1 << 18,
+    shard_tokens: int = 1 << 22,
+) -> AttentionModel:
+    """Learn from every token of the ``encoded`` texts. The result does not depend on their layout.
+
+    The warm-up sees about ``warm_up_tokens`` words, and each shard about ``shard_tokens``. Without
+    any text, all subwords are equally likely.
+    """
+    tokenizer, tokens = vocabulary.lexicon.tokenizer, vocabulary.tokens
+    spelling_order = np.argsort(tokenizer.id_to_piece(list(range(tokenizer.vocab_size()))))
+    network = AttentionModel.from_counts(vocabulary.subword_counts, spelling_order)
+    texts = encoded.select(F.xxhash64("doc_id", "subwords").alias("draw"), "subwords")
     warm_up = texts.where(F.pmod("draw", F.lit(tokens // warm_up_tokens + 1)) == 0)
-    network = _trained(network, lexicon, warm_up, 1, _WARM_UP_EPOCHS, rate=0.02)
-    network = _trained(network, lexicon, texts, tokens // shard_tokens + 1, 1, rate=0.003)
-    return LanguageModel(lexicon, network, counts.where(~is_common), tokens, distinct)
+    network = _trained(network, warm_up, tokenizer.eos_id(), 1, _WARM_UP_EPOCHS, rate=0.02)
+    return _trained(network, texts, tokenizer.eos_id(), tokens // shard_tokens + 1, 1, rate=0.003)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(encoded: DataFrame, vocabulary: Vocabulary, network: AttentionModel) -> DataFrame:
     """For each row: ``doc_id``, ``n_subwords`` and ``score``, the network's log10 probability.
 
-    With them come the baseline's ``n_tokens`` (words and end), ``n_known`` (of them, those seen in
-    training) and ``base_score`` (log10, by word frequency with one added to each count).
-
-    A null text is empty and so consists of the end token. Every row is scored by its text alone.
+    With them come the baseline's ``n_tokens`` (words and end), ``n_known`` (of them, those in the
+    vocabulary) and ``base_score`` (log10, by word frequency with one added to each count). Every
+    row is scored by its text alone, whatever its id.
     """
-    lexicon, network = model.lexicon, model.network
+    end = vocabulary.lexicon.tokenizer.eos_id()
 
-    @F.arrow_udf(
-        "score double, n_subwords bigint, n_tokens bigint, log_counts double, rare array<binary>"
-    )
-    def measure(texts: pa.Array) -> pa.Array:
-        parts = [_measured(texts[some], lexicon, network) for some in pieces(texts, _BYTES_AT_ONCE)]
-        return pa.concat_arrays(parts)
+    @F.arrow_udf("double")
+    def log_probability(subwords: pa.Array) -> pa.Array:
+        scores = np.zeros(len(subwords))
+        for some in pieces(subwords, _BYTES_AT_ONCE):
+            for batch in windows(*_ids(subwords[some]), end, _WINDOWS_AT_ONCE):
+                np.add.at(scores[some], batch.text, network.log_probabilities(batch).sum(1))
+        return pa.array(scores / math.log(10))
 
-    texts = spread(documents.select("doc_id", or_empty("text").alias("text")), "doc_id")
-    rows = texts.withColumn("found", measure("text")).select("doc_id", "found.*")
-    rows = stored(rows.withColumn("number", F.monotonically_increasing_id()))
     rare = (
-        rows.select("number", F.explode("rare").alias("word"))
-        .join(model.rare_words.hint("shuffle_hash"), "word")
+        encoded.select("number", F.explode("rare").alias("word"))
+        .join(vocabulary.rare_words.hint("shuffle_hash"), "word")
         .groupBy("number")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
     )
-    ends = model.rare_words.where(F.col("word") == END).agg(F.zeroifnull(F.sum("count"))).first()[0]
-    log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
+    scored = encoded.withColumns(
+        {
+            "n_rare": F.size("rare"),
+            "n_subwords": (F.length("subwords") / _ID.itemsize).cast("long"),
+            "score": log_probability("subwords"),
+        }
+    )
+    ends = int(vocabulary.subword_counts[end])
+    log_total = math.log10(vocabulary.tokens + vocabulary.distinct_tokens + 1)
     log_counts = F.col("log_counts") + F.zeroifnull("more") + math.log10(ends + 1)
-    results = {
-        "n_known": F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known") - int(ends == 0),
-        "base_score": log_counts - F.col("n_tokens") * log_total,
-    }
-    rows = (
-        rows.withColumn("n_rare", F.size("rare")).join(rare, "number", "left").withColumns(results)
+    known = F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("known") - int(ends == 0)
+    return scored.join(rare, "number", "left").select(
+        "doc_id",
+        "n_tokens",
+        known.alias("n_known"),
+        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        "n_subwords",
+        "score",
     )
-    return rows.select("doc_id", "n_tokens", *results, "n_subwords", "score")
-
-
-def _measured(texts: pa.Array, lexicon: Lexicon, network: AttentionModel) -> pa.StructArray:
-    """All that can be told of some texts without the counts of their rare words."""
-    words = split_words(texts)
-    found = lexicon.find(words)
-    tokens, offsets = lexicon.encode(words, found)
-    scores = np.zeros(len(texts))
-    for batch in windows(tokens, offsets, lexicon.tokenizer.eos_id(), _WINDOWS_AT_ONCE):
-        np.add.at(scores, batch.text, network.log_probabilities(batch).sum(1))
-
-    text_of_word = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    log_counts = np.log10(np.append(lexicon.counts, 0)[found] + 1)[words.codes]
-    rare = np.flatnonzero((found < 0)[words.codes])
-    rare_words = words.distinct.take(words.codes[rare])
-    fields = {
-        "score": scores / math.log(10),
-        "n_subwords": np.diff(offsets),
-        "n_tokens": np.diff(words.offsets) + 1,
-        "log_counts": np.bincount(text_of_word, log_counts, len(texts)).astype(float),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), rare_words),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _ids(subwords: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(subwords)
+    return data.view(_ID), offsets // _ID.itemsize
 
 
 def _subwords(tokenizer: SentencePieceProcessor, words: pa.BinaryArray) -> pa.ListArray:
     ids = tokenizer.encode(words.to_numpy(False).tolist(), num_threads=1) if len(words) else []
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
     return pa.ListArray.from_arrays(
-        offsets_of(lengths), np.fromiter(chain.from_iterable(ids), np.int32)
+        offsets_of(lengths), np.fromiter(chain.from_iterable(ids), _ID)
     )
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in pieces(batch["text"], 4 * _BYTES_AT_ONCE):
-                words = split_words(batch["text"][some])
-                yield pa.record_batch([words.distinct, np.bincount(words.codes)], ["word", "count"])
+        for batch in in_pieces(batches, "text", 4 * _BYTES_AT_ONCE):
+            words = split_words(batch["text"])
+            yield pa.record_batch([words.distinct, np.bincount(words.codes)], ["word", "count"])
             yield pa.record_batch([[END], [batch.num_rows]], ["word", "count"])
 
-    counts = texts.select("text").mapInArrow(count, "word binary, count bigint")
+    counts = texts.mapInArrow(count, "word binary, count bigint")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -219,7 +233,7 @@ def _subword_counts(counts: DataFrame, tokenizer: SentencePieceProcessor) -> np.
 
 
 def _trained(
-    start: AttentionModel, lexicon: Lexicon, texts: DataFrame, shards: int, epochs: int, rate: float
+    start: AttentionModel, texts: DataFrame, end: int, shards: int, epochs: int, rate: float
 ) -> AttentionModel:
     """The mean, weighted by tokens, of the models that each shard trains from ``start``.
 
@@ -231,19 +245,16 @@ def _trained(
             start, weights={name: each.copy() for name, each in start.weights.items()}
         )
         optimiser, random, seen = Adam(network.weights), np.random.default_rng(0), 0
-        end = lexicon.tokenizer.eos_id()
-        for batch in batches:
-            for some in pieces(batch["text"], _BYTES_AT_ONCE):
-                words = split_words(batch["text"][some])
-                tokens, offsets = lexicon.encode(words, lexicon.find(words))
-                seen += len(tokens)
-                for _ in range(epochs):
-                    for step in windows(tokens, offsets, end, _WINDOWS_AT_ONCE, random):
-                        optimiser.step(network.gradients(step), rate)
+        for batch in in_pieces(batches, "subwords", _BYTES_AT_ONCE):
+            tokens, offsets = _ids(batch["subwords"])
+            seen += len(tokens)
+            for _ in range(epochs):
+                for step in windows(tokens, offsets, end, _WINDOWS_AT_ONCE, random):
+                    optimiser.step(network.gradients(step), rate)
         yield _as_rows(seen * np.concatenate([[1.0], *map(np.ravel, network.weights.values())]))
 
     shard = F.pmod("draw", F.lit(shards)).cast("int")
-    results = texts.repartitionById(shards, shard).sortWithinPartitions("draw").select("text")
+    results = texts.repartitionById(shards, shard).sortWithinPartitions("draw")
     limits = np.cumsum([1, *[each.size for each in start.weights.values()]])
     sums = _summed(results.mapInArrow(train, "place bigint, value double"), limits[-1])
     if not sums[0]:

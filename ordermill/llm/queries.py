@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.chat import Template, as_reply_chains, format_reply_trees
 from ordermill.llm.decontamination import measure_contamination
-from ordermill.llm.language_model import fit_language_model, score_texts
+from ordermill.llm.language_model import count_words, encode_texts, score_texts, train_network
 from ordermill.llm.minhash import MinHash
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.near_duplicates import group_near_duplicates
@@ -89,13 +89,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each text is by word frequency and by the network. Fold 2 of 7 is held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 7).eqNullSafe(2)
-    model = fit_language_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    vocabulary = count_words(documents.where(~held_out))
+    encoded = encode_texts(documents, vocabulary)
+    network = train_network(encoded.where(~held_out), vocabulary)
+    return score_texts(encoded, vocabulary, network).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "n_subwords",

@@ -10,7 +10,7 @@ import pytest
 from ordermill.llm import queries
 from ordermill.llm.attention import OVERLAP, STRIDE, AttentionModel, windows
 from ordermill.llm.batches import offsets_of
-from ordermill.llm.language_model import fit_language_model, score_texts
+from ordermill.llm.language_model import count_words, encode_texts, score_texts, train_network
 from ordermill.plain_sql import plain_sql
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 from tests.llm.gradients import assert_gradients
@@ -31,6 +31,13 @@ def random_model() -> AttentionModel:
     )
 
 
+def scores_after_training(training, texts, common_words=10_000):
+    vocabulary = count_words(training, max_common_words=common_words)
+    assert len(vocabulary.lexicon.words) <= common_words
+    network = train_network(encode_texts(training, vocabulary), vocabulary, shard_tokens=20_000)
+    return score_texts(encode_texts(texts, vocabulary), vocabulary, network)
+
+
 def token_scores(model, tokens):
     [batch] = windows(np.array(tokens), np.array([0, len(tokens)]), 0, 100)
     return model.log_probabilities(batch)[batch.is_scored]
@@ -97,9 +104,8 @@ def test_odd_rows_score_alike_whatever_the_layout_and_the_lexicon(session):
     results = []
     for partitions, common in ((1, 10_000), (4, 20)):
         given = with_clashing_columns(documents(session, training, partitions))
-        model = fit_language_model(given, max_common_words=common, shard_tokens=20_000)
-        assert len(model.lexicon.words) <= common
-        scored = score_texts(with_clashing_columns(documents(session, rows, partitions)), model)
+        texts = with_clashing_columns(documents(session, rows, partitions))
+        scored = scores_after_training(given, texts, common)
         assert_same_rows(rows_of(scored, *BASELINE), expected)
         results.append([score for _, score in rows_of(scored, "doc_id", "score")])
     assert results[0] == pytest.approx(results[1], rel=1e-5) and all(
@@ -109,23 +115,21 @@ def test_odd_rows_score_alike_whatever_the_layout_and_the_lexicon(session):
 
 def test_the_network_learns_word_order(session):
     words = "one two three four five six seven eight nine ten".split() * 20
-    model = fit_language_model(
-        documents(session, [(at, " ".join(words[at % 10 :])) for at in range(300)])
-    )
+    training = documents(session, [(at, " ".join(words[at % 10 :])) for at in range(300)])
     pair = documents(
         session, [(1, " ".join(words)), (2, " ".join(random.Random(0).sample(words, 200)))]
     )
-    ordered, shuffled = score_texts(pair, model).sort("doc_id").collect()
+    ordered, shuffled = scores_after_training(training, pair).sort("doc_id").collect()
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.score > ordered.base_score / 4 and shuffled.score < ordered.base_score
 
 
 def test_empty_tables(session):
-    model = fit_language_model(documents(session, []))
-    [row] = score_texts(documents(session, [(1, None)]), model).collect()
+    nothing = documents(session, [])
+    [row] = scores_after_training(nothing, documents(session, [(1, None)])).collect()
     assert row[:4] == (1, 1, 0, 0.0)
-    assert row.score == pytest.approx(-math.log10(model.lexicon.tokenizer.vocab_size()), rel=1e-5)
-    assert score_texts(documents(session, []), model).collect() == []
+    assert row.score == pytest.approx(-math.log10(32_000), rel=1e-5)
+    assert scores_after_training(nothing, nothing).collect() == []
 
 
 def test_the_query_matches_plain_sql_and_generalises(spark, samples):
