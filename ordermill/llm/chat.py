@@ -2,7 +2,7 @@
 
 Self-joins double the stretch of ancestors that each message knows, so a tree of depth ``d`` takes
 ``log2(d)`` of them. They carry ids and scores only. The best leaves of each tree are then unfolded
-into their paths over the same jumps, and texts are joined to those paths alone.
+into their paths over the same jumps, and the texts are shuffled once, to meet those paths.
 """
 
 import re
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.frames import stored
 from ordermill.llm.text import let, or_empty
 from ordermill.operators.joins import lookup, union_all
+from ordermill.operators.skew import KeyProfile
 
 _MESSAGE = ["conv_id", "message_id"]
 
@@ -72,21 +73,6 @@ class Template:
         return self.unescape(F.array_join(let(formatted.cast("binary"), pieces), ""))
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Messages from a log of ``conv_id``, ``turn``, ``role`` and ``text``: each answers the last.
-
-    Every row is a message, repeated ones too. Equal turns are ordered by role and text, and rows
-    without a turn come last.
-    """
-    order = (F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return stored(
-        turns.select("conv_id", "role", "text", number.alias("message_id")).withColumns(
-            {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-        )
-    )
-
-
 def format_reply_trees(
     messages: DataFrame, branches: int = 1, template: Template = Template()
 ) -> DataFrame:
@@ -101,17 +87,45 @@ def format_reply_trees(
     message whose parent is null or unknown is a root. One without an id, or whose ancestors run in
     a circle, is on no path. Of rows with the same ids, the one that sorts first counts.
     """
-    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
-    distinct = stored(
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy(*_MESSAGE)
-        .agg(F.min(F.struct("parent_id", score, "role", "text")).alias("message"))
-        .select(*_MESSAGE, "message.*")
-    )
-    levels = _stretches(distinct)
-    steps = _paths(_best_leaves(distinct, levels, branches), levels)
-    contents = distinct.select(*_MESSAGE, "role", "text")
-    return _formatted(lookup(steps, contents, _MESSAGE, "inner", match_nulls=True), template)
+    messages = _with_tree_key(messages).dropna(subset="message_id")
+    return _formatted(messages, _best_paths(messages, branches), template)
+
+
+def format_turn_log(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Like :func:`format_reply_trees`, for ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Every row is a message that answers the one before, repeated rows too. Equal turns are ordered
+    by role and text, and rows without a turn come last.
+    """
+    turns = _with_tree_key(turns)
+
+    def as_chains(*order: Column) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        links = {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
+        numbered = turns.select("conv_id", "role", "text", number.alias("message_id"))
+        return numbered.withColumns(links)
+
+    # A chain has the same shape in any order, so its paths are found without reading the texts.
+    paths = _best_paths(as_chains(F.col("turn")), branches=1)
+    messages = as_chains(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text"))
+    return _formatted(messages, paths, template, KeyProfile(turns, "conv_id"))
+
+
+def _with_tree_key(rows: DataFrame) -> DataFrame:
+    """Inside a struct, a null id joins like any other."""
+    return rows.withColumn("conv_id", F.struct("conv_id"))
+
+
+def _score() -> Column:
+    return F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
+
+
+def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
+    """Each chosen ``branch`` with its ``path``: the ids from the root to the leaf."""
+    links = messages.groupBy(*_MESSAGE).agg(F.min(F.struct("parent_id", _score())).alias("link"))
+    links = stored(links.select(*_MESSAGE, "link.*"))
+    levels = _stretches(links)
+    return stored(_paths(_best_leaves(links, levels, branches), levels))
 
 
 def _stretches(messages: DataFrame) -> list[DataFrame]:
@@ -133,7 +147,7 @@ def _stretches(messages: DataFrame) -> list[DataFrame]:
         known = union_all([level, *[each.where(~is_open) for each in levels[:-1]]])
         upper = known.toDF("conv_id", "above", "next_above", "more_length", "more_total")
         level = stored(
-            lookup(level.where(is_open), upper, ["conv_id", "above"], match_nulls=True).select(
+            lookup(level.where(is_open), upper, ["conv_id", "above"]).select(
                 *_MESSAGE,
                 F.col("next_above").alias("above"),
                 (F.col("length") + F.zeroifnull("more_length")).alias("length"),
@@ -151,7 +165,7 @@ def _best_leaves(messages: DataFrame, levels: list[DataFrame], branches: int) ->
     whole = union_all(levels).where(F.col("above").isNull())
     ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     return (
-        lookup(whole, parents, _MESSAGE, "left_anti", match_nulls=True)
+        lookup(whole, parents, _MESSAGE, "left_anti")
         .withColumns({"leaf_id": F.col("message_id"), "score": F.col("total") / F.col("length")})
         .select("conv_id", F.row_number().over(ranking).alias("branch"), "leaf_id", "score")
         .where(F.col("branch") <= branches)
@@ -159,40 +173,49 @@ def _best_leaves(messages: DataFrame, levels: list[DataFrame], branches: int) ->
 
 
 def _paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """A row for each message on the path of each leaf, with its ``distance`` from the leaf."""
+    """Unfold each leaf by ever shorter jumps, which reach each of its ancestors exactly once."""
     steps = leaves.withColumns({"message_id": F.col("leaf_id"), "distance": F.lit(0).cast("long")})
-    same_message = F.equal_null("conv_id", "tree") & (F.col("message_id") == F.col("below"))
     for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.select(*_MESSAGE, "above").dropna(subset="above").toDF(
-            "tree", "below", "above"
-        )
+        jumps = level.select(*_MESSAGE, "above").dropna(subset="above")
         here = F.struct("message_id", "distance")
         there = F.struct(
             F.col("above").alias("message_id"), (F.col("distance") + 2**power).alias("distance")
         )
         steps = (
-            steps.join(jumps, same_message, "left")
+            steps.join(jumps, _MESSAGE, "left")
             .select(*leaves.columns, F.inline(F.array(here, there)))
             .dropna(subset="message_id")
         )
-    return stored(steps)
+    from_root = F.sort_array(F.collect_list(F.struct("distance", "message_id")), asc=False)
+    return steps.groupBy("conv_id", "branch", "leaf_id", F.col("score").alias("mean_score")).agg(
+        from_root["message_id"].alias("path")
+    )
 
 
-def _formatted(steps: DataFrame, template: Template) -> DataFrame:
+def _formatted(
+    messages: DataFrame, paths: DataFrame, template: Template, profile: KeyProfile | None = None
+) -> DataFrame:
+    contents = messages.select(*_MESSAGE, "parent_id", _score(), "role", "text")
     head = F.concat(F.lit(template.opening), template.escape("role"), F.lit(template.separator))
-    from_root = Window.partitionBy("conv_id", "branch").orderBy(F.desc("distance"))
+    from_root = Window.partitionBy("conv_id", "branch").orderBy("depth", *contents.columns[2:])
     length = F.octet_length("body")
     start = F.sum(F.octet_length("turn")).over(from_root) - len(template.closing.encode()) - length
     span = F.struct(start.cast("int").alias("start"), length.alias("length"))
     turns = F.sort_array(F.collect_list(F.struct("span", "turn")))["turn"]
     trained = F.when(F.col("role") == template.trained_role, F.col("span"))
     return (
-        steps.withColumn("body", template.escape("text"))
+        lookup(contents, paths, "conv_id", "inner", profile=profile)
+        .withColumn("depth", F.array_position("path", F.col("message_id")))
+        .where(F.col("depth") > 0)
+        .withColumn("is_repeat", F.lag("depth", default=0).over(from_root) == F.col("depth"))
+        .where(~F.col("is_repeat"))
+        .withColumn("body", template.escape("text"))
         .withColumn("turn", F.concat(head, "body", F.lit(template.closing)))
         .withColumn("span", span)
-        .groupBy("conv_id", "branch", "leaf_id", "score")
+        .groupBy("conv_id", "branch", "leaf_id", F.col("mean_score").alias("score"))
         .agg(
             F.array_join(turns, "").alias("formatted"),
             F.sort_array(F.collect_list(trained)).alias("loss_spans"),
         )
+        .withColumn("conv_id", F.col("conv_id.conv_id"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.chat import Template, as_reply_chains, format_reply_trees
+from ordermill.llm.chat import Template, format_turn_log
 from ordermill.llm.decontamination import measure_contamination
 from ordermill.llm.language_model import count_words, encode_texts, score_texts, train_network
 from ordermill.llm.minhash import MinHash
@@ -131,7 +131,7 @@ def url_filters(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format a log of turns, and prove from the output alone that texts and mask are intact."""
-    chats = format_reply_trees(as_reply_chains(turns), template=template).withColumns(
+    chats = format_turn_log(turns, template).withColumns(
         {
             "turns": template.turns("formatted"),
             "trained": template.text_under_mask(F.col("formatted"), F.col("loss_spans")),
