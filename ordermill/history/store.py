@@ -95,15 +95,14 @@ class OrderHistory:
         of this same run are erased at once; those of earlier runs are then among the table's
         superseded files, for its owner to remove.
         """
-        if str(cutoff) > self.table.progress.get("purged_until", ""):
-            last_day = _CLOSED_ON + cutoff.date().isoformat()
-            expired = [
-                name for name in self.table.current.partitions if _CLOSED_ON < name <= last_day
-            ]
-            later = self.table.read(partitions=[last_day]).where(
-                F.col("valid_to") > timestamp(cutoff)
-            )
-            self.table.replace(expired, later, {"purged_until": str(cutoff)})
+        state, has_expired = self.table.current, F.col("valid_to") <= timestamp(cutoff)
+        last_day = _CLOSED_ON + cutoff.date().isoformat()
+        earlier_days = [name for name in state.partitions if _CLOSED_ON < name < last_day]
+        of_last_day = self.table.read(partitions=[last_day])
+        if earlier_days or not of_last_day.where(has_expired).isEmpty():
+            until = max(str(cutoff), state.progress.get("purged_until", ""))
+            progress = {"purged_until": until, "purged_version": state.version}
+            self.table.replace([*earlier_days, last_day], of_last_day.where(~has_expired), progress)
         self.warehouse.publish_table(HISTORY_VIEW, self.table)
         self.table.erase_own_superseded()
 
@@ -123,9 +122,8 @@ class OrderHistory:
                 touched = self.table.partitions_of(seen.withColumns(as_open))
                 current = self.table.read(partitions=touched).select(*seen.columns)
                 is_late = first <= self.table.progress.get("newest_run", "")
-                known = union_all(
-                    [self._replayed(seen, current, first) if is_late else seen, current]
-                )
+                news = self._replayed(seen, current, first) if is_late else seen
+                known = union_all([news, current])
             versions = to_versions(known, keys_like=seen).withColumn("is_current", is_open())
             newest = max([self.table.progress.get("newest_run", ""), *pending.runs])
             progress = {**pending.progress, "newest_run": newest}
@@ -133,12 +131,9 @@ class OrderHistory:
         self.warehouse.publish_table(HISTORY_VIEW, self.table)
 
     def _not_ended_before(self, day: str) -> DataFrame:
-        names = [
-            name
-            for name in self.table.current.partitions
-            if not _CLOSED_ON < name < _CLOSED_ON + day
-        ]
-        return self.table.read(partitions=names).drop("is_current")
+        stored = self.table.current.partitions.keys()
+        ended = {name for name in stored if _CLOSED_ON < name < _CLOSED_ON + day}
+        return self.table.read(partitions=stored - ended).drop("is_current")
 
     def _replayed(self, seen: DataFrame, current: DataFrame, first_run: str) -> DataFrame:
         """The sightings after their order's open version began. The others are only checked."""
@@ -153,10 +148,9 @@ class OrderHistory:
         """Sightings from before a purge have expired themselves, and are not kept."""
         stated = F.struct("order_id", *TRACKED)
         told = versions.select(stated.alias("told"), "valid_from", "valid_to")
+        purged_until = self.table.progress.get("purged_until", "")
         contradicting = (
-            past.where(
-                F.col("run_at").cast("string") >= self.table.progress.get("purged_until", "")
-            )
+            past.where(F.col("run_at").cast("string") >= purged_until)
             .distinct()
             .join(told, (stated == F.col("told")) & valid_at(F.col("run_at")), "left_anti")
         )

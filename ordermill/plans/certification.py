@@ -88,13 +88,11 @@ def certify(sources: Sources, certified: CertifiedSources) -> None:
 
     def store(source: Source, rows: DataFrame) -> DataFrame:
         good = rows.where(F.col("reasons").isNull()).drop("reasons")
-        concurrently(
-            sources.spark,
-            partial(
-                certified.table(source).overwrite, good.distinct() if source == ORDERS else good
-            ),
-            partial(certified.quarantine(source).overwrite, rows.dropna(subset="reasons")),
-        )
+        parts = {
+            certified.table(source): good.distinct() if source == ORDERS else good,
+            certified.quarantine(source): rows.dropna(subset="reasons"),
+        }
+        concurrently(sources.spark, *[partial(table.overwrite, parts[table]) for table in parts])
         return certified.table(source).read()
 
     sources.validate()
@@ -129,11 +127,8 @@ def delivery_summary(warehouse: Warehouse) -> DataFrame:
 
     for source in STAGED_SOURCES:
         held = certified.quarantine(source).read().agg(F.count("*")).scalar()
-        parts.append(
-            size(source.table, certified.table(source), _REVENUE.get(source)).withColumn(
-                "quarantined_rows", held
-            )
-        )
+        passed = size(source.table, certified.table(source), _REVENUE.get(source))
+        parts.append(passed.withColumn("quarantined_rows", held))
     parts += [size(name, mart.table(warehouse), mart.revenue) for name, mart in MARTS.items()]
     return union_all(parts).select("dataset", "row_count", "quarantined_rows", "revenue")
 

@@ -67,10 +67,9 @@ class IncrementalMart(ABC):
         counts = [partial(run_sizes, rows, LOAD_DATE) for rows in landed.values()]
         sizes = dict(zip(landed, concurrently(self.warehouse.spark, *counts)))
         last_day = max((day for each in sizes.values() for day in each), default="0001-01-01")
+        after_all = datetime.fromisoformat(last_day) + timedelta(days=1)
         for end in ends:
-            self._load_until(
-                end or datetime.fromisoformat(last_day) + timedelta(days=1), landed, sizes
-            )
+            self._load_until(end or after_all, landed, sizes)
         self.warehouse.publish_table(self.name, self.table)
 
     @abstractmethod
@@ -112,10 +111,8 @@ class IncrementalOrders(IncrementalMart):
     mart = ORDER_MART
 
     def _update(self, facts: DataFrame, progress: dict) -> None:
-        rows = marts.order_mart(with_customer(facts, self.staging)).select(
-            "*", _last_load(progress)
-        )
-        self.table.replace_keys(facts.select("order_id", _BY_MONTH).distinct(), rows, progress)
+        rows = marts.order_mart(with_customer(facts, self.staging))
+        self.table.replace_keys(_orders_of(facts), rows.select("*", _last_load(progress)), progress)
 
 
 class IncrementalRevenue(IncrementalMart):
@@ -127,7 +124,7 @@ class IncrementalRevenue(IncrementalMart):
         by_month = self.warehouse.table(
             f"state.{self.mart.name}_facts", partition_by=by_value(_BY_MONTH)
         )
-        by_month.replace_keys(facts.select("order_id", _BY_MONTH).distinct(), facts, progress)
+        by_month.replace_keys(_orders_of(facts), facts, progress)
         months = self.table.partitions_of(facts)
         rows = marts.revenue_mart(by_month.read(partitions=months).drop(_BY_MONTH), self.staging)
         self.table.replace(months, rows.select("*", _last_load(progress)), progress)
@@ -161,12 +158,13 @@ def _take_in(table: Table, daily: DataFrame, key: list[str], load: int) -> DataF
 def _each_copy(orders: DataFrame, at_once: int = 10_000) -> DataFrame:
     """A row for each of an order's ``copies``, in two steps so that no array grows with them."""
     copies, first = F.col("copies"), F.col("first_copy")
-    blocks = orders.withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(at_once)))
-    )
-    return blocks.withColumn(
-        "copy", F.explode(F.sequence(first, F.least(first + at_once - 1, copies)))
-    )
+    firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(at_once)))
+    each = F.explode(F.sequence(first, F.least(first + at_once - 1, copies)))
+    return orders.withColumn("first_copy", firsts).withColumn("copy", each)
+
+
+def _orders_of(facts: DataFrame) -> DataFrame:
+    return facts.select("order_id", _BY_MONTH).distinct()
 
 
 def _last_load(progress: dict) -> Column:

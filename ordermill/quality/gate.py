@@ -136,9 +136,8 @@ def _judged(measured: DataFrame, min_rows: Mapping[str, int]) -> DataFrame:
         check(AMOUNT_RANGE, [LINEITEMS], overflows, unless(warn=overflows > 0)),
     )
     may_build = F.every(F.col("status") != "error").over(Window.partitionBy("run_at"))
-    return measured.select("run_at", source, F.inline(F.array_compact(checks))).withColumn(
-        "may_build", may_build
-    )
+    results = measured.select("run_at", source, F.inline(F.array_compact(checks)))
+    return results.withColumn("may_build", may_build)
 
 
 def _age(time: str, hours: int) -> Column:

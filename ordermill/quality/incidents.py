@@ -86,9 +86,8 @@ def _stale_sources(sources: Sources, days: DataFrame) -> DataFrame:
     ]
     landed_on = F.col(LOAD_TIME).cast("date")
     first_seen_on = F.date_add(landed_on, (F.col(LOAD_TIME) > _check_time(landed_on)).cast("int"))
-    newest = union_all(landed).groupBy("subject", first_seen_on.alias("day")).agg(
-        F.max(LOAD_TIME).alias("newest")
-    )
+    by_day = union_all(landed).groupBy("subject", first_seen_on.alias("day"))
+    newest = by_day.agg(F.max(LOAD_TIME).alias("newest"))
     subjects = F.explode(F.lit([source.table for source in LOADED_SOURCES])).alias("subject")
     so_far = F.max("newest").over(Window.partitionBy("subject").orderBy("day"))
     return (
@@ -100,9 +99,8 @@ def _stale_sources(sources: Sources, days: DataFrame) -> DataFrame:
 
 
 def _short_extracts(volume: DataFrame) -> DataFrame:
-    return volume.where(F.col("status") != "ok").select(
-        "load_date", F.lit(ORDER_EXTRACTS.table), "status"
-    )
+    short = volume.where(F.col("status") != "ok")
+    return short.select("load_date", F.lit(ORDER_EXTRACTS.table), "status")
 
 
 def _rising_nulls(measurements: DataFrame) -> DataFrame:

@@ -26,10 +26,7 @@ def by_key_range(key: str) -> Layout:
 
     Beyond a billion a range widens with its keys, so even random keys give a bounded number.
     """
-    bits = F.greatest(
-        F.length(F.bin(F.greatest(key, F.bitwise_not(key)))) - _SIGNIFICANT_BITS,
-        F.lit(MIN_RANGE_BITS),
-    )
-    return {
-        f"{key}_from": F.call_function("shiftleft", F.call_function("shiftright", key, bits), bits)
-    }
+    key_bits = F.length(F.bin(F.greatest(key, F.bitwise_not(key))))
+    range_bits = F.greatest(key_bits - _SIGNIFICANT_BITS, F.lit(MIN_RANGE_BITS))
+    number = F.call_function("shiftright", key, range_bits)
+    return {f"{key}_from": F.call_function("shiftleft", number, range_bits)}

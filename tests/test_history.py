@@ -100,6 +100,13 @@ def test_a_purge_changes_no_lookup_from_its_cutoff_on(history, merge):
     assert rows_of(history.as_of(run(3))) == at_cutoff
 
 
+def test_a_second_purge_takes_what_has_expired_since(history, merge):
+    for days in ((1, 2), (1, 2, 3)):
+        merge(*[extract(1, run(day), price=day) for day in days])
+        history.purge(run(9))
+        assert rows_of(history.read(), "valid_from") == [(run(days[-1]),)]
+
+
 def test_the_staged_orders_can_stand_in_for_an_extract(landing, history, merge):
     merge(extract(1, run(1)))
     orders = landing.add(schemas.ORDERS, [rows.order(1, status="F")] * 2).staging().orders
