@@ -14,8 +14,8 @@ from ordermill.operators.columns import with_column_once
 
 WIDTH = 13
 MAX_BROADCAST_BYTES = 256 << 20
-# Digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters, digits and everything beyond ASCII. Java tries the ranges from left to right.
+WORD = r"[a-z\x80-\x{10FFFF}0-9A-Z]+"
 _BYTES_PER_ENTRY = 96
 
 
