@@ -11,6 +11,7 @@ from ordermill.functions.numbers import share, whole_quotient
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import with_running_totals
 from ordermill.operators.sizes import is_small
+from ordermill.operators.skew import KeyProfile
 from ordermill.session import materialize
 
 # Neighbouring bins of a histogram differ by about 0.1%, so 64-bit values fill at most 91,000.
@@ -34,13 +35,13 @@ def with_percent_ranks(rows: DataFrame, measures: Mapping[str, Column]) -> DataF
     running = with_running_totals(counts, ["value"], {"rows": F.col("count")}, ["measure"])
     rank = share(F.col("rows") - F.col("count"), F.col("rows_total") - 1)
     ranks = materialize(running.select("measure", "value", rank.alias("rank")))
-    ranked = valued
+    ranked, profile = valued, KeyProfile(valued, *[f"_{name}" for name in measures])
     for name in measures:
         key = f"_{name}"
         of_measure = ranks.where(F.col("measure") == key).select(
             F.col("value").alias(key), F.col("rank").alias(name)
         )
-        ranked = lookup(ranked, of_measure, key, keys_like=valued).drop(key)
+        ranked = lookup(ranked, of_measure, key, profile=profile).drop(key)
     return ranked
 
 

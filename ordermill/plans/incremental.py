@@ -99,9 +99,12 @@ class IncrementalMart(ABC):
             partial(_take_in, self.orders, orders, headers.columns, load),
             partial(_take_in, self.line_sums, sums, ["order_id", LOAD_DATE], load),
         )
-        touched = materialize(union_all(changes).distinct())
-        line_sums = merge_line_summaries(self.line_sums.matching(touched))
-        facts = with_line_summary(_each_copy(self.orders.matching(touched)), line_sums)
+        if self.table.exists:
+            touched = materialize(union_all(changes).distinct())
+            orders, sums = self.orders.matching(touched), self.line_sums.matching(touched)
+        else:
+            orders, sums = self.orders.read(), self.line_sums.read()
+        facts = with_line_summary(_each_copy(orders), merge_line_summaries(sums))
         self._update(materialize(facts.withColumn(_BY_MONTH, month_of("order_date"))), progress)
 
 
