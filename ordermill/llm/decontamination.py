@@ -75,8 +75,12 @@ def measure_contamination(
 
 
 def drop_contaminated(documents: DataFrame, report: DataFrame) -> DataFrame:
-    """The rows, unchanged, that ``report`` of :func:`measure_contamination` does not condemn."""
-    condemned = report.where("contaminated").select("fingerprint").hint("shuffle_hash")
+    """The rows, unchanged, that ``report`` of :func:`measure_contamination` does not condemn.
+
+    The findings are stored first. Spark then knows their size, and shuffles the texts only if they
+    are too many to broadcast.
+    """
+    condemned = stored(report.where("contaminated").select("fingerprint"))
     rows = packed(documents, fingerprint=_fingerprint())
     return unpacked(rows.join(condemned, "fingerprint", "left_anti"))
 
@@ -86,7 +90,7 @@ def remove_hit_spans(documents: DataFrame, report: DataFrame) -> DataFrame:
 
     What stands before and after a run is kept as it is, and so are all other texts, null included.
     """
-    hits = report.where(F.col("n_hit") > 0).select("fingerprint", "hit_words").hint("shuffle_hash")
+    hits = stored(report.where(F.col("n_hit") > 0).select("fingerprint", "hit_words"))
     rows = packed(documents, fingerprint=_fingerprint(), text=F.col("text"))
     parts = F.struct(matches("text", WORD).alias("words"), F.split("text", WORD).alias("gaps"))
     cut = let(parts, lambda both: _without(both["words"], both["gaps"], F.col("hit_words")))
