@@ -11,7 +11,7 @@ import xxhash
 
 from ordermill.llm.batches import offsets_of, pieces, split_words, starts_run
 
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 9
 
 
