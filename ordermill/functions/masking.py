@@ -2,11 +2,12 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import as_column
 
+SECRET_SETTING = "spark.ordermill.masking.secret"
 _SHA256_BLOCK_BYTES = 64
 
 
@@ -26,7 +27,18 @@ def mask(value: Column | str, secret: str, purpose: str) -> Column:
     Each ``purpose`` has its own key, so masks of different columns cannot be matched, and the
     secret itself never appears in a query plan.
     """
+    return hmac_sha256(value, derived_key(secret, purpose))
+
+
+def derived_key(secret: str, purpose: str) -> bytes:
+    """A key from which neither the secret nor the key of another purpose can be worked out."""
     if not secret:
         raise ValueError("Masking needs a secret.")
-    key = hashlib.pbkdf2_hmac("sha256", secret.encode(), purpose.encode(), iterations=10_000)
-    return hmac_sha256(value, key)
+    return hashlib.pbkdf2_hmac("sha256", secret.encode(), purpose.encode(), iterations=10_000)
+
+
+def secret_from_rows(rows: DataFrame) -> str:
+    """A repeatable secret that only those can work out who have all of the distinct ``rows``."""
+    digest = F.sha2(F.to_json(F.struct("*")), 256).alias("digest")
+    parts = [F.conv(F.substring("digest", at, 15), 16, 10).cast("long") for at in range(1, 61, 15)]
+    return str(tuple(rows.select(digest).agg(*map(F.bit_xor, parts)).first()))

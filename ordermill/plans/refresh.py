@@ -97,7 +97,9 @@ class DailyRefresh:
 
     def _check_sources(self) -> None:
         results = gate.check_sources(self.sources, self.warehouse, [self.run_at])
-        monitors.raise_on_stale(results.where(F.col("check_type") == "freshness"))
+        if not results.where("check_type = 'freshness' AND status = 'error'").isEmpty():
+            # The build would also see rows that have landed since the time of the run.
+            monitors.raise_on_stale(monitors.freshness(self.sources, [self.run_at]))
         if self.strict:
             gate.raise_on_errors(results)
 

@@ -53,13 +53,6 @@ def publish_masked_customers(staging: Staging, warehouse: Warehouse, secret: str
     return table.read()
 
 
-def trial_secret(staging: Staging) -> str:
-    """A secret for trial runs that only those can work out who have all accounts in the clear."""
-    digest = F.sha2(F.to_json(F.struct("*")), 256).alias("digest")
-    parts = [F.conv(F.substring("digest", at, 15), 16, 10).cast("long") for at in range(1, 61, 15)]
-    return str(tuple(staging.customers.select(digest).agg(*map(F.bit_xor, parts)).first()))
-
-
 def region_view(region_id: int) -> str:
     """The view that shows one region's customers."""
     return f"{EXPORT}_region_{region_id}".replace("-", "minus_")

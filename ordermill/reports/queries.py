@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.defaults import CAMPAIGN_START, HALF_YEAR_START, REPORT_DATE
+from ordermill.functions.masking import SECRET_SETTING, secret_from_rows
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.build import build_missing_marts
 from ordermill.models.staging import ORDERS, Staging
@@ -25,8 +26,6 @@ from ordermill.reports import (
 from ordermill.session import materialize
 from ordermill.storage import Warehouse
 
-SECRET_SETTING = "spark.ordermill.masking.secret"
-
 
 def top_customers(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The customers who bring the most revenue."""
@@ -231,7 +230,7 @@ def masked_customer_export(
     staging, warehouse = Staging.at(spark, data_dir), Warehouse.at(spark, warehouse_dir)
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret and warehouse_dir is None:
-        secret = exports.trial_secret(staging)
+        secret = secret_from_rows(staging.customers)
     return exports.publish_masked_customers(staging, warehouse, secret)
 
 
