@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.masking import SECRET_SETTING
 from ordermill.llm.chat import Template, format_turn_log
 from ordermill.llm.decontamination import measure_contamination
 from ordermill.llm.language_model import count_words, encode_texts, score_texts, train_network
@@ -17,7 +18,6 @@ from ordermill.llm.text import fold, or_empty
 from ordermill.llm.url_filters import ALLOW, BLOCK, SiteRule, judge_urls
 from ordermill.operators.sizes import spread
 
-SECRET_SETTING = "spark.ordermill.masking.secret"
 SITE_RULES = (
     SiteRule(ALLOW, "com"),
     SiteRule(BLOCK, "example.com", "/en/"),

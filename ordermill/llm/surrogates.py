@@ -6,13 +6,13 @@ corpus, however it is spelt, and no two entities share one. One scan finds the m
 and the documents that have any, are shuffled.
 """
 
-import hashlib
 import hmac
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.masking import derived_key, secret_from_rows
 from ordermill.llm import entities
 from ordermill.llm.entities import FAMILY_NAME, GIVEN_NAME, KINDS, Kind
 from ordermill.llm.frames import ROW, packed, stored, unpacked
@@ -47,7 +47,7 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
     mentions = found.select("number", F.posexplode("mentions").alias("place", "mention"))
     mentions = mentions.select("number", "place", "mention.*")
     originals = stored(mentions.select(*_ENTITY).distinct())
-    key = hashlib.sha256((secret or _corpus_secret(originals)).encode()).hexdigest()
+    key = derived_key(secret or secret_from_rows(originals), "surrogates").hex()
 
     replacement = F.struct("place", "lead", "kind", _laid_out().alias("surrogate"))
     replacements = (
@@ -108,12 +108,6 @@ def _mention(match: Column) -> Column:
     return F.coalesce(*[F.when(fits, parsed(kind)) for fits, kind in tests], parsed(FAMILY_NAME))
 
 
-def _corpus_secret(originals: DataFrame) -> str:
-    digest = F.sha2(F.concat_ws(" ", *_ENTITY), 256)
-    parts = [F.conv(F.substring(digest, at, 15), 16, 10).cast("long") for at in range(1, 61, 15)]
-    return str(tuple(originals.agg(*map(F.bit_xor, parts)).first()))
-
-
 def _assigned(originals: DataFrame, key: str) -> DataFrame:
     """The ``surrogate`` of each entity.
 
