@@ -7,12 +7,13 @@ but the last return the columns that they were given. An empty table passes thro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.masking import SECRET_SETTING
 from ordermill.llm.decontamination import drop_contaminated, measure_contamination
 from ordermill.llm.frames import packed, stored, unpacked
 from ordermill.llm.mixing import mix_sources
 from ordermill.llm.near_duplicates import drop_near_duplicates
 from ordermill.llm.quality_classifier import score_quality
-from ordermill.llm.queries import SECRET_SETTING, quality_network, read_table
+from ordermill.llm.queries import quality_network, read_table
 from ordermill.llm.surrogates import replace_personal_data
 
 
