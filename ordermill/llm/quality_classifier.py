@@ -150,8 +150,8 @@ def fit_network(
     labels: DataFrame,
     max_rows: int = 6000,
     max_bytes: int = 24 << 20,
-    steps: int = 400,
-    batch_size: int = 24,
+    steps: int = 600,
+    batch_size: int = 32,
     seed: int = 0,
 ) -> QualityNetwork:
     """Learn ``labels`` (``doc_id``, ``quality`` 0 or 1) from the texts alone.
@@ -203,10 +203,14 @@ def _train(
     batch_size: int,
     random: np.random.Generator,
 ) -> None:
-    """Junk is rare, so both classes are drawn equally often and the odds corrected afterwards."""
+    """Junk is rare, so both classes are drawn equally often and the odds corrected afterwards.
+
+    Within a class, short texts are drawn more often: they are the hardest, and cost the least.
+    """
     good = quality >= 0.5
     counts = np.maximum(np.bincount(good, minlength=2), 1)
-    chances = 1 / counts[good.astype(int)]
+    chances = (np.diff(flat_bytes(texts)[1]) + CHUNK) ** -0.5
+    chances /= np.bincount(good, chances)[good.astype(int)]
     optimiser = Adam(network.weights)
     draws = random.choice(len(texts), (steps, batch_size), p=chances / chances.sum())
     for step, batch in enumerate(draws):
