@@ -91,9 +91,8 @@ def test_documents_or_spans_are_removed(session):
 
 def test_empty_tables(session):
     texts = documents(session, [(1, LONG)])
-    assert rows_of(
-        measure_contamination(texts, benchmark(session, [])), "n_words", "n_hit"
-    ) == [(30, 0)]
+    found = rows_of(measure_contamination(texts, benchmark(session, [])), "n_words", "n_hit")
+    assert found == [(30, 0)]
     assert measure_contamination(texts.limit(0), benchmark(session)).collect() == []
 
 

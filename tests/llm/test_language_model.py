@@ -55,9 +55,8 @@ def test_windows_score_each_token_once_and_see_no_other_text():
 
 def test_the_model_is_causal_normalised_and_looks_across_windows():
     model, tokens = random_model(), np.random.default_rng(3).integers(0, VOCABULARY, 40).tolist()
-    assert sum(
-        math.exp(token_scores(model, [*tokens, last])[-1]) for last in range(VOCABULARY)
-    ) == pytest.approx(1)
+    found = sum(math.exp(token_scores(model, [*tokens, last])[-1]) for last in range(VOCABULARY))
+    assert found == pytest.approx(1)
     place = STRIDE - OVERLAP
     other = [*tokens[:place], (tokens[place] + 7) % VOCABULARY, *tokens[place + 1 :]]
     changed = np.abs(token_scores(model, other) - token_scores(model, tokens)) > 1e-12

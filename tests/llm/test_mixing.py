@@ -19,9 +19,8 @@ def weights_of(session, **options):
 
 def test_the_exponent_meets_a_target_entropy(session):
     found = weights_of(session, target_entropy=1.2, max_epochs=100)
-    assert -sum(
-        row.weight * math.log2(row.weight) for row in found.values()
-    ) == pytest.approx(1.2, abs=1e-5)
+    outcome = -sum(row.weight * math.log2(row.weight) for row in found.values())
+    assert outcome == pytest.approx(1.2, abs=1e-5)
     raw = {source: TOTALS[source] ** row.exponent for source, row in found.items()}
     assert [row.weight for row in found.values()] == pytest.approx(
         [each / sum(raw.values()) for each in raw.values()]
@@ -30,9 +29,8 @@ def test_the_exponent_meets_a_target_entropy(session):
 
 
 def test_the_repetition_limit_comes_before_the_target(session):
-    assert weights_of(
-        session, target_entropy=1.5, max_epochs=3
-    )[None].quota == pytest.approx(30_000, abs=1)
+    found = weights_of(session, target_entropy=1.5, max_epochs=3)[None].quota
+    assert found == pytest.approx(30_000, abs=1)
     assert weights_of(session, target_entropy=0.1)["web"].exponent == 1
     with pytest.raises(ValueError, match="cannot supply"):
         weights_of(session, budget=5_000_000)

@@ -36,9 +36,8 @@ def test_the_automaton_agrees_with_regular_expressions(globs, padding, subjects)
         next((at for at, each in enumerate(patterns) if each.fullmatch(text)), -1)
         for text in subjects
     ]
-    assert GlobAutomaton(
-        list(map("".join, globs))
-    ).first_match(pa.array(subjects)).tolist() == expected
+    found = GlobAutomaton(list(map("".join, globs))).first_match(pa.array(subjects)).tolist()
+    assert found == expected
 
 
 def test_the_longest_site_rule_decides_and_then_the_globs(session):
