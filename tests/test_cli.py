@@ -34,9 +34,10 @@ def test_the_history_is_merged_purged_and_its_old_files_listed(spark, command, w
     assert command("purge", "--keep-days", 1) == 0
     versions = rows_of(OrderHistory(warehouse).read(), "order_id", "order_status")
     assert versions == [(1, "F"), (1, "O"), (2, "O")]
-    assert command(
+    found = command(
         "superseded", "snapshots.orders_snapshot", "--keep-days", 0, "--out", tmp_path / "list"
-    ) == 0
+    )
+    assert found == 0
     assert spark.read.csv(str(tmp_path / "list"), header=True).count() == 2
 
 
@@ -61,9 +62,8 @@ def test_an_unknown_model_is_a_usage_error(command, capsys):
 
 def test_a_query_follows_the_namespace_the_system_and_the_time(spark, samples, command, tmp_path):
     places = ["--sources", str(samples / "sf0.001"), "--warehouse", str(tmp_path / "other")]
-    assert main(
-        [*places, "--system", "second", "--namespace", "trial", "query", "mart_orders"]
-    ) == 0
+    found = main([*places, "--system", "second", "--namespace", "trial", "query", "mart_orders"])
+    assert found == 0
     orders = spark.read.parquet(str(samples / "sf0.001" / "orders.parquet"))
     assert spark.table("trial_marts.mart_orders").count() == orders.count()
 

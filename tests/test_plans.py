@@ -216,10 +216,8 @@ def test_a_release_switches_all_marts_at_once_and_can_be_taken_back(clean, wareh
     for _ in range(2):
         releases.restore(1)
     assert (sizes(), releases.current) == ([2, 2, 2, 1], 3)
-    assert (
-        warehouse.view("marts.mart_orders").count(),
-        releases.read(2)["mart_orders"].count(),
-    ) == (2, 3)
+    found = (warehouse.view("marts.mart_orders").count(), releases.read(2)["mart_orders"].count())
+    assert found == (2, 3)
     with pytest.raises(MissingTableError, match="expired"):
         Releases(warehouse, retention=timedelta(0)).restore(2)
 

@@ -135,7 +135,7 @@ def test_runs_that_grow_or_land_out_of_order_are_checked_again(spark, landing, w
 
 def test_the_gate_takes_minimum_sizes_and_warns_of_amounts_that_overflow(spark, clean, warehouse):
     clean.add(schemas.LINEITEMS, [rows.line(1, gross="9999999999.99", tax="9999999999.99")])
-    assert set(
+    found = set(
         rows_of(
             queries.source_validation_gate(
                 spark, clean.folder, warehouse.root, [LANDED], strict=True
@@ -143,7 +143,8 @@ def test_the_gate_takes_minimum_sizes_and_warns_of_amounts_that_overflow(spark,
             "status",
             "may_build",
         )
-    ) == {("pass", True)}
+    )
+    assert found == {("pass", True)}
     with pytest.raises(FailedChecksError, match=r"min_rows\(raw_orders\)"):
         queries.source_validation_gate(
             spark,

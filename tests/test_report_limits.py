@@ -39,9 +39,8 @@ def test_work_lists_follow_the_segments_and_fire_only_beyond_their_limits(spark)
         avg_days_to_shipment decimal(9,1), avg_return_rate decimal(9,4)"""
     scored = small_frame(spark, listed, columns)
     assert rows_of(campaigns.at_risk(scored), "customer_id") == [(5,), (6,)]
-    assert rows_of(
-        campaigns.priorities(scored), "priority", "customer_id"
-    ) == [(1, 1), (2, 3), (3, 2)]
+    found = rows_of(campaigns.priorities(scored), "priority", "customer_id")
+    assert found == [(1, 1), (2, 3), (3, 2)]
     assert rows_of(campaigns.actions(scored), "customer_id", "action") == [
         (1, "account_manager"),
         (1, "reward"),

@@ -82,12 +82,12 @@ def test_a_filter_on_the_partition_column_prunes_the_table_and_its_view(warehous
 def test_key_ranges_stay_few_for_any_keys(spark, warehouse):
     table = warehouse.table("layer.table", partition_by=by_key_range("id"))
     assert len(table.partitions_of(spark.range(0, 10 << 20, 1000))) == 10
-    assert len(
-        table.partitions_of(spark.range(500_000).select(F.xxhash64("id").alias("id")))
-    ) < 15_000
-    assert len(
+    found = len(table.partitions_of(spark.range(500_000).select(F.xxhash64("id").alias("id"))))
+    assert found < 15_000
+    found = len(
         table.partitions_of(small_frame(spark, zip([None, -(2**63), 2**63 - 1]), "id bigint"))
-    ) == 3
+    )
+    assert found == 3
 
 
 def test_a_new_column_is_null_in_the_older_rows(table, frame):
