@@ -2,7 +2,9 @@
 
 Self-joins double the stretch of ancestors that each message knows, so a tree of depth ``d`` takes
 ``log2(d)`` of them. They carry ids and scores only. The best leaves of each tree are then unfolded
-into their paths over the same jumps, and the texts are shuffled once, to meet those paths.
+into the steps of their paths over the same jumps, and only then do the texts meet those steps.
+
+No row holds a whole path: a long conversation is written in parts of a bounded number of turns.
 """
 
 import re
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.frames import stored
 from ordermill.llm.text import let, or_empty
 from ordermill.operators.joins import lookup, union_all
-from ordermill.operators.skew import KeyProfile
 
+PART_TURNS = 256
 _MESSAGE = ["conv_id", "message_id"]
+_BRANCH = ["conv_id", "branch", "leaf_id", "score"]
 
 
 @dataclass(frozen=True)
@@ -74,41 +77,60 @@ class Template:
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, template: Template = Template()
+    messages: DataFrame,
+    branches: int = 1,
+    template: Template = Template(),
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """The best ``branches`` paths from a root to a leaf of each conversation, formatted.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
     other columns are ignored. Paths rank by mean score, then by length, then by the lower leaf id.
-    Returns ``conv_id``, ``branch`` (from 1), ``leaf_id``, ``score``, ``formatted`` and
+    Returns ``conv_id``, ``branch`` (from 1), ``leaf_id``, ``score``, ``part``, ``formatted`` and
     ``loss_spans``: ``start`` (from 0) and ``length`` of each trained text, in UTF-8 bytes.
 
+    A path of up to ``part_turns`` turns is one row, with ``part`` 0. A longer one goes on in
+    further parts, which are formatted side by side and give the conversation when put end to end.
+
     A null role or text is empty and a null score is 0. Null is a conversation like any other. A
     message whose parent is null or unknown is a root. One without an id, or whose ancestors run in
     a circle, is on no path. Of rows with the same ids, the one that sorts first counts.
     """
     messages = _with_tree_key(messages).dropna(subset="message_id")
-    return _formatted(messages, _best_paths(messages, branches), template)
+    first = F.min(F.struct("parent_id", _score(), "role", "text")).alias("content")
+    contents = messages.groupBy(*_MESSAGE).agg(first)
+    steps = contents.join(_best_paths(messages, branches), _MESSAGE)
+    return _formatted(_without_tree_key(steps), template, part_turns)
 
 
-def format_turn_log(turns: DataFrame, template: Template = Template()) -> DataFrame:
+def format_turn_log(
+    turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """Like :func:`format_reply_trees`, for ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Every row is a message that answers the one before, repeated rows too. Equal turns are ordered
-    by role and text, and rows without a turn come last.
+    by role and text, and rows without a turn come last. A conversation is numbered by one task, in
+    a sort that can spill.
     """
-    turns = _with_tree_key(turns)
-
-    def as_chains(*order: Column) -> DataFrame:
-        number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-        links = {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-        numbered = turns.select("conv_id", "role", "text", number.alias("message_id"))
-        return numbered.withColumns(links)
+    turns = turns.select("conv_id", "turn", "role", "text")
+    conversation = Window.partitionBy("conv_id")
 
     # A chain has the same shape in any order, so its paths are found without reading the texts.
-    paths = _best_paths(as_chains(F.col("turn")), branches=1)
-    messages = as_chains(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text"))
-    return _formatted(messages, paths, template, KeyProfile(turns, "conv_id"))
+    number = F.row_number().over(conversation.orderBy("turn"))
+    links = {"message_id": number, "parent_id": F.nullif(number - 1, F.lit(0)), "score": F.lit(0.0)}
+    steps = _without_tree_key(_best_paths(_with_tree_key(turns).withColumns(links), branches=1))
+
+    # Sorting each step behind its message shuffles the texts once; a join would do so three times.
+    in_order = F.asc_nulls_last("turn"), F.asc_nulls_last("role"), or_empty("text")
+    number = F.row_number().over(conversation.orderBy("branch", *in_order))
+    content = F.lag(F.struct("role", "text")).over(conversation.orderBy("message_id", "branch"))
+    steps = (
+        union_all([turns, steps])
+        .withColumn("message_id", F.coalesce("message_id", number))
+        .withColumn("content", content)
+        .where(F.col("branch").isNotNull())
+    )
+    return _formatted(steps, template, part_turns)
 
 
 def _with_tree_key(rows: DataFrame) -> DataFrame:
@@ -116,16 +138,20 @@ def _with_tree_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("conv_id", F.struct("conv_id"))
 
 
+def _without_tree_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.col("conv_id.conv_id"))
+
+
 def _score() -> Column:
     return F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
 
 
 def _best_paths(messages: DataFrame, branches: int) -> DataFrame:
-    """Each chosen ``branch`` with its ``path``: the ids from the root to the leaf."""
+    """The steps of each chosen ``branch``: a ``message_id`` and its ``depth``, 0 at the root."""
     links = messages.groupBy(*_MESSAGE).agg(F.min(F.struct("parent_id", _score())).alias("link"))
     links = stored(links.select(*_MESSAGE, "link.*"))
     levels = _stretches(links)
-    return stored(_paths(_best_leaves(links, levels, branches), levels))
+    return stored(_steps(stored(_best_leaves(links, levels, branches)), levels))
 
 
 def _stretches(messages: DataFrame) -> list[DataFrame]:
@@ -167,55 +193,49 @@ def _best_leaves(messages: DataFrame, levels: list[DataFrame], branches: int) ->
     return (
         lookup(whole, parents, _MESSAGE, "left_anti")
         .withColumns({"leaf_id": F.col("message_id"), "score": F.col("total") / F.col("length")})
-        .select("conv_id", F.row_number().over(ranking).alias("branch"), "leaf_id", "score")
+        .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
+        .select(*_BRANCH, "message_id", (F.col("length") - 1).alias("depth"))
     )
 
 
-def _paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Unfold each leaf by ever shorter jumps, which reach each of its ancestors exactly once."""
-    steps = leaves.withColumns({"message_id": F.col("leaf_id"), "distance": F.lit(0).cast("long")})
+def _steps(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Unfold each leaf by ever shorter jumps, which reach each of its ancestors exactly once.
+
+    A leaf enters at the longest jump that it can make, so a deep tree costs the others nothing.
+    """
+    depth = F.col("depth")
+    steps = leaves.limit(0)
     for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.select(*_MESSAGE, "above").dropna(subset="above")
-        here = F.struct("message_id", "distance")
-        there = F.struct(
-            F.col("above").alias("message_id"), (F.col("distance") + 2**power).alias("distance")
-        )
+        jump = 2**power
+        here = F.struct("message_id", "depth")
+        there = F.struct(F.col("above").alias("message_id"), (depth - jump).alias("depth"))
         steps = (
-            steps.join(jumps, _MESSAGE, "left")
-            .select(*leaves.columns, F.inline(F.array(here, there)))
-            .dropna(subset="message_id")
+            steps.union(leaves.where(depth.between(jump, 2 * jump - 1)))
+            .join(level.select(*_MESSAGE, "above").dropna(subset="above"), _MESSAGE, "left")
+            .select(*_BRANCH, F.inline(F.array(here, there)))
+            .where(depth >= 0)
         )
-    from_root = F.sort_array(F.collect_list(F.struct("distance", "message_id")), asc=False)
-    return steps.groupBy("conv_id", "branch", "leaf_id", F.col("score").alias("mean_score")).agg(
-        from_root["message_id"].alias("path")
-    )
+    return steps.union(leaves.where(depth == 0))
 
 
-def _formatted(
-    messages: DataFrame, paths: DataFrame, template: Template, profile: KeyProfile | None = None
-) -> DataFrame:
-    contents = messages.select(*_MESSAGE, "parent_id", _score(), "role", "text")
-    head = F.concat(F.lit(template.opening), template.escape("role"), F.lit(template.separator))
-    from_root = Window.partitionBy("conv_id", "branch").orderBy("depth", *contents.columns[2:])
+def _formatted(steps: DataFrame, template: Template, part_turns: int) -> DataFrame:
+    """The parts of each branch, from its steps and the ``content`` of their messages."""
+    if part_turns < 1:
+        raise ValueError("A part holds at least one turn.")
+    role, text = F.col("content.role"), F.col("content.text")
+    head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.separator))
+    in_part = Window.partitionBy(*_BRANCH, "part").orderBy("depth")
     length = F.octet_length("body")
-    start = F.sum(F.octet_length("turn")).over(from_root) - len(template.closing.encode()) - length
+    start = F.sum(F.octet_length("turn")).over(in_part) - len(template.closing.encode()) - length
     span = F.struct(start.cast("int").alias("start"), length.alias("length"))
-    turns = F.sort_array(F.collect_list(F.struct("span", "turn")))["turn"]
-    trained = F.when(F.col("role") == template.trained_role, F.col("span"))
+    turns = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
+    trained = F.collect_list(F.when(F.col("is_trained"), F.col("span")))
     return (
-        lookup(contents, paths, "conv_id", "inner", profile=profile)
-        .withColumn("depth", F.array_position("path", F.col("message_id")))
-        .where(F.col("depth") > 0)
-        .withColumn("is_repeat", F.lag("depth", default=0).over(from_root) == F.col("depth"))
-        .where(~F.col("is_repeat"))
-        .withColumn("body", template.escape("text"))
+        steps.withColumn("part", F.floor(F.col("depth") / part_turns))
+        .withColumns({"body": template.escape(text), "is_trained": role == template.trained_role})
         .withColumn("turn", F.concat(head, "body", F.lit(template.closing)))
         .withColumn("span", span)
-        .groupBy("conv_id", "branch", "leaf_id", F.col("mean_score").alias("score"))
-        .agg(
-            F.array_join(turns, "").alias("formatted"),
-            F.sort_array(F.collect_list(trained)).alias("loss_spans"),
-        )
-        .withColumn("conv_id", F.col("conv_id.conv_id"))
+        .groupBy(*_BRANCH, "part")
+        .agg(F.array_join(turns, "").alias("formatted"), F.sort_array(trained).alias("loss_spans"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.masking import SECRET_SETTING
 from ordermill.llm.chat import Template, format_turn_log
+from ordermill.llm.chat_audit import read_back
 from ordermill.llm.decontamination import measure_contamination
 from ordermill.llm.language_model import count_words, encode_texts, score_texts, train_network
 from ordermill.llm.minhash import MinHash
@@ -131,21 +132,7 @@ def url_filters(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format a log of turns, and prove from the output alone that texts and mask are intact."""
-    chats = format_turn_log(turns, template).withColumns(
-        {
-            "turns": template.turns("formatted"),
-            "trained": template.text_under_mask(F.col("formatted"), F.col("loss_spans")),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return chats.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return read_back(format_turn_log(turns, template), template).drop("branch")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.chat import Template, format_reply_trees
+from ordermill.llm.chat import Template, format_reply_trees, format_turn_log
+from ordermill.llm.chat_audit import read_back
 from ordermill.llm.queries import chat_digests
 from ordermill.session import small_frame
 from tests.llm.corpus import with_clashing_columns
@@ -117,6 +118,36 @@ def test_tied_repeated_and_missing_turns_all_count(session):
     assert chat.loss_sha256 == sha256("cc")
 
 
+def test_a_long_conversation_is_written_in_bounded_parts_and_read_back_whole(session):
+    texts = [f"</s> é {at}" for at in range(70)]
+    roles = ["user", "assistant"] * 35
+    rows = [(None, 3 * at, roles[at], texts[at]) for at in range(70)] + [(1, 0, "user", "short")]
+    random.Random(2).shuffle(rows)
+    turns = small_frame(session, rows, TURNS)
+    tree = turns.withColumns(
+        {"message_id": F.col("turn"), "parent_id": F.col("turn") - 3, "score": F.lit(0.0)}
+    )
+    whole = "".join(
+        f"<|im_start|>{role}<|im_sep|><\\/s> é {at}<|im_end|>" for at, role in enumerate(roles)
+    )
+    lines = "".join(f"{role}\n{text}\n" for role, text in zip(roles, texts))
+    answers = "".join(texts[1::2])
+    for chats in (format_turn_log(turns, part_turns=16), format_reply_trees(tree, part_turns=16)):
+        parts = [row.formatted for row in chats.where("conv_id IS NULL").sort("part").collect()]
+        assert [part.count("<|im_start|>") for part in parts] == [16, 16, 16, 16, 6]
+        assert "".join(parts) == whole
+        long, short = read_back(chats).sort("conv_id").collect()
+        assert long == (None, 1, 70, sha256(lines), len(answers), sha256(answers), len(whole))
+        assert short[:6] == (1, 1, 1, sha256("user\nshort\n"), 0, sha256(""))
+
+
+def test_the_texts_of_a_log_are_shuffled_once_and_an_empty_log_gives_no_rows(session):
+    turns = small_frame(session, [(1, 0, "user", "a"), (1, 1, "assistant", "b")], TURNS)
+    plan = chat_digests(turns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert chat_digests(turns.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize(
     "markers", [("<", "<b>", "<c>"), ("<a<", "<b>", "<c>"), ("<a>", "<a>b", "<c>")]
 )
