@@ -8,7 +8,8 @@ class Kind:
     """A mention is the ``lead``, which stays, and the ``value``, which is replaced.
 
     Its identity is the value in lower case without the ``cosmetic`` characters. What ``head`` and
-    ``tail`` match at the ends of the identity is part of the format and is kept.
+    ``tail`` match at the ends of the identity, and ``inner`` between them, is part of the format
+    and is kept.
     """
 
     name: str
@@ -16,6 +17,7 @@ class Kind:
     lead: str = ""
     cosmetic: str = ""
     head: str = ""
+    inner: str = ""
     tail: str = ""
 
 
@@ -24,6 +26,16 @@ WORD_END = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _LABEL = r"[\p{L}\p{N}-]{1,63}"
+NAME_WORD = r"(?:Ma?c|O['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+# Small words inside the names of people and streets.
+_PARTICLE = "(?:von|van|der|den|de|del|della|des|di|da|dos|du|la|le|bin|ibn)"
+_HOUSE = r"\d{1,5}[A-Za-z]?"
+_STREET_NAME = rf"(?:{_PARTICLE} ){{0,2}}{NAME_WORD}(?: {NAME_WORD}){{0,2}}"
+# Words for a street in English, French, Spanish and German.
+_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Terrace)"
+_RUE = "(?i:rue|avenue|boulevard|allée|impasse|chemin|quai)"
+_CALLE = "(?i:calle|avenida|plaza|paseo)"
+_STRASSE = r"(?i:straße|strasse|str\.|gasse|allee)"
 
 # Where two kinds fit at one place, the first counts.
 KINDS = (
@@ -34,13 +46,15 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?=[\w+/=-]{0,15}\d|[\w+/=-]{16})[\w+/=-]{8,}+",
-        lead=r"""(?i:token|secret|passw(?:or)?d|api[_-]?key)["']? {0,3}[:=] {0,3}["']?""",
+        r"(?=[\w+/=-]{0,15}\d|[\w+/=-]{16})[\w+/=-]{8,}+(?:\.[\w+/=-]{8,}+){0,4}",
+        lead=r"""(?:(?i:token|secret|passw(?:or)?d|api[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
+        r"|Bearer )",
     ),
     Kind(
         "access_key",
-        r"AKIA[A-Z0-9]{16}|(?:gh[pousr]_|sk-)[A-Za-z0-9]{20,}+",
-        head="akia|gh._|sk-",
+        r"AKIA[A-Z0-9]{16}|(?:gh[pousr]_|sk-)[A-Za-z0-9]{20,}+|(?:xox[abprs]-|AIza)[\w-]{20,}+"
+        r"|eyJ[\w-]{8,1000}+(?:\.[\w-]{8,}+){2}",
+        head="akia|gh._|sk-|xox.-|aiza|eyj",
     ),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind(
@@ -48,6 +62,11 @@ KINDS = (
         rf"(?=[0-9A-Fa-f]{{4}}:)(?:(?:{_HEXTET}:){{7}}|(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}})"
         + _HEXTET,
     ),
+    Kind(
+        "mac_address",
+        r"[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}(?<![\d-]{17})",
+        cosmetic=":-",
+    ),
     Kind(
         "card",
         r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
@@ -65,6 +84,14 @@ KINDS = (
     Kind(
         "iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", cosmetic=" ", head="[a-z]{2}"
     ),
+    Kind(
+        "street_address",
+        rf"{_HOUSE}(?: {_STREET_NAME} {_STREET}|,? {_RUE} {_STREET_NAME})"
+        rf"|(?:{_CALLE} {_STREET_NAME},?|\p{{Lu}}[\p{{L}}-]{{1,40}}?(?:er )?{_STRASSE}) {_HOUSE}",
+        head=f"{_CALLE} (?:{_PARTICLE} )*",
+        inner=f" {_RUE} (?:{_PARTICLE} )*|(?:er )?{_STRASSE} ",
+        tail=f" (?i:{_STREET})",
+    ),
 )
 
 # Common given names by script and gender.
@@ -83,17 +110,24 @@ GIVEN_NAMES = {
 # Forms of address in English, German, French and Spanish.
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra)\.? "
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-_NAME_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-# A person's name, as group 1: it follows a title, or begins with a known given name.
+# Ways to introduce oneself in English, German, French, Spanish and Russian.
+_INTRODUCTION = (
+    "(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут) "
+)
+_INITIALS_OR_PARTICLES = rf"(?:\p{{Lu}}\. ?|{_PARTICLE} ){{0,3}}+"
+# A person's name, as group 1: it follows a title or an introduction, or is a known given name that
+# another name word follows.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}}){WORD_START}"
-    rf"(?:(?:{TITLE}){{1,3}}+|(?=(?:{_GIVEN}) ))"
-    rf"({_NAME_WORD}(?: {_NAME_WORD}){{0,2}}){WORD_END}"
+    rf"{WORD_START}(?:{_INTRODUCTION}(?:{TITLE}){{0,3}}+"
+    rf"|(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? {_INITIALS_OR_PARTICLES}\p{{Lu}})"
+    rf"(?:(?:{TITLE}){{1,3}}+|(?=(?:{_GIVEN}) )))"
+    rf"{_INITIALS_OR_PARTICLES}({NAME_WORD}(?: {_INITIALS_OR_PARTICLES}{NAME_WORD}){{0,2}})"
+    + WORD_END
 )
 GIVEN_NAME = Kind("given_name", _GIVEN)
 # The tail lists the endings that show the gender of a family name.
 FAMILY_NAME = Kind(
-    "family_name", _NAME_WORD, tail="(?<=..)(?:[оеё]ва?|ина?|ский|ская|sk[ai]|ová|[οηα]ς|ου)"
+    "family_name", NAME_WORD, tail="(?<=..)(?:[оеё]ва?|ина?|ский|ская|sk[ai]|ová|[οηα]ς|ου)"
 )
 
 # A character is replaced by one from the alphabet of the first class that it is in.

@@ -16,7 +16,7 @@ from ordermill.functions.masking import derived_key, secret_from_rows
 from ordermill.llm import entities
 from ordermill.llm.entities import FAMILY_NAME, GIVEN_NAME, KINDS, Kind
 from ordermill.llm.frames import ROW, packed, stored, unpacked
-from ordermill.llm.text import let, or_empty
+from ordermill.llm.text import let, matches, or_empty
 from ordermill.operators.columns import with_column_once
 from ordermill.operators.joins import lookup, union_all
 
@@ -30,9 +30,9 @@ _MAX_ATTEMPTS = 64
 def replace_personal_data(documents: DataFrame, secret: str | None = None) -> DataFrame:
     """Rewrite each ``text``, and add ``replaced``: the ``kind`` and ``surrogate`` of each mention.
 
-    Found are the ``entities.KINDS``, and names after a title or a known given name, together with
-    every other use of their words in the same document. The result holds no original value; the
-    intermediate tables in the shared folder do.
+    Found are the ``entities.KINDS``, and names after a title, an introduction or a known given
+    name, together with every other use of their words in the same document. Initials and particles
+    stay. The result holds no original value; the intermediate tables in the shared folder do.
 
     With the same ``secret``, an entity gets the same surrogate in every run in which that is free.
     Without one, the key is a digest of all entities of the corpus: repeatable, but only as secret
@@ -74,7 +74,7 @@ def replace_personal_data(documents: DataFrame, secret: str | None = None) -> Da
 def _with_mentions(documents: DataFrame) -> DataFrame:
     """Each row with its ``number``, the ``names`` of its people, and its ``mentions`` in order."""
     people = F.regexp_extract_all("text", F.lit(entities.PERSON), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    names = F.array_distinct(matches(F.array_join(people, " "), entities.NAME_WORD))
     found = F.regexp_extract_all("text", _pattern(F.col("names")), 0)
     rows = packed(documents, text=or_empty("text"))
     # In reverse order, a double name is tried before its first part.
@@ -155,16 +155,20 @@ def _drawn(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     extra = max(attempt - _ATTEMPTS_IN_FORMAT + 1, 0)
     form = _of_kind(lambda kind: rf"^((?:{kind.head})?)(.*?)((?:{kind.tail})?)\z")
     head, middle, tail = (F.regexp_extract_all("identity", form, group)[0] for group in (1, 2, 3))
+    kind, plain = F.col("kind"), F.col("plain")
+    looks_hex = F.col("identity").rlike(r"^(?=.*[\d:])[0-9a-f:-]+\z")
     rows = waiting.withColumns(
         {
             "seed": F.sha2(F.concat_ws(" ", F.lit(f"{key} {attempt}"), *_ENTITY), 256),
-            "is_hex": F.col("identity").rlike(r"^(?=.*[\d:])[0-9a-f:-]+\z"),
+            "is_hex": looks_hex | (kind == "mac_address"),
             "middle": F.concat(middle, F.repeat(F.right(middle, F.lit(2)), extra)),
         }
     )
     scrambled = F.array_join(F.transform(_characters("middle"), _other_character), "")
+    inner = F.regexp_extract_all("middle", _of_kind(lambda kind: kind.inner), 0)
+    kept = or_empty(F.get(inner, 0))
+    scrambled = F.overlay(scrambled, kept, F.position(kept, F.col("middle")))
     rows = with_column_once(rows, "plain", F.concat(head, scrambled, tail))
-    kind, plain = F.col("kind"), F.col("plain")
     surrogate = (
         F.when(kind == "ipv4", _other_address(any_width=extra > 0))
         .when(kind == "card", _with_luhn_digit(plain, like=F.col("identity")))
