@@ -36,6 +36,9 @@ _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Terrace)"
 _RUE = "(?i:rue|avenue|boulevard|allée|impasse|chemin|quai)"
 _CALLE = "(?i:calle|avenida|plaza|paseo)"
 _STRASSE = r"(?i:straße|strasse|str\.|gasse|allee)"
+# Most words are in lower case with another word after them. Of those, only a word for a street can
+# begin a mention, so no kind need be tried on the others.
+NO_PLAIN_WORD = rf"(?!(?!{_CALLE})\p{{Ll}}++,? \p{{L}})"
 
 # Where two kinds fit at one place, the first counts.
 KINDS = (
@@ -111,14 +114,14 @@ GIVEN_NAMES = {
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Mlle|Señor|Señora|Sr|Sra)\.? "
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 # Ways to introduce oneself in English, German, French, Spanish and Russian.
-_INTRODUCTION = (
-    "(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут) "
-)
+_INTRODUCTIONS = "my name is|mein Name ist|ich heiße|je m['’]appelle|me llamo|меня зовут".split("|")
+_INTRODUCTION = "|".join(f"[{each[0]}{each[0].upper()}]{each[1:]} " for each in _INTRODUCTIONS)
+_FIRST_LETTER = rf"[\p{{Lu}}{''.join(sorted({each[0] for each in _INTRODUCTIONS}))}]"
 _INITIALS_OR_PARTICLES = rf"(?:\p{{Lu}}\. ?|{_PARTICLE} ){{0,3}}+"
 # A person's name, as group 1: it follows a title or an introduction, or is a known given name that
 # another name word follows.
 PERSON = (
-    rf"{WORD_START}(?:{_INTRODUCTION}(?:{TITLE}){{0,3}}+"
+    rf"(?={_FIRST_LETTER}){WORD_START}(?:(?:{_INTRODUCTION})(?:{TITLE}){{0,3}}+"
     rf"|(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? {_INITIALS_OR_PARTICLES}\p{{Lu}})"
     rf"(?:(?:{TITLE}){{1,3}}+|(?=(?:{_GIVEN}) )))"
     rf"{_INITIALS_OR_PARTICLES}({NAME_WORD}(?: {_INITIALS_OR_PARTICLES}{NAME_WORD}){{0,2}})"

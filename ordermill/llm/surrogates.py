@@ -91,7 +91,8 @@ def _with_mentions(documents: DataFrame) -> DataFrame:
 
 def _pattern(names: Column) -> Column:
     choices = F.concat_ws("|", F.lit(_ANY_KIND), names)
-    return F.concat(F.lit(f"{entities.WORD_START}(?:"), choices, F.lit(f"){entities.WORD_END}"))
+    start = entities.WORD_START + entities.NO_PLAIN_WORD
+    return F.concat(F.lit(f"{start}(?:"), choices, F.lit(f"){entities.WORD_END}"))
 
 
 def _mention(match: Column) -> Column:
