@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import whole_quotient
 from ordermill.llm.batches import as_binary, flat_bytes, in_pieces, ranges, whole_groups
 from ordermill.llm.frames import packed, stored, unpacked
-from ordermill.llm.suffix_buckets import anchored_runs, first_windows
-from ordermill.llm.text import let, or_empty, places
+from ordermill.llm.suffix_buckets import anchored_runs, first_windows, runs_and_leads
+from ordermill.llm.text import let, or_empty
 from ordermill.operators.columns import with_column_once
+from ordermill.operators.joins import union_all
 
 # Documents are ordered by these; the variant tells apart different texts under one id.
 _DOCUMENT = ["document", "variant"]
@@ -29,6 +31,7 @@ _LONGEST_TEXT = 2**31 - 1
 _BYTES_AT_ONCE = 1 << 21
 _SEGMENTS_AT_ONCE = 1 << 14
 _SEGMENTS_REFINED_AT_ONCE = 1 << 11
+_PARTS_PER_PASS = 5
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 256) -> DataFrame:
@@ -40,7 +43,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 25
     is left of a torn character shows as U+FFFD.
 
     A bucket of over ``max_bucket`` segments, as boilerplate causes, is not given to one task. Its
-    windows are spread over all tasks by their SHA-256, to the same result.
+    copies are combined, and it is divided by ever more of the bytes around its anchor until it is
+    small enough, to the same result.
 
     A null text is empty. Rows equal in id and text are one document and all get its result.
     Different texts with one id are ordered by their hash, and those without an id come last.
@@ -56,11 +60,9 @@ def remove_repeats(documents: DataFrame, length: int = 100, max_bucket: int = 25
     texts = rows.select(*_DOCUMENT, "data")
     alone = stored(_by_document(_alone_in_bucket(texts, length)))
     segments = stored(_segments(_with_other_windows(texts, alone, length), length))
-    crowded = stored(segments.groupBy("bucket").count().where(F.col("count") > max_bucket))
-    refined = stored(_refined(segments.join(crowded, "bucket", "left_anti"), length))
-    digested = stored(_by_digest(segments.join(crowded, "bucket", "left_semi"), length))
+    refined = stored(_refined(_in_bounded_buckets(segments, length, max_bucket), length))
     settled = alone.select(*_DOCUMENT, F.explode("firsts").alias("span"))
-    firsts = _by_document(settled.union(refined).union(digested))
+    firsts = _by_document(settled.union(refined))
 
     size = F.length("data")
     rows = _with_other_windows(rows, firsts, length)
@@ -97,24 +99,73 @@ def _alone_in_bucket(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _segments(texts: DataFrame, length: int) -> DataFrame:
-    """Each run among the ``others`` with its bucket and bytes, less the copies that lie near by."""
+    """Each run among the ``others`` with its bucket and bytes, less the copies that lie near by.
+
+    A window's lead is the number of bytes before its anchor; ``lead`` is that of the run's first.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "data", _BYTES_AT_ONCE):
             data, offsets = flat_bytes(batch["data"])
-            runs = anchored_runs(data, offsets, length)
+            runs, leads = runs_and_leads(data, offsets, length)
             for at in range(0, len(runs.text), _SEGMENTS_AT_ONCE):
-                text, start, end, bucket = (field[at : at + _SEGMENTS_AT_ONCE] for field in runs)
+                some = slice(at, at + _SEGMENTS_AT_ONCE)
+                text, start, end, bucket = (field[some] for field in runs)
                 sizes = end - start + length - 1
                 content = as_binary(data[ranges(offsets[text] + start, sizes)], sizes)
                 rows = _span_rows(batch, text, start, end).append_column("bucket", pa.array(bucket))
+                rows = rows.append_column("lead", pa.array(leads[some], pa.int32()))
                 yield _earliest_copies(rows.append_column("data", content))
 
     passages = F.arrays_zip(
         F.col("others").alias("span"), _excerpts(_bytes_of_others(length)).alias("data")
     )
     unsettled = texts.select(*_DOCUMENT, F.inline(passages))
-    return unsettled.mapInArrow(cut, f"{_SPANS}, bucket bigint, data binary")
+    return unsettled.mapInArrow(cut, f"{_SPANS}, bucket bigint, lead int, data binary")
+
+
+def _in_bounded_buckets(segments: DataFrame, length: int, max_bucket: int) -> DataFrame:
+    """Divide the crowded buckets. Each pass takes only those that the one before left crowded.
+
+    The first pass cuts nothing and only combines copies, which is all that many buckets need.
+    After one that cuts down to single windows, no two segments share a bucket but by chance.
+    """
+    bounded, width = [], length * _PARTS_PER_PASS
+    while width > 1:
+        crowded = stored(segments.groupBy("bucket").count().where(F.col("count") > max_bucket))
+        if crowded.isEmpty():
+            break
+        bounded.append(segments.join(crowded, "bucket", "left_anti"))
+        segments = segments.join(crowded, "bucket", "left_semi")
+        width = max(width // _PARTS_PER_PASS, 1)
+        if width < length:
+            segments = _divided(segments, length, width)
+        earliest = F.min(F.struct(*_DOCUMENT, "span")).alias("first")
+        distinct = segments.groupBy("bucket", "lead", "data").agg(earliest)
+        segments = stored(distinct.select("first.*", "bucket", "lead", "data"))
+    return union_all([*bounded, segments])
+
+
+def _divided(segments: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut segments wherever the lead passes a multiple of ``width``, and give the parts buckets.
+
+    The windows of a part all hold one core of ``length - width + 1`` bytes, whose place follows
+    from the lead alone. Equal windows have equal leads and cores, and so still share a bucket.
+    """
+    lead, data, span, part = F.col("lead"), F.col("data"), F.col("span"), F.col("part")
+    last_lead = lead - (F.length(data) - length)
+    parts = F.sequence(*[whole_quotient(each, width).cast("int") for each in (last_lead, lead)])
+    core_start = lead - part * width
+    core = data.substr(core_start + 1, F.lit(length - width + 1))
+    start = F.greatest(core_start - width + 1, F.lit(0))
+    end = F.least(core_start, F.length(data) - length) + 1
+    return segments.withColumn("part", F.explode(parts)).select(
+        *_DOCUMENT,
+        _span(_start(span) + start, _start(span) + end).alias("span"),
+        F.xxhash64("bucket", part, core).alias("bucket"),
+        (lead - start).alias("lead"),
+        data.substr(start + 1, end - start + length - 1).alias("data"),
+    )
 
 
 def _refined(segments: DataFrame, length: int) -> DataFrame:
@@ -133,23 +184,6 @@ def _refined(segments: DataFrame, length: int) -> DataFrame:
     return segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(refine, _SPANS)
 
 
-def _by_digest(segments: DataFrame, length: int) -> DataFrame:
-    """The first occurrences in buckets of any size."""
-    earliest = F.min(F.struct(*_DOCUMENT, "span")).alias("first")
-    start = _start(F.col("first.span")) + F.col("offset")
-    window = F.unhex(F.sha2(F.col("data").substr(F.col("offset") + 1, F.lit(length)), 256))
-    return (
-        segments.groupBy("data")
-        .agg(earliest)
-        .withColumn("offset", F.explode(places(F.length("data") - length + 1)))
-        .select("first.*", window.alias("window"), _span(start, start + 1).alias("single"))
-        .withColumn("span", F.col("single"))
-        .groupBy("window")
-        .agg(earliest)
-        .select("first.*")
-    )
-
-
 def _earliest_copies(segments: pa.RecordBatch) -> pa.RecordBatch:
     """The earliest of each set of equal segments, in the order of the corpus."""
     segments = segments.sort_by([(name, "ascending") for name in (*_DOCUMENT, "span")])

@@ -29,13 +29,18 @@ class Runs(NamedTuple):
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     """Divide all windows of the texts at ``offsets`` into runs. None crosses a text's end."""
+    return runs_and_leads(data, offsets, length)[0]
+
+
+def runs_and_leads(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[Runs, np.ndarray]:
+    """The :func:`anchored_runs`, and how many bytes before its anchor each of them starts."""
     found = [(np.zeros(0, np.int64),) * 3]
     for at in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         starts, anchors, buckets = _anchors(data[at : at + _WINDOWS_AT_ONCE + length - 1], length)
         found.append((at + starts, at + anchors, buckets))
     starts, anchors, buckets = map(np.concatenate, zip(*found))
     is_new = starts_run(anchors)
-    starts, buckets = starts[is_new], buckets[is_new]
+    starts, anchors, buckets = starts[is_new], anchors[is_new], buckets[is_new]
 
     cuts = np.sort(np.concatenate([starts, offsets]))
     cuts = cuts[starts_run(cuts)]
@@ -43,8 +48,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
     ends = np.minimum(cuts[1:], offsets[text + 1] - length + 1)
     whole = cuts[:-1] < ends
     text, cuts, ends = text[whole], cuts[:-1][whole], ends[whole]
-    bucket = buckets[np.searchsorted(starts, cuts, "right") - 1]
-    return Runs(text, cuts - offsets[text], ends - offsets[text], bucket)
+    run = np.searchsorted(starts, cuts, "right") - 1
+    return Runs(text, cuts - offsets[text], ends - offsets[text], buckets[run]), anchors[run] - cuts
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:

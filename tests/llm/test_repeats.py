@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm import queries
+from ordermill.llm import queries, repeats
 from ordermill.llm.batches import offsets_of
+from ordermill.llm.frames import stored
 from ordermill.llm.repeats import remove_repeats
 from ordermill.llm.suffix_buckets import anchored_runs, bucket_pointers
 from tests.llm.corpus import (
@@ -89,6 +90,33 @@ def test_removal_equals_brute_force(session, length, max_bucket):
     assert results[1][0] == b"<>" and not results[2][1] and keeps_clashing_columns(found)
 
 
+def test_boilerplate_gives_bounded_buckets_without_a_row_per_window(session, monkeypatch):
+    def filler(seed):
+        return hashlib.sha256(str(seed).encode()).hexdigest()[:40]
+
+    # Made up for the test: one passage between ever different neighbours.
+    passage = filler("a") + filler("b") + filler("c")
+    rows = [(at, filler(at) + passage + filler(-at)) for at in range(1, 301)]
+    steps, refined, refine = [], [], repeats._refined
+
+    def watched_store(step):
+        steps.append(stored(step))
+        return steps[-1]
+
+    def watched_refine(segments, length):
+        refined.append(segments)
+        return refine(segments, length)
+
+    monkeypatch.setattr(repeats, "stored", watched_store)
+    monkeypatch.setattr(repeats, "_refined", watched_refine)
+    found = remove_repeats(documents(session, rows), max_bucket=8).collect()
+    results = {row.doc_id: (row.kept_bytes, list(map(tuple, row.removed_spans))) for row in found}
+    windows = sum(len(text) - 99 for _, text in rows)
+    assert results == brute_force(rows, 100)
+    assert max(step.count() for step in steps) < windows / 5
+    assert refined[0].groupBy("bucket").count().where("count > 8").isEmpty()
+
+
 def test_repeated_and_missing_ids(session):
     text = prose(1, 60)
     rows = [
