@@ -7,7 +7,8 @@ after their order, and rows may land with a time that is long past.
 
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -81,11 +82,11 @@ class IncrementalMart(ABC):
     ) -> None:
         done = self.table.progress
         end = max(end, datetime.fromisoformat(done.get("until", end.isoformat())))
-        progress, brought = {"until": end.isoformat()}, {}
+        progress, brought, days = {"until": end.isoformat()}, {}, {}
         for name, rows in landed.items():
             pending = pending_runs(self.table, name, _sizes_until(sizes[name], end))
-            is_pending = pending.include(LOAD_DATE) if pending else F.lit(False)
-            brought[name] = rows.where(is_pending & (F.col(LOAD_TIME) < timestamp(end)))
+            days[name] = pending.include(LOAD_DATE) if pending else F.lit(False)
+            brought[name] = rows.where(days[name] & (F.col(LOAD_TIME) < timestamp(end)))
             progress |= pending.progress if pending else {}
         if progress.items() <= done.items():
             return
@@ -93,11 +94,11 @@ class IncrementalMart(ABC):
         load = progress["load"] = done.get("load", 0) + 1
         headers = order_headers(brought[ORDERS.name], LOAD_DATE)
         orders = headers.groupBy(*headers.columns).agg(F.count("*").alias("copies"))
-        sums = line_summary(brought[LINEITEMS.name], LOAD_DATE)
+        sums, sum_key = line_summary(brought[LINEITEMS.name], LOAD_DATE), ["order_id", LOAD_DATE]
         changes = concurrently(
             self.warehouse.spark,
-            partial(_take_in, self.orders, orders, headers.columns, load),
-            partial(_take_in, self.line_sums, sums, ["order_id", LOAD_DATE], load),
+            partial(_take_in, self.orders, orders, headers.columns, days[ORDERS.name], load),
+            partial(_take_in, self.line_sums, sums, sum_key, days[LINEITEMS.name], load),
         )
         if self.table.exists:
             touched = materialize(union_all(changes).distinct())
@@ -143,19 +144,43 @@ def _sizes_until(sizes: dict[str, str], end: datetime) -> dict[str, str]:
     }
 
 
-def _take_in(table: Table, daily: DataFrame, key: list[str], load: int) -> DataFrame:
+def _take_in(table: Table, daily: DataFrame, key: list[str], days: Column, load: int) -> DataFrame:
     """Store the rows, one per ``key``, that ``table`` lacks, and return their orders.
 
     Those that an earlier attempt at the same ``load`` has stored are returned too.
+
+    The rows are compared only with what is stored for their ``days``. New keys are appended, so a
+    load does not copy the history of every partition that it adds to.
     """
     if not table.exists:
         table.overwrite(daily.withColumn("load", F.lit(load)))
         return table.read().select("order_id")
     daily = materialize(daily)
-    changed = materialize(table.without_stored(daily, *daily.columns))
-    if not changed.isEmpty():
-        table.upsert(changed.withColumn("load", F.lit(load)), key)
-    return table.near(daily).where(F.col("load") == load).select("order_id")
+    near = table.partitions_of(daily)
+    changed = materialize(_changed(daily, table.read(partitions=near).where(days), key))
+    changed = changed.withColumn("load", F.lit(load))
+    revised, new = (changed.where(F.col("is_new") == each).drop("is_new") for each in (False, True))
+    if not revised.isEmpty():
+        table.upsert(revised, key)
+    if not new.isEmpty():
+        table.append(new)
+    return table.read(partitions=near).where(F.col("load") == load).select("order_id")
+
+
+def _changed(daily: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The ``daily`` rows that are not ``stored``, and whether even their ``key`` ``is_new``."""
+
+    def agree(names: list[str]) -> Column:
+        same = [F.col(f"daily.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in names]
+        return reduce(and_, same)
+
+    is_new = F.col("stored.load").isNull()
+    return (
+        daily.alias("daily")
+        .join(stored.alias("stored"), agree(key), "left")
+        .where(is_new | ~agree(daily.columns))
+        .select("daily.*", is_new.alias("is_new"))
+    )
 
 
 def _each_copy(orders: DataFrame, at_once: int = 10_000) -> DataFrame:

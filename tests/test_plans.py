@@ -165,6 +165,25 @@ def test_rows_that_land_with_an_old_time_are_taken_by_the_next_load(clean, wareh
     assert_matches_sql(mart.drop("last_load"), job.mart.name, clean.folder)
 
 
+@pytest.mark.parametrize("job", [IncrementalOrders, IncrementalRevenue])
+def test_a_load_of_new_days_does_not_rewrite_the_working_tables(landing, warehouse, job):
+    arrivals = {
+        schemas.ORDERS: [rows.order(1, loaded_at=run(1)), rows.order(2, loaded_at=run(3))],
+        schemas.LINEITEMS: [rows.line(1, loaded_at=run(day)) for day in (1, 3)],
+    }
+    landing.add_all(rows.clean_tables() | arrivals)
+    loads = job(landing.sources(), warehouse)
+
+    def working_files():
+        return {*loads.orders.read().inputFiles(), *loads.line_sums.read().inputFiles()}
+
+    loads.update(run(2))
+    first_files = working_files()
+    mart = loads.load(None)
+    assert first_files < working_files()
+    assert_matches_sql(mart.drop("last_load"), job.mart.name, landing.folder)
+
+
 def test_a_gated_release_lists_all_six_steps(spark, clean):
     clean.add(schemas.ORDERS, [rows.order(4, by=9, status="?")])
     steps = rows_of(queries.gated_release_build(spark, clean.folder))
