Stop rereading the working tables in incremental_revenue_by_month

Symptom: A small load scanned the stored orders three times and the stored line sums twice, and every load wrote its facts twice.
Evidence: the profiler read 36.3 million rows for 3.8 million source rows; 6.2 million came from a day filter on text that Parquet cannot use, the rest of the excess from sampling an unstored lookup and from rereading a scratch copy of the facts.
Fix: Filter the stored days as dates, keep the touched orders instead of their facts, and write the facts straight to their monthly table, which also tells the affected months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 949 -> 830 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.56 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3507 -> 2831 s, shuffle 25.31 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 31.70 -> 21.73 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1126 -> 801 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 3.55 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -31,6 +31,7 @@ from ordermill.session import concurrently, materialize
 from ordermill.sources import Sources
 from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME
 from ordermill.storage import Table, Warehouse, by_key_range, by_value, pending_runs, run_sizes
+from ordermill.storage.runs import PendingRuns
 
 _BY_MONTH = "order_month"
 
@@ -74,8 +75,11 @@ class IncrementalMart(ABC):
         self.warehouse.publish_table(self.name, self.table)
 
     @abstractmethod
-    def _update(self, facts: DataFrame, progress: dict) -> None:
-        """Replace the stored rows that depend on the touched orders, given their ``facts``."""
+    def _update(self, orders: DataFrame, sums: DataFrame, progress: dict) -> None:
+        """Replace the stored rows that depend on the touched ``orders``.
+
+        ``orders`` are stored and cheap to read again; the daily ``sums`` of their lines are not.
+        """
 
     def _load_until(
         self, end: datetime, landed: dict[str, DataFrame], sizes: dict[str, dict]
@@ -83,11 +87,13 @@ class IncrementalMart(ABC):
         done = self.table.progress
         end = max(end, datetime.fromisoformat(done.get("until", end.isoformat())))
         progress, brought, days = {"until": end.isoformat()}, {}, {}
+        stored_days = {}
         for name, rows in landed.items():
             pending = pending_runs(self.table, name, _sizes_until(sizes[name], end))
             days[name] = pending.include(LOAD_DATE) if pending else F.lit(False)
             brought[name] = rows.where(days[name] & (F.col(LOAD_TIME) < timestamp(end)))
             progress |= pending.progress if pending else {}
+            stored_days[name] = _stored_days(pending) if pending else F.lit(False)
         if progress.items() <= done.items():
             return
 
@@ -97,16 +103,16 @@ class IncrementalMart(ABC):
         sums, sum_key = line_summary(brought[LINEITEMS.name], LOAD_DATE), ["order_id", LOAD_DATE]
         changes = concurrently(
             self.warehouse.spark,
-            partial(_take_in, self.orders, orders, headers.columns, days[ORDERS.name], load),
-            partial(_take_in, self.line_sums, sums, sum_key, days[LINEITEMS.name], load),
+            partial(_take_in, self.orders, orders, headers.columns, stored_days[ORDERS.name], load),
+            partial(_take_in, self.line_sums, sums, sum_key, stored_days[LINEITEMS.name], load),
         )
         if self.table.exists:
             touched = materialize(union_all(changes).distinct())
-            orders, sums = self.orders.matching(touched), self.line_sums.matching(touched)
+            orders = materialize(self.orders.matching(touched))
+            sums = self.line_sums.matching(touched)
         else:
             orders, sums = self.orders.read(), self.line_sums.read()
-        facts = with_line_summary(_each_copy(orders), merge_line_summaries(sums))
-        self._update(materialize(facts.withColumn(_BY_MONTH, month_of("order_date"))), progress)
+        self._update(orders, sums, progress)
 
 
 class IncrementalOrders(IncrementalMart):
@@ -114,7 +120,8 @@ class IncrementalOrders(IncrementalMart):
 
     mart = ORDER_MART
 
-    def _update(self, facts: DataFrame, progress: dict) -> None:
+    def _update(self, orders: DataFrame, sums: DataFrame, progress: dict) -> None:
+        facts = materialize(_facts(orders, sums))
         rows = marts.order_mart(with_customer(facts, self.staging))
         self.table.replace_keys(_orders_of(facts), rows.select("*", _last_load(progress)), progress)
 
@@ -124,12 +131,16 @@ class IncrementalRevenue(IncrementalMart):
 
     mart = REVENUE_MART
 
-    def _update(self, facts: DataFrame, progress: dict) -> None:
+    def _update(self, orders: DataFrame, sums: DataFrame, progress: dict) -> None:
         by_month = self.warehouse.table(
             f"state.{self.mart.name}_facts", partition_by=by_value(_BY_MONTH)
         )
-        by_month.replace_keys(_orders_of(facts), facts, progress)
-        months = self.table.partitions_of(facts)
+        touched, before = _orders_of(orders), by_month.current.partitions
+        by_month.replace_keys(touched, _facts(orders, sums), progress)
+        after = by_month.current.partitions
+        written = [month for month in after if after[month] != before.get(month)]
+        # Nothing is written if a stopped attempt at this load has stored the facts already.
+        months = written or self.table.partitions_of(touched)
         rows = marts.revenue_mart(by_month.read(partitions=months).drop(_BY_MONTH), self.staging)
         self.table.replace(months, rows.select("*", _last_load(progress)), progress)
 
@@ -144,6 +155,17 @@ def _sizes_until(sizes: dict[str, str], end: datetime) -> dict[str, str]:
     }
 
 
+def _stored_days(pending: PendingRuns) -> Column:
+    """Whether a row of a working table may be of one of the ``pending`` days.
+
+    They are compared as dates, not as text, so that Parquet skips what other loads have written.
+    """
+    if pending.newest_taken is None:
+        return F.lit(True)
+    days = [F.lit(day).cast("date") for day in pending.runs if day]
+    return F.col(LOAD_DATE).isNull() | F.col(LOAD_DATE).isin(days)
+
+
 def _take_in(table: Table, daily: DataFrame, key: list[str], days: Column, load: int) -> DataFrame:
     """Store the rows, one per ``key``, that ``table`` lacks, and return their orders.
 
@@ -191,8 +213,14 @@ def _each_copy(orders: DataFrame, at_once: int = 10_000) -> DataFrame:
     return orders.withColumn("first_copy", firsts).withColumn("copy", each)
 
 
-def _orders_of(facts: DataFrame) -> DataFrame:
-    return facts.select("order_id", _BY_MONTH).distinct()
+def _facts(orders: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each copy of the ``orders`` with its month and the total of its daily line ``sums``."""
+    facts = with_line_summary(_each_copy(orders), merge_line_summaries(sums))
+    return facts.withColumn(_BY_MONTH, month_of("order_date"))
+
+
+def _orders_of(rows: DataFrame) -> DataFrame:
+    return rows.select("order_id", month_of("order_date").alias(_BY_MONTH)).distinct()
 
 
 def _last_load(progress: dict) -> Column:

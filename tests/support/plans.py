@@ -1,7 +1,12 @@
 """Looking at how Spark would run a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -23,6 +28,35 @@ def files_read(scan: DataFrame) -> int:
     return leaf.metrics().apply("numFiles").value()
 
 
+def rows_read(scan: DataFrame) -> int:
+    """How many rows a filtered scan takes from its files, after what Parquet can skip."""
+    scan.collect()
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def jobs_reading(folder: str) -> Iterator[list[str | None]]:
+    """Where each job of the block that reads from ``folder`` writes; ``None`` if it collects."""
+    targets, write, collect = [], DataFrameWriter.parquet, ClassicFrame.collect
+
+    def note(rows: DataFrame, target: str | None) -> None:
+        if any(folder in file for file in rows.inputFiles()):
+            targets.append(target)
+
+    def noted_write(writer, path, **options):
+        note(writer._df, path)
+        write(writer, path, **options)
+
+    def noted_collect(rows):
+        note(rows, None)
+        return collect(rows)
+
+    with patch.object(DataFrameWriter, "parquet", noted_write):
+        with patch.object(ClassicFrame, "collect", noted_collect):
+            yield targets
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the fullest task of the last stage produces."""
     tasks = [row["task"] for row in rows.withColumn("task", F.spark_partition_id()).collect()]

@@ -184,6 +184,28 @@ def test_a_load_of_new_days_does_not_rewrite_the_working_tables(landing, warehou
     assert_matches_sql(mart.drop("last_load"), job.mart.name, landing.folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "lines", "expected"),
+    [
+        (IncrementalOrders, "line_item_count", [(None, 1), (None, 2), (4, 2), (4, 2)]),
+        (IncrementalRevenue, "total_line_items", [(None, 2), (8, 2)]),
+    ],
+)
+def test_loads_count_copies_and_rows_without_key_or_day(landing, warehouse, job, lines, expected):
+    def load(orders):
+        landing.add(schemas.ORDERS, orders)
+        for day in (rows.LANDED.date(), "__HIVE_DEFAULT_PARTITION__"):
+            landing.add(schemas.LINEITEMS, [rows.line(1), rows.line(None)], f"load_date={day}")
+        return job(landing.sources(), warehouse).load(None)
+
+    tables = rows.clean_tables()
+    del tables[schemas.ORDERS], tables[schemas.LINEITEMS]
+    landing.add_all(tables)
+    load([rows.order(1), rows.order(2, by=None, day=None)])
+    mart = load([rows.order(1), rows.order(None, by=None, day=None), rows.order(3, loaded_at=None)])
+    assert rows_of(mart, lines, "last_load") == expected
+
+
 def test_a_gated_release_lists_all_six_steps(spark, clean):
     clean.add(schemas.ORDERS, [rows.order(4, by=9, status="?")])
     steps = rows_of(queries.gated_release_build(spark, clean.folder))

@@ -11,16 +11,17 @@ from ordermill.history.versions import to_versions
 from ordermill.ingest.pulls import CustomerContacts
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.staging import CUSTOMERS, Staging
+from ordermill.plans import incremental
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.quality import queries as quality
 from ordermill.registry import QUERIES
 from ordermill.session import materialize
-from ordermill.sources import Load, schemas
-from ordermill.storage import run_sizes
+from ordermill.sources import Load, Sources, schemas
+from ordermill.storage import Warehouse, run_sizes
 from ordermill.streaming import JOBS
 from tests.support import rows
 from tests.support.landing import as_arrow
-from tests.support.plans import files_read, physical_plan
+from tests.support.plans import files_read, jobs_reading, physical_plan, rows_read
 from tests.support.rows import HEADER, run
 
 STATE_PARTITIONS = 50
@@ -132,6 +133,45 @@ def test_a_table_is_sampled_for_hot_keys_once(large_scale, awkward, monkeypatch,
     assert sampled.count(session) == 1
 
 
+@pytest.fixture
+def two_loads(large_scale, landing, warehouse) -> tuple[Sources, Warehouse]:
+    """Sources with an order before and one after the second of June, planned as if large."""
+    arrivals = {
+        schemas.ORDERS: [rows.order(day, loaded_at=run(day)) for day in (1, 3)],
+        schemas.LINEITEMS: [rows.line(1, loaded_at=run(day)) for day in (1, 3)],
+    }
+    landing.add_all(rows.clean_tables() | arrivals)
+    large = Warehouse(large_scale, warehouse.root, warehouse.namespace)
+    return Sources(large_scale, landing.folder), large
+
+
+def test_new_days_are_compared_without_reading_the_stored_ones(two_loads, monkeypatch):
+    compared, changed = [], incremental._changed
+
+    def noted(daily, stored, key):
+        if any(two_loads[1].namespace in file for file in stored.inputFiles()):
+            compared.append(stored)
+        return changed(daily, stored, key)
+
+    monkeypatch.setattr(incremental, "_changed", noted)
+    IncrementalRevenue(*two_loads).update(run(2), None)
+    assert [rows_read(stored) for stored in compared] == [0, 0]
+
+
+def test_revenue_facts_are_written_once_and_their_orders_looked_up_once(two_loads):
+    loads = IncrementalRevenue(*two_loads)
+    state = f"{loads.warehouse.namespace}/warehouse/state"
+    with jobs_reading(f"{state}/{loads.line_sums.name}") as targets:
+        loads.update(run(2))
+    [facts] = targets
+    assert f"{state}/mart_revenue_by_month_facts" in facts
+
+    with jobs_reading(f"{state}/{loads.orders.name}") as targets:
+        loads.update(None)
+    # To compare the new rows, to list the changed orders, and to fetch the touched ones.
+    assert len(targets) == 3
+
+
 def spread_out(step: int, more: int = 0) -> dict:
     """Made-up rows of every source, in a key range and a month of their own for each ``step``."""
     key, at = (step << 20) + 1, run(15) - timedelta(days=31 * (STATE_PARTITIONS - step))
