Join facts straight to customers in incremental_mart_orders

Symptom: Every load wrote its order facts to a scratch folder, scanned them for hot customers and read them again for the join.
Evidence: On the large input the first load alone wrote 715,608 fact rows and read them twice, after it had already sampled the same orders for hot order numbers.
Fix: One sample of the touched orders serves both joins, and the facts are stored in between only if an order has so many copies that they must be spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1112 -> 954 s, shuffle 4.18 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.71 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3663 -> 3392 s, shuffle 25.77 -> 25.70 GB, spill 0.00 -> 0.00 GB, read 32.60 -> 22.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1066 -> 894 s, shuffle 4.13 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.69 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,6 +27,7 @@ from ordermill.models.enrichment import (
 )
 from ordermill.models.staging import LINEITEMS, ORDERS, Staging
 from ordermill.operators.joins import union_all
+from ordermill.operators.skew import KeyProfile
 from ordermill.session import concurrently, materialize
 from ordermill.sources import Sources
 from ordermill.sources.schemas import LOAD_DATE, LOAD_TIME
@@ -121,9 +122,14 @@ class IncrementalOrders(IncrementalMart):
     mart = ORDER_MART
 
     def _update(self, orders: DataFrame, sums: DataFrame, progress: dict) -> None:
-        facts = materialize(_facts(orders, sums))
-        rows = marts.order_mart(with_customer(facts, self.staging))
-        self.table.replace_keys(_orders_of(facts), rows.select("*", _last_load(progress)), progress)
+        touched = _orders_of(orders)
+        profile = KeyProfile(_each_copy(orders), "order_id", "customer_id")
+        facts = _facts(orders, sums, profile)
+        if profile.hot_hashes("order_id"):
+            # The copies of an order are made in one task, and can be salted only once stored.
+            facts = materialize(facts)
+        rows = marts.order_mart(with_customer(facts, self.staging, profile))
+        self.table.replace_keys(touched, rows.select("*", _last_load(progress)), progress)
 
 
 class IncrementalRevenue(IncrementalMart):
@@ -213,9 +219,9 @@ def _each_copy(orders: DataFrame, at_once: int = 10_000) -> DataFrame:
     return orders.withColumn("first_copy", firsts).withColumn("copy", each)
 
 
-def _facts(orders: DataFrame, sums: DataFrame) -> DataFrame:
+def _facts(orders: DataFrame, sums: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
     """Each copy of the ``orders`` with its month and the total of its daily line ``sums``."""
-    facts = with_line_summary(_each_copy(orders), merge_line_summaries(sums))
+    facts = with_line_summary(_each_copy(orders), merge_line_summaries(sums), profile)
     return facts.withColumn(_BY_MONTH, month_of("order_date"))
 
 

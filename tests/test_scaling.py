@@ -20,6 +20,7 @@ from ordermill.sources import Load, Sources, schemas
 from ordermill.storage import Warehouse, run_sizes
 from ordermill.streaming import JOBS
 from tests.support import rows
+from tests.support.compare import assert_matches_sql
 from tests.support.landing import as_arrow
 from tests.support.plans import files_read, jobs_reading, physical_plan, rows_read
 from tests.support.rows import HEADER, run
@@ -172,6 +173,27 @@ def test_revenue_facts_are_written_once_and_their_orders_looked_up_once(two_load
     assert len(targets) == 3
 
 
+@pytest.mark.parametrize(("copies", "written_to"), [(0, "incremental_mart"), (20, "scratch-")])
+def test_order_facts_are_stored_on_the_way_only_for_a_hot_order(
+    two_loads, landing, monkeypatch, copies, written_to
+):
+    orders = [rows.order(key, by=key % 2 or None, loaded_at=run(1)) for key in range(10, 50)]
+    odd = [rows.order(None, loaded_at=run(1)), rows.order(50, loaded_at=run(1), day=None)]
+    landing.add(schemas.ORDERS, [*orders, *odd, *odd, *orders[:1] * copies])
+    joined, order_mart = [], marts.order_mart
+    monkeypatch.setattr(marts, "order_mart", lambda each: joined.append(each) or order_mart(each))
+    loads = IncrementalOrders(*two_loads)
+    sums = f"{loads.warehouse.namespace}/warehouse/state/{loads.line_sums.name}"
+    with jobs_reading(sums) as targets:
+        mart = loads.load(None)
+
+    [target] = targets
+    assert written_to in target
+    [enriched] = [each for each in joined if landing.folder in "".join(each.inputFiles())]
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, _salt", physical_plan(enriched))
+    assert_matches_sql(mart.drop("last_load"), "mart_orders", landing.folder)
+
+
 def spread_out(step: int, more: int = 0) -> dict:
     """Made-up rows of every source, in a key range and a month of their own for each ``step``."""
     key, at = (step << 20) + 1, run(15) - timedelta(days=31 * (STATE_PARTITIONS - step))
