@@ -12,6 +12,7 @@ from ordermill.ingest.orders import with_reasons
 from ordermill.models import staging
 from ordermill.models.catalog import MARTS
 from ordermill.operators.joins import lookup, union_all
+from ordermill.operators.sizes import is_small
 from ordermill.plans.release import gated_stages
 from ordermill.plans.runs import RunReport, run_plan
 from ordermill.quality import suite
@@ -86,14 +87,13 @@ def certify(sources: Sources, certified: CertifiedSources) -> None:
         read = sources.read_with_load_time if source in LOADED_SOURCES else sources.read
         return read(source).withColumn("reasons", _broken_rules(source))
 
-    def store(source: Source, rows: DataFrame) -> DataFrame:
+    def store(source: Source, rows: DataFrame) -> None:
         good = rows.where(F.col("reasons").isNull()).drop("reasons")
         parts = {
             certified.table(source): good.distinct() if source == ORDERS else good,
             certified.quarantine(source): rows.dropna(subset="reasons"),
         }
         concurrently(sources.spark, *[partial(table.overwrite, parts[table]) for table in parts])
-        return certified.table(source).read()
 
     sources.validate()
     independent = [each for each in STAGED_SOURCES if each not in (ORDERS, LINEITEMS)]
@@ -104,15 +104,17 @@ def certify(sources: Sources, certified: CertifiedSources) -> None:
         raw_orders.selectExpr("*", *staging.ORDERS.expressions), staging.Staging(sources).customers
     )
     held = certified.quarantine(CUSTOMERS).read().select("c_custkey")
-    orders = _marked(
-        orders.select(*raw_orders.columns), "o_custkey", held, "quarantined_customer", True
-    )
-    with_lines = lines.where(F.col("reasons").isNull()).select("l_orderkey").distinct()
-    orders = _marked(materialize(orders), "o_orderkey", with_lines, "no_passing_line", False)
-    surviving = store(ORDERS, materialize(orders)).select("o_orderkey")
-    # Far fewer orders are lost than survive, so the lines rarely need a shuffle.
-    lost = materialize(lines.select("l_orderkey").distinct().subtract(surviving))
-    store(LINEITEMS, _marked(lines, "l_orderkey", lost, "no_certified_order", True))
+    orders = _marked(orders.select(*raw_orders.columns), "o_custkey", held, "quarantined_customer")
+    orders = materialize(orders)
+
+    # Far fewer orders are lost than survive, so neither orders nor lines usually need a shuffle.
+    # Each list is stored by itself, since Spark decides that by the size of its files.
+    lost = materialize(_lost_orders(orders, lines))
+    unfilled = materialize(lost.where(~F.col("line_passes").eqNullSafe(True)).select("order_id"))
+    with_lines = materialize(lost.dropna(subset="line_passes").select("order_id"))
+    orders = _marked(orders, "o_orderkey", unfilled, "no_passing_line", if_null=True)
+    store(ORDERS, orders if is_small(unfilled) else materialize(orders))
+    store(LINEITEMS, _marked(lines, "l_orderkey", with_lines, "no_certified_order"))
 
 
 def delivery_summary(warehouse: Warehouse) -> DataFrame:
@@ -138,9 +140,34 @@ def _broken_rules(source: Source) -> Column:
     return all_labels({f"{check.check_type}({check.column})": check.offends() for check in own})
 
 
-def _marked(rows: DataFrame, key: str, keys: DataFrame, reason: str, if_listed: bool) -> DataFrame:
-    """Add ``reason`` to the rows whose ``key`` is among the distinct ``keys``, or else is not."""
+def _lost_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``order_id`` that lacks a passing row in ``orders``, in ``lines`` or in both.
+
+    ``line_passes`` says whether any of its lines does, and is null if it has none.
+    """
+    passes = F.col("reasons").isNull()
+    verdicts = [
+        orders.select("o_orderkey", passes).toDF("order_id", "order_passes"),
+        lines.select("l_orderkey", passes).toDF("order_id", "line_passes"),
+    ]
+    survives = F.col("order_passes") & F.col("line_passes")
+    return (
+        union_all(verdicts)
+        .groupBy("order_id")
+        .agg(*[F.bool_or(name).alias(name) for name in ("order_passes", "line_passes")])
+        .where(~survives.eqNullSafe(True))
+        .drop("order_passes")
+    )
+
+
+def _marked(
+    rows: DataFrame, key: str, keys: DataFrame, reason: str, if_null: bool = False
+) -> DataFrame:
+    """Add ``reason`` to the rows whose ``key`` is among the distinct ``keys``.
+
+    ``if_null`` says whether the rows without a key get it too.
+    """
     listed = lookup(rows, keys.toDF(key).withColumn("is_listed", F.lit(True)), key)
-    applies = F.col("is_listed").isNotNull() == if_listed
+    applies = F.when(F.col(key).isNull(), if_null).otherwise(F.col("is_listed"))
     extended = F.when(applies, F.concat_ws(",", "reasons", F.lit(reason)))
     return listed.withColumn("reasons", F.coalesce(extended, "reasons")).drop("is_listed")

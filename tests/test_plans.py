@@ -11,12 +11,14 @@ from ordermill.models.build import build_marts, stored_marts
 from ordermill.models.catalog import MARTS
 from ordermill.models.releases import Releases
 from ordermill.plans import queries
+from ordermill.plans.certification import CertifiedSources, certify
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.plans.refresh import DailyRefresh
 from ordermill.plans.release import rebuild_models, run_release
 from ordermill.plans.runs import RUN_REPORTS
 from ordermill.quality.alerts import CheckHistory, Outbox
-from ordermill.sources import SecondSource, schemas
+from ordermill.sources import SecondSource, Sources, schemas
+from ordermill.storage import Warehouse
 from tests.support import rows
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.landing import as_arrow
@@ -279,3 +281,34 @@ def test_a_bad_row_takes_its_dependants_into_quarantine(spark, clean, warehouse)
         (4, "accepted_range(l_discount),no_certified_order"),
     ]
     assert rows_of(CheckHistory(warehouse).of_run(RUN_AT), "status") == [("pass",)] * 67
+
+
+@pytest.mark.parametrize("session", ["spark", "large_scale"])
+def test_rows_with_null_or_repeated_keys_are_judged_one_by_one(request, clean, warehouse, session):
+    spark = request.getfixturevalue(session)
+    bad_orders = [rows.order(key, status="?") for key in (1, 4, 5)]
+    bad_lines = [rows.line(key, discount=None) for key in (None, 2, 7)]
+    clean.add(schemas.ORDERS, [*map(rows.order, (None, 1, 3, 3)), *bad_orders])
+    clean.add(schemas.LINEITEMS, [*map(rows.line, (None, 1, 4, 6, 6)), *bad_lines])
+    certified = CertifiedSources(Warehouse(spark, warehouse.root))
+    certify(Sources(spark, clean.folder), certified)
+
+    assert rows_of(certified.table(schemas.ORDERS).read(), "o_orderkey") == [(1,), (2,)]
+    assert rows_of(certified.quarantine(schemas.ORDERS).read(), "o_orderkey", "reasons") == [
+        (None, "no_passing_line"),
+        (1, "bad_status"),
+        (3, "no_passing_line"),
+        (3, "no_passing_line"),
+        (4, "bad_status"),
+        (5, "bad_status,no_passing_line"),
+    ]
+    lines = rows_of(certified.table(schemas.LINEITEMS).read(), "l_orderkey")
+    assert lines == [(None,), (1,), (1,), (2,)]
+    assert rows_of(certified.quarantine(schemas.LINEITEMS).read(), "l_orderkey", "reasons") == [
+        (None, "not_null(l_discount)"),
+        (2, "not_null(l_discount)"),
+        (4, "no_certified_order"),
+        (6, "no_certified_order"),
+        (6, "no_certified_order"),
+        (7, "not_null(l_discount),no_certified_order"),
+    ]

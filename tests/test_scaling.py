@@ -12,6 +12,7 @@ from ordermill.ingest.pulls import CustomerContacts
 from ordermill.models import enrichment, marts, rfm
 from ordermill.models.staging import CUSTOMERS, Staging
 from ordermill.plans import incremental
+from ordermill.plans.certification import CertifiedSources, certify
 from ordermill.plans.incremental import IncrementalOrders, IncrementalRevenue
 from ordermill.quality import queries as quality
 from ordermill.registry import QUERIES
@@ -134,6 +135,14 @@ def test_a_table_is_sampled_for_hot_keys_once(large_scale, awkward, monkeypatch,
     assert sampled.count(session) == 1
 
 
+def test_certifying_reads_the_lines_once_besides_writing_their_two_tables(clean, warehouse):
+    sources = clean.sources()
+    sources.validate()
+    with jobs_reading(f"{clean.folder}/{schemas.LINEITEMS.table}") as targets:
+        certify(sources, CertifiedSources(warehouse))
+    assert [target.startswith(warehouse.root) for target in targets] == [False, True, True]
+
+
 @pytest.fixture
 def two_loads(large_scale, landing, warehouse) -> tuple[Sources, Warehouse]:
     """Sources with an order before and one after the second of June, planned as if large."""
